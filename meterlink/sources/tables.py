@@ -3,7 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    BinaryType,
+    DataType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
 
 from meterlink.datasets import DATASETS, LINEAGE, table_schema
 
@@ -20,20 +29,35 @@ CUSTOMER_COLUMNS = (
     "abn_hausnr",
 )
 
-SCHEMAS: dict[str, StructType | str] = {
-    "download_pages": (
-        "fetch_id bigint, page_url string, fetched_at timestamp, http_status int, html string"
+_TEXT, _LONG, _TIME, _BYTES = StringType(), LongType(), TimestampType(), BinaryType()
+
+
+def _schema(**columns: DataType) -> StructType:
+    return StructType([StructField(name, data_type) for name, data_type in columns.items()])
+
+
+SCHEMAS: dict[str, StructType] = {
+    "download_pages": _schema(
+        fetch_id=_LONG, page_url=_TEXT, fetched_at=_TIME, http_status=IntegerType(), html=_TEXT
     ),
-    "export_archives": (
-        "archive_id bigint, download_url string, fetched_at timestamp, content binary"
+    "export_archives": _schema(
+        archive_id=_LONG, download_url=_TEXT, fetched_at=_TIME, content=_BYTES
     ),
-    "xml_shards": (
-        "shard_id bigint, run_id string, export_date string, member_path string, content binary"
+    "xml_shards": _schema(
+        shard_id=_LONG, run_id=_TEXT, export_date=_TEXT, member_path=_TEXT, content=_BYTES
     ),
-    "run_events": (
-        "event_id bigint, run_id string, logged_at timestamp, status string, "
-        "download_page_url string, download_url string, local_filename string, "
-        "file_size_bytes bigint, sha256 string, export_date string, error_message string"
+    "run_events": _schema(
+        event_id=_LONG,
+        run_id=_TEXT,
+        logged_at=_TIME,
+        status=_TEXT,
+        download_page_url=_TEXT,
+        download_url=_TEXT,
+        local_filename=_TEXT,
+        file_size_bytes=_LONG,
+        sha256=_TEXT,
+        export_date=_TEXT,
+        error_message=_TEXT,
     ),
     CUSTOMERS: table_schema([*CUSTOMER_COLUMNS, "reviewed_melo"]),
     **{dataset.stage_table: table_schema([*LINEAGE, *dataset.columns]) for dataset in DATASETS},
