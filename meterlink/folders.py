@@ -2,40 +2,43 @@
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+import re
+from contextlib import closing
 
-_COMPLETE_MARKER = "_SUCCESS"
+from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder as Spark's own readers and writers see it."""
+    """A folder as Spark's own readers and writers see it. Children are relative paths."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         path = self._new_path(location)
         self._files = path.getFileSystem(spark._jsc.hadoopConfiguration())
         self._path = self._files.makeQualified(path)
-
-    @property
-    def uri(self) -> str:
-        """The location with its scheme, which means the same on every machine."""
-        return self._path.toString()
+        # The location with its scheme, which means the same on every machine.
+        self.uri: str = self._path.toString()
 
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def mark_complete(self, child: str) -> None:
-        """Create a subfolder with the marker that Spark leaves after a finished write."""
-        self._files.create(self._child(f"{child}/{_COMPLETE_MARKER}")).close()
-
-    def complete_subfolders(self, child: str) -> list[str]:
-        """The names, in order, of the folders below ``child`` that hold a finished write."""
-        markers = self._files.globStatus(self._child(f"{child}/*/{_COMPLETE_MARKER}")) or []
-        return sorted(marker.getPath().getParent().getName() for marker in markers)
-
     def has(self, child: str) -> bool:
         return self._files.exists(self._child(child))
 
+    def holders_of(self, pattern: str) -> list[tuple[str, str]]:
+        """For the files that match a glob, the names of the two folders above each, in order."""
+        literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)
+        found = self._files.globStatus(self._new_path(f"{literal}/{pattern}")) or []
+        return sorted(tuple(status.getPath().toString().split("/")[-3:-1]) for status in found)
+
+    def write_note(self, child: str, text: str) -> None:
+        with closing(self._files.create(self._child(child))) as stream:
+            stream.writeUTF(text)
+
+    def read_note(self, child: str) -> str:
+        with closing(self._files.open(self._child(child))) as stream:
+            return stream.readUTF()
+
     def move(self, child: str, target: str) -> None:
         if not self._files.rename(self._child(child), self._child(target)):
             raise OSError(f"cannot move {child} to {target} in {self.uri}")

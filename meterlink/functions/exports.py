@@ -5,13 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlink.functions.text import WHITE_SPACE, as_column, non_empty
+from meterlink.functions.text import WHITE_SPACE_CLASS, as_column, non_empty
 
 UNKNOWN_DATE = "unknown_date"
 
 # How the registry dates an export in its URL, and what a link to an archive looks like.
 _EXPORT_DATE = r"Gesamtdatenexport_([0-9]{8})_"
-_ZIP_LINK = f"(?i)https?://[^{WHITE_SPACE}\"']+\\.zip"
+_ZIP_LINK = f"(?i)https?://[^{WHITE_SPACE_CLASS}\"']+\\.zip"
 
 
 def zip_links(html: Column | str) -> Column:

@@ -13,6 +13,8 @@ WHITE_SPACE = (
     "\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
     "\u2028\u2029\u202f\u205f\u3000"
 )
+# The same characters for use in a regular expression's class, where a list is slow to match.
+WHITE_SPACE_CLASS = r"\t\n\x0b\f\r\x1c\x1d\x1e\x1f\x85\p{Z}"
 HASH_SEPARATOR = "\x1f"
 
 
@@ -26,19 +28,19 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def is_filled(column: Column | str) -> Column:
+def is_filled(column: str) -> Column:
     """True unless the value is null, empty or only spaces. Never null."""
-    return F.isnotnull(column) & (F.trim(column) != "")
+    return F.expr(f"{quoted(column)} IS NOT NULL AND trim({quoted(column)}) <> ''")
 
 
-def filled(column: Column | str) -> Column:
+def filled(column: str) -> Column:
     """The value unchanged, or null if it is blank."""
-    return F.when(is_filled(column), as_column(column))
+    return F.when(is_filled(column), F.col(column))
 
 
-def strip(column: Column | str) -> Column:
+def strip(column: str) -> Column:
     """Remove white space of any kind from both ends."""
-    return F.btrim(column, F.lit(WHITE_SPACE))
+    return F.expr(_stripped(column))
 
 
 def non_empty(column: Column | str) -> Column:
@@ -51,16 +53,30 @@ def or_empty(column: Column | str) -> Column:
     return F.coalesce(column, F.lit(""))
 
 
-def first_non_empty(columns: Iterable[Column | str]) -> Column:
+def first_non_empty(columns: Iterable[str]) -> Column:
     """The first value that is neither null nor empty."""
-    return F.coalesce(*map(non_empty, columns))
+    choices = ", ".join(f"nullif({quoted(column)}, '')" for column in columns)
+    return F.expr(f"coalesce({choices})")
 
 
-def text_hash(columns: Iterable[Column | str]) -> Column:
+def text_hash(columns: Iterable[str]) -> Column:
     """SHA-256 of the values as they stand, with null read as the empty text."""
-    return F.sha2(F.concat_ws(HASH_SEPARATOR, *map(or_empty, columns)), 256)
+    return _joined_hash(map(quoted, columns))
 
 
-def record_hash(columns: Iterable[Column | str]) -> Column:
+def record_hash(columns: Iterable[str]) -> Column:
     """The content hash of a record, which ignores padding and treats null and blank alike."""
-    return text_hash(map(strip, columns))
+    return _joined_hash(map(_stripped, columns))
+
+
+def _stripped(column: str) -> str:
+    """Trimming by a set of characters is slow, so text with printable ASCII ends skips it."""
+    text = quoted(column)
+    last_byte = f"substring(binary({text}), -1)"
+    is_bare = f"{text} >= '!' AND {text} < '~' AND {last_byte} > X'20' AND {last_byte} < X'7F'"
+    return f"if({is_bare}, {text}, btrim({text}, '{WHITE_SPACE}'))"
+
+
+def _joined_hash(texts: Iterable[str]) -> Column:
+    parts = ", ".join(f"coalesce({text}, '')" for text in texts)
+    return F.expr(f"sha2(concat_ws('{HASH_SEPARATOR}', {parts}), 256)")

@@ -11,7 +11,7 @@ from meterlink.models.training import fit_probability, is_held_out
 from meterlink.operators.addresses import FIELDS, check_addresses
 from meterlink.operators.joins import lookup
 from meterlink.operators.matching import normal_meters, unmatched
-from meterlink.operators.similarity import near_pairs
+from meterlink.operators.similarity import SERIAL_SEGMENTS, near_pairs
 from meterlink.runtime import materialize
 
 _FEATURES = (
@@ -61,7 +61,11 @@ def link_codes(customers: DataFrame, connections: DataFrame, units: DataFrame) -
 def _candidates(codes: DataFrame, connections: DataFrame) -> DataFrame:
     probes = codes.withColumn("probe", normal_code("meteringcode")).where("probe <> ''")
     targets = normal_meters(connections).toDF("melo", "target")
-    near = near_pairs(probes.select("probe").distinct(), targets.select("target").distinct())
+    near = near_pairs(
+        probes.select("probe").distinct(),
+        targets.select("target").distinct(),
+        segments=SERIAL_SEGMENTS,
+    )
     pairs = lookup(lookup(near, probes, "probe", "inner"), targets, "target", "inner")
     return pairs.select("meteringcode", "label", "melo", "distance")
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlink.functions.text import WHITE_SPACE, non_empty, strip
+from meterlink.functions.text import WHITE_SPACE_CLASS, non_empty, strip
 from meterlink.operators.joins import lookup
 from meterlink.operators.similarity import near_pairs
 from meterlink.runtime import materialize
@@ -21,7 +21,7 @@ _PLACE = ["area", "name_key"]
 
 
 def _without_district(spelling: str) -> Column:
-    spaced = F.regexp_replace(strip(spelling), f"[{WHITE_SPACE}]+", " ")
+    spaced = F.regexp_replace(strip(spelling), f"[{WHITE_SPACE_CLASS}]+", " ")
     return F.coalesce(non_empty(F.regexp_replace(spaced, f"(?i){_DISTRICT}", "")), spaced)
 
 

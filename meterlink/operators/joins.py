@@ -16,14 +16,16 @@ def lookup(
 ) -> DataFrame:
     """Join rows whose keys may be hot to a table, in a shape that adaptive execution can split.
 
-    Spark splits a skewed join partition only if both sides come straight from a shuffle. A side
-    that was just grouped or joined on the same key needs none, which silently leaves the hot key
-    in one task. Restating the keys as computed columns restores that shuffle. A table under the
-    session's broadcast threshold is still broadcast, and then nothing is shuffled.
+    Spark splits a skewed join partition only if both sides come straight from a shuffle and no
+    later step relies on the join's partitioning. Grouping on the same key just before or after
+    therefore silently leaves the hot key in one task. Restating the keys as computed columns, on
+    the way in and out, hides that they are the same. A table under the session's broadcast
+    threshold is still broadcast, and then nothing is shuffled.
     """
     keys = [on] if isinstance(on, str) else list(on)
     restated = {key: F.expr(f"greatest({quoted(key)}, {quoted(key)})") for key in keys}
-    return rows.withColumns(restated).join(table.withColumns(restated), keys, how)
+    joined = rows.withColumns(restated).join(table.withColumns(restated), keys, how)
+    return joined.withColumns(restated)
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -76,15 +76,8 @@ def meter_statuses(connections: DataFrame, units: DataFrame) -> DataFrame:
 
     No lists are built, and power is read only if the caller goes on to use the totals.
     """
-    status = meter_status_sql(
-        "max(trim(sel) <> '')", "max(has_san)", "sum(solar_units + storage_units) > 0"
-    )
-    return meter_totals(
-        connections,
-        units,
-        per_link=[F.max(is_filled("san")).alias("has_san")],
-        per_meter=[F.expr(status).alias("match_status")],
-    )
+    status = meter_status_sql("has_sel", "has_san", "solar_units + storage_units > 0")
+    return meter_totals(connections, units).selectExpr("melo", *TOTALS, f"{status} AS match_status")
 
 
 def classify_customers(customers: DataFrame, statuses: DataFrame) -> DataFrame:

@@ -1,13 +1,12 @@
 """Roll units up to locations and meters.
 
-Units are always reduced to one row per location before they meet the connection points, so a
-location with millions of units costs one row in the join. A unit has one location and one row,
-so its distinct count at a meter is a plain sum over that meter's distinct locations.
+For counts and totals, units are reduced to one row per location before they meet the connection
+points, so a location with millions of units costs one row in the join. A unit has one location and
+one row, so its distinct count at a meter is a plain sum over that meter's distinct locations.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -15,7 +14,7 @@ from pyspark.sql import functions as F
 
 from meterlink.functions.text import as_column, is_filled, or_empty
 from meterlink.functions.values import parse_number, total
-from meterlink.operators.joins import lookup
+from meterlink.operators.joins import lookup, union_all
 from meterlink.registry import KINDS
 
 CAPACITY = ("solar_units", "solar_kw", "storage_units", "storage_kw")
@@ -23,6 +22,8 @@ TOTALS = ("solar_units", "total_solar_kwp", "storage_units", "total_storage_kw")
 UNIT_LISTS = ("solar_names", "storage_names", "raw_solar_list", "raw_storage_list")
 ID_LISTS = ("sel_list", "san_list")
 
+_UNIT_NAME = "namestromerzeugungseinheit"
+
 
 @dataclass(frozen=True)
 class CapacityRule:
@@ -36,6 +37,14 @@ class CapacityRule:
     scale: int = 0
     count_once: bool = False
 
+    def unit_kw(self) -> Column:
+        """A unit's gross power as this rule rounds it."""
+        return parse_number("bruttoleistung_raw", self.scale)
+
+    def meter_kw(self, kw: Column) -> Column:
+        """Aggregate: the total of power that a number of ``connections`` each lead to."""
+        return total(kw if self.count_once else kw * F.col("connections")).cast("double")
+
 
 DEFAULT_RULE = CapacityRule()
 
@@ -95,51 +104,56 @@ def meter_summary(
     """One row per meter with its ids, unit counts, total power and sorted lists of units.
 
     ``sel`` and ``san`` are the meter's greatest real pair. A location that several meters share
-    counts in full for each. The lists make a row grow with its meter; :func:`meter_totals` and
-    :func:`meter_units` give the same facts in rows of fixed size.
+    counts in full for each. The units of a pooled location stay spread over tasks until the last
+    step, which assembles the meter's row. :func:`meter_totals` and :func:`meter_units` give the
+    same facts in rows of fixed size.
     """
-    per_location, per_meter = [], []
-    for kind in KINDS:
-        names, ids = f"{kind}_names", f"raw_{kind}_list"
-        per_location += [
-            F.collect_set(of_kind(kind, "namestromerzeugungseinheit")).alias(names),
-            F.collect_list(of_kind(kind, "unit_id")).alias(ids),
-        ]
-        per_meter += [
-            F.expr(f"sort_array(array_distinct(flatten(collect_list({names})))) AS {names}"),
-            F.expr(f"sort_array(flatten(collect_list({ids}))) AS {ids}"),
-        ]
-    per_meter += [
-        F.expr("max(struct(sel, array_max(sans) AS san)) AS greatest_pair"),
-        F.expr("sort_array(collect_list(sel)) AS sel_list"),
-        F.expr("sort_array(flatten(collect_list(sans))) AS san_list"),
+    units = units.select("sel", "kind", "unit_id", _UNIT_NAME, rule.unit_kw().alias("kw"))
+    behind = lookup(units, meter_locations(connections), "sel", "inner").drop("sel")
+    of_units = [
+        aggregate
+        for kind in KINDS
+        for aggregate in (
+            rule.meter_kw(of_kind(kind, "kw")).alias(f"{kind}_kw"),
+            F.sort_array(F.collect_set(of_kind(kind, _UNIT_NAME))).alias(f"{kind}_names"),
+            F.sort_array(F.collect_list(of_kind(kind, "unit_id"))).alias(f"raw_{kind}_list"),
+        )
     ]
-    per_link = [F.collect_list("san").alias("sans")]
-    summary = meter_totals(connections, units, rule, per_link, per_location, per_meter)
-    return summary.select("melo", "greatest_pair.*", *ID_LISTS, *TOTALS, *UNIT_LISTS)
+    points = F.expr("sort_array(collect_list(if(kind IS NULL, struct(sel, san), NULL))) AS points")
+    return (
+        union_all([bridge(connections), behind])
+        .groupBy("melo")
+        .agg(points, *of_units)
+        .selectExpr(
+            "melo",
+            "element_at(points, -1).sel AS sel",
+            "element_at(points, -1).san AS san",
+            "array_distinct(points.sel) AS sel_list",
+            "sort_array(points.san) AS san_list",
+            "bigint(size(raw_solar_list)) AS solar_units",
+            "solar_kw AS total_solar_kwp",
+            "bigint(size(raw_storage_list)) AS storage_units",
+            "storage_kw AS total_storage_kw",
+            *UNIT_LISTS,
+        )
+    )
 
 
 def meter_totals(
-    connections: DataFrame,
-    units: DataFrame,
-    rule: CapacityRule = DEFAULT_RULE,
-    per_link: Sequence[Column] = (),
-    per_location: Sequence[Column] = (),
-    per_meter: Sequence[Column] = (),
+    connections: DataFrame, units: DataFrame, rule: CapacityRule = DEFAULT_RULE
 ) -> DataFrame:
-    """Unit counts and total power per meter, with any further aggregates on each level."""
-    weight = "1" if rule.count_once else "connections"
-    meter_links = meter_locations(connections, *per_link)
-    rounded = units.withColumn("kw", parse_number("bruttoleistung_raw", rule.scale))
+    """The summary's counts and totals per meter, and whether it ``has_sel`` and ``has_san``."""
+    points = meter_locations(connections, F.max(is_filled("san")).alias("has_san"))
     return (
-        lookup(meter_links, location_capacity(rounded, *per_location), "sel")
+        lookup(points, location_capacity(units.withColumn("kw", rule.unit_kw())), "sel")
         .groupBy("melo")
         .agg(
             total("solar_units").alias("solar_units"),
-            total(F.expr(f"solar_kw * {weight}")).cast("double").alias("total_solar_kwp"),
+            rule.meter_kw(F.col("solar_kw")).alias("total_solar_kwp"),
             total("storage_units").alias("storage_units"),
-            total(F.expr(f"storage_kw * {weight}")).cast("double").alias("total_storage_kw"),
-            *per_meter,
+            rule.meter_kw(F.col("storage_kw")).alias("total_storage_kw"),
+            F.max(is_filled("sel")).alias("has_sel"),
+            F.max("has_san").alias("has_san"),
         )
     )
 
@@ -151,7 +165,7 @@ def meter_units(connections: DataFrame, units: DataFrame) -> DataFrame:
         "kind",
         "unit_id",
         "sel",
-        "namestromerzeugungseinheit AS unit_name",
+        f"{_UNIT_NAME} AS unit_name",
         "double(kw) AS kw",
         "connections",
     )

@@ -1,32 +1,38 @@
 """An exact join of texts that lie within two edits of each other.
 
-Cut a target into eight segments. Two edits touch at most two of them, so a matching probe holds
-the other six unchanged. Each choice of two segments to leave out gives a bucket, and only texts
-that share a bucket are compared. Meter codes have long common prefixes, so a bucket can still be
-crowded on both sides; it is then cut again, on the part that was left out, until no bucket is.
-No candidate is ever dropped.
+Cut a target into four segments. Two edits touch at most two of them, so a matching probe holds the
+other two unchanged. Each choice of two segments to leave out gives a bucket, and only texts that
+share a bucket are compared. A bucket that is crowded on both sides is cut again, on the part that
+was left out, until no bucket is. No candidate is ever dropped.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlink.operators.joins import lookup, union_all
-from meterlink.runtime import materialize
+from meterlink.runtime import concurrently, materialize, use_all_cores
 
 MAX_EDITS = 2
 # A bucket is compared pair by pair once its smaller side has no more texts than this.
 CROWD_SIZE = 32
 
-_SEGMENTS = 8
+# Where segments begin and end, in percent of a text's length.
+EVEN_SEGMENTS = (0, 25, 50, 75, 100)
+# For codes that share long prefixes and differ in a serial number at the end, as meters do.
+SERIAL_SEGMENTS = (0, 67, 79, 88, 100)
 
 
 def near_pairs(
-    probes: DataFrame, targets: DataFrame, within: Sequence[str] = (), crowd_size: int = CROWD_SIZE
+    probes: DataFrame,
+    targets: DataFrame,
+    within: Sequence[str] = (),
+    segments: Sequence[int] = EVEN_SEGMENTS,
+    crowd_size: int = CROWD_SIZE,
 ) -> DataFrame:
     """Every ``probe`` and ``target`` whose edit ``distance``, in code points, is 0, 1 or 2.
 
@@ -34,82 +40,76 @@ def near_pairs(
         probes: Distinct texts in a column ``probe``. Make this the smaller side.
         targets: Distinct texts in a column ``target``.
         within: Further columns of both sides that must be equal.
+        segments: Where to make the first cuts. Affects only the speed.
         crowd_size: Affects only the speed.
     """
     scope = F.xxhash64(F.lit(0), *within).alias("bucket")
-    right = targets.select(
-        *within, "target", scope, F.col("target").alias("rest"), F.length("target").alias("size")
+    # A probe is cut once for every size of target that it could match.
+    sizes = f"explode(sequence(greatest(length(probe) - {MAX_EDITS}, 0), length(probe) + {MAX_EDITS}))"
+    left, right = _stored(
+        probes.select(*within, "probe", scope).selectExpr("*", "probe AS rest", f"{sizes} AS size"),
+        targets.select(*within, "target", scope).selectExpr(
+            "*", "target AS rest", "length(target) AS size"
+        ),
     )
-    right = materialize(right, "targets")
-    sizes = F.expr(f"explode(sequence(length(probe) - {MAX_EDITS}, length(probe) + {MAX_EDITS}))")
-    left = probes.select(*within, "probe", scope, F.col("probe").alias("rest"), sizes.alias("size"))
-    left = materialize(lookup(left, right.select("size").distinct(), "size", "left_semi"), "probes")
 
     candidates = []
     while True:
-        left, right = _leave_out(left, _probe_cuts()), _leave_out(right, _cuts(0, shifts=[0]))
+        left = _leave_out(left, _probe_cuts(segments))
+        right = _leave_out(right, _cuts(segments, growth=0, shifts=[0]))
         shared = materialize(_shared_buckets(left, right, crowd_size), "buckets")
         roomy, crowded = (shared.where(c).select("bucket") for c in ("NOT crowded", "crowded"))
-        candidates.append(
-            _in_buckets(left, roomy)
-            .join(_in_buckets(right, roomy), ["bucket", *within])
-            .select(*within, "probe", "target")
-        )
+        pairs = lookup(_in_buckets(left, roomy), _in_buckets(right, roomy), ["bucket", *within], "inner")
+        candidates.append(pairs.select(*within, "probe", "target"))
         if crowded.isEmpty():
             break
-        left = materialize(_in_buckets(left, crowded), "probes")
-        right = materialize(_in_buckets(right, crowded), "targets")
+        left, right = _stored(_in_buckets(left, crowded), _in_buckets(right, crowded))
+        segments = EVEN_SEGMENTS
 
     distance = F.levenshtein("probe", "target", MAX_EDITS)
     return union_all(candidates).withColumn("distance", distance).where("distance >= 0").distinct()
 
 
-def _cuts(growth: int, shifts: Sequence[int]) -> str:
+def _stored(left: DataFrame, right: DataFrame) -> list[DataFrame]:
+    writes = [lambda: materialize(left, "probes"), lambda: materialize(right, "targets")]
+    return concurrently(left.sparkSession, writes)
+
+
+def _cuts(segments: Sequence[int], growth: int, shifts: Sequence[int]) -> str:
     """SQL for the ways to leave out two segments of a text ``growth`` longer than its target.
 
-    ``shift`` is how much the first gap grew, which moves the text between the gaps. Gaps that
-    touch have none between them, so one shift serves for all.
+    The gaps run from ``a`` to ``b`` and from ``c`` to ``d``. ``shift`` is how much the first gap
+    grew, which moves the text between them. Gaps that touch have none, so one shift serves for all.
     """
     possible = [shift for shift in shifts if abs(growth - shift) <= 1]
     cuts = [
-        f"named_struct('first', {first}, 'second', {second}, 'shift', {shift})"
-        for first, second in combinations(range(_SEGMENTS), 2)
-        for shift in (possible[:1] if second == first + 1 else possible)
+        f"named_struct('a', {a}, 'b', {b}, 'c', {c}, 'd', {d}, 'shift', {shift})"
+        for (a, b), (c, d) in combinations(pairwise(segments), 2)
+        for shift in (possible[:1] if b == c else possible)
     ]
     return f"array({', '.join(cuts)})"
 
 
-def _probe_cuts() -> str:
+def _probe_cuts(segments: Sequence[int]) -> str:
     growths = range(-MAX_EDITS, MAX_EDITS + 1)
-    cases = " ".join(f"WHEN {growth} THEN {_cuts(growth, [0, -1, 1])}" for growth in growths)
-    return f"CASE length(rest) - size {cases} END"
+    cases = (f"WHEN {growth} THEN {_cuts(segments, growth, [0, -1, 1])}" for growth in growths)
+    return f"CASE length(rest) - size {' '.join(cases)} END"
 
 
 def _leave_out(texts: DataFrame, cuts: str) -> DataFrame:
     """One row per cut: the kept segments refine the ``bucket``, the gaps become the ``rest``."""
     others = [column for column in texts.columns if column not in ("bucket", "rest", "size")]
-    cores = texts.sparkSession.sparkContext.defaultParallelism
-    tasks = max(cores, texts.rdd.getNumPartitions() * _SEGMENTS)
-    bounds = {
-        name: F.expr(f"int(({segment}) * size DIV {_SEGMENTS})")
-        for name, segment in zip("abcd", ("first", "first + 1", "second", "second + 1"), strict=True)
-    }
     cut = (
-        texts.repartition(tasks, "rest")
-        .selectExpr("*", "length(rest) - size AS growth")
-        .selectExpr("*", f"inline({cuts})")
-        .withColumns(bounds)
+        use_all_cores(texts)
+        .selectExpr("*", "length(rest) - size AS growth", f"inline({cuts})")
+        .withColumns({bound: F.expr(f"int(bigint({bound}) * size DIV 100)") for bound in "abcd"})
     )
-    return cut.select(
+    return cut.selectExpr(
         *others,
-        F.expr(
-            "xxhash64(bucket, size, first, second, substring(rest, 1, a),"
-            " substring(rest, b + shift + 1, c - b), substring(rest, d + growth + 1)) AS bucket"
-        ),
-        F.expr(
-            "overlay(substring(rest, a + 1, d + growth - a), '', b + shift - a + 1, c - b) AS rest"
-        ),
-        F.expr("b - a + d - c AS size"),
+        "xxhash64(bucket, size, a, b, c, d, substring(rest, 1, a),"
+        " substring(rest, b + shift + 1, c - b), substring(rest, d + growth + 1)) AS bucket",
+        "overlay(substring(rest, a + 1, d + growth - a), '', b + shift - a + 1, c - b) AS rest",
+        "b - a + d - c AS size",
     )
 
 

@@ -7,7 +7,7 @@ does not grow with the number of runs.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -16,15 +16,16 @@ from pyspark.sql import functions as F
 
 from meterlink.datasets import DATASETS, Dataset
 from meterlink.functions.exports import export_date
-from meterlink.operators.fingerprints import planned_writes
+from meterlink.operators.fingerprints import Tables, planned_writes
 from meterlink.operators.joins import lookup
-from meterlink.plans.staging import merge_stage, stage_shards
+from meterlink.operators.merge import merge_runs
+from meterlink.plans.staging import current_table, parse_archives
 from meterlink.runtime import concurrently, materialize
 from meterlink.sinks.ledger import ensure_ledger, log_events, run_id_at, start_events
-from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.archives import Inspection, inspect_archives, land_archives
-from meterlink.sources.shards import load_verdicts
+from meterlink.sources.records import stage_rows
+from meterlink.sources.shards import ShardScan, load_verdicts
 
 # Flipping the sign bit makes the hex digits of an id sort as the id does.
 _SIGN_BIT = "shiftleft(1L, 63)"
@@ -133,35 +134,19 @@ def _load_runs(
     datasets: Sequence[Dataset],
     strict: bool,
 ) -> Backfill:
-    step = F.array_position(F.lit([dataset.name for dataset in datasets]), F.col("dataset"))
-    first_fault = F.min(F.struct(step.alias("failed_step"), "dataset", "error"))
-    failures = (
-        load_verdicts(inspection.shards)
-        .where(F.lit(strict) & (F.col("verdict") != "OK"))
-        .groupBy("run_id")
-        .agg(first_fault.alias("fault"))
-        .select("run_id", "fault.*")
-        .withColumnsRenamed({"dataset": "failed_dataset", "error": "error_message"})
-    )
-    shards = inspection.shards
-    if strict:
-        failures = materialize(failures, "failures")
-        shards = lookup(shards, failures.select("run_id", "failed_step"), "run_id")
-        shards = shards.where(F.isnull("failed_step") | (step < F.col("failed_step")))
-
     ensure_ledger(warehouse)
     starts = start_events(inspection.archives.where("is_valid"))
     runs = starts.select("run_id").distinct()
-    log_events(warehouse, starts, clock)
     try:
-        concurrently(
+        _, parsed = concurrently(
             warehouse.spark,
             [
-                partial(stage_shards, warehouse, shards, datasets),
-                partial(quarantine, warehouse, inspection.shards, inspection.archives),
+                partial(log_events, warehouse, starts, clock),
+                partial(parse_archives, warehouse, inspection, datasets),
             ],
         )
-        writes = _merge_all(warehouse, datasets, clock)
+        scan, failures = _stop_at_faults(parsed.scan, datasets, strict)
+        writes = _merge_all(warehouse, {d: stage_rows(scan, d) for d in datasets}, clock)
     except Exception as error:
         _log_ends(warehouse, runs.withColumn("error_message", F.lit(str(error))), clock)
         raise
@@ -169,24 +154,41 @@ def _load_runs(
     return Backfill(inspection.archives, failures.drop("failed_step"), writes)
 
 
-def _merge_all(warehouse: Warehouse, datasets: Sequence[Dataset], clock: datetime) -> DataFrame:
-    """Merge and empty the stages, and return the writes that this amounted to."""
-    for dataset in datasets:
-        warehouse.ensure(dataset.current_table, dataset.current_schema)
-    log = planned_writes(
-        {dataset: warehouse.read(dataset.current_table) for dataset in datasets},
-        {dataset: warehouse.read(dataset.stage_table) for dataset in datasets},
-    )
-    writes, *_ = concurrently(
-        warehouse.spark,
-        [
-            partial(materialize, log.where("action IN ('inserted', 'updated')"), "writes"),
-            *[partial(merge_stage, warehouse, d, clock, keep_stage=True) for d in datasets],
-        ],
+def _stop_at_faults(
+    scan: ShardScan, datasets: Sequence[Dataset], strict: bool
+) -> tuple[ShardScan, DataFrame]:
+    """Leave out each run's datasets from its first broken one on, and list the failed runs."""
+    step = F.array_position(F.lit([dataset.name for dataset in datasets]), F.col("dataset"))
+    first_fault = F.min(F.struct(step.alias("failed_step"), "dataset", "error"))
+    failures = (
+        load_verdicts(scan.shards)
+        .where("verdict <> 'OK'")
+        .groupBy("run_id")
+        .agg(first_fault.alias("fault"))
+        .select("run_id", "fault.*")
+        .withColumnsRenamed({"dataset": "failed_dataset", "error": "error_message"})
     )
-    for dataset in datasets:
-        warehouse.clear(dataset.stage_table)
-    return writes
+    if not strict:
+        return scan, failures.limit(0)
+    failures = materialize(failures, "failures")
+    shards = lookup(scan.shards, failures.select("run_id", "failed_step"), "run_id")
+    reached = shards.where(F.isnull("failed_step") | (step < F.col("failed_step")))
+    return replace(scan, shards=materialize(reached, "shards")), failures
+
+
+def _merge_all(warehouse: Warehouse, stages: Tables, clock: datetime) -> DataFrame:
+    """Merge the staged rows, and return the writes that this amounted to."""
+    currents = {dataset: current_table(warehouse, dataset) for dataset in stages}
+
+    def merge(dataset: Dataset) -> None:
+        merged = merge_runs(currents[dataset], stages[dataset], dataset, clock)
+        warehouse.replace(dataset.current_table, merged)
+
+    def record_writes() -> DataFrame:
+        log = planned_writes(currents, stages)
+        return materialize(log.where("action IN ('inserted', 'updated')"), "writes")
+
+    return concurrently(warehouse.spark, [record_writes, *(partial(merge, d) for d in stages)])[0]
 
 
 def _log_ends(warehouse: Warehouse, runs: DataFrame, clock: datetime) -> None:

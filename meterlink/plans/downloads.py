@@ -20,6 +20,6 @@ def check_downloads(warehouse: Warehouse, archives: DataFrame, pages: DataFrame)
     links = materialize(export_links(pages), "links")
     (newest,) = links.agg(F.max(url_date("url"))).first()
     at_hand = land_archives(archives.where(url_date("download_url") == newest))
-    inspected = inspect_archives(at_hand, check_xml=False).archives
+    inspected = inspect_archives(at_hand).archives
     states = download_states(links.where(url_date("url") == newest), inspected)
     return warehouse.replace(EXPORT_METADATA, states)

@@ -12,20 +12,16 @@ from pyspark.sql import functions as F
 
 from meterlink.datasets import DATASETS, Dataset
 from meterlink.functions.exports import UNKNOWN_DATE, url_date
+from meterlink.operators.merge import merge_run
 from meterlink.operators.rollup import DEFAULT_RULE, CapacityRule
-from meterlink.plans.staging import StageReport, merge_stage, stage_shards
-from meterlink.plans.summary import (
-    publish_customer_match,
-    publish_unmetered_connections,
-    rebuild_summary,
-)
-from meterlink.runtime import concurrently
+from meterlink.plans.staging import ParsedArchives, StageReport, current_table, parse_archives
+from meterlink.plans.summary import publish_views, rebuild_summary
+from meterlink.runtime import attempt_all, concurrently, scratch_scope
 from meterlink.sinks.ledger import Run, ensure_ledger, log_events, log_status, start_events
-from meterlink.sinks.quarantine import quarantine
-from meterlink.sinks.warehouse import Warehouse
+from meterlink.sinks.warehouse import Snapshot, Warehouse
 from meterlink.sources.archives import Inspection, inspect_archives, land_archives
 from meterlink.sources.pages import newest_export
-from meterlink.sources.shards import limit_files, load_verdicts
+from meterlink.sources.shards import load_verdicts
 from meterlink.sources.tables import CUSTOMER_COLUMNS
 
 log = logging.getLogger(__name__)
@@ -127,22 +123,22 @@ def refresh(
     export = find_export(archives, pages, options.export_url)
     log.info("run %s loads export %s", run.run_id, export.export_date)
     lineage = {"run_id": F.lit(run.run_id), "export_date": F.lit(export.export_date)}
-    manifest = land_archives(export.archives).withColumns(lineage)
-    inspection = inspect_archives(manifest, options.datasets)
-
-    _log_start(warehouse, run, export, inspection)
-    try:
-        reports, refused = _load(warehouse, inspection, options, run, after_merge)
-        if not options.skip_summary:
-            rebuild_summary(warehouse, run.clock, export.export_date, options.capacity_rule)
-            publish_unmetered_connections(warehouse)
-            if options.customer_table is not None:
-                publish_customer_match(warehouse, options.customer_table, options.customer_columns)
-    except Exception as error:
-        log_status(warehouse, run, "FAILED", error_message=str(error))
-        raise
+    with scratch_scope(warehouse.spark):
+        manifest = land_archives(export.archives).withColumns(lineage)
+        inspection = inspect_archives(manifest, options.datasets)
+        start = partial(_log_start, warehouse, run, export, inspection)
+        parse = partial(parse_archives, warehouse, inspection, options.datasets, options.file_limit)
+        try:
+            _, parsed = concurrently(warehouse.spark, [start, parse])
+            _merge(warehouse, parsed, options, run, after_merge)
+            if not options.skip_summary:
+                rebuild_summary(warehouse, run.clock, export.export_date, options.capacity_rule)
+                publish_views(warehouse, options.customer_table, options.customer_columns)
+        except Exception as error:
+            log_status(warehouse, run, "FAILED", error_message=str(error))
+            raise
     log_status(warehouse, run, "SUCCESS")
-    return RunReport(run, export.export_date, reports, refused)
+    return RunReport(run, export.export_date, parsed.reports, parsed.quarantined_files)
 
 
 def _log_start(warehouse: Warehouse, run: Run, export: Export, inspection: Inspection) -> None:
@@ -154,41 +150,38 @@ def _log_start(warehouse: Warehouse, run: Run, export: Export, inspection: Inspe
         log_status(warehouse, run, "STARTED", **details)
 
 
-def _load(
+def _merge(
     warehouse: Warehouse,
-    inspection: Inspection,
+    parsed: ParsedArchives,
     options: RefreshOptions,
     run: Run,
     after_merge: Callable[[Dataset], None] | None,
-) -> tuple[dict[str, StageReport], int]:
-    shards, datasets = inspection.shards, list(options.datasets)
-    fault = None
+) -> None:
+    """Compute the merges side by side, and let them take effect one by one in their order."""
+    datasets, fault = list(options.datasets), None
     if options.strict:
-        datasets, fault = _sound_datasets(limit_files(shards, options.file_limit), datasets)
-    reports, refused = concurrently(
-        warehouse.spark,
-        [
-            partial(stage_shards, warehouse, shards, datasets, options.file_limit),
-            partial(quarantine, warehouse, shards, inspection.archives),
-        ],
-    )
-    for dataset in datasets:
-        if reports[dataset.name].loaded_rows:
-            merge_stage(
-                warehouse,
-                dataset,
-                run.clock,
-                single_run=True,
-                touch_unchanged=options.touch_unchanged,
-                keep_stage=options.keep_stage,
-            )
-        else:
-            warehouse.ensure(dataset.current_table, dataset.current_schema)
+        datasets, fault = _sound_datasets(parsed.scan.shards, datasets)
+
+    def prepare(dataset: Dataset) -> Snapshot | None:
+        current, stage = current_table(warehouse, dataset), parsed.stages([dataset]).get(dataset)
+        warehouse.ensure(dataset.stage_table, dataset.stage_schema)
+        warehouse.clear(dataset.stage_table)
+        if stage is None:
+            return None
+        if options.keep_stage:
+            stage = warehouse.replace(dataset.stage_table, stage)
+        touch = options.touch_unchanged
+        merged = merge_run(current, stage, dataset, run.clock, touch_unchanged=touch)
+        return warehouse.prepare(dataset.current_table, merged)
+
+    merges = attempt_all(warehouse.spark, [partial(prepare, dataset) for dataset in datasets])
+    for dataset, merge in zip(datasets, merges, strict=True):
+        if (snapshot := merge.result()) is not None:
+            warehouse.commit(snapshot)
         if after_merge is not None:
             after_merge(dataset)
     if fault is not None:
         raise BrokenExportError(fault)
-    return reports, refused
 
 
 def _sound_datasets(shards: DataFrame, datasets: list[Dataset]) -> tuple[list[Dataset], str | None]:

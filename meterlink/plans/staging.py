@@ -1,4 +1,4 @@
-"""Fill stage tables from shards, and merge them into the current tables."""
+"""Turn shards into staged rows, account for them, and merge them into the current tables."""
 
 from __future__ import annotations
 
@@ -8,23 +8,19 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlink.datasets import DATASETS, Dataset
+from meterlink.datasets import Dataset
 from meterlink.operators.joins import union_all
-from meterlink.operators.merge import merge_run, merge_runs
-from meterlink.runtime import concurrently, materialize, scratch_folder
+from meterlink.operators.merge import merge_runs
+from meterlink.runtime import concurrently, scratch_scope
 from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Warehouse
-from meterlink.sources.files import land_files, spread, total_size, use_all_cores
-from meterlink.sources.shards import (
-    limit_files,
-    mapped_rows,
-    name_shards,
-    profile_shards,
-    with_load_tag,
-)
+from meterlink.sources.archives import Inspection
+from meterlink.sources.files import land_files
+from meterlink.sources.records import keyed_records, stage_rows
+from meterlink.sources.shards import ShardScan, limit_files, name_shards, scan_shards
 
 log = logging.getLogger(__name__)
 
@@ -40,86 +36,96 @@ class StageReport:
     skipped_missing_key: int = 0
 
 
-def stage_shards(
-    warehouse: Warehouse,
-    profiles: DataFrame,
-    datasets: Sequence[Dataset] = DATASETS,
-    file_limit: int = 0,
-) -> dict[str, StageReport]:
-    """Replace each dataset's stage with the keyed records of its shards.
+@dataclass(frozen=True)
+class ParsedArchives:
+    """The scanned shards of archives, a report by dataset name, and how many files were refused."""
 
-    ``profiles`` lists stored, profiled shards with their ``run_id`` and ``export_date``. A
-    dataset without shards gets an empty stage, so rows of an earlier run are never merged again.
-    """
-    used = materialize(with_load_tag(limit_files(profiles, file_limit)), "shards")
-    tallies = (
-        union_all([profiles.select("dataset"), used.select("dataset", "state", "size_bytes")])
-        .groupBy("dataset")
-        .agg(
-            F.expr("count_if(state IS NULL) AS available"),
-            F.expr("count(state) AS used"),
-            F.expr("count_if(state = 'malformed') AS malformed"),
-            F.expr("sum(size_bytes) AS size_bytes"),
-        )
-    )
-    by_dataset = {tally.dataset: tally for tally in tallies.collect()}
-    loads = [partial(_stage, warehouse, d, used, by_dataset.get(d.name)) for d in datasets]
-    reports = concurrently(warehouse.spark, loads)
-    return {dataset.name: report for dataset, report in zip(datasets, reports, strict=True)}
-
-
-def _stage(
-    warehouse: Warehouse, dataset: Dataset, shards: DataFrame, files: Row | None
-) -> StageReport:
-    if files is None:
-        log.info("%s: no files", dataset.name)
-        warehouse.ensure(dataset.stage_table, dataset.stage_schema)
-        warehouse.clear(dataset.stage_table)
-        return StageReport()
-    seen = Observation()
-    rows = mapped_rows(spread(shards, files.size_bytes), dataset).observe(
-        seen, F.count(dataset.key).alias("keyed"), F.count("*").alias("records")
-    )
-    warehouse.replace(dataset.stage_table, rows.where(F.isnotnull(dataset.key)))
-    keyed, records = (seen.get.get(name, 0) for name in ("keyed", "records"))
-    report = StageReport(files.available, files.used, files.malformed, keyed, records - keyed)
-    log.info("%s: %s", dataset.name, report)
-    return report
-
-
-def stage_xml_table(warehouse: Warehouse, xml_shards: DataFrame, dataset: Dataset) -> StageReport:
-    """Stage one dataset from a table of unpacked shards, and quarantine the malformed ones."""
-    wanted = name_shards(use_all_cores(xml_shards), [dataset]).where("dataset IS NOT NULL")
-    files = land_files(wanted, scratch_folder(warehouse.spark, "xml"), "shard_id", ".xml")
-    profiles = profile_shards(spread(files, total_size(files)))
-    reports, _ = concurrently(
+    scan: ShardScan
+    reports: dict[str, StageReport]
+    quarantined_files: int
+
+    def stages(self, datasets: Sequence[Dataset]) -> dict[Dataset, DataFrame]:
+        """The staged rows of those datasets that have any."""
+        return {d: stage_rows(self.scan, d) for d in datasets if self.reports[d.name].loaded_rows}
+
+
+def parse_archives(
+    warehouse: Warehouse, inspection: Inspection, datasets: Sequence[Dataset], file_limit: int = 0
+) -> ParsedArchives:
+    """Parse all datasets in one job, and quarantine invalid archives and malformed shards."""
+    scan = scan_shards(limit_files(inspection.shards, file_limit), keyed_records(datasets))
+    available = inspection.shards if file_limit > 0 else scan.shards
+    reports, refused = concurrently(
         warehouse.spark,
         [
-            partial(stage_shards, warehouse, profiles, [dataset]),
-            partial(quarantine, warehouse, profiles),
+            partial(_stage_reports, available, scan.shards, datasets),
+            partial(quarantine, warehouse, scan.shards, inspection.archives),
         ],
     )
+    return ParsedArchives(scan, reports, refused)
+
+
+def stage_xml_files(warehouse: Warehouse, manifest: DataFrame, dataset: Dataset) -> StageReport:
+    """Replace a dataset's stage with the keyed records of unpacked shards.
+
+    Malformed shards are quarantined. Without shards the stage ends up empty, so rows of an
+    earlier run are never merged again.
+    """
+    with scratch_scope(warehouse.spark):
+        files = name_shards(manifest, [dataset]).where("dataset IS NOT NULL")
+        if "content" in files.columns:
+            files = land_files(files, ["shard_id"], ".xml")
+        scan = scan_shards(files, keyed_records([dataset]))
+        reports, *_ = concurrently(
+            warehouse.spark,
+            [
+                partial(_stage_reports, scan.shards, scan.shards, [dataset]),
+                partial(warehouse.replace, dataset.stage_table, stage_rows(scan, dataset)),
+                partial(quarantine, warehouse, scan.shards),
+            ],
+        )
     return reports[dataset.name]
 
 
+def current_table(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
+    """A dataset's current table, after creating it or the declared columns that it lacks."""
+    warehouse.ensure(dataset.current_table, dataset.current_schema, dataset.key)
+    return warehouse.read(dataset.current_table)
+
+
 def merge_stage(
     warehouse: Warehouse,
     dataset: Dataset,
     clock: datetime,
     *,
-    single_run: bool = False,
     touch_unchanged: bool = False,
     keep_stage: bool = False,
 ) -> DataFrame:
-    """Merge a dataset's stage into its current table, store that, and return it as read back.
-
-    ``single_run`` promises that the stage holds only one run, which saves a shuffle.
-    """
-    warehouse.ensure(dataset.current_table, dataset.current_schema)
-    current, stage = warehouse.read(dataset.current_table), warehouse.read(dataset.stage_table)
-    merge = merge_run if single_run else merge_runs
-    merged = merge(current, stage, dataset, clock, touch_unchanged=touch_unchanged)
+    """Merge all runs in a dataset's stage into its current table, and return that as read back."""
+    current, stage = current_table(warehouse, dataset), warehouse.read(dataset.stage_table)
+    merged = merge_runs(current, stage, dataset, clock, touch_unchanged=touch_unchanged)
     stored = warehouse.replace(dataset.current_table, merged)
     if not keep_stage:
         warehouse.clear(dataset.stage_table)
     return stored
+
+
+def _stage_reports(
+    available: DataFrame, scanned: DataFrame, datasets: Sequence[Dataset]
+) -> dict[str, StageReport]:
+    tallies = (
+        union_all([available.select("dataset"), scanned])
+        .groupBy("dataset")
+        .agg(
+            F.expr("count_if(state IS NULL)"),
+            F.expr("count(state)"),
+            F.expr("count(error)"),
+            F.expr("sum(extracted_rows)"),
+            F.expr("sum(records - extracted_rows)"),
+        )
+    )
+    reports = {dataset.name: StageReport() for dataset in datasets}
+    reports |= {name: StageReport(*counts) for name, *counts in tallies.collect()}
+    for name, report in reports.items():
+        log.info("%s: %s", name, report)
+    return reports

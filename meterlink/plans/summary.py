@@ -22,6 +22,7 @@ from meterlink.operators.rollup import (
     meter_summary,
     meters,
 )
+from meterlink.plans.staging import current_table
 from meterlink.registry import Registry
 from meterlink.runtime import materialize
 from meterlink.sinks.ledger import ensure_ledger, last_loaded_export
@@ -43,16 +44,26 @@ def rebuild_summary(
 
     Without an ``export_date`` the summary is stamped with that of the last successful run.
     """
-    for dataset in MATCH_DATASETS:
-        warehouse.ensure(dataset.current_table, dataset.current_schema)
+    tables = {d.current_table: current_table(warehouse, d) for d in MATCH_DATASETS}
     if export_date is None:
         ensure_ledger(warehouse)
         export_date = last_loaded_export(warehouse)
-    registry = Registry(warehouse.read)
+    registry = Registry(tables.__getitem__)
     summary = meter_summary(registry.connections, registry.raw_units, rule)
     return warehouse.replace(SUMMARY, _stamp(summary, export_date, clock))
 
 
+def publish_views(
+    warehouse: Warehouse,
+    customer_table: str | None,
+    customer_columns: Sequence[str] = CUSTOMER_COLUMNS,
+) -> None:
+    """Publish the unmetered connections, and the customer match if there are customers."""
+    publish_unmetered_connections(warehouse)
+    if customer_table is not None:
+        publish_customer_match(warehouse, customer_table, customer_columns)
+
+
 def publish_customer_match(
     warehouse: Warehouse, customer_table: str, customer_columns: Sequence[str] = CUSTOMER_COLUMNS
 ) -> DataFrame:

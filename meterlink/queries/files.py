@@ -4,19 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlink.datasets import DATASETS
 from meterlink.reports import files
 from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources import pages
 from meterlink.sources.archives import Inspection, inspect_archives, land_archives
-from meterlink.sources.files import use_all_cores
-from meterlink.sources.shards import (
-    flatten_files,
-    name_shards,
-    profile_shards,
-    with_content,
-    with_load_tag,
-)
+from meterlink.sources.records import TAG_USES, flatten_files, keyed_records
+from meterlink.sources.shards import name_shards, scan_shards
 from meterlink.sources.tables import read_table
 
 
@@ -42,47 +37,37 @@ def archive_members(spark: SparkSession, folder: str) -> DataFrame:
 
 def record_tags(spark: SparkSession, folder: str) -> DataFrame:
     """Set each XML file's own record tag beside the one that its load uses."""
-    profiles = profile_shards(name_shards(_xml_files(spark, folder)))
-    return with_load_tag(profiles).select(
-        "shard_id", "dataset", "state", "own_tag", "own_tag_count", "load_tag"
-    )
+    shards = scan_shards(name_shards(read_table(spark, folder, "xml_shards"))).shards
+    return shards.select("shard_id", "dataset", "state", "own_tag", "own_tag_count", "load_tag")
 
 
 def xml_records(spark: SparkSession, folder: str) -> DataFrame:
     """Flatten every XML file into numbered records of tags and values, without a schema."""
-    return flatten_files(_xml_files(spark, folder), keep=["shard_id"]).drop("occurrences")
+    return flatten_files(read_table(spark, folder, "xml_shards").select("shard_id", "content"))
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Count the rows that each shard loads and skips, with totals per run and dataset."""
-    return files.load_counts(*_shards(spark, folder))
+    scan = scan_shards(_shards(spark, folder), keyed_records(DATASETS, with_values=False))
+    return files.load_counts(scan.shards)
 
 
 def load_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Tell which runs a strict load would fail, and quarantine their malformed shards."""
-    shards, readable = _shards(spark, folder)
+    shards = scan_shards(_shards(spark, folder)).shards
     quarantine(Warehouse.scratch(spark), shards)
     runs = read_table(spark, folder, "xml_shards").select("run_id").distinct()
-    return files.load_validation(runs, shards, readable)
+    return files.load_validation(runs, shards)
 
 
 def tag_drift(spark: SparkSession, folder: str) -> DataFrame:
     """Show which XML tags each run uses, which no column takes, and which are new."""
-    _, readable = _shards(spark, folder)
-    return files.tag_drift(readable)
+    return files.tag_drift(scan_shards(_shards(spark, folder), TAG_USES).rows)
 
 
 def _inspect(spark: SparkSession, folder: str) -> Inspection:
-    manifest = land_archives(read_table(spark, folder, "export_archives"))
-    return inspect_archives(manifest, check_xml=False)
+    return inspect_archives(land_archives(read_table(spark, folder, "export_archives")))
 
 
-def _xml_files(spark: SparkSession, folder: str) -> DataFrame:
-    return use_all_cores(read_table(spark, folder, "xml_shards"))
-
-
-def _shards(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    """The profiles of the datasets' shards, and the readable ones with their content."""
-    table = _xml_files(spark, folder)
-    profiles = profile_shards(name_shards(table).where("dataset IS NOT NULL"))
-    return profiles, with_content(with_load_tag(profiles), table)
+def _shards(spark: SparkSession, folder: str) -> DataFrame:
+    return name_shards(read_table(spark, folder, "xml_shards")).where("dataset IS NOT NULL")

@@ -24,8 +24,7 @@ def rebuild_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Roll the current units up per meter, replace the summary table and publish both views."""
     warehouse = warehouse_over(spark, folder, MATCH_DATASETS, CUSTOMERS, RUN_EVENTS)
     stored = summary.rebuild_summary(warehouse, CLOCK)
-    summary.publish_customer_match(warehouse, warehouse.name(CUSTOMERS))
-    summary.publish_unmetered_connections(warehouse)
+    summary.publish_views(warehouse, warehouse.name(CUSTOMERS))
     return stored
 
 

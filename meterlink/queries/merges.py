@@ -15,7 +15,7 @@ from meterlink.datasets import (
     Dataset,
 )
 from meterlink.operators.merge import winners
-from meterlink.plans.staging import merge_stage, stage_xml_table
+from meterlink.plans.staging import merge_stage, stage_xml_files
 from meterlink.queries.workspace import CLOCK, warehouse_over
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.tables import read_table
@@ -94,5 +94,5 @@ def custom_dataset_load(
 
 
 def _stage(warehouse: Warehouse, folder: str, dataset: Dataset) -> DataFrame:
-    stage_xml_table(warehouse, read_table(warehouse.spark, folder, "xml_shards"), dataset)
+    stage_xml_files(warehouse, read_table(warehouse.spark, folder, "xml_shards"), dataset)
     return warehouse.read(dataset.stage_table)

@@ -42,8 +42,7 @@ def stream_customer_match(spark: SparkSession, folder: str) -> DataFrame:
     statuses = meter_statuses(registry.connections, registry.raw_units)
     stored = warehouse.replace("meter_statuses", statuses)
     replay(registry.customers, lambda stream: feeds.match_customers(stream, warehouse, stored))
-    spark.catalog.refreshTable(warehouse.name(feeds.MATCHED_CUSTOMERS))
-    return warehouse.read(feeds.MATCHED_CUSTOMERS)
+    return feeds.read_feed(warehouse, feeds.MATCHED_CUSTOMERS)
 
 
 def stream_new_versions(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,7 +50,7 @@ def stream_new_versions(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = Warehouse.scratch(spark)
     records = read_table(spark, folder, SOLAR_UNITS.stage_table)
     replay(records, lambda stream: feeds.feed_new_versions(stream, warehouse))
-    return warehouse.read(feeds.SOLAR_VERSIONS)
+    return feeds.read_feed(warehouse, feeds.SOLAR_VERSIONS)
 
 
 def stream_meter_capacity(spark: SparkSession, folder: str) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from meterlink.datasets import DATASETS, Dataset
 from meterlink.functions.exports import export_date
 from meterlink.operators.joins import lookup
-from meterlink.runtime import materialize
-from meterlink.sources.shards import LOAD, count_records, load_fields, load_verdicts
+from meterlink.sources.shards import LOAD, load_verdicts
 
 
 def archive_audit(archives: DataFrame) -> DataFrame:
@@ -60,22 +59,15 @@ def download_states(links: DataFrame, archives: DataFrame) -> DataFrame:
     )
 
 
-def load_counts(
-    shards: DataFrame, readable: DataFrame, datasets: Sequence[Dataset] = DATASETS
-) -> DataFrame:
-    """Rows kept and skipped for each of the ``shards``, beside the totals of its run and dataset.
-
-    ``readable`` is the manifest of those among them that can be read.
-    """
-    counted = count_records(readable, datasets, keep=["shard_id"])
-    per_shard = shards.join(counted, "shard_id", "left").selectExpr(
+def load_counts(shards: DataFrame) -> DataFrame:
+    """Rows kept and skipped for each scanned shard, beside the totals of its run and dataset."""
+    per_shard = shards.selectExpr(
         "shard_id",
         *LOAD,
         "source_file",
-        "coalesce(keyed_records, 0) AS loaded_rows",
-        "coalesce(records - keyed_records, 0) AS skipped_missing_key",
+        "extracted_rows AS loaded_rows",
+        "records - extracted_rows AS skipped_missing_key",
     )
-    per_shard = materialize(per_shard, "counts")
     totals = per_shard.groupBy(*LOAD).agg(
         F.count("*").alias("dataset_files"),
         F.sum("loaded_rows").alias("dataset_loaded_rows"),
@@ -85,25 +77,13 @@ def load_counts(
 
 
 def load_validation(
-    runs: DataFrame, shards: DataFrame, readable: DataFrame, datasets: Sequence[Dataset] = DATASETS
+    runs: DataFrame, shards: DataFrame, datasets: Sequence[Dataset] = DATASETS
 ) -> DataFrame:
-    """A verdict for every run and dataset, and whether a strict load of the run would fail.
-
-    A silent shard is sound but holds no record under its load's tag. Only shards whose own tag
-    is another one can be silent, so only those are read again.
-    """
-    suspects = readable.where("own_tag <> load_tag")
-    silent = (
-        count_records(suspects, datasets, keep=LOAD)
-        .groupBy(*LOAD)
-        .agg(F.expr("count_if(records = 0) AS silent_shards"))
-    )
+    """A verdict for every run and dataset, and whether a strict load of the run would fail."""
     expected = runs.withColumn("dataset", F.explode(F.lit([d.name for d in datasets])))
     fails = F.max(F.col("verdict").isin("MALFORMED", "NO_RECORD_TAG"))
     return (
-        expected.join(load_verdicts(shards), LOAD, "left")
-        .join(silent, LOAD, "left")
-        .select(*LOAD, "shards", "malformed_shards", "silent_shards", "verdict")
+        expected.join(load_verdicts(shards).drop("error"), LOAD, "left")
         .fillna({"shards": 0, "malformed_shards": 0, "silent_shards": 0, "verdict": "NO_FILES"})
         .withColumn(
             "run_status",
@@ -112,7 +92,7 @@ def load_validation(
     )
 
 
-def tag_drift(readable: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+def tag_drift(tag_uses: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """Per run, dataset and XML tag: how it is used, which column takes it, and if it is new."""
     targets = {
         f"{dataset.name}/{tag}": column
@@ -123,12 +103,11 @@ def tag_drift(readable: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Da
     column_of = F.map_from_arrays(F.lit(list(targets)), F.lit(list(targets.values())))
     first_run = F.min("run_id").over(Window.partitionBy("dataset", "tag"))
     return (
-        load_fields(readable, keep=LOAD)
-        .groupBy(*LOAD, "tag")
+        tag_uses.groupBy(*LOAD, "tag")
         .agg(
-            F.count("*").alias("records"),
-            F.expr("count_if(occurrences > 1) AS repeated_records"),
-            F.expr("count_if(value <> '') AS filled_records"),
+            F.sum("records").alias("records"),
+            F.expr("sum(if(is_repeated, records, 0)) AS repeated_records"),
+            F.expr("sum(if(is_filled, records, 0)) AS filled_records"),
         )
         .withColumns(
             {

@@ -15,8 +15,9 @@ from meterlink.operators.fingerprints import (
     stack_datasets,
     staged_fingerprints,
 )
-from meterlink.operators.joins import union_all
+from meterlink.operators.joins import lookup, union_all
 from meterlink.operators.merge import last_winners, winners
+from meterlink.runtime import materialize
 
 
 def merge_outcomes(currents: Tables, stages: Tables) -> DataFrame:
@@ -57,24 +58,37 @@ def late_export_overwrites(currents: Tables, stages: Tables) -> DataFrame:
 
 
 def stage_conflicts(stages: Tables) -> DataFrame:
-    """Keys that one run holds with different contents, and what decided between them."""
+    """Keys that one run holds with different contents, and what decided between them.
+
+    Repeated keys are found from the key columns alone, so only their rows need to be hashed.
+    """
     load = [*RECORD, "run_id"]
-    versions = staged_fingerprints(stages).groupBy(*load, "record_hash").agg(
-        F.count("*").alias("rows"),
-        F.max("source_file").alias("last_file"),
-        F.max(file_number_order("source_file")).alias("highest"),
+    repeated = stack_datasets(stages, "run_id").groupBy(*load).count().where("count > 1")
+    repeated = materialize(repeated.select(*load), "repeated")
+    versions = (
+        lookup(staged_fingerprints(stages), repeated, load, "left_semi")
+        .groupBy(*load, "record_hash")
+        .agg(
+            F.count("*").alias("rows"),
+            F.max("source_file").alias("last_file"),
+            F.max(file_number_order("source_file")).alias("highest"),
+        )
     )
-    # The last file holds several versions exactly if its greatest and its least hash differ.
-    # Mirroring the hex digits turns the least hash into the greatest.
-    mirrored = F.translate("record_hash", "0123456789abcdef", "fedcba9876543210")
-    greatest = F.max(F.struct("last_file", "record_hash"))["record_hash"]
-    least = F.max(F.struct("last_file", mirrored, "record_hash"))["record_hash"]
-    conflicts = versions.groupBy(*load).agg(
-        F.sum("rows").alias("staged_rows"),
-        F.count("*").alias("versions"),
-        F.max("last_file").alias("winner_file"),
-        (greatest != least).alias("tied"),
-        F.max("highest")["name"].alias("highest_file"),
+    conflicts = (
+        versions.groupBy(*load, "last_file")
+        .agg(
+            F.sum("rows").alias("rows"),
+            F.count("*").alias("versions"),
+            F.max("highest").alias("highest"),
+        )
+        .groupBy(*load)
+        .agg(
+            F.sum("rows").alias("staged_rows"),
+            F.sum("versions").alias("versions"),
+            F.max("last_file").alias("winner_file"),
+            (F.max_by("versions", "last_file") > 1).alias("tied"),
+            F.max("highest")["name"].alias("highest_file"),
+        )
     )
     details = conflicts.columns[len(load) :]
     return conflicts.where("versions > 1").select("dataset", "run_id", "record_key", *details)
@@ -181,17 +195,16 @@ def connection_history(stage: DataFrame) -> DataFrame:
 
 def field_profile(stages: Tables) -> DataFrame:
     """Per run and business column: nulls, blanks, exact distinct count, range and length."""
-    cells = union_all(
-        stage.unpivot("run_id", dataset.columns, "column_name", "value").withColumn(
-            "dataset", F.lit(dataset.name)
-        )
-        for dataset, stage in stages.items()
-    )
-    column = ["dataset", "run_id", "column_name"]
-    values = cells.groupBy(*column, "value").agg(F.count("*").alias("rows"))
-    return (
+    # Cells carry the number of their column; its name is looked up once they are summed.
+    names, cells = [], []
+    for dataset, stage in stages.items():
+        numbered = stage.select("run_id", F.posexplode(F.array(*dataset.columns)))
+        cells.append(numbered.selectExpr(f"pos + {len(names)} AS field", "run_id", "col AS value"))
+        names += [[dataset.name, column] for column in dataset.columns]
+    values = union_all(cells).groupBy("field", "run_id", "value").agg(F.count("*").alias("rows"))
+    profile = (
         values.withColumn("text", filled("value"))
-        .groupBy(*column)
+        .groupBy("field", "run_id")
         .agg(
             F.sum("rows").alias("staged_rows"),
             F.expr("sum(if(value IS NULL, rows, 0)) AS null_rows"),
@@ -202,3 +215,6 @@ def field_profile(stages: Tables) -> DataFrame:
             F.max(F.length("text")).alias("max_length"),
         )
     )
+    name = F.lit(names)[F.col("field")]
+    labels = (name[0].alias("dataset"), "run_id", name[1].alias("column_name"))
+    return profile.select(*labels, *profile.columns[2:])

@@ -13,7 +13,7 @@ from meterlink.operators.joins import lookup
 from meterlink.operators.matching import customer_codes, normal_meters, unmatched
 from meterlink.operators.merge import merge_log, winners
 from meterlink.operators.rollup import meters
-from meterlink.operators.similarity import near_pairs
+from meterlink.operators.similarity import SERIAL_SEGMENTS, near_pairs
 from meterlink.runtime import materialize
 
 _CUSTOMER_ADDRESS = ("meteringcode", "crm_customer_id", "abn_plz", "abn_ort")
@@ -56,7 +56,8 @@ def normalized_matches(customers: DataFrame, connections: DataFrame) -> DataFram
 def fuzzy_matches(customers: DataFrame, connections: DataFrame) -> DataFrame:
     """Unmatched codes with every meter one or two edits away, marking a sole nearest one."""
     codes = unmatched(customer_codes(customers), connections).selectExpr("meteringcode AS probe")
-    pairs = materialize(near_pairs(codes, meters(connections).toDF("target")), "pairs")
+    pairs = near_pairs(codes, meters(connections).toDF("target"), segments=SERIAL_SEGMENTS)
+    pairs = materialize(pairs, "pairs")
     rivals = pairs.groupBy("probe").agg(
         F.expr("count_if(distance = 1) AS within_one"), F.count("*").alias("within_two")
     )

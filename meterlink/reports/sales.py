@@ -67,14 +67,16 @@ def storage_leads(
     located = customers.select(
         parse_postcode(strip("abn_plz")).alias("postcode"), "meteringcode", "crm_customer_id"
     ).where("postcode IS NOT NULL")
+    lead = ["postcode", "meteringcode"]
     best_first = Window.partitionBy("postcode").orderBy(F.desc("solar_kw"), "meteringcode")
-    return (
-        lookup(located, prospects, "meteringcode", "inner")
-        .groupBy("postcode", "meteringcode", "solar_kw")
-        .agg(F.sort_array(F.collect_set("crm_customer_id")).alias("customer_ids"))
+    leads = (
+        lookup(located.select(*lead).distinct(), prospects, "meteringcode", "inner")
         .withColumn("lead_rank", F.row_number().over(best_first))
         .where(F.col("lead_rank") <= per_postcode)
-        .selectExpr(
-            "postcode", "lead_rank", "meteringcode", "double(solar_kw) AS solar_kw", "customer_ids"
-        )
+    )
+    # Customers are listed only for the leads that are reported.
+    return (
+        lookup(located, leads, lead, "inner")
+        .groupBy("postcode", "lead_rank", "meteringcode", F.expr("double(solar_kw) AS solar_kw"))
+        .agg(F.sort_array(F.collect_set("crm_customer_id")).alias("customer_ids"))
     )

@@ -6,13 +6,17 @@ import atexit
 import shutil
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from meterlink.folders import Folder
+
 T = TypeVar("T")
 
 SESSION_SETTINGS = {
@@ -20,10 +24,19 @@ SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even if the next step then needs a shuffle of its own.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Streaming state that grows with the registry belongs on disk, not on the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+
 
 def session_builder(app_name: str = "meterlink") -> SparkSession.Builder:
     """A builder with the recommended settings. The library also runs on any other session."""
@@ -31,21 +44,23 @@ def session_builder(app_name: str = "meterlink") -> SparkSession.Builder:
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Name a new folder, inside ``spark.checkpoint.dir``, that every executor can reach.
+    """Name a new folder, inside ``spark.checkpoint.dir``, that every executor can reach."""
+    return f"{_scope.get() or _scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Keep a block's scratch data in one new folder, and remove that folder afterwards.
 
-    Only a session on a single machine may leave the setting unset. It then gets a temporary
-    folder that lasts as long as the process.
+    For jobs that store their results elsewhere. No DataFrame over scratch data may leave the block.
     """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        temporary = tempfile.mkdtemp(prefix="meterlink-")
-        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
-        context.setCheckpointDir(temporary)
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+    root, name = Folder(spark, _scratch_root(spark)), f"job-{uuid.uuid4().hex}"
+    outer = _scope.set(f"{root.uri}/{name}")
+    try:
+        yield
+    finally:
+        _scope.reset(outer)
+        root.remove(name)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -61,6 +76,33 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that none idles on another's last tasks."""
+    return [outcome.result() for outcome in attempt_all(spark, actions)]
+
+
+def attempt_all(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[Future[T]]:
+    """Like :func:`concurrently`, but hand back each action's result or error once all are done."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+        return [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
+            for action in actions
+        ]
+
+
+def use_all_cores(table: DataFrame) -> DataFrame:
+    """Repartition a scan ahead of costly work per row, if its splits would leave cores idle."""
+    cores = table.sparkSession.sparkContext.defaultParallelism
+    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    """The shared folder. Only on a single machine may a temporary one stand in for it."""
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not root:
+        if not context.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+        temporary = tempfile.mkdtemp(prefix="meterlink-")
+        atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+        context.setCheckpointDir(temporary)
+        root = context.getCheckpointDir()
+    return root.rstrip("/")

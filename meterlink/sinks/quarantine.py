@@ -20,7 +20,7 @@ _SCHEMA = (
 
 
 def quarantine(warehouse: Warehouse, shards: DataFrame, archives: DataFrame | None = None) -> int:
-    """Record the malformed among profiled shards and the invalid among inspected archives.
+    """Record the malformed among scanned shards and the invalid among inspected archives.
 
     Entries that are already there are not repeated, so a load may be replayed. Returns the
     number of new entries.

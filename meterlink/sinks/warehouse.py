@@ -2,13 +2,15 @@
 
 Plain Parquet cannot be updated in place. A table is therefore replaced by writing a new snapshot
 folder and then pointing the table at it, so readers and views see the old rows or the new ones
-and never a mix. Earlier snapshots stay for queries that still read them.
+and never a mix.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
+from collections import defaultdict
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,17 +20,42 @@ from meterlink.folders import Folder
 from meterlink.functions.text import quoted
 from meterlink.runtime import scratch_folder
 
+# Of the snapshots that one Warehouse object writes, this many per table stay for queries that still
+# read them. It never removes those of anyone else.
+KEPT_SNAPSHOTS = 3
+# Marks a snapshot that a table has pointed at, and holds the table's columns and buckets.
+_COMMITTED = "_COMMITTED"
+
+
+@dataclass(frozen=True)
+class Snapshot:
+    """Rows that are written for a table, which no reader sees until they are committed."""
+
+    table: str
+    folder: str
+    schema: StructType
+    bucketing: str = ""
+
 
 class Warehouse:
-    """Tables and views in ``database``, with their files below ``location``. One writer at a time."""
+    """Tables and views in ``database``, with their files below ``location``. One writer at a time.
 
-    def __init__(self, spark: SparkSession, database: str, location: str) -> None:
+    Tables that the catalog has forgotten, as a session without a metastore does, are taken up from
+    their last snapshots.
+
+    With ``buckets``, new keyed tables are bucketed by their key. Choose the value of
+    ``spark.sql.shuffle.partitions``; a merge then shuffles only its incoming rows.
+    """
+
+    def __init__(self, spark: SparkSession, database: str, location: str, buckets: int = 0) -> None:
         self.spark = spark
         self.database = database
+        self._buckets = buckets
         self._folder = Folder(spark, location)
-        self._own_snapshots: dict[str, str] = {}
+        self._own_snapshots: dict[str, list[str]] = defaultdict(list)
         self.location = self._folder.uri
         self._sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :path", self.location)
+        self._take_up_stored_tables()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
@@ -47,30 +74,30 @@ class Warehouse:
 
     def path(self, table: str) -> str:
         """The folder that a table points at now."""
-        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} AS JSON").first()[0]
-        return json.loads(details)["location"]
+        return self._details(table)["location"]
 
-    def attach(self, table: str, path: str, schema: StructType | str) -> None:
+    def attach(self, table: str, path: str, schema: StructType | str, bucketing: str = "") -> None:
         """Create a table that starts out as the Parquet data at ``path``, without copying it."""
-        columns = _column_list(_fields(schema))
-        self._sql(f"CREATE TABLE {self.name(table)} ({columns}) USING parquet LOCATION :path", path)
+        definition = f"({_column_list(_fields(schema))}) USING parquet {bucketing}"
+        self._sql(f"CREATE TABLE {self.name(table)} {definition} LOCATION :path", path)
+
+    def link(self, view: str, path: str) -> DataFrame:
+        """Publish Parquet data that someone else keeps as a view, which can only be read."""
+        return self.publish(view, f"SELECT * FROM parquet.{quoted(Folder(self.spark, path).uri)}")
 
-    def ensure(self, table: str, schema: StructType | str) -> list[str]:
+    def ensure(self, table: str, schema: StructType | str, key: str | None = None) -> list[str]:
         """Create a table if it is absent, add the columns it lacks, and return those added.
 
-        Names compare without case; nothing is dropped or retyped. A table that the catalog has
-        forgotten, as a session without a metastore does, is taken up from its last snapshot.
+        Names compare without case; nothing is dropped or retyped.
         """
         declared = _fields(schema)
         if not declared:
             raise ValueError(f"table {table} needs at least one column")
         if not self.exists(table):
-            self._create(table, declared)
-        present = {column.lower() for column in self.read(table).columns}
-        missing = [field for field in declared if field.name.lower() not in present]
-        if missing:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({_column_list(missing)})")
-        return [field.name for field in missing]
+            bucketing = _bucketing(key, self._buckets)
+            self.commit(Snapshot(table, self._next_folder(table), StructType(declared), bucketing))
+            return []
+        return self._add_columns(table, declared)
 
     def append(self, table: str, rows: DataFrame) -> int:
         """Append rows to an existing table by column name, and return how many there were."""
@@ -99,58 +126,94 @@ class Warehouse:
         The rows may be computed from the table itself. If the write fails, the table stays as it
         was.
         """
-        snapshot = self._next_snapshot(table)
-        path = f"{self.location}/{snapshot}"
-        rows.write.parquet(path)
+        self.commit(self.prepare(table, rows))
+        return self.read(table)
+
+    def prepare(self, table: str, rows: DataFrame) -> Snapshot:
+        """Write the next content of a table, in the table's buckets if it has any."""
+        folder = self._next_folder(table)
+        path = f"{self.location}/{folder}"
+        key, buckets = self._layout(table)
+        if buckets:
+            # Spark writes buckets only through the catalog. Dropping the entry leaves the files.
+            entry = self.name(f"{table}_{uuid.uuid4().hex[:8]}")
+            rows.write.bucketBy(buckets, key).saveAsTable(entry, format="parquet", path=path)
+            self.spark.sql(f"DROP TABLE {entry}")
+        else:
+            rows.write.parquet(path)
+        return Snapshot(table, folder, rows.schema, _bucketing(key, buckets))
+
+    def commit(self, snapshot: Snapshot) -> None:
+        """Point a table at a prepared snapshot, creating the table or its new columns."""
+        table, path = snapshot.table, f"{self.location}/{snapshot.folder}"
+        note = json.dumps([snapshot.schema.jsonValue(), snapshot.bucketing])
+        self._folder.write_note(f"{snapshot.folder}/{_COMMITTED}", note)
         if self.exists(table):
-            self.ensure(table, rows.schema)
-            self._point(table, snapshot)
+            self._add_columns(table, _fields(snapshot.schema))
+            self._sql(f"ALTER TABLE {self.name(table)} SET LOCATION :path", path)
         else:
-            self.attach(table, path, rows.schema)
-        self._own_snapshots[table] = snapshot
-        return self.read(table)
+            self.attach(table, path, snapshot.schema, snapshot.bucketing)
+        self._own_snapshots[table].append(snapshot.folder)
+        self._remove_own_snapshots(table, keep=KEPT_SNAPSHOTS)
 
     def clear(self, table: str) -> None:
         """Leave a table empty. Its files are removed only if this very object wrote them."""
-        self._point(table, self._empty_snapshot(table))
-        if table in self._own_snapshots:
-            self._folder.remove(self._own_snapshots.pop(table))
+        rows = self.read(table)
+        if rows.inputFiles():
+            bucketing = _bucketing(*self._layout(table))
+            self.commit(Snapshot(table, self._next_folder(table), rows.schema, bucketing))
+            self._remove_own_snapshots(table, keep=1)
 
     def publish(self, view: str, query: str) -> DataFrame:
         """Create or replace a view, which resolves its tables anew whenever it is read."""
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
         return self.read(view)
 
-    def _create(self, table: str, declared: list[StructField]) -> None:
-        schema = StructType(declared)
-        snapshots = self._folder.complete_subfolders(table)
-        if not snapshots:
-            self.attach(table, f"{self.location}/{self._empty_snapshot(table)}", schema)
-            return
-        path = f"{self.location}/{table}/{snapshots[-1]}"
-        if self.spark.read.schema(schema).parquet(path).inputFiles():
-            schema = self.spark.read.parquet(path, mergeSchema=True).schema
-        self.attach(table, path, schema)
-
-    def _next_snapshot(self, table: str) -> str:
-        """A fresh folder name that sorts after all finished snapshots of the table."""
-        earlier = self._folder.complete_subfolders(table)
-        number = int(earlier[-1].partition("-")[0]) + 1 if earlier else 1
+    def _add_columns(self, table: str, declared: list[StructField]) -> list[str]:
+        present = {column.lower() for column in self.read(table).columns}
+        missing = [field for field in declared if field.name.lower() not in present]
+        if missing:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD COLUMNS ({_column_list(missing)})")
+        return [field.name for field in missing]
+
+    def _take_up_stored_tables(self) -> None:
+        for table, name in dict(self._folder.holders_of(f"*/*/{_COMMITTED}")).items():
+            if not self.exists(table):
+                path = f"{self.location}/{table}/{name}"
+                columns, bucketing = json.loads(self._folder.read_note(f"{path}/{_COMMITTED}"))
+                rows = self.spark.read.schema(StructType.fromJson(columns)).parquet(path)
+                if rows.inputFiles():
+                    # Appended files may have columns that were added after the commit.
+                    rows = self.spark.read.parquet(path, mergeSchema=True)
+                self.attach(table, path, rows.schema, bucketing)
+
+    def _next_folder(self, table: str) -> str:
+        """A fresh name that sorts after all committed snapshots of the table."""
+        earlier = self._folder.holders_of(f"{table}/*/{_COMMITTED}")
+        number = max((int(name.partition("-")[0]) for _, name in earlier), default=0) + 1
         return f"{table}/{number:08d}-{uuid.uuid4().hex[:8]}"
 
-    def _empty_snapshot(self, table: str) -> str:
-        snapshot = self._next_snapshot(table)
-        self._folder.mark_complete(snapshot)
-        return snapshot
+    def _remove_own_snapshots(self, table: str, keep: int) -> None:
+        while len(self._own_snapshots[table]) > keep:
+            self._folder.remove(self._own_snapshots[table].pop(0))
 
-    def _point(self, table: str, snapshot: str) -> None:
-        path = f"{self.location}/{snapshot}"
-        self._sql(f"ALTER TABLE {self.name(table)} SET LOCATION :path", path)
+    def _layout(self, table: str) -> tuple[str | None, int]:
+        """The column that a table is bucketed by and its number of buckets, if any."""
+        details = self._details(table) if self.exists(table) else {}
+        return details.get("bucket_columns", [None])[0], details.get("num_buckets", 0)
+
+    def _details(self, table: str) -> dict:
+        ((text,),) = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} AS JSON").collect()
+        return json.loads(text)
 
     def _sql(self, statement: str, path: str) -> None:
         self.spark.sql(statement, args={"path": path})
 
 
+def _bucketing(key: str | None, buckets: int) -> str:
+    return f"CLUSTERED BY ({quoted(key)}) INTO {buckets:d} BUCKETS" if key and buckets else ""
+
+
 def _fields(schema: StructType | str) -> list[StructField]:
     return list(StructType.fromDDL(schema) if schema and isinstance(schema, str) else schema)
 

@@ -1,7 +1,8 @@
 """Validate ZIP archives and list their shards, without unpacking anything to disk.
 
 An *archive manifest* has ``archive_id``, ``download_url``, ``fetched_at``, ``path`` and
-``size_bytes``. The unit of work is the member, so one huge archive still uses the whole cluster.
+``size_bytes``. The unit of work is a block of neighbouring members, so one huge archive still uses
+the whole cluster and a small one is opened by a single task.
 """
 
 from __future__ import annotations
@@ -16,22 +17,23 @@ from pyspark.sql import functions as F
 
 from meterlink.datasets import DATASETS, Dataset
 from meterlink.operators.joins import lookup
-from meterlink.runtime import materialize, scratch_folder
+from meterlink.runtime import materialize
 from meterlink.sources.files import (
     READ_BYTES,
     FileOpener,
     StorageError,
     land_files,
+    list_files,
     scan_files,
     spread,
     total_size,
 )
 from meterlink.sources.shards import name_shards
-from meterlink.sources.xml_stream import PROFILE_SCHEMA, Profile, profile
 
-# Registry XML unpacks to about this many times its zipped size. Used only to count tasks.
-_UNPACK_RATIO = 10
-_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Members that start within the same stretch of this many zipped bytes are read together.
+_BLOCK_BYTES = 512 * 1024
+# Checking a zipped byte costs about as much as parsing this many. Used only to count tasks.
+_CHECK_COST = 2
 
 
 @dataclass(frozen=True)
@@ -41,7 +43,7 @@ class Inspection:
     Attributes:
         archives: One row per archive with ``file_size_bytes``, ``sha256``, ``is_valid`` and,
             if it is invalid, ``error``.
-        shards: One row per shard of a valid archive, with its name, dataset and XML profile.
+        shards: The manifest of the shards in the valid archives.
     """
 
     archives: DataFrame
@@ -53,15 +55,7 @@ def archives_in_folder(spark: SparkSession, folder: str, *, stream: bool = False
 
     A file's path stands in for its download URL and its modification time for its fetch time.
     """
-    reader = spark.readStream if stream else spark.read
-    listing = reader.load(
-        folder,
-        format="binaryFile",
-        schema=_LISTING_SCHEMA,
-        pathGlobFilter="*.[zZ][iI][pP]",
-        recursiveFileLookup=True,
-    )
-    return listing.selectExpr(
+    return list_files(spark, folder, "*.[zZ][iI][pP]", stream).selectExpr(
         "xxhash64(path) AS archive_id",
         "path AS download_url",
         "modificationTime AS fetched_at",
@@ -74,14 +68,11 @@ def land_archives(downloads: DataFrame) -> DataFrame:
     """Store downloads that come with their ``content`` as ZIP files; return the manifest."""
     if "content" not in downloads.columns:
         return downloads
-    folder = scratch_folder(downloads.sparkSession, "archives")
-    return land_files(downloads, folder, "archive_id", ".zip")
+    return land_files(downloads, ["archive_id"], ".zip")
 
 
-def inspect_archives(
-    manifest: DataFrame, datasets: Sequence[Dataset] = DATASETS, *, check_xml: bool = True
-) -> Inspection:
-    """Checksum every archive, check every member's CRC and profile the shards on the way.
+def inspect_archives(manifest: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Inspection:
+    """Checksum every archive, check every member's CRC and name the shards.
 
     An archive is valid if it opens and all its members, shards or not, read to their end. A
     damaged archive never fails the job; unreachable storage does.
@@ -91,27 +82,21 @@ def inspect_archives(
     entries = scan_files(
         spread(archives, zipped_bytes),
         _list_entries,
-        "member_index int, member_path string, size_bytes bigint, open_error string",
-    )
-    entries = name_shards(entries, datasets).withColumn(
-        "check_xml", F.isnotnull("dataset") & F.lit(check_xml)
+        "block bigint, member_index int, member_path string, size_bytes bigint, open_error string",
     )
     checked = scan_files(
-        spread(entries, zipped_bytes * _UNPACK_RATIO),
-        _check_entry,
-        f"sha256 string, member_error string, {PROFILE_SCHEMA}",
+        spread(entries, zipped_bytes * _CHECK_COST), _check_entry, "sha256 string, error string"
     )
     checked = materialize(checked, "inspection")
 
     faults = (
-        checked.where("open_error IS NOT NULL OR member_error IS NOT NULL")
+        checked.where("open_error IS NOT NULL OR error IS NOT NULL")
         .groupBy("archive_id")
-        .agg(F.min(F.coalesce("open_error", "member_error")).alias("error"))
+        .agg(F.expr("min(coalesce(open_error, error)) AS error"))
     )
     whole = checked.where("member_index IS NULL").select(*archives.columns, "sha256")
-    shards = checked.where("dataset IS NOT NULL").drop(
-        "file_size_bytes", "sha256", "open_error", "member_error", "check_xml"
-    )
+    members = checked.drop("file_size_bytes", "sha256", "open_error", "error")
+    shards = name_shards(members, datasets).where("dataset IS NOT NULL")
     return Inspection(
         archives=whole.join(faults, "archive_id", "left").withColumn("is_valid", F.isnull("error")),
         shards=lookup(shards, faults.select("archive_id"), "archive_id", "left_anti"),
@@ -124,24 +109,25 @@ def _list_entries(archive: dict[str, Any], opener: FileOpener) -> Iterator[list]
         members, error = opener.archive(archive["path"]).infolist(), None
     except Exception as damage:
         members, error = [], _describe(damage)
-    yield [(None, None, archive["file_size_bytes"], error)]
-    yield [(index, info.filename, info.file_size, None) for index, info in enumerate(members)]
+    yield [(0, None, None, archive["file_size_bytes"], error)]
+    yield [
+        (info.header_offset // _BLOCK_BYTES, index, info.filename, info.file_size, None)
+        for index, info in enumerate(members)
+    ]
 
 
 def _check_entry(entry: dict[str, Any], opener: FileOpener) -> Iterator[list]:
     """Hash an archive, or read a member to its end, which makes the ZIP reader check its CRC."""
-    checksum, error, xml = None, None, Profile()
+    checksum, error = None, None
     try:
         with opener.open(entry) as stream:
             if entry["member_index"] is None:
                 checksum = hashlib.file_digest(stream, "sha256").hexdigest()
-            elif entry["check_xml"]:
-                xml = profile(stream)
             while stream.read(READ_BYTES):
                 pass
     except Exception as damage:
         error = f"{entry['member_path']}: {_describe(damage)}"
-    yield [(checksum, error, *xml)]
+    yield [(checksum, error)]
 
 
 def _describe(damage: Exception) -> str:

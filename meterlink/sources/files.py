@@ -1,13 +1,15 @@
 """Spread files over tasks and read them there as streams.
 
 A *manifest* is a DataFrame with one row per file. The row holds the bytes in ``content``, or
-names a ``path`` on shared storage, or a ``member_index`` within the ZIP file at that path.
+names a ``path`` on shared storage, or a ``member_index`` within the ZIP file at that path. If it
+names an unpacked ``copy`` as well, that is read instead.
 """
 
 from __future__ import annotations
 
 import io
 import math
+import shutil
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -23,10 +25,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterlink.folders import Folder
+from meterlink.runtime import materialize, scratch_folder, use_all_cores
 
 READ_BYTES = 256 * 1024
 MIN_TASK_BYTES = 2 * 1024 * 1024
-MAX_TASK_BYTES = 64 * 1024 * 1024
+MAX_TASK_BYTES = 512 * 1024 * 1024
 
 # An outgoing Arrow batch is closed at this many rows, or after this many reads, so that a few
 # very long values cannot make it large either.
@@ -96,6 +99,8 @@ class FileOpener:
     def open(self, file: dict[str, Any]) -> BinaryIO:
         if "content" in file:
             return io.BytesIO(file["content"])
+        if "copy" in file:
+            return self.open({"path": file["copy"]})
         if file.get("member_index") is None:
             return io.BufferedReader(_StoredFile(file["path"]), READ_BYTES)
         archive = self.archive(file["path"])
@@ -155,6 +160,19 @@ def scan_files(
     return manifest.mapInArrow(scan, StructType([*kept_fields, *found_schema]))
 
 
+def list_files(spark: SparkSession, folder: str, pattern: str, stream: bool = False) -> DataFrame:
+    """The ``path``, ``modificationTime`` and ``length`` of matching files below a folder."""
+    reader = spark.readStream if stream else spark.read
+    listing = reader.load(
+        folder,
+        format="binaryFile",
+        schema="path string, modificationTime timestamp, length bigint, content binary",
+        pathGlobFilter=pattern,
+        recursiveFileLookup=True,
+    )
+    return listing.drop("content")
+
+
 def task_count(spark: SparkSession, total_bytes: int) -> int:
     """Enough tasks to use every core, and more once a task's share would grow too large."""
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(total_bytes / MIN_TASK_BYTES))
@@ -166,38 +184,39 @@ def total_size(manifest: DataFrame) -> int:
     return manifest.agg(F.sum("size_bytes")).first()[0] or 0
 
 
-def spread(manifest: DataFrame, total_bytes: int) -> DataFrame:
-    """Deal stored files out to tasks. The members of one archive go to many of them."""
-    address = [c for c in ("path", "member_index") if c in manifest.columns]
+def spread(manifest: DataFrame, total_bytes: int, order: Sequence[str] = ()) -> DataFrame:
+    """Deal files out to tasks. The blocks of a large archive and the pieces of a file part ways."""
+    if "content" in manifest.columns:
+        return use_all_cores(manifest)
+    address = [c for c in ("path", "block", "copy", "piece") if c in manifest.columns]
     tasks = task_count(manifest.sparkSession, total_bytes)
-    return manifest.repartition(tasks, *address).sortWithinPartitions(*address)
-
+    return manifest.repartition(tasks, *address).sortWithinPartitions(*order, *address)
 
-def use_all_cores(table: DataFrame) -> DataFrame:
-    """Repartition a table of inline files if its scan alone would leave cores idle."""
-    cores = table.sparkSession.sparkContext.defaultParallelism
-    return table if table.rdd.getNumPartitions() >= cores else table.repartition(cores)
 
+def land_files(
+    manifest: DataFrame, ids: Sequence[str], suffix: str, column: str = "path"
+) -> DataFrame:
+    """Store each file on its own in scratch space, named after its integer ``ids``.
 
-def land_files(table: DataFrame, folder: str, id_column: str, suffix: str) -> DataFrame:
-    """Store each row's ``content`` as a file named after its integer id; return the manifest.
-
-    A file appears under its name only when complete, so retried tasks do no harm. The manifest
-    has ``path`` and ``size_bytes`` in place of ``content`` and is stored next to the files.
+    A file appears under its name only when complete, so retried tasks do no harm. Returns the
+    manifest with the new place in ``column`` and with ``size_bytes`` instead of ``content``.
     """
-    target = Folder(table.sparkSession, f"{folder}/files")
+    spark = manifest.sparkSession
+    target = Folder(spark, scratch_folder(spark, "files"))
     target.create()
     uri = target.uri
 
-    def store(file: dict[str, Any], _: FileOpener) -> Iterator[list]:
-        location = f"{uri}/{file[id_column]:d}{suffix}"
+    def store(file: dict[str, Any], opener: FileOpener) -> Iterator[list]:
+        name = "_".join(f"{file[part]:d}" for part in ids)
+        location = f"{uri}/{name}{suffix}"
         files, path = _resolve(location)
         partial = f"{path}.{uuid.uuid4().hex}.partial"
-        with files.open_output_stream(partial, compression=None) as stream:
-            stream.write(file["content"])
+        with opener.open(file) as source, files.open_output_stream(partial, None) as stream:
+            shutil.copyfileobj(source, stream, READ_BYTES)
+            size = stream.tell()
         files.move(partial, path)
-        yield [(location, len(file["content"]))]
+        yield [(location, size)]
 
-    manifest = scan_files(table, store, "path string, size_bytes bigint")
-    manifest.write.parquet(f"{folder}/manifest")
-    return table.sparkSession.read.schema(manifest.schema).parquet(f"{folder}/manifest")
+    keep = [c for c in manifest.columns if c not in ("content", column, "size_bytes")]
+    landed = scan_files(manifest, store, f"{column} string, size_bytes bigint", keep)
+    return materialize(landed, "manifest")

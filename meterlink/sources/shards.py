@@ -1,30 +1,86 @@
-"""Turn a manifest of XML shards into records.
+"""Parse a manifest of XML shards in one pass.
 
-Shards are read twice. A fast first pass finds the malformed ones and the record tag; the second
-then streams records out of the sound files without having to hold any back.
+Which element is a record, and whether a file is sound, is known only after all shards are read. So
+tasks store what every likely element holds, and an outline of each file. A join with the outlines
+then keeps the rows that count. A shard too large for one task is parsed in pieces.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
-from typing import Any, BinaryIO
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
+from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlink.datasets import DATASETS, LINEAGE, Dataset
 from meterlink.functions.exports import base_name
-from meterlink.functions.text import first_non_empty, record_hash
+from meterlink.functions.values import total
 from meterlink.operators.joins import lookup
 from meterlink.runtime import materialize
-from meterlink.sources.files import FileOpener, scan_files
-from meterlink.sources.xml_stream import PROFILE_SCHEMA, LocalNames, profile, records, tag_values
+from meterlink.sources.files import FileOpener, land_files, list_files, scan_files, spread
+from meterlink.sources.xml_stream import OUTLINE_SCHEMA, Document, read_piece, read_whole
 
+# The shards that are loaded together, and so share one record tag.
 LOAD = ["run_id", "dataset"]
-READABLE = "state <> 'malformed' AND load_tag IS NOT NULL"
+# The least size of a piece. The first one must hold the sample that decides the record tag.
+PIECE_BYTES = 16 * 1024 * 1024
 
-_FIELD_SCHEMA = "record_no bigint, tag string, value string, occurrences int"
+
+@dataclass(frozen=True)
+class Extractor:
+    """What to take from each shard.
+
+    Attributes:
+        read: Goes through the document of a manifest row, to its end, and yields lists of tuples.
+            A tuple is the name of the element it describes, and then the ``columns``.
+        columns: Each as name and type.
+    """
+
+    read: Callable[[dict[str, Any], Document], Iterable[list[tuple]]]
+    columns: Sequence[str] = ()
+
+
+OUTLINES_ONLY = Extractor(lambda _, document: ([] for _ in document))
+
+
+@dataclass(frozen=True)
+class ShardScan:
+    """The stored outcome of parsing shards.
+
+    Attributes:
+        shards: The manifest with each shard's ``state``, ``error``, ``own_tag``,
+            ``own_tag_count`` and ``load_tag``, and the number of its ``records`` and
+            ``extracted_rows`` under that tag.
+        candidates: All that was extracted, whatever its element and the state of its shard.
+    """
+
+    shards: DataFrame
+    candidates: DataFrame
+
+    @property
+    def rows(self) -> DataFrame:
+        """What was extracted from the records of sound shards, with its lineage."""
+        owner = [*shard_ids(self.shards), "dataset"]
+        sound = self.shards.where("state <> 'malformed'")
+        wanted = sound.selectExpr(*owner, "load_tag AS element", *LINEAGE)
+        return self.candidates.drop("outline").join(wanted, [*owner, "element"])
+
+
+def shards_in_folder(spark: SparkSession, folder: str, run_id: str, export_date: str) -> DataFrame:
+    """The manifest of the unpacked XML files below a folder, as one run."""
+    files = list_files(spark, folder, "*.[xX][mM][lL]").selectExpr(
+        "xxhash64(path) AS shard_id", "path AS member_path", "path", "length AS size_bytes"
+    )
+    return files.withColumns({"run_id": F.lit(run_id), "export_date": F.lit(export_date)})
+
+
+def shard_ids(manifest: DataFrame) -> list[str]:
+    """The columns that identify a shard: a file by its own id, a member by its archive's."""
+    return ["shard_id"] if "shard_id" in manifest.columns else ["archive_id", "member_index"]
 
 
 def name_shards(manifest: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
@@ -37,16 +93,6 @@ def name_shards(manifest: DataFrame, datasets: Sequence[Dataset] = DATASETS) ->
     )
 
 
-def profile_shards(manifest: DataFrame) -> DataFrame:
-    """Add each file's ``state``, ``error``, ``own_tag`` and ``own_tag_count``, reading it once."""
-
-    def read(file: dict[str, Any], opener: FileOpener) -> Iterator[list]:
-        with opener.open(file) as stream:
-            yield [tuple(profile(stream))]
-
-    return materialize(scan_files(manifest, read, PROFILE_SCHEMA), "profiles")
-
-
 def limit_files(shards: DataFrame, file_limit: int) -> DataFrame:
     """Keep, per run and dataset, the shards with the least base names; 0 or less keeps all."""
     if file_limit <= 0:
@@ -55,25 +101,57 @@ def limit_files(shards: DataFrame, file_limit: int) -> DataFrame:
     return shards.withColumn("place", place).where(F.col("place") <= file_limit).drop("place")
 
 
-def with_load_tag(profiles: DataFrame) -> DataFrame:
-    """Add the record tag that a run's shards of one dataset share: that of the first sound one."""
-    tags = (
-        profiles.where("state = 'ok'")
-        .groupBy(*LOAD)
-        .agg(F.min(F.struct("source_file", "own_tag"))["own_tag"].alias("load_tag"))
+def separate_hot(manifest: DataFrame, piece_bytes: int) -> tuple[DataFrame, DataFrame | None]:
+    """Spread the ordinary shards over tasks, and set apart those that would hold up the job.
+
+    A shard is hot if it is worth two pieces and more than half of what one core has to read.
+    """
+    if "content" in manifest.columns:
+        manifest = manifest.withColumn("size_bytes", F.expr("bigint(octet_length(content))"))
+    all_bytes, largest = manifest.agg(total("size_bytes"), F.max("size_bytes")).first()
+    cores = manifest.sparkSession.sparkContext.defaultParallelism
+    limit = max(2 * piece_bytes, all_bytes // (2 * cores))
+    # Sorting by dataset lets a later scan for one dataset skip the rows of the others.
+    ordinary = spread(manifest.where(f"size_bytes <= {limit}"), all_bytes, order=["dataset"])
+    return ordinary, manifest.where(f"size_bytes > {limit}") if (largest or 0) > limit else None
+
+
+def scan_shards(
+    manifest: DataFrame, extractor: Extractor = OUTLINES_ONLY, piece_bytes: int = PIECE_BYTES
+) -> ShardScan:
+    """Parse named shards that have a ``run_id`` and an ``export_date``, and store the outcome."""
+    ordinary, hot = separate_hot(manifest, piece_bytes)
+    ids = shard_ids(manifest)
+    parse = partial(_parse, extractor=extractor, described=ordinary.drop("content").schema.toDDL())
+    if hot is None:
+        return _settle(materialize(parse(ordinary), "candidates"), ids)
+
+    hot = _as_plain_files(hot)
+    pieces = hot.selectExpr(
+        "*", f"size_bytes DIV {piece_bytes} AS pieces", "explode(sequence(0, pieces - 1)) AS piece"
     )
-    return lookup(profiles, tags, LOAD)
+    pieces = spread(pieces, pieces.count() * piece_bytes)
+    scan = _settle(materialize(parse(pieces).union(parse(ordinary)), "candidates"), ids)
+    while not (doubted := scan.shards.where("is_doubted").select(*ids)).isEmpty():
+        uncut = _one_per_task(hot.join(doubted, ids, "left_semi"))
+        trusted = scan.candidates.join(doubted, ids, "left_anti")
+        scan = _settle(trusted.unionByName(materialize(parse(uncut), "candidates")), ids)
+    return scan
 
 
-def load_verdicts(profiles: DataFrame) -> DataFrame:
-    """Judge each run and dataset that has shards: ``MALFORMED``, ``NO_RECORD_TAG`` or ``OK``."""
+def load_verdicts(shards: DataFrame) -> DataFrame:
+    """Judge each load of scanned shards: ``MALFORMED``, ``NO_RECORD_TAG`` or ``OK``.
+
+    A silent shard is sound and not empty, but holds no record under the tag of its load.
+    """
     first_shard = F.min(F.struct("source_file", "state"))
     first_fault = F.min(F.when(F.isnotnull("error"), F.concat_ws(": ", "source_file", "error")))
     starts_childless = first_shard["state"] == "childless"
     no_tag = F.concat(first_shard["source_file"], F.lit(": the root holds no records"))
-    return profiles.groupBy(*LOAD).agg(
+    return shards.groupBy(*LOAD).agg(
         F.count("*").alias("shards"),
         F.count("error").alias("malformed_shards"),
+        F.expr("count_if(state = 'ok' AND records = 0) AS silent_shards"),
         F.when(first_fault.isNotNull(), "MALFORMED")
         .when(starts_childless, "NO_RECORD_TAG")
         .otherwise("OK")
@@ -82,97 +160,67 @@ def load_verdicts(profiles: DataFrame) -> DataFrame:
     )
 
 
-def with_content(profiles: DataFrame, table: DataFrame) -> DataFrame:
-    """Give the readable ones among profiled inline shards their bytes back, by ``shard_id``.
-
-    Storing the profiles lets Spark see whether they are small enough to broadcast, which spares
-    the bytes a shuffle.
-    """
-    readable = materialize(profiles.where(READABLE), "shards")
-    return table.select("shard_id", "content").join(readable, "shard_id")
+def _as_plain_files(shards: DataFrame) -> DataFrame:
+    """Give shards a ``copy`` that can be read from any position, unpacking them if need be."""
+    if "content" in shards.columns:
+        return land_files(shards, shard_ids(shards), ".xml", "copy")
+    if "member_index" in shards.columns:
+        return land_files(_one_per_task(shards), shard_ids(shards), ".xml", "copy")
+    return shards.withColumn("copy", F.col("path"))
 
 
-def mapped_rows(shards: DataFrame, dataset: Dataset, keep: Sequence[str] = LINEAGE) -> DataFrame:
-    """One row per record of a dataset's shards, with its business columns and content hash.
-
-    Records without a key are included. Only the declared tags leave the parser.
-    """
-    # Tags may differ in case alone, which column names cannot, so they travel by position.
-    tags = dataset.tags
-    slots = {tag: f"tag_{position}" for position, tag in enumerate(tags)}
-
-    def read(file: dict[str, Any], opener: FileOpener) -> Iterator[list]:
-        names = LocalNames()
-        with opener.open(file) as stream:
-            for found in records(stream, file["load_tag"], names):
-                yield [tuple(map(tag_values(record, names).get, tags)) for record in found]
-
-    readable = shards.where(F.col("dataset") == dataset.name).where(READABLE)
-    raw = scan_files(readable, read, ", ".join(f"{slot} string" for slot in slots.values()), keep)
-    business = [
-        first_non_empty(slots[tag] for tag in aliases).alias(column)
-        for column, aliases in dataset.fields.items()
-    ]
-    return raw.select(*keep, *business).select(
-        *keep, record_hash(dataset.columns).alias("record_hash"), *dataset.columns
-    )
+def _one_per_task(hot: DataFrame) -> DataFrame:
+    """There are fewer than two hot shards per core."""
+    cores = hot.sparkSession.sparkContext.defaultParallelism
+    return hot.repartitionByRange(2 * cores, *shard_ids(hot))
 
 
-def count_records(shards: DataFrame, datasets: Sequence[Dataset], keep: Sequence[str]) -> DataFrame:
-    """One row per readable shard with its number of ``records`` and of ``keyed_records``."""
-    key_tags = {dataset.name: dataset.fields[dataset.key] for dataset in datasets}
+def _parse(files: DataFrame, extractor: Extractor, described: str) -> DataFrame:
+    """The extracted rows of each file or piece, then one row with only its ``outline``."""
+    extract, padding = extractor.read, [None] * (len(extractor.columns) + 1)
 
     def read(file: dict[str, Any], opener: FileOpener) -> Iterator[list]:
-        names, aliases, has_key = LocalNames(), key_tags[file["dataset"]], Counter()
+        extracted = Counter()
         with opener.open(file) as stream:
-            for found in records(stream, file["load_tag"], names):
-                has_key.update(any(map(tag_values(record, names).get, aliases)) for record in found)
-        yield [(has_key.total(), has_key[True])]
-
-    return scan_files(shards.where(READABLE), read, "records bigint, keyed_records bigint", keep)
-
-
-def load_fields(shards: DataFrame, keep: Sequence[str]) -> DataFrame:
-    """One row per record and tag of the readable shards, under their load's record tag."""
-
-    def read(file: dict[str, Any], opener: FileOpener) -> Iterator[list]:
-        with opener.open(file) as stream:
-            yield from _fields(stream, file["load_tag"], ())
-
-    return scan_files(shards.where(READABLE), read, _FIELD_SCHEMA, keep)
-
-
-def flatten_files(
-    manifest: DataFrame, keep: Sequence[str], tags: Collection[str] | None = None
-) -> DataFrame:
-    """One row per record and tag of any XML files, each under its own inferred record tag.
-
-    ``tags`` limits the tags; none or an empty list keeps all. Malformed files give no rows.
+            if "piece" in file:
+                chunks = read_piece(stream, file["size_bytes"], file["piece"], file["pieces"])
+            else:
+                chunks = read_whole(stream)
+            document = Document(chunks)
+            for rows in extract(file, document):
+                extracted.update(row[0] for row in rows)
+                yield [(*row, None) for row in rows]
+        yield [(*padding, {**file, **document.outline, "extracted": extracted})]
+
+    outline = f"{described}, piece bigint, {OUTLINE_SCHEMA}, extracted map<string, bigint>"
+    schema = ", ".join(["element string", *extractor.columns, f"outline struct<{outline}>"])
+    return scan_files(files, read, schema, keep=[*shard_ids(files), "dataset"])
+
+
+def _settle(candidates: DataFrame, ids: Sequence[str]) -> ShardScan:
+    """Give every load the tag of its first sound shard, and add up the pieces of each shard.
+
+    A cut shard ``is_doubted`` if its pieces cannot stand for it: one of them is malformed, the
+    first is too short for the tag sample, or the root that they all repeat is itself a record.
     """
-    wanted = frozenset(tags or ())
-
-    def read(file: dict[str, Any], opener: FileOpener) -> Iterator[list]:
-        with opener.open(file) as stream:
-            own_tag = profile(stream).own_tag
-        if own_tag is not None:
-            with opener.open(file) as stream:
-                yield from _fields(stream, own_tag, wanted)
-
-    return scan_files(manifest, read, _FIELD_SCHEMA, keep)
-
-
-def _fields(stream: BinaryIO, record_tag: str, wanted: Collection[str]) -> Iterator[list]:
-    names, record_no = LocalNames(), 0
-    for found in records(stream, record_tag, names):
-        rows = []
-        for record in found:
-            record_no += 1
-            values = tag_values(record, names)
-            has_repeats = len(values) < len(record)
-            occurrences = Counter(names[child.tag] for child in record) if has_repeats else {}
-            rows += [
-                (record_no, tag, value, occurrences.get(tag, 1))
-                for tag, value in values.items()
-                if not wanted or tag in wanted
-            ]
-        yield rows
+    outlines = candidates.where("outline.state IS NOT NULL").select("outline.*")
+    tags = (
+        outlines.where("state = 'ok' AND coalesce(piece, 0) = 0")
+        .groupBy(*LOAD)
+        .agg(F.expr("min(struct(source_file, own_tag)).own_tag AS load_tag"))
+    )
+    per_shard = f"OVER (PARTITION BY {', '.join(ids)})"
+    doubt = "state = 'malformed' OR (piece = 0 AND NOT fills_sample) OR root_tag = load_tag"
+    shards = (
+        lookup(outlines, tags, LOAD)
+        .selectExpr(
+            "*",
+            f"coalesce(sum(elements[load_tag]) {per_shard}, 0) AS records",
+            f"coalesce(sum(if(error IS NULL, extracted[load_tag], 0)) {per_shard}, 0)"
+            " AS extracted_rows",
+            f"count_if(piece IS NOT NULL AND ({doubt})) {per_shard} > 0 AS is_doubted",
+        )
+        .where("coalesce(piece, 0) = 0")
+        .drop("piece", "root_tag", "fills_sample", "elements", "extracted")
+    )
+    return ShardScan(materialize(shards, "shards"), candidates)

@@ -1,116 +1,167 @@
-"""Read one XML file as a stream, holding only a small window of it in memory."""
+"""Read an XML file, or one piece of a large one, as a stream of elements within a task."""
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
-from typing import BinaryIO, NamedTuple
-from xml.etree.ElementTree import Element, TreeBuilder, XMLParser
+from collections.abc import Iterable, Iterator
+from contextlib import suppress
+from itertools import takewhile
+from operator import attrgetter
+from typing import BinaryIO
+from xml.etree.ElementTree import Element, ParseError, XMLPullParser
 from xml.parsers import expat
 
 from meterlink.sources.files import READ_BYTES
 
 # How many element starts and ends of a file are sampled to infer its record tag.
 TAG_SAMPLE_EVENTS = 250_000
+# A child of the root starts within the sample if no more elements than this ended before it.
+_SAMPLE_ELEMENTS = (TAG_SAMPLE_EVENTS - 2) // 2
 
+OUTLINE_SCHEMA = (
+    "state string, error string, own_tag string, own_tag_count bigint, "
+    "root_tag string, fills_sample boolean, elements map<string, bigint>"
+)
 
-class Profile(NamedTuple):
-    """Whether a file is ``ok``, ``childless`` or ``malformed``, and what its records are called."""
-
-    state: str | None = None
-    error: str | None = None
-    own_tag: str | None = None
-    own_tag_count: int | None = None
-
-
-PROFILE_SCHEMA = "state string, error string, own_tag string, own_tag_count bigint"
-
-
-class LocalNames(dict):
-    """Element names without their namespace, worked out once per name."""
 
+class _LocalNames(dict):
     def __missing__(self, name: str) -> str:
         local = self[name] = name.rpartition("}")[2]
         return local
 
 
-def profile(stream: BinaryIO) -> Profile:
-    """Check that the whole file is well-formed and find the commonest child of its root.
+# Element names without their namespace, worked out once per name.
+LOCAL_NAME = _LocalNames()
 
-    Past the sample the parser runs without callbacks, at the speed of native code.
+
+class Document:
+    """One pass over XML text, which gives its elements in batches, in the order they end.
+
+    Afterwards ``outline`` says whether the text was ``ok``, ``childless`` or ``malformed``. A
+    fault only ends the pass, so the batches before it must not be trusted until then.
     """
-    parser = expat.ParserCreate(namespace_separator="}")
-    names, root_children, closed = LocalNames(), Counter(), []
-    opened = 0
-
-    def open_element(name: str, _attributes: dict) -> None:
-        nonlocal opened
-        opened += 1
-        if opened + len(closed) > TAG_SAMPLE_EVENTS:
-            parser.StartElementHandler = parser.EndElementHandler = None
-        elif opened - len(closed) == 2:
-            root_children[names[name]] += 1
-
-    def refuse_entity(name: str, is_parameter: bool) -> None:
-        if not is_parameter:
-            raise expat.ExpatError(f"undefined entity &{name};")
-
-    parser.StartElementHandler = open_element
-    parser.EndElementHandler = closed.append
-    # Nothing outside the file is ever fetched, so text that depends on it cannot be read.
-    parser.SkippedEntityHandler = refuse_entity
-    parser.ExternalEntityRefHandler = lambda *_: 0
-
-    chunk = None
-    while chunk != b"":
-        chunk = stream.read(READ_BYTES)
+
+    def __init__(self, chunks: Iterable[bytes]) -> None:
+        self._chunks = chunks
+        self.outline: dict[str, object] = {}
+
+    def __iter__(self) -> Iterator[list[Element]]:
+        names, sample = Counter(), []
         try:
-            parser.Parse(chunk, not chunk)
-        except (expat.ExpatError, LookupError, ValueError) as error:
-            return Profile("malformed", str(error))
-    if not root_children:
-        return Profile("childless")
-    return Profile("ok", None, *root_children.most_common(1)[0])
-
-
-def records(stream: BinaryIO, record_tag: str, names: LocalNames) -> Iterator[list[Element]]:
-    """Yield, read by read, the elements called ``record_tag`` in the order they end."""
-    builder = TreeBuilder()
-    document = builder.start("", {})
-    parser = XMLParser(target=builder)
-    while chunk := stream.read(READ_BYTES):
-        parser.feed(chunk)
-        # Only the last child on each level can still be open; the others are cut off the tree.
-        finished, parent = [], document
-        while len(parent) and names[parent.tag] != record_tag:
-            finished += parent[:-1]
-            del parent[:-1]
-            parent = parent[0]
-        yield _search(finished, record_tag, names)
-    parser.close()
-    yield _search(document[:], record_tag, names)
-
-
-def _search(trees: list[Element], record_tag: str, names: LocalNames) -> list[Element]:
-    found = []
-    while trees:
-        element = trees.pop()
-        if names[element.tag] == record_tag:
-            found.append(element)
-        if len(element):
-            trees += element[:]
-    return found[::-1]
-
-
-def tag_values(record: Element, names: LocalNames) -> dict[str, str]:
+            for batch in filter(None, self._parse()):
+                names.update(map(attrgetter("tag"), batch))
+                sample += batch[: _SAMPLE_ELEMENTS - len(sample)]
+                root = batch[-1]
+                children = root[:]
+                yield batch
+                # Of an element that has ended, its parent needs only the name and the text.
+                for parent in filter(len, batch):
+                    del parent[:]
+        except (ParseError, LookupError, ValueError) as error:
+            self.outline = {"state": "malformed", "error": str(error)}
+        else:
+            self.outline = _outline(root, children, sample, names)
+
+    def skim(self) -> dict[str, object]:
+        """Make the pass for the outline alone."""
+        for _ in self:
+            pass
+        return self.outline
+
+    def _parse(self) -> Iterator[list[Element]]:
+        parser = XMLPullParser()
+        for chunk in self._chunks:
+            parser.feed(chunk)
+            yield [element for _, element in parser.read_events()]
+        parser.close()
+        yield [element for _, element in parser.read_events()]
+
+
+def _outline(root: Element, children: list, sample: list, names: Counter) -> dict[str, object]:
+    fills_sample = names.total() - 1 > _SAMPLE_ELEMENTS
+    if fills_sample:
+        children = children[: len(list(takewhile(set(sample).__contains__, children))) + 1]
+    commonest = Counter(LOCAL_NAME[child.tag] for child in children).most_common(1)
+    own_tag, own_tag_count = commonest[0] if commonest else (None, None)
+    elements = Counter()
+    for name, count in names.items():
+        elements[LOCAL_NAME[name]] += count
+    return {
+        "state": "ok" if children else "childless",
+        "own_tag": own_tag,
+        "own_tag_count": own_tag_count,
+        "root_tag": LOCAL_NAME[root.tag],
+        "fills_sample": fills_sample,
+        "elements": elements,
+    }
+
+
+def tag_values(record: Element) -> dict[str, str]:
     """The stripped leading text of each direct child, by tag.
 
     The values of a repeated tag are joined by ``|``; empty ones after the first are left out.
     """
-    values = {names[child.tag]: (child.text or "").strip() for child in record}
+    values = {LOCAL_NAME[child.tag]: (child.text or "").strip() for child in record}
     if len(values) == len(record):
         return values
     repeats: dict[str, list[str]] = {tag: [] for tag in values}
     for child in record:
-        repeats[names[child.tag]].append((child.text or "").strip())
+        repeats[LOCAL_NAME[child.tag]].append((child.text or "").strip())
     return {tag: "|".join([first, *filter(None, rest)]) for tag, (first, *rest) in repeats.items()}
+
+
+def read_whole(stream: BinaryIO) -> Iterator[bytes]:
+    """The chunks of a file from where the stream stands."""
+    while chunk := stream.read(READ_BYTES):
+        yield chunk
+
+
+def read_piece(stream: BinaryIO, size: int, piece: int, pieces: int) -> Iterator[bytes]:
+    """The chunks of one share of a file, framed by the root's tags as a document of its own.
+
+    Shares meet where a record seems to end. That is a guess, but one that proves itself: after a
+    cut inside a comment, a value or a deeper element, the root's end tag is not well-formed. So
+    if all pieces are well-formed, the file is, and they hold exactly its records.
+    """
+    opening, record_end, closing = _frame(stream.read(READ_BYTES))
+    start = _after(stream, record_end, size * piece // pieces) if piece else 0
+    stop = _after(stream, record_end, size * (piece + 1) // pieces)
+    if piece:
+        yield opening
+    stream.seek(start)
+    for position in range(start, stop, READ_BYTES):
+        yield stream.read(min(READ_BYTES, stop - position))
+    if not start < stop == size:
+        yield closing
+
+
+def _frame(head: bytes) -> tuple[bytes, bytes, bytes]:
+    """A file's bytes up to the root's first child, its usual child's end tag and its root's."""
+    parser, path, starts = expat.ParserCreate(), [], []
+
+    def enter(name: str, _attributes: dict) -> None:
+        if len(path) < 2:
+            starts.append((parser.CurrentByteIndex, name))
+        path.append(name)
+
+    parser.StartElementHandler, parser.EndElementHandler = enter, lambda _: path.pop()
+    with suppress(expat.ExpatError, LookupError, ValueError):
+        parser.Parse(head)
+    if len(starts) < 2:
+        raise ParseError("no record near the start of the file to cut it by")
+    (root_at, root), *children = starts
+    encoding = {b"<\0": "utf-16-le", b"\0<": "utf-16-be"}.get(head[root_at : root_at + 2], "utf-8")
+    ((usual, _),) = Counter(name for _, name in children).most_common(1)
+    return head[: children[0][0]], f"</{usual}>".encode(encoding), f"</{root}>".encode(encoding)
+
+
+def _after(stream: BinaryIO, marker: bytes, position: int) -> int:
+    """Where the first marker from ``position`` on ends, or else the file."""
+    while True:
+        stream.seek(position)
+        window = stream.read(READ_BYTES + len(marker))
+        if marker in window:
+            return position + window.index(marker) + len(marker)
+        if len(window) <= READ_BYTES:
+            return position + len(window)
+        position += READ_BYTES

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,37 +14,36 @@ from meterlink.operators.joins import lookup
 from meterlink.operators.merge import last_winners, precedence
 from meterlink.operators.rollup import DEFAULT_RULE, meter_locations
 from meterlink.registry import Registry
-from meterlink.runtime import materialize
+from meterlink.runtime import concurrently, materialize, scratch_scope
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.streaming.upserts import STREAMED, outranks_stored
 
 METER_CAPACITY = "meter_solar_capacity"
+METER_LINKS = "meter_solar_links"
 UNIT_STATES = "solar_unit_states"
 
 _POWER = "bruttoleistung_raw"
 _RANKED = precedence(SOLAR_UNITS, through=_POWER)
 _TOTAL_TYPE = f"decimal(38,{DEFAULT_RULE.scale})"
-_CAPACITY_SCHEMA = f"melo string, solar_units bigint, total_solar_kwp {_TOTAL_TYPE}, batch_id bigint"
+_TOTALS_SCHEMA = f"melo string, solar_units bigint, total_solar_kwp {_TOTAL_TYPE}, batch_id bigint"
 
 
 def track_meter_capacity(solar_records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Adjust the stored totals by what each batch changes, starting from the current tables.
+    """Adjust the stored totals by what each batch changes.
 
-    A unit that moves or changes power is taken off its old meters and added to its new ones, so
-    no location is ever summed again. Totals are stored before unit states and remember their
-    last batch; a batch replayed after a crash between the two is not added twice.
+    The first start takes units and meters from the current tables; the links between meters and
+    locations then stay fixed. A unit that moves or changes power is taken off its old meters and
+    added to its new ones, so no location is ever summed again. Totals are stored before unit states
+    and remember their last batch: one replayed after a crash between the two is not added twice.
     """
-    connections = Registry(warehouse.read).connections
-    warehouse.ensure(UNIT_STATES, table_schema([UNIT_ID, *_RANKED]).add(STREAMED, "boolean"))
-    warehouse.ensure(METER_CAPACITY, _CAPACITY_SCHEMA)
-    if warehouse.read(METER_CAPACITY).isEmpty():
-        units = warehouse.read(SOLAR_UNITS.current_table)
-        warehouse.replace(UNIT_STATES, units.select(UNIT_ID, SEL, _POWER))
-        arrivals = units.selectExpr(f"{SEL} AS sel", f"{_POWER} AS power", "1 AS sign")
-        warehouse.replace(METER_CAPACITY, _per_meter(connections, arrivals, "left"))
+    warehouse.ensure(UNIT_STATES, table_schema([UNIT_ID, *_RANKED]).add(STREAMED, "boolean"), UNIT_ID)
+    warehouse.ensure(METER_LINKS, "sel string, melo string, connections bigint")
+    warehouse.ensure(METER_CAPACITY, _TOTALS_SCHEMA)
+    if not warehouse.read(METER_CAPACITY).inputFiles():
+        _start_from_current_tables(warehouse)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        states = warehouse.read(UNIT_STATES)
+        states, links = warehouse.read(UNIT_STATES), warehouse.read(METER_LINKS)
         incoming = last_winners(batch, SOLAR_UNITS, _POWER).withColumn(STREAMED, F.lit(True))
         changes = (
             incoming.alias("incoming")
@@ -50,24 +51,46 @@ def track_meter_capacity(solar_records: DataFrame, warehouse: Warehouse) -> Data
             .where(outranks_stored(_RANKED))
             .selectExpr("incoming.*", f"stored.{SEL} AS old_sel", f"stored.{_POWER} AS old_power")
         )
-        changes = materialize(changes, "changes")
         moves = f"stack(2, {SEL}, {_POWER}, 1, old_sel, old_power, -1) AS (sel, power, sign)"
-        deltas = _per_meter(connections, changes.selectExpr(moves), "inner")
-        warehouse.replace(METER_CAPACITY, _adjusted(warehouse.read(METER_CAPACITY), deltas, batch_id))
-        unchanged = states.join(changes, UNIT_ID, "left_anti")
-        warehouse.replace(UNIT_STATES, unchanged.unionByName(changes.select(*states.columns)))
+        with scratch_scope(warehouse.spark):
+            changes = materialize(changes, "changes")
+            deltas = _per_meter(links, changes.selectExpr(moves), "inner")
+            unchanged = states.join(changes, UNIT_ID, "left_anti")
+            contents = {
+                METER_CAPACITY: _adjusted(warehouse.read(METER_CAPACITY), deltas, batch_id),
+                UNIT_STATES: unchanged.unionByName(changes.select(*states.columns)),
+            }
+            _store_in_order(warehouse, contents)
 
     return solar_records.writeStream.foreachBatch(apply)
 
 
-def _per_meter(connections: DataFrame, moves: DataFrame, how: str) -> DataFrame:
+def _start_from_current_tables(warehouse: Warehouse) -> None:
+    links = meter_locations(Registry(warehouse.read).connections)
+    units = warehouse.read(SOLAR_UNITS.current_table)
+    arrivals = units.selectExpr(f"{SEL} AS sel", f"{_POWER} AS power", "1 AS sign")
+    contents = {
+        METER_LINKS: links,
+        UNIT_STATES: units.select(UNIT_ID, SEL, _POWER),
+        METER_CAPACITY: _per_meter(links, arrivals, "left"),
+    }
+    _store_in_order(warehouse, contents)
+
+
+def _store_in_order(warehouse: Warehouse, contents: dict[str, DataFrame]) -> None:
+    writes = [partial(warehouse.prepare, table, rows) for table, rows in contents.items()]
+    for snapshot in concurrently(warehouse.spark, writes):
+        warehouse.commit(snapshot)
+
+
+def _per_meter(links: DataFrame, moves: DataFrame, how: str) -> DataFrame:
     """Sum signed units per meter the way the summary does."""
     per_location = moves.groupBy("sel").agg(
         F.sum("sign").alias("units"),
         F.sum(F.col("sign") * parse_number("power", DEFAULT_RULE.scale)).alias("kw"),
     )
     return (
-        lookup(meter_locations(connections), per_location, "sel", how)
+        lookup(links, per_location, "sel", how)
         .groupBy("melo")
         .agg(
             total("units").alias("solar_units"),

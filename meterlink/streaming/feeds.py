@@ -33,26 +33,30 @@ def match_customers(
     matched = classify_customers(customers, meter_totals).select(
         "meteringcode", "crm_customer_id", "crm_account_id", *TOTALS, "match_status"
     )
-    warehouse.ensure(MATCHED_CUSTOMERS, matched.schema)
-    return matched.writeStream.format("parquet").option("path", warehouse.path(MATCHED_CUSTOMERS))
+    return _append_to(matched, warehouse, MATCHED_CUSTOMERS)
 
 
 def feed_new_versions(solar_records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each distinct state of a solar unit in the batch where it first arrives.
 
-    A state may return after any length of time, so no watermark could ever expire it. The feed
-    itself is therefore the memory: it needs no state store, and a replayed batch adds nothing.
+    A state may return after any length of time, so no watermark may expire it. The state store
+    keeps one id and hash per row of the feed, and a batch costs only its own size.
     """
-    version = ["unit_id", "record_hash"]
     states = contenders(solar_records, SOLAR_UNITS).select(
         F.col(UNIT_ID).alias("unit_id"),
         "record_hash",
         *[non_empty(strip(source)).alias(name) for name, source in _VERSION_VALUES.items()],
     )
-    warehouse.ensure(SOLAR_VERSIONS, states.schema)
+    return _append_to(states.dropDuplicates(["unit_id", "record_hash"]), warehouse, SOLAR_VERSIONS)
 
-    def append_unseen(batch: DataFrame, _: int) -> None:
-        unseen = batch.distinct().join(warehouse.read(SOLAR_VERSIONS), version, "left_anti")
-        warehouse.append(SOLAR_VERSIONS, unseen)
 
-    return states.writeStream.foreachBatch(append_unseen)
+def read_feed(warehouse: Warehouse, table: str) -> DataFrame:
+    """A feed's table with all batches that have been committed so far."""
+    warehouse.spark.catalog.refreshTable(warehouse.name(table))
+    return warehouse.read(table)
+
+
+def _append_to(rows: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
+    """The file sink logs each batch that it commits, so a replayed one adds nothing."""
+    warehouse.ensure(table, rows.schema)
+    return rows.writeStream.format("parquet").option("path", warehouse.path(table))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from meterlink.runtime import materialize
+from meterlink.operators.merge import greatest_rows
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.pages import fetch_succeeded, newest_date_on_page
 
@@ -62,8 +62,8 @@ def _keep_stored(
     warehouse.ensure(table, aggregate.schema)
 
     def store(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch, "changed")
-        unchanged = warehouse.read(table).join(changed, list(keys), "left_anti")
-        warehouse.replace(table, unchanged.unionByName(changed))
+        stored = warehouse.read(table).selectExpr("false AS is_fresh", "*")
+        both = batch.selectExpr("true AS is_fresh", "*").unionByName(stored)
+        warehouse.replace(table, greatest_rows(both, keys).select(*batch.columns))
 
     return aggregate.writeStream.outputMode("update").foreachBatch(store)

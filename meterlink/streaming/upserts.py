@@ -18,9 +18,8 @@ from meterlink.datasets import DATASETS, Dataset
 from meterlink.functions.text import quoted
 from meterlink.operators.merge import last_winners, precedence, upsert
 from meterlink.plans.backfill import as_own_runs
-from meterlink.plans.staging import stage_shards
-from meterlink.runtime import concurrently
-from meterlink.sinks.quarantine import quarantine
+from meterlink.plans.staging import parse_archives
+from meterlink.runtime import concurrently, scratch_scope
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.archives import inspect_archives, land_archives
 
@@ -61,22 +60,13 @@ def ingest_archives(
     Invalid archives and malformed shards go to the quarantine and do not stop the stream.
     """
 
-    def merge(dataset: Dataset, now: datetime) -> None:
-        _apply(warehouse, dataset, warehouse.read(dataset.stage_table), now)
-        warehouse.clear(dataset.stage_table)
-
     def load(batch: DataFrame, _: int) -> None:
-        inspection = inspect_archives(as_own_runs(land_archives(batch)), datasets)
-        reports, _ = concurrently(
-            warehouse.spark,
-            [
-                partial(stage_shards, warehouse, inspection.shards, datasets),
-                partial(quarantine, warehouse, inspection.shards, inspection.archives),
-            ],
-        )
         now = clock or datetime.now(UTC)
-        loaded = [dataset for dataset in datasets if reports[dataset.name].loaded_rows]
-        concurrently(warehouse.spark, [partial(merge, dataset, now) for dataset in loaded])
+        with scratch_scope(warehouse.spark):
+            inspection = inspect_archives(as_own_runs(land_archives(batch)), datasets)
+            stages = parse_archives(warehouse, inspection, datasets).stages(datasets)
+            merges = [partial(_apply, warehouse, d, rows, now) for d, rows in stages.items()]
+            concurrently(warehouse.spark, merges)
 
     for dataset in datasets:
         _ensure_current(warehouse, dataset)
@@ -84,7 +74,8 @@ def ingest_archives(
 
 
 def _ensure_current(warehouse: Warehouse, dataset: Dataset) -> None:
-    warehouse.ensure(dataset.current_table, dataset.current_schema.add(STREAMED, "boolean"))
+    schema = dataset.current_schema.add(STREAMED, "boolean")
+    warehouse.ensure(dataset.current_table, schema, dataset.key)
 
 
 def _apply(warehouse: Warehouse, dataset: Dataset, records: DataFrame, clock: datetime) -> None:
