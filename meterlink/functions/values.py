@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from meterlink.functions.text import as_column
+from meterlink.functions.text import as_column, quoted
 
 KW_SCALE = 3
 
@@ -18,7 +18,7 @@ _ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _POSTCODE = r"\A[0-9]{5}\z"
 
 
-def parse_number(column: Column | str, scale: int = KW_SCALE) -> Column:
+def parse_number(column: str, scale: int = KW_SCALE) -> Column:
     """Read a decimal below 10^20, rounded to ``scale`` places with halves away from zero.
 
     A sign, one point, an exponent and surrounding spaces are allowed; ``7,2``, ``9 kW`` and
@@ -26,14 +26,18 @@ def parse_number(column: Column | str, scale: int = KW_SCALE) -> Column:
     """
     if not 0 <= scale <= 6:
         raise ValueError(f"scale must be between 0 and 6, got {scale}")
-    text = as_column(column)
-    target = f"decimal({21 + scale},{scale})"
-    rounded = text.try_cast(target)
-    # Vanishing values are settled as doubles: rescaling 1e-999999999 exactly would never finish.
-    unusual = F.when(F.abs(text.try_cast("double")) < 1e-9, F.lit(0).cast(target)).when(
-        text.try_cast("decimal(38,18)").isNotNull(), rounded
+    text = quoted(column)
+    rounded = f"try_cast({text} AS decimal({21 + scale}, {scale}))"
+    # Extremes are settled as doubles, since rescaling 1e-999999999 exactly would never finish.
+    # Where a double cannot tell a value from 10^20, a leading nine shows that it lies below.
+    size = f"abs(try_cast({text} AS double))"
+    in_range = f"{size} < 1e20 OR ({size} = 1e20 AND {text} RLIKE '^[^1-9]*9')"
+    return F.expr(
+        f"""CASE WHEN {text} RLIKE r'{_PLAIN_NUMBER}' THEN {rounded}
+                 WHEN NOT {text} RLIKE r'{_ANY_NUMBER}' THEN NULL
+                 WHEN {size} < 1e-9 THEN 0
+                 WHEN {in_range} THEN {rounded} END"""
     )
-    return F.when(text.rlike(_PLAIN_NUMBER), rounded).when(text.rlike(_ANY_NUMBER), unusual)
 
 
 def parse_date(column: Column | str) -> Column:

@@ -2,7 +2,7 @@
 
 Edges are rows of ``src`` and ``dst``. Both algorithms cut the edges into blocks of bounded size,
 get as far as they can within each block, and reconcile the blocks by shuffle. A node with a
-third of all edges is spread over many blocks, and a long chain does not cost a pass per link.
+third of all edges is spread over many blocks, and no task ever holds more than one block.
 """
 
 from __future__ import annotations
@@ -97,19 +97,15 @@ def nearest_sources(
     """For each ``node`` that a seed reaches, its least ``distance`` and least ``source`` there.
 
     ``seeds`` gives ``node``, ``distance`` and ``source`` for the starting nodes, one row each;
-    every edge adds 1. Edges are blocked by component, so all but the components that are cut by
-    a block boundary are done in one pass. Later passes search only the blocks that learned a
-    shorter way from a neighbour.
+    every edge adds 1. A component that fits into a block is done in one pass, however long its
+    paths. Only larger ones are cut, and then take a pass each time a shortest path changes blocks.
     """
     edges = materialize(edges.select("src", "dst"), "edges")
     blocks = _block_count(edges.count(), edges_per_block)
     if blocks > 1:
         components = connected_components(edges, edges_per_block).toDF("src", "component")
-        ordered = lookup(edges, components, "src").repartitionByRange(
-            blocks, "component", "src", "dst"
-        )
-        numbered = ordered.select("src", "dst", F.spark_partition_id().alias("block"))
-        edges = materialize(numbered, "blocks")
+        edges = materialize(lookup(edges, components, "src"), "edges")
+        edges = materialize(_block_by_component(edges, blocks, edges_per_block), "blocks")
     else:
         edges = edges.withColumn("block", F.lit(0))
 
@@ -135,6 +131,14 @@ def nearest_sources(
     return reached.groupBy("node").agg(best.alias("best")).select("node", "best.*")
 
 
+def _block_by_component(edges: DataFrame, blocks: int, edges_per_block: int) -> DataFrame:
+    oversized = edges.groupBy("component").count().where(F.col("count") > edges_per_block)
+    # Equal sort keys are never parted, so only oversized components may be cut between edges.
+    cut_at = F.expr("if(count IS NULL, NULL, struct(src, dst))")
+    ordered = lookup(edges, oversized, "component").repartitionByRange(blocks, "component", cut_at)
+    return ordered.select("src", "dst", F.spark_partition_id().alias("block"))
+
+
 def _search_blocks(edges: DataFrame, starts: DataFrame) -> DataFrame:
     starts = starts.selectExpr("block AS start_block", "distance", "source", "node")
     return (

@@ -158,12 +158,13 @@ def _merge(
     after_merge: Callable[[Dataset], None] | None,
 ) -> None:
     """Compute the merges side by side, and let them take effect one by one in their order."""
-    datasets, fault = list(options.datasets), None
+    sound, fault = list(options.datasets), None
     if options.strict:
-        datasets, fault = _sound_datasets(parsed.scan.shards, datasets)
+        sound, fault = _sound_datasets(parsed.scan.shards, sound)
+    stages = parsed.stages(sound)
 
     def prepare(dataset: Dataset) -> Snapshot | None:
-        current, stage = current_table(warehouse, dataset), parsed.stages([dataset]).get(dataset)
+        current, stage = current_table(warehouse, dataset), stages.get(dataset)
         warehouse.ensure(dataset.stage_table, dataset.stage_schema)
         warehouse.clear(dataset.stage_table)
         if stage is None:
@@ -174,8 +175,8 @@ def _merge(
         merged = merge_run(current, stage, dataset, run.clock, touch_unchanged=touch)
         return warehouse.prepare(dataset.current_table, merged)
 
-    merges = attempt_all(warehouse.spark, [partial(prepare, dataset) for dataset in datasets])
-    for dataset, merge in zip(datasets, merges, strict=True):
+    merges = attempt_all(warehouse.spark, [partial(prepare, d) for d in options.datasets])
+    for dataset, merge in zip(sound, merges, strict=False):
         if (snapshot := merge.result()) is not None:
             warehouse.commit(snapshot)
         if after_merge is not None:

@@ -8,11 +8,15 @@ _SQL = files(__package__) / "sql"
 _DEFINITIONS = "shared_definitions.sql"
 
 
+def complete(select: str) -> str:
+    """Make a statement of a ``SELECT`` that uses the shared definitions."""
+    return f"{(_SQL / _DEFINITIONS).read_text('utf-8')}\nSELECT * FROM (\n{select})"
+
+
 def statements() -> dict[str, str]:
     """A complete statement per query name, over the input tables as views of their own names."""
-    definitions = (_SQL / _DEFINITIONS).read_text("utf-8")
     return {
-        file.name.removesuffix(".sql"): f"{definitions}\nSELECT * FROM (\n{file.read_text('utf-8')})"
+        file.name.removesuffix(".sql"): complete(file.read_text("utf-8"))
         for file in sorted(_SQL.iterdir(), key=lambda file: file.name)
         if file.name.endswith(".sql") and file.name != _DEFINITIONS
     }

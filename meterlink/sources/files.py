@@ -15,7 +15,7 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import ExitStack, closing
 from typing import Any, BinaryIO
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -161,7 +161,10 @@ def scan_files(
 
 
 def list_files(spark: SparkSession, folder: str, pattern: str, stream: bool = False) -> DataFrame:
-    """The ``path``, ``modificationTime`` and ``length`` of matching files below a folder."""
+    """The ``path``, ``modificationTime`` and ``length`` of matching files below a folder.
+
+    A stream of them leaves out empty files.
+    """
     reader = spark.readStream if stream else spark.read
     listing = reader.load(
         folder,
@@ -170,7 +173,16 @@ def list_files(spark: SparkSession, folder: str, pattern: str, stream: bool = Fa
         pathGlobFilter=pattern,
         recursiveFileLookup=True,
     )
-    return listing.drop("content")
+    if stream:
+        return listing.drop("content")
+    # Spark's file index knows the empty files, but its scan skips them. They must be reported too.
+    uris = listing.inputFiles()
+    indexed = pa.table({"uri": uris, "decoded": list(map(unquote, uris))})
+    return (
+        spark.createDataFrame(indexed, "uri string, decoded string")
+        .join(listing.drop("content").withColumn("uri", F.input_file_name()), "uri", "left")
+        .selectExpr("nvl(path, decoded) AS path", "modificationTime", "nvl(length, 0) AS length")
+    )
 
 
 def task_count(spark: SparkSession, total_bytes: int) -> int:

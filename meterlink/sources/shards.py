@@ -127,9 +127,8 @@ def scan_shards(
         return _settle(materialize(parse(ordinary), "candidates"), ids)
 
     hot = _as_plain_files(hot)
-    pieces = hot.selectExpr(
-        "*", f"size_bytes DIV {piece_bytes} AS pieces", "explode(sequence(0, pieces - 1)) AS piece"
-    )
+    pieces = hot.withColumn("pieces", F.expr(f"size_bytes DIV {piece_bytes}"))
+    pieces = pieces.withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
     pieces = spread(pieces, pieces.count() * piece_bytes)
     scan = _settle(materialize(parse(pieces).union(parse(ordinary)), "candidates"), ids)
     while not (doubted := scan.shards.where("is_doubted").select(*ids)).isEmpty():

@@ -18,7 +18,8 @@ from tests.support.messy import write_messy_tables, write_tables
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session = (
         session_builder("meterlink-tests")
-        .master("local[*]")
+        # A second attempt per task lets tests rehearse the loss of an executor.
+        .master("local[*,2]")
         .config("spark.driver.memory", "4g")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")

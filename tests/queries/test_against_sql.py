@@ -1,14 +1,19 @@
 """Queries whose result plain SQL can state."""
 
+import re
+
 import pytest
 
 from meterlink.queries.catalog import QUERIES
 from meterlink.queries.statements import statements
 from tests.support.compare import assert_matches_sql
+from tests.support.frames import plan_of
 
 STATEMENTS = statements()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_query_equals_its_statement(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), folder, STATEMENTS[name])
+    result = QUERIES[name](spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|MapInArrow", plan_of(result))
+    assert_matches_sql(result, folder, STATEMENTS[name])

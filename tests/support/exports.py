@@ -6,9 +6,14 @@ import io
 import warnings
 import zipfile
 from collections.abc import Iterable, Mapping, Sequence
+from datetime import UTC, datetime
 from xml.sax.saxutils import escape
 
+from pyspark.sql import DataFrame, SparkSession
+
 from meterlink.datasets import Dataset
+from meterlink.sources.tables import SCHEMAS
+from tests.support.frames import frame
 
 
 def export_url(date: str, part: int = 1) -> str:
@@ -42,6 +47,15 @@ def archive(
     return content.getvalue()
 
 
+def downloads(spark: SparkSession, *files: tuple[str, bytes]) -> DataFrame:
+    """A table of archives, given by URL and content, that were fetched a day apart."""
+    rows = [
+        (number, url, datetime(2024, 1, number, tzinfo=UTC), content)
+        for number, (url, content) in enumerate(files, 1)
+    ]
+    return frame(spark, SCHEMAS["export_archives"], rows)
+
+
 def archive_with_bad_crc(members: Iterable[tuple[str, bytes]]) -> bytes:
     """A ZIP file that opens and whose shards are sound, but with one altered note."""
     intact = archive([*members, ("notes.txt", b"note as packed")], zipfile.ZIP_STORED)

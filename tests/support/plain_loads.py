@@ -13,6 +13,7 @@ import zipfile
 from collections import Counter, defaultdict
 from collections.abc import Iterable, Iterator
 from datetime import datetime
+from decimal import ROUND_HALF_UP, Decimal
 from itertools import takewhile
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -31,6 +32,17 @@ def content_hash(values: Iterable[str | None]) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def is_blank(text: str | None) -> bool:
+    return not (text or "").strip(" ")
+
+
+def kw(text: str) -> float | None:
+    if not re.fullmatch(r" *[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)? *", text, re.ASCII | re.IGNORECASE):
+        return None
+    number = Decimal(text)
+    return float(number.quantize(Decimal("0.001"), ROUND_HALF_UP)) if abs(number) < 1e20 else None
+
+
 def grouped(items: Iterable, key) -> dict:
     """The items by key, with the keys in order."""
     groups = defaultdict(list)
