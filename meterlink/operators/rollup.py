@@ -1,8 +1,9 @@
 """Roll units up to locations and meters.
 
-For counts and totals, units are reduced to one row per location before they meet the connection
-points, so a location with millions of units costs one row in the join. A unit has one location and
-one row, so its distinct count at a meter is a plain sum over that meter's distinct locations.
+Units are always reduced to one row per location before they meet the connection points, so a
+location with millions of units costs one row in the join, however many meters share it. A unit has
+one location and one row, so its distinct count at a meter is a plain sum over that meter's
+distinct locations.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from meterlink.functions.text import as_column, is_filled, or_empty
 from meterlink.functions.values import parse_number, total
-from meterlink.operators.joins import lookup, union_all
+from meterlink.operators.joins import lookup
 from meterlink.registry import KINDS
 
 CAPACITY = ("solar_units", "solar_kw", "storage_units", "storage_kw")
@@ -37,13 +38,19 @@ class CapacityRule:
     scale: int = 0
     count_once: bool = False
 
-    def unit_kw(self) -> Column:
-        """A unit's gross power as this rule rounds it."""
-        return parse_number("bruttoleistung_raw", self.scale)
+    def with_kw(self, units: DataFrame) -> DataFrame:
+        """Add each unit's gross power as this rule rounds it."""
+        return units.withColumn("kw", parse_number("bruttoleistung_raw", self.scale))
 
-    def meter_kw(self, kw: Column) -> Column:
-        """Aggregate: the total of power that a number of ``connections`` each lead to."""
-        return total(kw if self.count_once else kw * F.col("connections")).cast("double")
+    def totals(self) -> list[Column]:
+        """Aggregates over locations, each with its capacity and its number of ``connections``."""
+        weight = "1" if self.count_once else "connections"
+        return [
+            total("solar_units").alias("solar_units"),
+            total(F.expr(f"solar_kw * {weight}")).cast("double").alias("total_solar_kwp"),
+            total("storage_units").alias("storage_units"),
+            total(F.expr(f"storage_kw * {weight}")).cast("double").alias("total_storage_kw"),
+        ]
 
 
 DEFAULT_RULE = CapacityRule()
@@ -104,36 +111,33 @@ def meter_summary(
     """One row per meter with its ids, unit counts, total power and sorted lists of units.
 
     ``sel`` and ``san`` are the meter's greatest real pair. A location that several meters share
-    counts in full for each. The units of a pooled location stay spread over tasks until the last
-    step, which assembles the meter's row. :func:`meter_totals` and :func:`meter_units` give the
-    same facts in rows of fixed size.
+    counts in full for each. The lists make a row grow with its meter; :func:`meter_totals` and
+    :func:`meter_units` give the same facts in rows of fixed size.
     """
-    units = units.select("sel", "kind", "unit_id", _UNIT_NAME, rule.unit_kw().alias("kw"))
-    behind = lookup(units, meter_locations(connections), "sel", "inner").drop("sel")
-    of_units = [
-        aggregate
-        for kind in KINDS
-        for aggregate in (
-            rule.meter_kw(of_kind(kind, "kw")).alias(f"{kind}_kw"),
-            F.sort_array(F.collect_set(of_kind(kind, _UNIT_NAME))).alias(f"{kind}_names"),
-            F.sort_array(F.collect_list(of_kind(kind, "unit_id"))).alias(f"raw_{kind}_list"),
-        )
-    ]
-    points = F.expr("sort_array(collect_list(if(kind IS NULL, struct(sel, san), NULL))) AS points")
+    per_location, per_meter = [], []
+    for kind in KINDS:
+        names, ids = f"{kind}_names", f"raw_{kind}_list"
+        # Sorted once here, a pooled location's lists need only be merged for each of its meters.
+        per_location += [
+            F.expr(f"sort_array(collect_set(if(kind = '{kind}', {_UNIT_NAME}, NULL))) AS {names}"),
+            F.expr(f"sort_array(collect_list(if(kind = '{kind}', unit_id, NULL))) AS {ids}"),
+        ]
+        per_meter += [
+            F.expr(f"sort_array(array_distinct(flatten(collect_list({names})))) AS {names}"),
+            F.expr(f"sort_array(flatten(collect_list({ids}))) AS {ids}"),
+        ]
+    points = meter_locations(connections, F.collect_list("san").alias("sans"))
     return (
-        union_all([bridge(connections), behind])
+        lookup(points, location_capacity(rule.with_kw(units), *per_location), "sel")
         .groupBy("melo")
-        .agg(points, *of_units)
+        .agg(F.expr("sort_array(collect_list(struct(sel, sans))) AS sites"), *rule.totals(), *per_meter)
         .selectExpr(
             "melo",
-            "element_at(points, -1).sel AS sel",
-            "element_at(points, -1).san AS san",
-            "array_distinct(points.sel) AS sel_list",
-            "sort_array(points.san) AS san_list",
-            "bigint(size(raw_solar_list)) AS solar_units",
-            "solar_kw AS total_solar_kwp",
-            "bigint(size(raw_storage_list)) AS storage_units",
-            "storage_kw AS total_storage_kw",
+            "element_at(sites, -1).sel AS sel",
+            "array_max(element_at(sites, -1).sans) AS san",
+            "sites.sel AS sel_list",
+            "sort_array(flatten(sites.sans)) AS san_list",
+            *TOTALS,
             *UNIT_LISTS,
         )
     )
@@ -144,18 +148,9 @@ def meter_totals(
 ) -> DataFrame:
     """The summary's counts and totals per meter, and whether it ``has_sel`` and ``has_san``."""
     points = meter_locations(connections, F.max(is_filled("san")).alias("has_san"))
-    return (
-        lookup(points, location_capacity(units.withColumn("kw", rule.unit_kw())), "sel")
-        .groupBy("melo")
-        .agg(
-            total("solar_units").alias("solar_units"),
-            rule.meter_kw(F.col("solar_kw")).alias("total_solar_kwp"),
-            total("storage_units").alias("storage_units"),
-            rule.meter_kw(F.col("storage_kw")).alias("total_storage_kw"),
-            F.max(is_filled("sel")).alias("has_sel"),
-            F.max("has_san").alias("has_san"),
-        )
-    )
+    flags = (F.max(is_filled("sel")).alias("has_sel"), F.max("has_san").alias("has_san"))
+    located = lookup(points, location_capacity(rule.with_kw(units)), "sel")
+    return located.groupBy("melo").agg(*rule.totals(), *flags)
 
 
 def meter_units(connections: DataFrame, units: DataFrame) -> DataFrame:

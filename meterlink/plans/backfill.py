@@ -19,9 +19,10 @@ from meterlink.functions.exports import export_date
 from meterlink.operators.fingerprints import Tables, planned_writes
 from meterlink.operators.joins import lookup
 from meterlink.operators.merge import merge_runs
-from meterlink.plans.staging import current_table, parse_archives
+from meterlink.plans.staging import current_table, parse_shards
 from meterlink.runtime import concurrently, materialize
 from meterlink.sinks.ledger import ensure_ledger, log_events, run_id_at, start_events
+from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.archives import Inspection, inspect_archives, land_archives
 from meterlink.sources.records import stage_rows
@@ -137,16 +138,14 @@ def _load_runs(
     ensure_ledger(warehouse)
     starts = start_events(inspection.archives.where("is_valid"))
     runs = starts.select("run_id").distinct()
+    start = partial(log_events, warehouse, starts, clock)
+    parse = partial(parse_shards, inspection.shards, datasets)
     try:
-        _, parsed = concurrently(
-            warehouse.spark,
-            [
-                partial(log_events, warehouse, starts, clock),
-                partial(parse_archives, warehouse, inspection, datasets),
-            ],
-        )
+        _, parsed = concurrently(warehouse.spark, [start, parse])
         scan, failures = _stop_at_faults(parsed.scan, datasets, strict)
-        writes = _merge_all(warehouse, {d: stage_rows(scan, d) for d in datasets}, clock)
+        merge = partial(_merge_all, warehouse, {d: stage_rows(scan, d) for d in datasets}, clock)
+        refuse = partial(quarantine, warehouse, parsed.scan.shards, inspection.archives)
+        writes, _ = concurrently(warehouse.spark, [merge, refuse])
     except Exception as error:
         _log_ends(warehouse, runs.withColumn("error_message", F.lit(str(error))), clock)
         raise

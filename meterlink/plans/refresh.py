@@ -14,10 +14,11 @@ from meterlink.datasets import DATASETS, Dataset
 from meterlink.functions.exports import UNKNOWN_DATE, url_date
 from meterlink.operators.merge import merge_run
 from meterlink.operators.rollup import DEFAULT_RULE, CapacityRule
-from meterlink.plans.staging import ParsedArchives, StageReport, current_table, parse_archives
+from meterlink.plans.staging import ParsedShards, StageReport, current_table, parse_shards
 from meterlink.plans.summary import publish_views, rebuild_summary
 from meterlink.runtime import attempt_all, concurrently, scratch_scope
 from meterlink.sinks.ledger import Run, ensure_ledger, log_events, log_status, start_events
+from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Snapshot, Warehouse
 from meterlink.sources.archives import Inspection, inspect_archives, land_archives
 from meterlink.sources.pages import newest_export
@@ -127,10 +128,12 @@ def refresh(
         manifest = land_archives(export.archives).withColumns(lineage)
         inspection = inspect_archives(manifest, options.datasets)
         start = partial(_log_start, warehouse, run, export, inspection)
-        parse = partial(parse_archives, warehouse, inspection, options.datasets, options.file_limit)
+        parse = partial(parse_shards, inspection.shards, options.datasets, options.file_limit)
         try:
             _, parsed = concurrently(warehouse.spark, [start, parse])
-            _merge(warehouse, parsed, options, run, after_merge)
+            merge = partial(_merge, warehouse, parsed, options, run, after_merge)
+            refuse = partial(quarantine, warehouse, parsed.scan.shards, inspection.archives)
+            _, refused = concurrently(warehouse.spark, [merge, refuse])
             if not options.skip_summary:
                 rebuild_summary(warehouse, run.clock, export.export_date, options.capacity_rule)
                 publish_views(warehouse, options.customer_table, options.customer_columns)
@@ -138,7 +141,7 @@ def refresh(
             log_status(warehouse, run, "FAILED", error_message=str(error))
             raise
     log_status(warehouse, run, "SUCCESS")
-    return RunReport(run, export.export_date, parsed.reports, parsed.quarantined_files)
+    return RunReport(run, export.export_date, parsed.reports, refused)
 
 
 def _log_start(warehouse: Warehouse, run: Run, export: Export, inspection: Inspection) -> None:
@@ -152,7 +155,7 @@ def _log_start(warehouse: Warehouse, run: Run, export: Export, inspection: Inspe
 
 def _merge(
     warehouse: Warehouse,
-    parsed: ParsedArchives,
+    parsed: ParsedShards,
     options: RefreshOptions,
     run: Run,
     after_merge: Callable[[Dataset], None] | None,
@@ -161,13 +164,12 @@ def _merge(
     sound, fault = list(options.datasets), None
     if options.strict:
         sound, fault = _sound_datasets(parsed.scan.shards, sound)
-    stages = parsed.stages(sound)
 
     def prepare(dataset: Dataset) -> Snapshot | None:
-        current, stage = current_table(warehouse, dataset), stages.get(dataset)
+        current, stage = current_table(warehouse, dataset), parsed.stage(dataset)
         warehouse.ensure(dataset.stage_table, dataset.stage_schema)
         warehouse.clear(dataset.stage_table)
-        if stage is None:
+        if stage is None or dataset not in sound:
             return None
         if options.keep_stage:
             stage = warehouse.replace(dataset.stage_table, stage)

@@ -17,7 +17,6 @@ from meterlink.operators.merge import merge_runs
 from meterlink.runtime import concurrently, scratch_scope
 from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Warehouse
-from meterlink.sources.archives import Inspection
 from meterlink.sources.files import land_files
 from meterlink.sources.records import keyed_records, stage_rows
 from meterlink.sources.shards import ShardScan, limit_files, name_shards, scan_shards
@@ -37,32 +36,24 @@ class StageReport:
 
 
 @dataclass(frozen=True)
-class ParsedArchives:
-    """The scanned shards of archives, a report by dataset name, and how many files were refused."""
+class ParsedShards:
+    """The scanned shards of several datasets, with a report by dataset name."""
 
     scan: ShardScan
     reports: dict[str, StageReport]
-    quarantined_files: int
-
-    def stages(self, datasets: Sequence[Dataset]) -> dict[Dataset, DataFrame]:
-        """The staged rows of those datasets that have any."""
-        return {d: stage_rows(self.scan, d) for d in datasets if self.reports[d.name].loaded_rows}
-
-
-def parse_archives(
-    warehouse: Warehouse, inspection: Inspection, datasets: Sequence[Dataset], file_limit: int = 0
-) -> ParsedArchives:
-    """Parse all datasets in one job, and quarantine invalid archives and malformed shards."""
-    scan = scan_shards(limit_files(inspection.shards, file_limit), keyed_records(datasets))
-    available = inspection.shards if file_limit > 0 else scan.shards
-    reports, refused = concurrently(
-        warehouse.spark,
-        [
-            partial(_stage_reports, available, scan.shards, datasets),
-            partial(quarantine, warehouse, scan.shards, inspection.archives),
-        ],
-    )
-    return ParsedArchives(scan, reports, refused)
+
+    def stage(self, dataset: Dataset) -> DataFrame | None:
+        """A dataset's staged rows, if it has any."""
+        return stage_rows(self.scan, dataset) if self.reports[dataset.name].loaded_rows else None
+
+
+def parse_shards(
+    shards: DataFrame, datasets: Sequence[Dataset], file_limit: int = 0
+) -> ParsedShards:
+    """Parse a manifest of shards, all datasets in one job."""
+    scan = scan_shards(limit_files(shards, file_limit), keyed_records(datasets))
+    available = shards if file_limit > 0 else scan.shards
+    return ParsedShards(scan, _stage_reports(available, scan.shards, datasets))
 
 
 def stage_xml_files(warehouse: Warehouse, manifest: DataFrame, dataset: Dataset) -> StageReport:

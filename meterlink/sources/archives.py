@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlink.datasets import DATASETS, Dataset
-from meterlink.operators.joins import lookup
 from meterlink.runtime import materialize
 from meterlink.sources.files import (
     READ_BYTES,
@@ -89,17 +88,15 @@ def inspect_archives(manifest: DataFrame, datasets: Sequence[Dataset] = DATASETS
     )
     checked = materialize(checked, "inspection")
 
-    faults = (
-        checked.where("open_error IS NOT NULL OR error IS NOT NULL")
-        .groupBy("archive_id")
-        .agg(F.expr("min(coalesce(open_error, error)) AS error"))
+    verdicts = checked.groupBy(*archives.columns).agg(
+        F.max("sha256").alias("sha256"), F.expr("min(coalesce(open_error, error)) AS error")
     )
-    whole = checked.where("member_index IS NULL").select(*archives.columns, "sha256")
     members = checked.drop("file_size_bytes", "sha256", "open_error", "error")
     shards = name_shards(members, datasets).where("dataset IS NOT NULL")
+    damaged = checked.where("error IS NOT NULL").select("archive_id")
     return Inspection(
-        archives=whole.join(faults, "archive_id", "left").withColumn("is_valid", F.isnull("error")),
-        shards=lookup(shards, faults.select("archive_id"), "archive_id", "left_anti"),
+        archives=verdicts.withColumn("is_valid", F.isnull("error")),
+        shards=shards.join(damaged, "archive_id", "left_anti"),
     )
 
 

@@ -18,8 +18,9 @@ from meterlink.datasets import DATASETS, Dataset
 from meterlink.functions.text import quoted
 from meterlink.operators.merge import last_winners, precedence, upsert
 from meterlink.plans.backfill import as_own_runs
-from meterlink.plans.staging import parse_archives
+from meterlink.plans.staging import ParsedShards, parse_shards
 from meterlink.runtime import concurrently, scratch_scope
+from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.archives import inspect_archives, land_archives
 
@@ -60,13 +61,18 @@ def ingest_archives(
     Invalid archives and malformed shards go to the quarantine and do not stop the stream.
     """
 
+    def merge(parsed: ParsedShards, dataset: Dataset, now: datetime) -> None:
+        if (stage := parsed.stage(dataset)) is not None:
+            _apply(warehouse, dataset, stage, now)
+
     def load(batch: DataFrame, _: int) -> None:
         now = clock or datetime.now(UTC)
         with scratch_scope(warehouse.spark):
             inspection = inspect_archives(as_own_runs(land_archives(batch)), datasets)
-            stages = parse_archives(warehouse, inspection, datasets).stages(datasets)
-            merges = [partial(_apply, warehouse, d, rows, now) for d, rows in stages.items()]
-            concurrently(warehouse.spark, merges)
+            parsed = parse_shards(inspection.shards, datasets)
+            merges = [partial(merge, parsed, dataset, now) for dataset in datasets]
+            refuse = partial(quarantine, warehouse, parsed.scan.shards, inspection.archives)
+            concurrently(warehouse.spark, [*merges, refuse])
 
     for dataset in datasets:
         _ensure_current(warehouse, dataset)
