@@ -23,11 +23,10 @@ def impute_capacity(solar_units: DataFrame) -> DataFrame:
     Thin classes fall back on all units with that evidence, and then on the median power itself.
     """
     net, inverter = "nettonennleistung_raw", "zugeordnetewirkleistungwechselrichter_raw"
+    powers = [f"double(if({c} > 0, {c}, NULL)) AS {c}" for c in ("kw", "net", "inverter")]
     units = (
         solar_units.withColumns({"net": parse_number(net), "inverter": parse_number(inverter)})
-        .selectExpr(
-            "unit_id", *[f"double(if({c} > 0, {c}, NULL)) AS {c}" for c in ("kw", "net", "inverter")]
-        )
+        .selectExpr("unit_id", *powers)
         .withColumns({"held_out": is_held_out("unit_id"), "base": F.coalesce("net", "inverter")})
         .selectExpr(
             "unit_id",

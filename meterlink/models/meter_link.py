@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from meterlink.functions.meters import normal_code
+from meterlink.functions.meters import code_shape, normal_code
 from meterlink.functions.text import is_filled
 from meterlink.models.training import fit_probability, is_held_out
 from meterlink.operators.addresses import FIELDS, check_addresses
@@ -19,6 +19,7 @@ _FEATURES = (
     "distance >= 2",
     "distance > least_distance",
     "is_taken",
+    "is_standard",
     "postcode_agreement",
     "town_agreement",
 )
@@ -30,7 +31,7 @@ def link_codes(customers: DataFrame, connections: DataFrame, units: DataFrame) -
     """Predict the meter, or none, for every unmatched code, with a confidence from 0 to 1.
 
     The candidates of a code are all meters within two edits of it once case and separators are
-    ignored. A model learned from ``reviewed_melo`` weighs their distance, their addresses and
+    ignored. A model learned from ``reviewed_melo`` weighs their distance, form and addresses, and
     whether another customer already holds them. Held-out codes are never learned from.
     """
     codes = (
@@ -45,7 +46,8 @@ def link_codes(customers: DataFrame, connections: DataFrame, units: DataFrame) -
     pairs = materialize(_describe(pairs, customers, connections, units), "candidates")
 
     examples = pairs.where("label IS NOT NULL").withColumn("label", F.expr("melo = label"))
-    score = fit_probability(examples.drop("meteringcode", "melo"), _FEATURES, "label", smoothing=0.3)
+    examples = examples.drop("meteringcode", "melo")
+    score = fit_probability(examples, _FEATURES, "label", smoothing=0.3)
     score = F.expr(_UNTRAINED_SCORE) if score is None else score
     best = pairs.groupBy("meteringcode").agg(
         F.max(F.struct(score.alias("score"), -F.col("distance"), "melo")).alias("best")
@@ -85,4 +87,5 @@ def _describe(
     nearest = pairs.groupBy("meteringcode").agg(F.min("distance").alias("least_distance"))
     taken = customers.selectExpr("meteringcode AS melo", "true AS is_taken").distinct()
     described = lookup(lookup(described, nearest, "meteringcode"), taken, "melo")
-    return described.fillna(False, "is_taken")
+    is_standard = code_shape("melo") == "standard"
+    return described.fillna(False, "is_taken").withColumn("is_standard", is_standard)

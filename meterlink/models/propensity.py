@@ -46,7 +46,9 @@ def storage_propensity(solar_units: DataFrame, storage_locations: DataFrame) ->
     locations = materialize(locations, "locations")
 
     features = [f"{trait} IS NULL" for trait in _STEPS] + [
-        f"({trait} > {number}) IS TRUE" for trait, steps in _STEPS.items() for number in range(len(steps))
+        f"({trait} > {number}) IS TRUE"
+        for trait, steps in _STEPS.items()
+        for number in range(len(steps))
     ]
     examples = locations.where("NOT held_out").select("has_storage", *_STEPS)
     score = fit_probability(examples, features, "has_storage", smoothing=5)

@@ -33,11 +33,15 @@ def location_segments(units: DataFrame, segments: int = 5) -> DataFrame:
         f"named_struct('distance', pow({_X} - {x!r}D, 2) + pow({_Y} - {y!r}D, 2), 'segment', {i})"
         for i, (x, y) in enumerate(_centres(locations, segments))
     ]
-    return locations.withColumn("segment", F.expr(f"array_min(array({', '.join(distances)})).segment"))
+    nearest = F.expr(f"array_min(array({', '.join(distances)})).segment")
+    # The centres only approximate the means of their segments, so the order comes from the latter.
+    means = locations.groupBy(nearest.alias("centre")).agg(F.expr(f"avg({_X}) AS mean")).collect()
+    order = [row.centre for row in sorted(means, key=lambda row: row.mean)] or [0]
+    return locations.withColumn("segment", F.array_position(F.lit(order), nearest).cast("int") - 1)
 
 
 def _centres(locations: DataFrame, segments: int) -> list[list[float]]:
-    """The centres of the best of several starts, in ascending order."""
+    """The centres of the best of several starts."""
     if locations.isEmpty():
         return [[0.0, 0.0]]
     cells = (
@@ -52,4 +56,4 @@ def _centres(locations: DataFrame, segments: int) -> list[list[float]]:
         for seed in _SEEDS
     ]
     best = min(concurrently(cells.sparkSession, fits), key=lambda model: model.summary.trainingCost)
-    return sorted(centre.tolist() for centre in best.clusterCenters())
+    return [centre.tolist() for centre in best.clusterCenters()]

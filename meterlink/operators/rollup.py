@@ -114,7 +114,7 @@ def meter_summary(
     counts in full for each. The lists make a row grow with its meter; :func:`meter_totals` and
     :func:`meter_units` give the same facts in rows of fixed size.
     """
-    per_location, per_meter = [], []
+    per_location, per_meter = [], [F.expr("sort_array(collect_list(struct(sel, sans))) AS sites")]
     for kind in KINDS:
         names, ids = f"{kind}_names", f"raw_{kind}_list"
         # Sorted once here, a pooled location's lists need only be merged for each of its meters.
@@ -130,7 +130,7 @@ def meter_summary(
     return (
         lookup(points, location_capacity(rule.with_kw(units), *per_location), "sel")
         .groupBy("melo")
-        .agg(F.expr("sort_array(collect_list(struct(sel, sans))) AS sites"), *rule.totals(), *per_meter)
+        .agg(*rule.totals(), *per_meter)
         .selectExpr(
             "melo",
             "element_at(sites, -1).sel AS sel",

@@ -45,7 +45,7 @@ def near_pairs(
     """
     scope = F.xxhash64(F.lit(0), *within).alias("bucket")
     # A probe is cut once for every size of target that it could match.
-    sizes = f"explode(sequence(greatest(length(probe) - {MAX_EDITS}, 0), length(probe) + {MAX_EDITS}))"
+    sizes = f"explode(sequence(greatest(len(probe) - {MAX_EDITS}, 0), len(probe) + {MAX_EDITS}))"
     left, right = _stored(
         probes.select(*within, "probe", scope).selectExpr("*", "probe AS rest", f"{sizes} AS size"),
         targets.select(*within, "target", scope).selectExpr(
@@ -59,7 +59,8 @@ def near_pairs(
         right = _leave_out(right, _cuts(segments, growth=0, shifts=[0]))
         shared = materialize(_shared_buckets(left, right, crowd_size), "buckets")
         roomy, crowded = (shared.where(c).select("bucket") for c in ("NOT crowded", "crowded"))
-        pairs = lookup(_in_buckets(left, roomy), _in_buckets(right, roomy), ["bucket", *within], "inner")
+        sides = (_in_buckets(left, roomy), _in_buckets(right, roomy))
+        pairs = lookup(*sides, ["bucket", *within], "inner")
         candidates.append(pairs.select(*within, "probe", "target"))
         if crowded.isEmpty():
             break

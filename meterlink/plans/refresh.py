@@ -29,7 +29,7 @@ log = logging.getLogger(__name__)
 
 
 class BrokenExportError(RuntimeError):
-    """A strict run met a dataset whose XML cannot be loaded in full."""
+    """A strict run found no valid archive, or a dataset whose XML cannot be loaded in full."""
 
 
 @dataclass(frozen=True)
@@ -42,7 +42,8 @@ class RefreshOptions:
         touch_unchanged: Rewrite unchanged rows too, so that lineage means "last seen".
         keep_stage: Leave the run's rows in the stage tables.
         skip_summary: Leave the summary and the views as they are.
-        strict: Fail at the first dataset with broken XML instead of passing over the file.
+        strict: Fail at the first dataset with broken XML instead of passing over the file, and
+            fail if the export has no valid archive.
         customer_table: The catalog table to publish the customer match for.
         customer_columns: The columns of that table to show in the match.
         capacity_rule: How the summary adds up power.
@@ -130,7 +131,9 @@ def refresh(
         start = partial(_log_start, warehouse, run, export, inspection)
         parse = partial(parse_shards, inspection.shards, options.datasets, options.file_limit)
         try:
-            _, parsed = concurrently(warehouse.spark, [start, parse])
+            valid_archives, parsed = concurrently(warehouse.spark, [start, parse])
+            if options.strict and not valid_archives:
+                raise BrokenExportError(f"export {export.export_date} has no valid archive")
             merge = partial(_merge, warehouse, parsed, options, run, after_merge)
             refuse = partial(quarantine, warehouse, parsed.scan.shards, inspection.archives)
             _, refused = concurrently(warehouse.spark, [merge, refuse])
@@ -144,13 +147,17 @@ def refresh(
     return RunReport(run, export.export_date, parsed.reports, refused)
 
 
-def _log_start(warehouse: Warehouse, run: Run, export: Export, inspection: Inspection) -> None:
+def _log_start(warehouse: Warehouse, run: Run, export: Export, inspection: Inspection) -> int:
+    """Log one start per valid archive, or a bare one, and return the number of those archives."""
     ensure_ledger(warehouse)
     starts = start_events(inspection.archives.where("is_valid"))
     starts = starts.withColumn("download_page_url", F.lit(export.page_url))
-    if not log_events(warehouse, starts, run.clock):
+    valid_archives = log_events(warehouse, starts, run.clock)
+    if not valid_archives:
+        log.warning("export %s has no valid archive", export.export_date)
         details = {"download_page_url": export.page_url, "export_date": export.export_date}
         log_status(warehouse, run, "STARTED", **details)
+    return valid_archives
 
 
 def _merge(

@@ -17,12 +17,12 @@ UNREADABLE_UNITS = "quarantined_units"
 def store_typed_units(warehouse: Warehouse, units: DataFrame) -> DataFrame:
     """Replace the typed table and its quarantine, and return the typed table as read back."""
     typed = typed_units(units)
-    unreadable = typed.where("size(unreadable) > 0").select("kind", "unit_id", "unreadable", "raw.*")
+    faulty = typed.where("size(unreadable) > 0").select("kind", "unit_id", "unreadable", "raw.*")
     stored, _ = concurrently(
         warehouse.spark,
         [
             partial(warehouse.replace, TYPED_UNITS, typed.drop("raw")),
-            partial(warehouse.replace, UNREADABLE_UNITS, unreadable),
+            partial(warehouse.replace, UNREADABLE_UNITS, faulty),
         ],
     )
     return stored

@@ -9,39 +9,67 @@ from meterlink.reports import capacity, networks
 
 
 def meter_capacity_exact(spark: SparkSession, folder: str) -> DataFrame:
-    """Give each meter's true capacity beside the error in the default summary's totals."""
+    """Give each meter's true capacity beside the error in the default summary's totals.
+
+    True capacity keeps three decimals and counts a unit once, however many connection points lead
+    to it. The excess may be negative.
+    """
     registry = Registry.in_folder(spark, folder)
     return capacity.meter_capacity_exact(registry.connections, registry.units)
 
 
 def capacity_by_region(spark: SparkSession, folder: str) -> DataFrame:
-    """Total capacity by postcode and zone, and the part that stands at our own customers."""
+    """Total capacity by postcode and zone, and the part that stands at our own customers.
+
+    One row per kind and area, on three levels that add up alike. Units without a clean postcode
+    count under ``unknown``.
+    """
     registry = Registry.in_folder(spark, folder)
     return capacity.capacity_by_region(registry.customers, registry.connections, registry.units)
 
 
 def capacity_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the solar and storage build-out by month, with running and trailing-year totals."""
+    """Follow the solar and storage build-out by month, with running and trailing-year totals.
+
+    One row per kind and month in which a unit was commissioned. Units without a readable date are
+    left out.
+    """
     return capacity.capacity_growth(Registry.in_folder(spark, folder).units)
 
 
 def registration_delay(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how long units take to be registered, and so how long a customer stays unmatched."""
+    """Measure how long units take to be registered, and so how long a customer stays unmatched.
+
+    One row per kind and commissioning year, with the mean, the exact median and the 90th percentile
+    in days. Over 30 days counts as late.
+    """
     return capacity.registration_delay(Registry.in_folder(spark, folder).units)
 
 
 def storage_retrofit_lag(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair each battery with the solar unit before it, to tell retrofits from joint installs."""
+    """Pair each battery with the solar unit before it, to tell retrofits from joint installs.
+
+    One row per storage unit with a location and a date. The solar columns are null if nothing stood
+    there by that day.
+    """
     return capacity.storage_retrofit_lag(Registry.in_folder(spark, folder).units)
 
 
 def meter_location_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Group meters into sites whose capacity adds up without double counting."""
+    """Group meters into sites whose capacity adds up without double counting.
+
+    A site is everything that chains of shared locations and meters tie together. One row per meter,
+    with the totals of its site.
+    """
     registry = Registry.in_folder(spark, folder)
     return networks.meter_clusters(registry.connections, registry.units)
 
 
 def hops_to_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Find for meters without units the nearest one with units, as in cascaded metering."""
+    """Find for meters without units the nearest one with units, as in cascaded metering.
+
+    Meters that share a location are one hop apart. One row per located meter without units; nulls
+    mean that no chain leads to any.
+    """
     registry = Registry.in_folder(spark, folder)
     return networks.hops_to_units(registry.connections, registry.raw_units)

@@ -13,32 +13,52 @@ from meterlink.sinks.warehouse import Warehouse
 
 
 def meter_code_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Measure how malformed meter codes in the CRM and the registry hurt the exact match."""
+    """Measure how malformed meter codes in the CRM and the registry hurt the exact match.
+
+    One row per side and shape of code, with how many of its rows the other side knows. The
+    repairable shape tells what cleaning would gain.
+    """
     registry = Registry.in_folder(spark, folder)
     return recovery.code_quality(registry.customers, registry.connections)
 
 
 def normalized_meter_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Recover codes that miss the registry only through case, separators or a joined value."""
+    """Recover codes that miss the registry only through case, separators or a joined value.
+
+    One row per unmatched code and meter with the same letters and digits. A code with
+    ``candidates`` of 1 can be corrected without review.
+    """
     registry = Registry.in_folder(spark, folder)
     return recovery.normalized_matches(registry.customers, registry.connections)
 
 
 def fuzzy_meter_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Suggest every registry meter within two typing errors of an unmatched code."""
+    """Suggest every registry meter within two typing errors of an unmatched code.
+
+    No pair is missed, wherever the errors lie. ``is_best`` marks a meter that is nearer than all
+    others for its code.
+    """
     registry = Registry.in_folder(spark, folder)
     return recovery.fuzzy_matches(registry.customers, registry.connections)
 
 
 def former_meter_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Find customers who still hold a replaced meter, and the meter now at their connection."""
+    """Find customers who still hold a replaced meter, and the meter now at their connection.
+
+    One row per code that matches nothing once the staged runs are merged, and connection point that
+    had it before.
+    """
     registry = Registry.in_folder(spark, folder)
     current, stage = registry.read("cur_connections"), registry.read("stg_connections")
     return recovery.former_meter_matches(registry.customers, current, stage)
 
 
 def meter_prefilter(spark: SparkSession, folder: str) -> DataFrame:
-    """Store a compact digest of the registry's meters and screen customer codes with it alone."""
+    """Store a compact digest of the registry's meters and screen customer codes with it alone.
+
+    One row per code. ``maybe_registered`` is never false for a real meter, and true for very few
+    others.
+    """
     registry = Registry.in_folder(spark, folder)
     digest = bloom.build_digest(registry.connections.where(is_filled("melo")), "melo")
     stored = Warehouse.scratch(spark).replace("meter_digest", digest)
@@ -47,31 +67,50 @@ def meter_prefilter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def address_agreement(spark: SparkSession, folder: str) -> DataFrame:
-    """Catch doubtful matches by comparing each customer's address with those of their units."""
+    """Catch doubtful matches by comparing each customer's address with those of their units.
+
+    One row per customer row that has units. Postcode and town each agree if any unit has them, and
+    are unknown if either side lacks them.
+    """
     registry = Registry.in_folder(spark, folder)
     return recovery.address_agreement(registry.customers, registry.connections, registry.raw_units)
 
 
 def address_candidates(spark: SparkSession, folder: str) -> DataFrame:
-    """Narrow unmatched customers down to the unmetered locations in their postcode and town."""
+    """Narrow unmatched customers down to the unmetered locations in their postcode and town.
+
+    One row per unmatched customer row, with the number of such locations and, if there is only one,
+    its id.
+    """
     registry = Registry.in_folder(spark, folder)
     return recovery.address_candidates(registry.customers, registry.connections, registry.raw_units)
 
 
 def account_portfolio(spark: SparkSession, folder: str) -> DataFrame:
-    """Total the solar and storage behind each CRM account, counting every unit once."""
+    """Total the solar and storage behind each CRM account, counting every unit once.
+
+    One row per account. Adding up its meters instead would count a location again for every meter
+    that shares it.
+    """
     registry = Registry.in_folder(spark, folder)
     return sales.account_portfolio(registry.customers, registry.connections, registry.units)
 
 
 def storage_leads(spark: SparkSession, folder: str) -> DataFrame:
-    """Rank the ten best battery leads per postcode: the most solar power and no storage."""
+    """Rank the ten best battery leads per postcode: the most solar power and no storage.
+
+    A lead is a customer's meter under that customer's postcode, and comes with the ids to contact.
+    """
     registry = Registry.in_folder(spark, folder)
     return sales.storage_leads(registry.customers, registry.connections, registry.units)
 
 
 def customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """Resolve the CRM ids that belong to one party, and say whether any of them matches."""
+    """Resolve the CRM ids that belong to one party, and say whether any of them matches.
+
+    Ids belong together if any chain of shared ``gcid`` values links them. One row per id; a group
+    is named after its least id.
+    """
     registry = Registry.in_folder(spark, folder)
     statuses = meter_statuses(registry.connections, registry.raw_units)
     return networks.identity_groups(classify_customers(registry.customers, statuses))

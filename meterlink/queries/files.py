@@ -16,44 +16,76 @@ from meterlink.sources.tables import read_table
 
 
 def export_links(spark: SparkSession, folder: str) -> DataFrame:
-    """List every ZIP link that the fetched pages offer, with its export date."""
+    """List every ZIP link that the fetched pages offer, with its export date.
+
+    Only absolute links on pages that were fetched successfully count. One row per URL, with how
+    often, and from when to when, it was seen.
+    """
     return pages.export_links(read_table(spark, folder, "download_pages"))
 
 
 def latest_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Choose for every fetch the archive that a run would take, or say why there is none."""
+    """Choose for every fetch the archive that a run would take, or say why there is none.
+
+    The greatest export date wins, then the greatest URL; undated links come last. The ``outcome``
+    is ok, no_link or fetch_failed.
+    """
     return pages.latest_export_per_fetch(read_table(spark, folder, "download_pages"))
 
 
 def archive_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Give size, checksum and validity of every archive, and spot those downloaded twice."""
+    """Give size, checksum and validity of every archive, and spot those downloaded twice.
+
+    Valid means that the ZIP file opens and every member passes its CRC, whatever its XML is like.
+    ``same_as`` is the least id with the same bytes.
+    """
     return files.archive_audit(_inspect(spark, folder).archives)
 
 
 def archive_members(spark: SparkSession, folder: str) -> DataFrame:
-    """List the shards in each valid archive by dataset, in the order they load."""
+    """List the shards in each valid archive by dataset, in the order they load.
+
+    A member belongs to a dataset by its base name alone. ``load_order`` follows these names as
+    text, and ``size_bytes`` is the unpacked size.
+    """
     return files.archive_members(_inspect(spark, folder).shards)
 
 
 def record_tags(spark: SparkSession, folder: str) -> DataFrame:
-    """Set each XML file's own record tag beside the one that its load uses."""
+    """Set each XML file's own record tag beside the one that its load uses.
+
+    A file's own tag is the commonest child of its root. A load takes that of its first sound shard,
+    so a shard with another one may load nothing.
+    """
     shards = scan_shards(name_shards(read_table(spark, folder, "xml_shards"))).shards
     return shards.select("shard_id", "dataset", "state", "own_tag", "own_tag_count", "load_tag")
 
 
 def xml_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Flatten every XML file into numbered records of tags and values, without a schema."""
+    """Flatten every XML file into numbered records of tags and values, without a schema.
+
+    One row per file, record and tag, each file read under its own record tag. Use it to look into a
+    dataset before declaring it.
+    """
     return flatten_files(read_table(spark, folder, "xml_shards").select("shard_id", "content"))
 
 
 def load_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the rows that each shard loads and skips, with totals per run and dataset."""
+    """Count the rows that each shard loads and skips, with totals per run and dataset.
+
+    A record is skipped if it has no key. Malformed shards appear with zeros, so that every file of
+    a run is accounted for.
+    """
     scan = scan_shards(_shards(spark, folder), keyed_records(DATASETS, with_values=False))
     return files.load_counts(scan.shards)
 
 
 def load_validation(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell which runs a strict load would fail, and quarantine their malformed shards."""
+    """Tell which runs a strict load would fail, and quarantine their malformed shards.
+
+    One row per run and dataset. It also counts silent shards, which are sound but load nothing
+    because their records have another tag.
+    """
     shards = scan_shards(_shards(spark, folder)).shards
     quarantine(Warehouse.scratch(spark), shards)
     runs = read_table(spark, folder, "xml_shards").select("run_id").distinct()
@@ -61,7 +93,11 @@ def load_validation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """Show which XML tags each run uses, which no column takes, and which are new."""
+    """Show which XML tags each run uses, which no column takes, and which are new.
+
+    One row per run, dataset and tag, with the number of records that have it, repeat it and fill
+    it. A renamed tag shows here before its column runs empty.
+    """
     return files.tag_drift(scan_shards(_shards(spark, folder), TAG_USES).rows)
 
 

@@ -14,54 +14,89 @@ from meterlink.sources.tables import read_table
 
 
 def merge_outcomes(spark: SparkSession, folder: str) -> DataFrame:
-    """Count per run how many staged rows a merge drops, inserts, updates or leaves unchanged."""
+    """Count per run how many staged rows a merge drops, inserts, updates or leaves unchanged.
+
+    One row per dataset and run, each run judged against the table as the earlier ones leave it. The
+    five counts add up to ``staged_rows``.
+    """
     registry = Registry.in_folder(spark, folder)
     return loads.merge_outcomes(registry.currents(MATCH_DATASETS), registry.stages(MATCH_DATASETS))
 
 
 def late_export_overwrites(spark: SparkSession, folder: str) -> DataFrame:
-    """Warn of every update in which an older export would overwrite newer data."""
+    """Warn of every update in which an older export would overwrite newer data.
+
+    A merge compares hashes and never dates. One row per such update, with the export and hash that
+    it writes and those that it replaces.
+    """
     registry = Registry.in_folder(spark, folder)
     currents, stages = registry.currents(MATCH_DATASETS), registry.stages(MATCH_DATASETS)
     return loads.late_export_overwrites(currents, stages)
 
 
 def vanished_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Find current rows that the newest export no longer holds; a merge never deletes them."""
+    """Find current rows that the newest export no longer holds; a merge never deletes them.
+
+    One row per dataset and key, with the last dated export that still had it. These are the
+    candidates for units that were taken out of service.
+    """
     registry = Registry.in_folder(spark, folder)
     currents, stages = registry.currents(MATCH_DATASETS), registry.stages(MATCH_DATASETS)
     return loads.vanished_records(currents, stages)
 
 
 def stage_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Show keys with several contents in one run, and where file order or a tie decided."""
+    """Show keys with several contents in one run, and where file order or a tie decided.
+
+    ``winner_file`` differs from ``highest_file`` where text order beat the files' numbers. ``tied``
+    means that the winning file itself disagrees.
+    """
     return loads.stage_conflicts(Registry.in_folder(spark, folder).stages(MATCH_DATASETS))
 
 
 def field_profile(spark: SparkSession, folder: str) -> DataFrame:
-    """Profile every staged column per run, so that a field that empties shows before the merge."""
+    """Profile every staged column per run, so that a field that empties shows before the merge.
+
+    One row per dataset, run and column, with its nulls and blanks, and the exact number, range and
+    greatest length of its other values.
+    """
     return loads.field_profile(Registry.in_folder(spark, folder).stages(MATCH_DATASETS))
 
 
 def export_diff(spark: SparkSession, folder: str) -> DataFrame:
-    """Compare the two newest solar exports: units added, removed and changed, and in what."""
+    """Compare the two newest solar exports: units added, removed and changed, and in what.
+
+    Each export is taken from its last run. Values compare as stripped text, so ``5`` and ``5.0``
+    differ.
+    """
     diff = loads.export_diff(read_table(spark, folder, SOLAR_UNITS.stage_table), SOLAR_UNITS)
     return diff.withColumnRenamed("record_key", "unit_id")
 
 
 def connection_history(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the versions of each connection point that the current table overwrites."""
+    """Store the versions of each connection point that the current table overwrites.
+
+    One row per point and version, valid from one run until the next that changes it. The last
+    version is left open.
+    """
     history = loads.connection_history(read_table(spark, folder, CONNECTIONS.stage_table))
     return Warehouse.scratch(spark).replace("connection_history", history)
 
 
 def approx_distinct_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate how many connection points, locations and meters each run holds."""
+    """Estimate how many connection points, locations and meters each run holds.
+
+    One row per run, with the meters of all runs up to it. Counts come from sketches and are off by
+    about one percent.
+    """
     return estimates.distinct_ids(read_table(spark, folder, CONNECTIONS.stage_table))
 
 
 def approx_capacity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the spread of unit power per run, which shows a change of unit or number format."""
+    """Estimate the spread of unit power per run, which shows a change of unit or number format.
+
+    Five percentiles per kind and run, over all staged rows whose power is a number.
+    """
     units = as_units(
         solar=read_table(spark, folder, SOLAR_UNITS.stage_table),
         storage=read_table(spark, folder, STORAGE_UNITS.stage_table),
@@ -70,7 +105,11 @@ def approx_capacity_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def frequent_link_values(spark: SparkSession, folder: str) -> DataFrame:
-    """Spot pooled locations and dummy meters that hold at least 0.2 percent of the staged rows."""
+    """Spot pooled locations and dummy meters that hold at least 0.2 percent of the staged rows.
+
+    Such a value ties unrelated records together and inflates their totals. One row per field and
+    value, with its count and the field's.
+    """
     return union_all(
         estimates.frequent_values(read_table(spark, folder, dataset.stage_table), column).select(
             F.lit(field).alias("field"), "*"
@@ -80,5 +119,8 @@ def frequent_link_values(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_export_overlap(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate how alike any two solar runs are, to recognise repeated or partial exports."""
+    """Estimate how alike any two solar runs are, to recognise repeated or partial exports.
+
+    ``similarity`` is the share of distinct record hashes that two runs have in common, from 0 to 1.
+    """
     return estimates.run_overlap(read_table(spark, folder, SOLAR_UNITS.stage_table), SOLAR_UNITS)

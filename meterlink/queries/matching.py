@@ -21,7 +21,11 @@ from meterlink.sources.tables import CUSTOMERS
 
 
 def rebuild_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Roll the current units up per meter, replace the summary table and publish both views."""
+    """Roll the current units up per meter, replace the summary table and publish both views.
+
+    Needs no archive and changes no current table. Returns one row per meter, stamped with the
+    export of the last successful run.
+    """
     warehouse = warehouse_over(spark, folder, MATCH_DATASETS, CUSTOMERS, RUN_EVENTS)
     stored = summary.rebuild_summary(warehouse, CLOCK)
     summary.publish_views(warehouse, warehouse.name(CUSTOMERS))
@@ -29,19 +33,30 @@ def rebuild_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Tell for every customer which solar and storage units stand at their meter, or why none."""
+    """Tell for every customer which solar and storage units stand at their meter, or why none.
+
+    One row per customer row, repeats kept. Codes must equal a meter exactly; a customer without one
+    gets null totals and a ``match_status`` that names the gap.
+    """
     warehouse = warehouse_over(spark, folder, MATCH_DATASETS, CUSTOMERS)
     summary.rebuild_summary(warehouse, CLOCK, UNKNOWN_DATE)
     return summary.publish_customer_match(warehouse, warehouse.name(CUSTOMERS))
 
 
 def unmetered_connections(spark: SparkSession, folder: str) -> DataFrame:
-    """List the connection points that have no meter and so can never match a customer."""
+    """List the connection points that have no meter and so can never match a customer.
+
+    A point is listed even if another one at its location has a meter.
+    """
     return summary.publish_unmetered_connections(warehouse_over(spark, folder, [CONNECTIONS]))
 
 
 def stale_summary_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Read the match after merges that skipped the summary: live flags beside stored totals."""
+    """Read the match after merges that skipped the summary: live flags beside stored totals.
+
+    This is what readers see until the next summary. A new meter shows ``MISSING_UNITS``, and one
+    that has gone shows ``NO_MATCH`` beside its old totals.
+    """
     warehouse = warehouse_over(spark, folder, MATCH_DATASETS, CUSTOMERS, CONNECTIONS.stage_table)
     summary.rebuild_summary(warehouse, CLOCK, UNKNOWN_DATE)
     shown = ("meteringcode", "crm_customer_id")
@@ -51,7 +66,11 @@ def stale_summary_match(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def summary_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the staged runs, refresh only the meters they reach, and return those that changed."""
+    """Merge the staged runs, refresh only the meters they reach, and return those that changed.
+
+    One row per meter that was added, removed or changed, with its new totals and how far they
+    moved. The stored summary ends up equal to a full rebuild.
+    """
     stages = [dataset.stage_table for dataset in MATCH_DATASETS]
     warehouse = warehouse_over(spark, folder, MATCH_DATASETS, *stages)
     summary.rebuild_summary(warehouse, CLOCK, UNKNOWN_DATE)
@@ -61,39 +80,60 @@ def summary_incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def meter_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the lookup between meters, locations and connection points, with mapping flags."""
+    """Give the lookup between meters, locations and connection points, with mapping flags.
+
+    One row per connection point that has a meter. The counts and flags describe all points of that
+    meter.
+    """
     return rollup.meter_bridge(Registry.in_folder(spark, folder).connections)
 
 
 def meter_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Give the summary's unit lists as rows, which stay small however much a meter pools."""
+    """Give the summary's unit lists as rows, which stay small however much a meter pools.
+
+    One row per meter and unit behind it, with the number of connection points that lead there.
+    """
     registry = Registry.in_folder(spark, folder)
     return rollup.meter_units(registry.connections, registry.units)
 
 
 def match_status_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Count the customers in each match status, per postcode zone and overall."""
+    """Count the customers in each match status, per postcode zone and overall.
+
+    A zone is a postcode's first two digits; ``ALL`` covers everyone. Each row has its accounts, its
+    codes and its share of the zone.
+    """
     registry = Registry.in_folder(spark, folder)
     statuses = meter_statuses(registry.connections, registry.raw_units)
     return match_rate.status_report(classify_customers(registry.customers, statuses))
 
 
 def match_review_sample(spark: SparkSession, folder: str) -> DataFrame:
-    """Draw a repeatable sample of 100 customers from each match status for checking by hand."""
+    """Draw a repeatable sample of 100 customers from each match status for checking by hand.
+
+    Customers are drawn by hash, so row order and repeats do not matter. ``weight`` scales a finding
+    up to the whole status.
+    """
     registry = Registry.in_folder(spark, folder)
     statuses = meter_statuses(registry.connections, registry.raw_units)
     return match_rate.status_sample(registry.customers, statuses)
 
 
 def match_status_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """List the customers whose status the staged runs will change, as a feed for the CRM."""
+    """List the customers whose status the staged runs will change, as a feed for the CRM.
+
+    One row per affected customer row, with the status and the number of units before and after.
+    """
     registry = Registry.in_folder(spark, folder)
     currents, stages = registry.currents(MATCH_DATASETS), registry.stages(MATCH_DATASETS)
     return match_rate.status_changes(registry.customers, currents, stages)
 
 
 def match_trend_by_run(spark: SparkSession, folder: str) -> DataFrame:
-    """Follow the number of customers in each status from one staged run to the next."""
+    """Follow the number of customers in each status from one staged run to the next.
+
+    Five rows per run, as of the merge of that run, each with the change since the run before.
+    """
     registry = Registry.in_folder(spark, folder)
     currents, stages = registry.currents(MATCH_DATASETS), registry.stages(MATCH_DATASETS)
     return match_rate.status_trend(registry.customers, currents, stages)

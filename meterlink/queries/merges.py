@@ -34,51 +34,87 @@ WIND_UNITS = Dataset(
 
 
 def stage_connections(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the XML shards of connection points as flat rows with lineage and a hash."""
+    """Stage the XML shards of connection points as flat rows with lineage and a hash.
+
+    One row per record that has a key, repeats included. A record with several meters gets them
+    joined by ``|``.
+    """
     return _stage(Warehouse.scratch(spark), folder, CONNECTIONS)
 
 
 def stage_locations(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the XML shards of locations; their lists of ids stay raw text."""
+    """Stage the XML shards of locations; their lists of ids stay raw text.
+
+    One row per record that has a key, repeats included. ``location_link_check`` takes the lists
+    apart.
+    """
     return _stage(Warehouse.scratch(spark), folder, LOCATIONS)
 
 
 def stage_solar_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the XML shards of solar units; postcodes, dates and power stay text as written."""
+    """Stage the XML shards of solar units; postcodes, dates and power stay text as written.
+
+    One row per record that has a key, repeats included. ``typed_units`` reads the values later, so
+    that an odd one never costs a row.
+    """
     return _stage(Warehouse.scratch(spark), folder, SOLAR_UNITS)
 
 
 def stage_storage_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Stage the XML shards of storage units; postcodes, dates and power stay text as written."""
+    """Stage the XML shards of storage units; postcodes, dates and power stay text as written.
+
+    One row per record that has a key, repeats included. Tags that the dataset does not declare are
+    dropped.
+    """
     return _stage(Warehouse.scratch(spark), folder, STORAGE_UNITS)
 
 
 def latest_per_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Hash the staged solar units and keep the one row per run and key that a merge takes."""
+    """Hash the staged solar units and keep the one row per run and key that a merge takes.
+
+    The row from the last file in text order wins, then the one with the greatest hash.
+    ``staged_rows`` tells how many rows it stands for.
+    """
     stage = read_table(spark, folder, SOLAR_UNITS.stage_table)
     return winners(stage, SOLAR_UNITS).select(*SOLAR_UNITS.stage_schema.names, "staged_rows")
 
 
 def merge_connections(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all staged runs of connection points, writing only new and changed keys."""
+    """Merge all staged runs of connection points, writing only new and changed keys.
+
+    Runs apply in the order of their ids and nothing is deleted. Returns the whole stored table, in
+    which lineage tells when a row last changed.
+    """
     warehouse = warehouse_over(spark, folder, [CONNECTIONS], CONNECTIONS.stage_table)
     return merge_stage(warehouse, CONNECTIONS, CLOCK)
 
 
 def merge_solar_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all staged runs of solar units, writing only new and changed keys."""
+    """Merge all staged runs of solar units, writing only new and changed keys.
+
+    A changed unit takes all of its new values, nulls included, and keeps its creation time. Returns
+    the whole stored table.
+    """
     warehouse = warehouse_over(spark, folder, [SOLAR_UNITS], SOLAR_UNITS.stage_table)
     return merge_stage(warehouse, SOLAR_UNITS, CLOCK)
 
 
 def merge_storage_touch(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge all staged runs of storage units, so that lineage tells when each was last seen."""
+    """Merge all staged runs of storage units, so that lineage tells when each was last seen.
+
+    Every staged key is rewritten even if its hash is the stored one. Returns the whole stored
+    table.
+    """
     warehouse = warehouse_over(spark, folder, [STORAGE_UNITS], STORAGE_UNITS.stage_table)
     return merge_stage(warehouse, STORAGE_UNITS, CLOCK, touch_unchanged=True)
 
 
 def merge_locations(spark: SparkSession, folder: str) -> DataFrame:
-    """Take locations from their XML shards through the stage into the current table."""
+    """Take locations from their XML shards through the stage into the current table.
+
+    Lists compare as text, so reordering one counts as a change. Returns the whole stored table; the
+    stage is left empty.
+    """
     warehouse = warehouse_over(spark, folder, [LOCATIONS])
     _stage(warehouse, folder, LOCATIONS)
     return merge_stage(warehouse, LOCATIONS, CLOCK)
@@ -87,7 +123,11 @@ def merge_locations(spark: SparkSession, folder: str) -> DataFrame:
 def custom_dataset_load(
     spark: SparkSession, folder: str, dataset: Dataset = WIND_UNITS
 ) -> DataFrame:
-    """Load any declared dataset from the XML shards into a new table; by default wind units."""
+    """Load any declared dataset from the XML shards into a new table; by default wind units.
+
+    The declaration alone decides files, columns, key and hash. Returns one row per key, with the
+    lineage of its last write.
+    """
     warehouse = Warehouse.scratch(spark)
     _stage(warehouse, folder, dataset)
     return merge_stage(warehouse, dataset, CLOCK).drop(*AUDIT_TIMES)

@@ -9,30 +9,49 @@ from meterlink.registry import Registry
 
 
 def learned_meter_link(spark: SparkSession, folder: str) -> DataFrame:
-    """Link faulty customer codes to registry meters, or to none, as the clerks would."""
+    """Link faulty customer codes to registry meters, or to none, as the clerks would.
+
+    One row per unmatched code, with a confidence. Reviews of ``held_out`` codes are never learned
+    from, so they can score the model.
+    """
     registry = Registry.in_folder(spark, folder)
     return meter_link.link_codes(registry.customers, registry.connections, registry.raw_units)
 
 
 def storage_propensity(spark: SparkSession, folder: str) -> DataFrame:
-    """Score how likely each solar location is to have storage, to rank leads."""
+    """Score how likely each solar location is to have storage, to rank leads.
+
+    One row per location. A high score without storage is a sales lead or an unregistered battery;
+    ``held_out`` rows can score the model.
+    """
     registry = Registry.in_folder(spark, folder)
     storage = registry.raw_units.where("kind = 'storage'")
     return propensity.storage_propensity(registry.solar_units, storage)
 
 
 def capacity_imputation(spark: SparkSession, folder: str) -> DataFrame:
-    """Estimate the gross power of solar units, for those whose value the summary cannot read."""
+    """Estimate the gross power of solar units, for those whose value the summary cannot read.
+
+    One row per unit, predicted from its net and inverter power alone. ``held_out`` rows with a
+    ``known_kw`` can score the model.
+    """
     return imputation.impute_capacity(Registry.in_folder(spark, folder).solar_units)
 
 
 def location_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Cluster locations into five segments by solar and storage size, for targeting offers."""
+    """Cluster locations into five segments by solar and storage size, for targeting offers.
+
+    One row per location. Segments are numbered by ascending solar size.
+    """
     return segments.location_segments(Registry.in_folder(spark, folder).units)
 
 
 def town_name_resolution(spark: SparkSession, folder: str) -> DataFrame:
-    """Map every town spelling of the registry and the CRM, by postcode, to the usual one."""
+    """Map every town spelling of the registry and the CRM, by postcode, to the usual one.
+
+    One row per postcode and spelling, with the ``rule`` that led to its ``town``. Join it to both
+    sides before comparing addresses.
+    """
     registry = Registry.in_folder(spark, folder)
     mentions = registry.raw_units.select("postleitzahl", "ort").union(
         registry.customers.select("abn_plz", "abn_ort")

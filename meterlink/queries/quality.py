@@ -13,49 +13,83 @@ from meterlink.sinks.warehouse import Warehouse
 
 
 def lineage_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Trace current rows to their runs, exposing data left by failed or unknown ones."""
+    """Trace current rows to their runs, exposing data left by failed or unknown ones.
+
+    One row per dataset and run, with the run's status in the ledger and how many rows name another
+    export than the ledger does.
+    """
     registry = Registry.in_folder(spark, folder)
     return quality.lineage_audit(registry.currents(DATASETS), run_ledger(registry.read(RUN_EVENTS)))
 
 
 def record_hash_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Find rows whose stored hash is off, so that a merge would miss or invent a change."""
+    """Find rows whose stored hash is off, so that a merge would miss or invent a change.
+
+    One row per dataset and key whose hash is missing or stale, as after an edit by hand.
+    """
     return quality.record_hash_audit(Registry.in_folder(spark, folder).currents(DATASETS))
 
 
 def typed_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the all-text units as one typed table, and quarantine what cannot be read."""
+    """Store the all-text units as one typed table, and quarantine what cannot be read.
+
+    One row per unit. Nothing is repaired: a value that is no clean postcode, date or number becomes
+    null and is named in ``unreadable``.
+    """
     return store_typed_units(Warehouse.scratch(spark), Registry.in_folder(spark, folder).raw_units)
 
 
 def location_link_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Reconcile the ids that each location lists with the records that point to it."""
+    """Reconcile the ids that each location lists with the records that point to it.
+
+    One row per link that either side claims. Its ``state`` is confirmed, or says which side
+    disagrees and whether the other one exists at all.
+    """
     registry = Registry.in_folder(spark, folder)
     return quality.location_link_check(registry.locations, registry.connections, registry.raw_units)
 
 
 def unreachable_units(spark: SparkSession, folder: str) -> DataFrame:
-    """List the units that no meter leads to: the capacity that matching cannot see."""
+    """List the units that no meter leads to: the capacity that matching cannot see.
+
+    The ``reason`` names the first missing link: no_location, no_connection or no_meter.
+    """
     registry = Registry.in_folder(spark, folder)
     return quality.unreachable_units(registry.connections, registry.units)
 
 
 def shared_locations(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the locations whose capacity the summary counts more than once."""
+    """Find the locations whose capacity the summary counts more than once.
+
+    One row per location with several metered connection points. ``excess_kw`` is what a sum over
+    all meters counts too much.
+    """
     registry = Registry.in_folder(spark, folder)
     return quality.shared_locations(registry.connections, registry.units)
 
 
 def duplicate_units(spark: SparkSession, folder: str) -> DataFrame:
-    """Find plants that seem to be registered under several ids, which inflates the totals."""
+    """Find plants that seem to be registered under several ids, which inflates the totals.
+
+    Twins agree in kind, location, commissioning day and power. One row per twin, with the size and
+    the least id of its group.
+    """
     return quality.duplicate_units(Registry.in_folder(spark, folder).units)
 
 
 def storage_flag_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Check the solar units' claim of storage on site against the storage registered there."""
+    """Check the solar units' claim of storage on site against the storage registered there.
+
+    One row per solar location. The verdict storage_missing hints at a battery that was never
+    registered.
+    """
     return quality.storage_flag_check(Registry.in_folder(spark, folder).raw_units)
 
 
 def capacity_outliers(spark: SparkSession, folder: str) -> DataFrame:
-    """Flag units a hundred times off their peers' median, such as watts entered as kilowatts."""
+    """Flag units a hundred times off their peers' median, such as watts entered as kilowatts.
+
+    Peers are of the same kind and commissioning year. One row per outlier, with the exact median
+    and its ratio to it.
+    """
     return quality.capacity_outliers(Registry.in_folder(spark, folder).units)

@@ -24,7 +24,11 @@ SECOND_RUN = ledger.Run("20250701_010000_000002", CLOCK + timedelta(hours=1))
 
 
 def registry_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the newest export on offer, rebuild the summary and return every customer's match."""
+    """Load the newest export on offer, rebuild the summary and return every customer's match.
+
+    This is the daily job. Invalid archives and malformed shards are quarantined and the run goes
+    on. The result has the rows and columns of ``customer_match``.
+    """
     warehouse = warehouse_over(spark, folder, DATASETS, CUSTOMERS)
     refresh(
         warehouse,
@@ -48,7 +52,11 @@ def refresh_load_only(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_file_limit(spark: SparkSession, folder: str) -> DataFrame:
-    """Try an export on its first three files per dataset; return the keys that this writes."""
+    """Try an export on its first three files per dataset; return the keys that this writes.
+
+    Files count in the text order of their names, across all archives of the export. Each key comes
+    with its ``action``, inserted or updated.
+    """
     warehouse = warehouse_over(spark, folder, DATASETS)
     options = RefreshOptions(file_limit=3, skip_summary=True)
     run = refresh(warehouse, read_table(spark, folder, "export_archives"), options=options).run
@@ -60,7 +68,11 @@ def refresh_file_limit(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
-    """Rehearse recovery: stop a run after its second merge, run again, and return all lineage."""
+    """Rehearse recovery: stop a run after its second merge, run again, and return all lineage.
+
+    Rows of the first two datasets keep the id of the failed run, since its merges last and the
+    second run finds nothing to change in them.
+    """
 
     def stop_midway(dataset: Dataset) -> None:
         if dataset is LOCATIONS:
@@ -75,20 +87,32 @@ def refresh_restart(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_strict(spark: SparkSession, folder: str) -> DataFrame:
-    """Load each archive as a run that fails on broken XML; return what each run achieved."""
+    """Load each archive as a run that fails on broken XML; return what each run achieved.
+
+    One row per archive: ``REJECTED`` if it is invalid, else ``SUCCESS`` or ``FAILED``, with the
+    number of keys that its finished merges inserted and updated.
+    """
     warehouse = warehouse_over(spark, folder, DATASETS)
     archives = read_table(spark, folder, "export_archives")
     return backfill_archives(warehouse, archives, CLOCK, strict=True).outcome_per_archive()
 
 
 def export_backfill(spark: SparkSession, folder: str) -> DataFrame:
-    """Build the current tables from nothing out of all exports; return each key's writes."""
+    """Build the current tables from nothing out of all exports; return each key's writes.
+
+    Exports load in the order they were fetched, not of their dates. One row per dataset and key,
+    with its last write, the export that brought it and its number of writes.
+    """
     archives = read_table(spark, folder, "export_archives")
     return backfill_exports(Warehouse.scratch(spark), archives, CLOCK).writes_per_key()
 
 
 def download_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Say for each archive of the newest export whether a sound download is at hand."""
+    """Say for each archive of the newest export whether a sound download is at hand.
+
+    One row per linked URL, whose ``state`` is valid, invalid or missing. Size and checksum are
+    those of the latest valid download.
+    """
     return check_downloads(
         Warehouse.scratch(spark),
         read_table(spark, folder, "export_archives"),
@@ -97,7 +121,11 @@ def download_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    """Fold the status events into one stored row per run, with its archive and its outcome."""
+    """Fold the status events into one stored row per run, with its archive and its outcome.
+
+    A run shows its first start and its last end, and stays ``STARTED`` without an end. An end
+    without a start gives no row.
+    """
     runs = ledger.run_ledger(read_table(spark, folder, ledger.RUN_EVENTS))
     return Warehouse.scratch(spark).replace(ledger.RUN_LEDGER, runs)
 

@@ -5,7 +5,8 @@ WITH months AS (
 )
 SELECT kind, this.month_start, this.units, this.power::DOUBLE AS added_kw,
        sum(past.power)::DOUBLE AS cumulative_kw,
-       (sum(past.power) FILTER (date_diff('month', past.month_start, this.month_start) < 12))::DOUBLE
+       (sum(past.power)
+           FILTER (date_diff('month', past.month_start, this.month_start) < 12))::DOUBLE
            AS trailing_year_kw
 FROM months AS this JOIN months AS past USING (kind)
 WHERE past.month_start <= this.month_start

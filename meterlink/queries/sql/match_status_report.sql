@@ -1,6 +1,7 @@
 WITH zoned AS (
     SELECT *, trim(abn_plz, white_space) AS postcode,
-           unnest([if(regexp_full_match(postcode, '[0-9]{5}'), left(postcode, 2), 'unknown'), 'ALL'])
+           unnest([if(regexp_full_match(postcode, '[0-9]{5}'), left(postcode, 2), 'unknown'),
+                   'ALL'])
                AS zone
     FROM matches, constants
 )

@@ -19,7 +19,10 @@ from meterlink.streaming.replay import replay
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Load archives as they land; return for each key the archive that it now comes from."""
+    """Load archives as they land; return for each key the archive that it now comes from.
+
+    A key ends as the last fetched archive has it, in whatever order the archives arrive.
+    """
     warehouse = Warehouse.scratch(spark)
     arrivals = land_archives(read_table(spark, folder, "export_archives"))
     replay(arrivals, lambda stream: upserts.ingest_archives(stream, warehouse, clock=CLOCK))
@@ -29,7 +32,10 @@ def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_upsert_connections(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply staged connection points as they arrive, so that late files never undo a later run."""
+    """Apply staged connection points as they arrive, so that late files never undo a later run.
+
+    Returns the whole stored table, in which each streamed key has its values from its latest run.
+    """
     warehouse = warehouse_over(spark, folder, [CONNECTIONS])
     records = read_table(spark, folder, CONNECTIONS.stage_table)
     replay(records, lambda stream: upserts.upsert_records(stream, warehouse, CONNECTIONS, CLOCK))
@@ -37,7 +43,10 @@ def stream_upsert_connections(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_customer_match(spark: SparkSession, folder: str) -> DataFrame:
-    """Match customers against the registry as they arrive from the CRM."""
+    """Match customers against the registry as they arrive from the CRM.
+
+    Each customer row is appended exactly once, with the status and totals of ``customer_match``.
+    """
     warehouse, registry = Warehouse.scratch(spark), Registry.in_folder(spark, folder)
     statuses = meter_statuses(registry.connections, registry.raw_units)
     stored = warehouse.replace("meter_statuses", statuses)
@@ -46,7 +55,10 @@ def stream_customer_match(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_new_versions(spark: SparkSession, folder: str) -> DataFrame:
-    """Reduce repeated full exports to a feed with each distinct state of a solar unit once."""
+    """Reduce repeated full exports to a feed with each distinct state of a solar unit once.
+
+    One row per unit and hash. A unit that changes back to an earlier state adds nothing.
+    """
     warehouse = Warehouse.scratch(spark)
     records = read_table(spark, folder, SOLAR_UNITS.stage_table)
     replay(records, lambda stream: feeds.feed_new_versions(stream, warehouse))
@@ -54,7 +66,10 @@ def stream_new_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_meter_capacity(spark: SparkSession, folder: str) -> DataFrame:
-    """Keep each meter's solar count and capacity live while units arrive, move and change."""
+    """Keep each meter's solar count and capacity live while units arrive, move and change.
+
+    One row per meter, with the figures that a summary of each unit's latest state would show.
+    """
     warehouse = warehouse_over(spark, folder, [CONNECTIONS, SOLAR_UNITS])
     records = read_table(spark, folder, SOLAR_UNITS.stage_table)
     replay(records, lambda stream: capacity.track_meter_capacity(stream, warehouse))
@@ -64,7 +79,10 @@ def stream_meter_capacity(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_run_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    """Pair the starts and ends of runs as they arrive, to show slow, failed and unfinished ones."""
+    """Pair the starts and ends of runs as they arrive, to show slow, failed and unfinished ones.
+
+    One row per run, whose ``alert`` is NO_START, NO_END, FAILED, SLOW beyond two hours, or OK.
+    """
     warehouse = Warehouse.scratch(spark)
     events = read_table(spark, folder, RUN_EVENTS)
     replay(events, lambda stream: monitors.monitor_runs(stream, warehouse))
@@ -72,7 +90,10 @@ def stream_run_monitor(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_export_watch(spark: SparkSession, folder: str) -> DataFrame:
-    """Watch each download page day by day: failed fetches and the newest export on offer."""
+    """Watch each download page day by day: failed fetches and the newest export on offer.
+
+    One row per page and UTC day. A fetch that is reported late still counts on its own day.
+    """
     warehouse = Warehouse.scratch(spark)
     pages = read_table(spark, folder, "download_pages")
     replay(pages, lambda stream: monitors.watch_exports(stream, warehouse))

@@ -52,8 +52,9 @@ def status_sample(customers: DataFrame, statuses: DataFrame, size: int = 100) ->
     classified = materialize(classified.select(*pair, "match_status"), "classified")
     by_ticket = Window.partitionBy("match_status").orderBy(text_hash(pair), *pair)
     populations = classified.groupBy("match_status").agg(F.count("*").alias("population"))
+    rank = F.row_number().over(by_ticket).alias("sample_rank")
     return (
-        classified.select("match_status", F.row_number().over(by_ticket).alias("sample_rank"), *pair)
+        classified.select("match_status", rank, *pair)
         .where(F.col("sample_rank") <= size)
         # One row per status.
         .join(F.broadcast(populations), "match_status")
@@ -133,8 +134,9 @@ def status_trend(customers: DataFrame, currents: Tables, stages: Tables) -> Data
 def _status_moves(currents: Tables, stages: Tables) -> DataFrame:
     """One row per meter and run in which its ``status`` differs from its ``earlier_status``."""
     units = union_all(_versions(currents, stages, d) for d in (SOLAR_UNITS, STORAGE_UNITS))
+    located = units.where("sel IS NOT NULL").withColumn("units", F.lit(1))
     occupied = (
-        _running_counts(units.where("sel IS NOT NULL").withColumn("units", F.lit(1)), "sel", "units")
+        _running_counts(located, "sel", "units")
         .withColumn("until", F.lead("run_id").over(Window.partitionBy("sel").orderBy("run_id")))
         .where("units > 0")
         .selectExpr("sel", "run_id AS occupied_since", "until AS occupied_until", "units")
@@ -150,7 +152,8 @@ def _status_moves(currents: Tables, stages: Tables) -> DataFrame:
             AS (since, until, points, sels, sans, equipped)""",
     )
     facts = facts.where("(since >= until) IS NOT TRUE")
-    status = f"if(points > 0, {meter_status_sql('sels > 0', 'sans > 0', 'equipped > 0')}, 'NO_MATCH')"
+    when_known = meter_status_sql("sels > 0", "sans > 0", "equipped > 0")
+    status = f"if(points > 0, {when_known}, 'NO_MATCH')"
     by_run = Window.partitionBy("melo").orderBy("run_id")
     return (
         _running_counts(facts, "melo", "points", "sels", "sans", "equipped")

@@ -55,7 +55,7 @@ def meter_clusters(connections: DataFrame, units: DataFrame) -> DataFrame:
 
 
 def identity_groups(classified: DataFrame) -> DataFrame:
-    """Group customer ids that shared group-wide ids tie together, and say if any of them matches."""
+    """Group customer ids that shared group-wide ids tie together, and say if any matches."""
     member = "crm_customer_id"
     rows = (
         classified.where(is_filled(member))
@@ -90,8 +90,11 @@ def hops_to_units(connections: DataFrame, units: DataFrame) -> DataFrame:
     bare = paths.where("NOT is_equipped")
     seeds = (
         paths.groupBy("sel")
-        .agg(F.expr("min(if(is_equipped, melo, NULL)) AS source"), F.min("is_equipped").alias("all"))
-        .where("source IS NOT NULL AND NOT all")
+        .agg(
+            F.expr("min(if(is_equipped, melo, NULL)) AS source"),
+            F.expr("max(NOT is_equipped) AS has_bare_meter"),
+        )
+        .where("source IS NOT NULL AND has_bare_meter")
         .select(_node(_HUB, "sel").alias("node"), F.lit(1).alias("distance"), "source")
     )
     nearest = nearest_sources(_edges(bare, "melo", "sel"), seeds)

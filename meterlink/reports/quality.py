@@ -65,7 +65,7 @@ def record_hash_audit(currents: Tables) -> DataFrame:
 def typed_units(units: DataFrame) -> DataFrame:
     """Units with typed values, the names of the ``unreadable`` ones, and their ``raw`` text."""
     sources = [source for source, _ in TYPED_COLUMNS.values()]
-    typed = units.withColumns({name: read(source) for name, (source, read) in TYPED_COLUMNS.items()})
+    typed = units.withColumns({name: read(text) for name, (text, read) in TYPED_COLUMNS.items()})
     lost = [
         F.when(F.isnull(name) & is_filled(source), name)
         for name, (source, _) in TYPED_COLUMNS.items()

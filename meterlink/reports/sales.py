@@ -34,7 +34,8 @@ def account_portfolio(customers: DataFrame, connections: DataFrame, units: DataF
     )
 
     main_meters = accounts.selectExpr(account, "main.melo AS main_melo")
-    others = lookup(holdings.select(account, "melo"), main_meters, account).where("melo <> main_melo")
+    others = lookup(holdings.select(account, "melo"), main_meters, account)
+    others = others.where("melo <> main_melo")
     reached = lookup(others, links, "melo", "inner").drop("melo").distinct()
     covered = links.selectExpr("melo AS main_melo", "sel")
     added = lookup(reached, covered, ["sel", "main_melo"], "left_anti").groupBy(account).agg(*sums)

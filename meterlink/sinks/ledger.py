@@ -42,7 +42,8 @@ def run_id_at(instant: str, tie_break: Column) -> Column:
 def ledger_sql(events: str) -> str:
     """One row per started run: the metadata of its first start and the status of its last end."""
     return f"""
-        SELECT run_id, first.logged_at AS fetch_ts_utc, first.download_page_url AS download_page_url,
+        SELECT run_id, first.logged_at AS fetch_ts_utc,
+               first.download_page_url AS download_page_url,
                first.download_url AS download_url, first.local_filename AS local_filename,
                first.file_size_bytes AS file_size_bytes, first.sha256 AS sha256,
                first.export_date AS export_date, coalesce(last.status, 'STARTED') AS status,

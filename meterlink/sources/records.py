@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Collection, Iterator, Sequence
+from collections import Counter, deque
+from collections.abc import Collection, Iterable, Iterator, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Window
@@ -86,10 +86,13 @@ def flatten_files(
 
     def read(file: dict[str, Any], opener: FileOpener) -> Iterator[list]:
         with opener.open(file) as stream:
-            own_tag = Document(read_whole(stream)).skim().get("own_tag")
-        if own_tag is not None:
-            with opener.open(file) as stream:
-                yield from _fields(file, Document(read_whole(stream)), wanted, own_tag)
+            document = Document(read_whole(stream))
+            last_batches = deque(document, maxlen=2)
+            if own_tag := document.outline.get("own_tag"):
+                # Only a file of several batches has to be parsed a second time.
+                stream.seek(0)
+                batches = last_batches if len(last_batches) == 1 else Document(read_whole(stream))
+                yield from _fields(file, batches, wanted, own_tag)
 
     # Each file is a load of its own.
     loads = manifest.withColumns(dict.fromkeys(["dataset", *LINEAGE], F.concat_ws("/", *ids)))
@@ -104,19 +107,21 @@ def flatten_files(
 
 
 def _fields(
-    file: dict[str, Any], document: Document, wanted: Collection[str], only: str | None = None
+    file: dict[str, Any], batches: Iterable[list], wanted: Collection[str], only: str | None = None
 ) -> Iterator[list]:
     """The values in the elements called ``only``, or in all, numbered by name as they end."""
     piece, numbers = file.get("piece", 0), Counter()
-    for batch in document:
+    for batch in batches:
         rows = []
         for element in batch:
             name = LOCAL_NAME[element.tag]
             if only is None or name == only:
                 number = numbers[name] = numbers[name] + 1
-                if len(element):
-                    pairs = tag_values(element).items()
-                    rows += [(name, piece, number, *p) for p in pairs if not wanted or p[0] in wanted]
+                rows += [
+                    (name, piece, number, tag, value)
+                    for tag, value in tag_values(element).items()
+                    if not wanted or tag in wanted
+                ]
         yield rows
 
 

@@ -37,8 +37,9 @@ LOCAL_NAME = _LocalNames()
 class Document:
     """One pass over XML text, which gives its elements in batches, in the order they end.
 
-    Afterwards ``outline`` says whether the text was ``ok``, ``childless`` or ``malformed``. A
-    fault only ends the pass, so the batches before it must not be trusted until then.
+    Every batch but the last is emptied once the next is asked for. Afterwards ``outline`` says
+    whether the text was ``ok``, ``childless`` or ``malformed``. A fault only ends the pass, so the
+    batches before it must not be trusted until then.
     """
 
     def __init__(self, chunks: Iterable[bytes]) -> None:
@@ -46,27 +47,22 @@ class Document:
         self.outline: dict[str, object] = {}
 
     def __iter__(self) -> Iterator[list[Element]]:
-        names, sample = Counter(), []
+        names, sample, batch = Counter(), [], []
         try:
-            for batch in filter(None, self._parse()):
-                names.update(map(attrgetter("tag"), batch))
-                sample += batch[: _SAMPLE_ELEMENTS - len(sample)]
-                root = batch[-1]
-                children = root[:]
-                yield batch
+            for following in filter(None, self._parse()):
+                if batch:
+                    yield batch
                 # Of an element that has ended, its parent needs only the name and the text.
                 for parent in filter(len, batch):
                     del parent[:]
+                batch = following
+                names.update(map(attrgetter("tag"), batch))
+                sample += batch[: _SAMPLE_ELEMENTS - len(sample)]
         except (ParseError, LookupError, ValueError) as error:
             self.outline = {"state": "malformed", "error": str(error)}
         else:
-            self.outline = _outline(root, children, sample, names)
-
-    def skim(self) -> dict[str, object]:
-        """Make the pass for the outline alone."""
-        for _ in self:
-            pass
-        return self.outline
+            self.outline = _outline(batch[-1], sample, names)
+            yield batch
 
     def _parse(self) -> Iterator[list[Element]]:
         parser = XMLPullParser()
@@ -77,8 +73,8 @@ class Document:
         yield [element for _, element in parser.read_events()]
 
 
-def _outline(root: Element, children: list, sample: list, names: Counter) -> dict[str, object]:
-    fills_sample = names.total() - 1 > _SAMPLE_ELEMENTS
+def _outline(root: Element, sample: list[Element], names: Counter) -> dict[str, object]:
+    children, fills_sample = root[:], names.total() - 1 > _SAMPLE_ELEMENTS
     if fills_sample:
         children = children[: len(list(takewhile(set(sample).__contains__, children))) + 1]
     commonest = Counter(LOCAL_NAME[child.tag] for child in children).most_common(1)

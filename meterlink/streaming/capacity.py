@@ -36,7 +36,8 @@ def track_meter_capacity(solar_records: DataFrame, warehouse: Warehouse) -> Data
     added to its new ones, so no location is ever summed again. Totals are stored before unit states
     and remember their last batch: one replayed after a crash between the two is not added twice.
     """
-    warehouse.ensure(UNIT_STATES, table_schema([UNIT_ID, *_RANKED]).add(STREAMED, "boolean"), UNIT_ID)
+    state_schema = table_schema([UNIT_ID, *_RANKED]).add(STREAMED, "boolean")
+    warehouse.ensure(UNIT_STATES, state_schema, UNIT_ID)
     warehouse.ensure(METER_LINKS, "sel string, melo string, connections bigint")
     warehouse.ensure(METER_CAPACITY, _TOTALS_SCHEMA)
     if not warehouse.read(METER_CAPACITY).inputFiles():

@@ -25,14 +25,15 @@ def monitor_runs(
     events: DataFrame, warehouse: Warehouse, slow_after: timedelta = timedelta(hours=2)
 ) -> DataStreamWriter:
     """Keep one row per run with its first start, its last end and an ``alert``."""
+    last_end = F.expr("max(if(status = 'STARTED', NULL, struct(logged_at, event_id, status)))")
     runs = (
         events.where("status IN ('STARTED', 'SUCCESS', 'FAILED')")
         .groupBy("run_id")
         .agg(
             F.expr("min(if(status = 'STARTED', logged_at, NULL)) AS started_at"),
-            F.expr("max(if(status = 'STARTED', NULL, struct(logged_at, event_id, status))) AS last"),
+            last_end["logged_at"].alias("ended_at"),
+            last_end["status"].alias("end_status"),
         )
-        .selectExpr("run_id", "started_at", "last.logged_at AS ended_at", "last.status AS end_status")
     )
     micros = F.unix_micros("ended_at") - F.unix_micros("started_at")
     alert = (
@@ -47,7 +48,8 @@ def monitor_runs(
 
 def watch_exports(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep one row per page and UTC day with its fetches, failures and newest export."""
-    days = pages.groupBy("page_url", F.window("fetched_at", "1 day").start.alias("window_start")).agg(
+    day = F.window("fetched_at", "1 day").start.alias("window_start")
+    days = pages.groupBy("page_url", day).agg(
         F.count("*").alias("fetches"),
         F.count_if(~fetch_succeeded()).alias("failed_fetches"),
         F.max(newest_date_on_page()).alias("newest_export_date"),

@@ -16,7 +16,7 @@ StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a job on everything that has arrived since its checkpoint, then stop."""
-    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
+    writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()
 
 
 def replay(rows: DataFrame, job: StreamingJob, deliveries: int = 3) -> None:

@@ -35,7 +35,8 @@ def test_record_hash_equals_the_plain_hash(spark, rows):
 
 
 def test_record_hash_stays_compatible_with_stored_hashes(spark):
-    rows = frame(spark, "a string, b string, c string", [("SAN1", "SEL1", "M1"), ("SAN5", None, "M4")])
+    points = [("SAN1", "SEL1", "M1"), ("SAN5", None, "M4")]
+    rows = frame(spark, "a string, b string, c string", points)
     assert rows_of(rows.select(record_hash(rows.columns))) == [
         ("21e528309c33a64ecf9468e76d342d197dab539630fe28d6f281c34f4899cbdd",),
         ("331547d8713d074293ab8cbebc94b5ca6782b34901b87d0c5353ba5dc7df5370",),

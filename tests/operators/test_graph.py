@@ -24,8 +24,11 @@ def search(edges, sources):
         neighbours[b].add(a)
     found, frontier = {}, [(0, source, source) for source in sources]
     while frontier:
-        reached = [step for step in sorted(frontier) if found.setdefault(step[2], step[:2]) == step[:2]]
-        frontier = {(d + 1, source, n) for d, source, node in reached for n in neighbours[node]}
+        steps, frontier = sorted(frontier), []
+        for distance, source, node in steps:
+            if node not in found:
+                found[node] = (distance, source)
+                frontier += [(distance + 1, source, other) for other in neighbours[node]]
     return found
 
 
@@ -36,7 +39,8 @@ def test_components_of_chains_hubs_and_tangles(spark, edges_per_block):
     star = [("hub", f"s{number}") for number in range(500)]
     edges = [*chain("c", 600), *star, *tangle, *tangle[:20], ("loop", "loop"), ("", "😀")]
 
-    labels = rows_of(connected_components(frame(spark, "src string, dst string", edges), edges_per_block))
+    table = frame(spark, "src string, dst string", edges)
+    labels = rows_of(connected_components(table, edges_per_block))
     assert sorted(node for node, _ in labels) == sorted({node for edge in edges for node in edge})
     for component, members in grouped(labels, lambda label: label[1]).items():
         assert {node for node, _ in members} == search(edges, [component]).keys()

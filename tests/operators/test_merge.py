@@ -14,7 +14,7 @@ from tests.support.messy import RUNS
 
 @pytest.fixture
 def tables(spark, messy):
-    return [read_table(spark, messy, t) for t in (CONNECTIONS.current_table, CONNECTIONS.stage_table)]
+    return [read_table(spark, messy, t) for t in ("cur_connections", "stg_connections")]
 
 
 @pytest.mark.parametrize("touch", [False, True])
@@ -37,5 +37,6 @@ def test_merging_the_last_run_again_changes_nothing(tables):
 def test_no_key_vanishes_and_columns_of_the_table_alone_survive(tables):
     current, stage = tables
     merged = merge_runs(current.withColumn("note", current[SAN]), stage, CONNECTIONS, CLOCK)
-    assert_rows(merged.where("note IS NOT NULL").select(SAN, "note"), current.select(SAN, SAN).collect())
+    noted = merged.where("note IS NOT NULL").select(SAN, "note")
+    assert_rows(noted, current.select(SAN, SAN).collect())
     assert merged.select(SAN).distinct().count() == merged.count()

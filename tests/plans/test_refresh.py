@@ -32,7 +32,7 @@ T1, T2 = FIRST_RUN.clock, SECOND_RUN.clock
 @pytest.fixture
 def options(spark, warehouse):
     columns = ("meteringcode", "CRM Customer ID")
-    customers = frame(spark, "a string, b int", [(code, n) for n, code in enumerate(CUSTOMER_CODES)])
+    customers = frame(spark, "a string, b int", [(c, n) for n, c in enumerate(CUSTOMER_CODES)])
     warehouse.replace("crm", customers.toDF(*columns))
     return RefreshOptions(customer_table=warehouse.name("crm"), customer_columns=columns)
 
@@ -57,8 +57,9 @@ def test_first_export(warehouse, options):
     assert report.datasets[LOCATIONS.name] == StageReport()
     assert sizes(warehouse, "current_table") == [7, 0, 5, 1]
     assert sizes(warehouse, "stage_table") == [0, 0, 0, 0]
+    shown = ("melo", "sel", "san", *TOTALS, "solar_names", "raw_solar_list")
     assert_rows(
-        warehouse.read(SUMMARY).select("melo", "sel", "san", *TOTALS, "solar_names", "raw_solar_list"),
+        warehouse.read(SUMMARY).select(*shown),
         [
             ("M1", "SEL1", "SAN1", 2, 10.0, 1, 3.0, ["Dach"], ["SEE1", "SEE2"]),
             ("M2", "SEL2", "SAN3", 2, 12.0, 0, 0.0, ["Garage"], ["SEE3", "SEE4"]),
@@ -76,9 +77,10 @@ def test_first_export(warehouse, options):
     ]
     assert_rows(warehouse.read(UNMETERED_VIEW), [("SEL4", "SAN6")])
     url, content = JANUARY
+    checksum = sha256(content).hexdigest()
     assert_rows(
         warehouse.read(RUN_LEDGER).drop("download_page_url", "local_filename", "error_message"),
-        [(FIRST_RUN.run_id, T1, url, len(content), sha256(content).hexdigest(), "20240101", "SUCCESS")],
+        [(FIRST_RUN.run_id, T1, url, len(content), checksum, "20240101", "SUCCESS")],
     )
 
     exact = CapacityRule(scale=3, count_once=True)
@@ -150,12 +152,20 @@ def test_broken_files_are_quarantined_and_fail_only_a_strict_run(warehouse):
     report = load(warehouse, cut, page, options=LOAD_ONLY, run=SECOND_RUN)
     assert report.quarantined_files == 2
     assert_rows(warehouse.read("cur_solar_units").select("run_id"), [(SECOND_RUN.run_id,)] * 5)
+    refused = warehouse.read(QUARANTINE).where("error <> ''")
     assert_rows(
-        warehouse.read(QUARANTINE).where("error <> ''").select("problem", "archive_id", "member_path"),
+        refused.select("problem", "archive_id", "member_path"),
         [("malformed_shard", 1, "EinheitenSolar_2.xml"), ("invalid_archive", 2, None)] * 2,
     )
 
 
+def test_a_strict_run_needs_a_valid_archive(warehouse):
+    with pytest.raises(BrokenExportError, match="no valid archive"):
+        load(warehouse, (JANUARY[0], b""), options=RefreshOptions(strict=True))
+    runs = warehouse.read(RUN_LEDGER)
+    assert_rows(runs.select("export_date", "status"), [("20240101", "FAILED")])
+
+
 def test_a_file_limit_takes_names_in_text_order(warehouse):
     report = load(warehouse, JANUARY, options=replace(LOAD_ONLY, file_limit=1))
     assert report.datasets[CONNECTIONS.name] == StageReport(2, 1, 0, 1, 0)

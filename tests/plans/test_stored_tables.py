@@ -32,7 +32,11 @@ def test_a_failed_run_keeps_its_earlier_datasets_and_later_runs_go_on(spark, war
     archives = downloads(spark, childless, (JANUARY[0], b""), FEBRUARY)
     assert_rows(
         backfill_archives(warehouse, archives, CLOCK, strict=True).outcome_per_archive(),
-        [(1, "FAILED", "einheiten_solar", 7, 0), (2, "REJECTED", None, 0, 0), (3, "SUCCESS", None, 1, 2)],
+        [
+            (1, "FAILED", "einheiten_solar", 7, 0),
+            (2, "REJECTED", None, 0, 0),
+            (3, "SUCCESS", None, 1, 2),
+        ],
     )
     assert ledger(warehouse) == [("20240101", "FAILED", True), ("20240201", "SUCCESS", False)]
     assert Registry(warehouse.read).raw_units.isEmpty()

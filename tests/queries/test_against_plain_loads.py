@@ -98,7 +98,8 @@ def test_xml_records(spark, folder, inputs):
 def test_load_counts(spark, folder, loads):
     expected = []
     for run_id, dataset, shards, tag in loads:
-        counts = [Counter(bool(r[dataset.key]) for r in s.mapped_rows(dataset, tag)) for s in shards]
+        mapped = [shard.mapped_rows(dataset, tag) for shard in shards]
+        counts = [Counter(bool(row[dataset.key]) for row in rows) for rows in mapped]
         total = sum(counts, Counter())
         for shard, count in zip(shards, counts, strict=True):
             names = (shard.row["shard_id"], run_id, dataset.name, shard.name)

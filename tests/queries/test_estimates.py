@@ -32,7 +32,7 @@ def values(rows, column):
 
 
 def test_distinct_ids_are_within_five_percent(spark, folder):
-    found = {run_id: counts for run_id, *counts in rows_of(loads.approx_distinct_ids(spark, folder))}
+    found = {run: counts for run, *counts in rows_of(loads.approx_distinct_ids(spark, folder))}
     meters = set()
     for run_id, rows in runs(folder, CONNECTIONS).items():
         meters.update(values(rows, "melo"))
@@ -44,7 +44,8 @@ def test_distinct_ids_are_within_five_percent(spark, folder):
 
 
 def test_quantiles_are_within_half_a_percent_of_their_rank(spark, folder):
-    found = grouped(sorted(rows_of(loads.approx_capacity_quantiles(spark, folder))), lambda r: r[:2])
+    quantiles = sorted(rows_of(loads.approx_capacity_quantiles(spark, folder)))
+    found = grouped(quantiles, lambda row: row[:2])
     for kind, dataset in (("solar", SOLAR_UNITS), ("storage", STORAGE_UNITS)):
         for run_id, rows in runs(folder, dataset).items():
             powers = sorted(p for p in map(kw, values(rows, "bruttoleistung_raw")) if p is not None)

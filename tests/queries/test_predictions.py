@@ -46,9 +46,10 @@ def test_meter_links(spark, folder, large):
 def test_held_out_reviews_do_not_change_any_link(spark, messy):
     registry = Registry.in_folder(spark, messy)
     hidden = F.when(~is_held_out("meteringcode"), F.col("reviewed_melo"))
+    unreviewed = registry.customers.withColumn("reviewed_melo", hidden)
     seen, unseen = (
         link_codes(customers, registry.connections, registry.raw_units)
-        for customers in (registry.customers, registry.customers.withColumn("reviewed_melo", hidden))
+        for customers in (registry.customers, unreviewed)
     )
     rounded = {"confidence": F.round("confidence", 6)}
     assert_rows(seen.withColumns(rounded), rows_of(unseen.withColumns(rounded)))

@@ -20,7 +20,8 @@ def inspect(spark, folder, files):
     folder.mkdir(exist_ok=True)
     for name, content in files.items():
         (folder / name).write_bytes(content)
-    return inspect_archives(archives_in_folder(spark, str(folder)).withColumn("run_id", F.lit("run")))
+    manifest = archives_in_folder(spark, str(folder))
+    return inspect_archives(manifest.withColumn("run_id", F.lit("run")))
 
 
 def test_damaged_archives_are_reported_and_give_no_shards(spark, tmp_path):

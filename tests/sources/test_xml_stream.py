@@ -24,7 +24,9 @@ def read(chunks):
 
 
 def outline(text):
-    return Document(read_whole(io.BytesIO(text.encode()))).skim()
+    document = Document(read_whole(io.BytesIO(text.encode())))
+    list(document)
+    return document.outline
 
 
 @pytest.mark.parametrize(

@@ -43,7 +43,7 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
 
 
 def plan_of(rows: DataFrame) -> str:
-    """The physical plan; after an action on ``rows``, the one that adaptive execution ended with."""
+    """The physical plan; after an action on ``rows``, the final one of adaptive execution."""
     with redirect_stdout(io.StringIO()) as text:
         rows.explain()
     return text.getvalue().partition("== Initial Plan ==")[0]

@@ -69,7 +69,8 @@ def write_tables(folder: Path, **tables: list) -> str:
             row if isinstance(row, dict) else dict(zip(schema.names, row, strict=False))
             for row in tables.get(name, [])
         ]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), table_path(folder, name))
+        table = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        pq.write_table(table, table_path(folder, name))
     return str(folder)
 
 
@@ -174,8 +175,10 @@ class _Mess(Random):
 
     def page(self, fetch_id: int) -> tuple:
         forms = ['<a href="{}">', "<a href='{}'>", "{}?copy=a.Zip&b", "{} ", "x{},{}"]
-        links = [self.choice(forms).format(self.url(), self.url()) for _ in range(self.randrange(4))]
-        html = " ".join([*links, "/Gesamtdatenexport_20990101_1.zip", "http://.zip", "httpſ://a.zip"])
+        count = self.randrange(4)
+        links = [self.choice(forms).format(self.url(), self.url()) for _ in range(count)]
+        decoys = ["/Gesamtdatenexport_20990101_1.zip", "http://.zip", "httpſ://a.zip"]
+        html = " ".join(links + decoys)
         status = self.choice([200, 200, 200, 399, 400, 199, None])
         page_url = self.choice(["https://registry.example/", "https://mirror.example/"])
         return fetch_id, page_url, self.instant(), status, self.choice([html] * 6 + [None])
