@@ -32,8 +32,10 @@ class Folder:
         return sorted(tuple(status.getPath().toString().split("/")[-3:-1]) for status in found)
 
     def write_note(self, child: str, text: str) -> None:
-        with closing(self._files.create(self._child(child))) as stream:
+        """Store a short text, which appears under its name only when complete."""
+        with closing(self._files.create(self._child(f"{child}.partial"))) as stream:
             stream.writeUTF(text)
+        self.move(f"{child}.partial", child)
 
     def read_note(self, child: str) -> str:
         with closing(self._files.open(self._child(child))) as stream:

@@ -21,7 +21,7 @@ from meterlink.operators.joins import lookup
 from meterlink.operators.merge import merge_runs
 from meterlink.plans.staging import current_table, parse_shards
 from meterlink.runtime import concurrently, materialize
-from meterlink.sinks.ledger import ensure_ledger, log_events, run_id_at, start_events
+from meterlink.sinks.ledger import archive_starts, ensure_ledger, log_ends, log_starts, run_id_at
 from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.archives import Inspection, inspect_archives, land_archives
@@ -136,9 +136,9 @@ def _load_runs(
     strict: bool,
 ) -> Backfill:
     ensure_ledger(warehouse)
-    starts = start_events(inspection.archives.where("is_valid"))
+    starts = archive_starts(inspection.archives)
     runs = starts.select("run_id").distinct()
-    start = partial(log_events, warehouse, starts, clock)
+    start = partial(log_starts, warehouse, starts, clock)
     parse = partial(parse_shards, inspection.shards, datasets)
     try:
         _, parsed = concurrently(warehouse.spark, [start, parse])
@@ -147,9 +147,9 @@ def _load_runs(
         refuse = partial(quarantine, warehouse, parsed.scan.shards, inspection.archives)
         writes, _ = concurrently(warehouse.spark, [merge, refuse])
     except Exception as error:
-        _log_ends(warehouse, runs.withColumn("error_message", F.lit(str(error))), clock)
+        log_ends(warehouse, runs.withColumn("error_message", F.lit(str(error))))
         raise
-    _log_ends(warehouse, runs.join(failures, "run_id", "left"), clock)
+    log_ends(warehouse, runs.join(failures, "run_id", "left"))
     return Backfill(inspection.archives, failures.drop("failed_step"), writes)
 
 
@@ -188,8 +188,3 @@ def _merge_all(warehouse: Warehouse, stages: Tables, clock: datetime) -> DataFra
         return materialize(log.where("action IN ('inserted', 'updated')"), "writes")
 
     return concurrently(warehouse.spark, [record_writes, *(partial(merge, d) for d in stages)])[0]
-
-
-def _log_ends(warehouse: Warehouse, runs: DataFrame, clock: datetime) -> None:
-    status = "if(error_message IS NULL, 'SUCCESS', 'FAILED') AS status"
-    log_events(warehouse, runs.selectExpr("run_id", status, "error_message"), clock)

@@ -17,7 +17,8 @@ from meterlink.operators.rollup import DEFAULT_RULE, CapacityRule
 from meterlink.plans.staging import ParsedShards, StageReport, current_table, parse_shards
 from meterlink.plans.summary import publish_views, rebuild_summary
 from meterlink.runtime import attempt_all, concurrently, scratch_scope
-from meterlink.sinks.ledger import Run, ensure_ledger, log_events, log_status, start_events
+from meterlink.sinks import ledger
+from meterlink.sinks.ledger import Run
 from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Snapshot, Warehouse
 from meterlink.sources.archives import Inspection, inspect_archives, land_archives
@@ -141,25 +142,29 @@ def refresh(
                 rebuild_summary(warehouse, run.clock, export.export_date, options.capacity_rule)
                 publish_views(warehouse, options.customer_table, options.customer_columns)
         except Exception as error:
-            log_status(warehouse, run, "FAILED", error_message=str(error))
+            _log_end(warehouse, run, str(error))
             raise
-    log_status(warehouse, run, "SUCCESS")
+    _log_end(warehouse, run, None)
     return RunReport(run, export.export_date, parsed.reports, refused)
 
 
 def _log_start(warehouse: Warehouse, run: Run, export: Export, inspection: Inspection) -> int:
     """Log one start per valid archive, or a bare one, and return the number of those archives."""
-    ensure_ledger(warehouse)
-    starts = start_events(inspection.archives.where("is_valid"))
+    ledger.ensure_ledger(warehouse)
+    starts = ledger.archive_starts(inspection.archives)
     starts = starts.withColumn("download_page_url", F.lit(export.page_url))
-    valid_archives = log_events(warehouse, starts, run.clock)
+    valid_archives = ledger.log_starts(warehouse, starts, run.clock)
     if not valid_archives:
         log.warning("export %s has no valid archive", export.export_date)
         details = {"download_page_url": export.page_url, "export_date": export.export_date}
-        log_status(warehouse, run, "STARTED", **details)
+        ledger.log_starts(warehouse, ledger.single_run(warehouse.spark, run, **details), run.clock)
     return valid_archives
 
 
+def _log_end(warehouse: Warehouse, run: Run, error: str | None) -> None:
+    ledger.log_ends(warehouse, ledger.single_run(warehouse.spark, run, error_message=error))
+
+
 def _merge(
     warehouse: Warehouse,
     parsed: ParsedShards,

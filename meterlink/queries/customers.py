@@ -42,6 +42,17 @@ def fuzzy_meter_match(spark: SparkSession, folder: str) -> DataFrame:
     return recovery.fuzzy_matches(registry.customers, registry.connections)
 
 
+def meter_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Propose one correction per unmatched code, as a work list for the CRM.
+
+    The same letters and digits count for more than one typing error, and that for more than two.
+    ``melo`` is null unless one meter is best; ``new_status`` tells what the correction would gain.
+    """
+    registry = Registry.in_folder(spark, folder)
+    statuses = meter_statuses(registry.connections, registry.raw_units)
+    return recovery.corrections(registry.customers, registry.connections, statuses)
+
+
 def former_meter_match(spark: SparkSession, folder: str) -> DataFrame:
     """Find customers who still hold a replaced meter, and the meter now at their connection.
 

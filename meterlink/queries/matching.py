@@ -17,7 +17,7 @@ from meterlink.registry import Registry
 from meterlink.reports import match_rate
 from meterlink.runtime import concurrently
 from meterlink.sinks.ledger import RUN_EVENTS
-from meterlink.sources.tables import CUSTOMERS
+from meterlink.sources.tables import CUSTOMER_COLUMNS, CUSTOMERS
 
 
 def rebuild_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,6 +43,17 @@ def customer_match(spark: SparkSession, folder: str) -> DataFrame:
     return summary.publish_customer_match(warehouse, warehouse.name(CUSTOMERS))
 
 
+def customer_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every customer's status, unit counts and power without the lists of units.
+
+    Rows stay small where thousands of customers share a dummy meter, and nothing is stored.
+    """
+    registry = Registry.in_folder(spark, folder)
+    statuses = meter_statuses(registry.connections, registry.raw_units)
+    classified = classify_customers(registry.customers, statuses)
+    return classified.select(*CUSTOMER_COLUMNS, *rollup.TOTALS, "match_status")
+
+
 def unmetered_connections(spark: SparkSession, folder: str) -> DataFrame:
     """List the connection points that have no meter and so can never match a customer.
 

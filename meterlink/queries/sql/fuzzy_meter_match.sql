@@ -1,18 +1 @@
--- DuckDB counts edits in bytes, so each character in use is first given a one-byte stand-in.
-WITH alphabet AS (
-    SELECT string_agg(letter, '' ORDER BY place) AS letters,
-           string_agg(chr(place::INTEGER), '' ORDER BY place) AS stand_ins
-    FROM (
-        SELECT letter, row_number() OVER () AS place
-        FROM (SELECT unnest(string_split(meteringcode, '')) AS letter FROM unmatched_codes
-              UNION SELECT unnest(string_split(melo, '')) FROM meters)
-    )
-),
-pairs AS (
-    SELECT meteringcode, melo, levenshtein(probe, target)::INTEGER AS distance
-    FROM (SELECT meteringcode, translate(meteringcode, letters, stand_ins) AS probe
-          FROM unmatched_codes, alphabet),
-         (SELECT melo, translate(melo, letters, stand_ins) AS target FROM meters, alphabet)
-    WHERE distance <= 2
-)
-SELECT *, count(*) OVER (PARTITION BY meteringcode ORDER BY distance) = 1 AS is_best FROM pairs
+SELECT *, count(*) OVER (PARTITION BY meteringcode ORDER BY distance) = 1 AS is_best FROM near_pairs

@@ -1,9 +1 @@
-WITH forms AS (
-    SELECT DISTINCT melo, upper(regexp_replace(piece, '[^a-zA-Z0-9]', '', 'g')) AS normal_code
-    FROM (SELECT melo, unnest(string_split(melo, '|')) AS piece FROM meters)
-)
-SELECT meteringcode, melo, normal_code, customers,
-       count(*) OVER (PARTITION BY meteringcode) AS candidates
-FROM unmatched_codes
-JOIN forms ON normal_code = upper(regexp_replace(meteringcode, '[^a-zA-Z0-9]', '', 'g'))
-WHERE normal_code <> ''
+SELECT *, count(*) OVER (PARTITION BY meteringcode) AS candidates FROM normal_pairs

@@ -204,6 +204,35 @@ codes AS (
 ),
 unmatched_codes AS (SELECT * FROM codes ANTI JOIN meters ON melo = meteringcode),
 
+-- Unmatched codes with the meters that have the same letters and digits.
+normal_pairs AS (
+    SELECT DISTINCT meteringcode, melo, normal_code, customers
+    FROM (SELECT melo, upper(regexp_replace(piece, '[^a-zA-Z0-9]', '', 'g')) AS normal_code
+          FROM (SELECT melo, unnest(string_split(melo, '|')) AS piece FROM meters))
+    JOIN unmatched_codes
+      ON normal_code = upper(regexp_replace(meteringcode, '[^a-zA-Z0-9]', '', 'g'))
+    WHERE normal_code <> ''
+),
+
+-- Unmatched codes with the meters within two edits. DuckDB counts edits in bytes, so each character
+-- in use is first given a one-byte stand-in.
+alphabet AS (
+    SELECT string_agg(letter, '' ORDER BY place) AS letters,
+           string_agg(chr(place::INTEGER), '' ORDER BY place) AS stand_ins
+    FROM (
+        SELECT letter, row_number() OVER () AS place
+        FROM (SELECT unnest(string_split(meteringcode, '')) AS letter FROM unmatched_codes
+              UNION SELECT unnest(string_split(melo, '')) FROM meters)
+    )
+),
+near_pairs AS (
+    SELECT meteringcode, melo, levenshtein(probe, target)::INTEGER AS distance
+    FROM (SELECT meteringcode, translate(meteringcode, letters, stand_ins) AS probe
+          FROM unmatched_codes, alphabet),
+         (SELECT melo, translate(melo, letters, stand_ins) AS target FROM meters, alphabet)
+    WHERE distance <= 2
+),
+
 ledger AS (
     SELECT run_id, first.logged_at AS fetch_ts_utc, first.download_page_url, first.download_url,
            first.local_filename, first.file_size_bytes, first.sha256, first.export_date,

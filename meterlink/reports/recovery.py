@@ -9,7 +9,7 @@ from meterlink.datasets import CONNECTIONS, SAN, SEL
 from meterlink.functions.meters import code_shape, normal_code
 from meterlink.functions.text import is_filled
 from meterlink.operators.addresses import FIELDS, check_addresses, comparable_address
-from meterlink.operators.joins import lookup
+from meterlink.operators.joins import lookup, union_all
 from meterlink.operators.matching import customer_codes, normal_meters, unmatched
 from meterlink.operators.merge import merge_log, winners
 from meterlink.operators.rollup import meters
@@ -69,6 +69,27 @@ def fuzzy_matches(customers: DataFrame, connections: DataFrame) -> DataFrame:
     )
 
 
+def corrections(customers: DataFrame, connections: DataFrame, statuses: DataFrame) -> DataFrame:
+    """Every unmatched code with its strongest ``evidence``, and a meter if only one has that."""
+    same = normalized_matches(customers, connections).withColumn("distance", F.lit(0))
+    best = (
+        union_all([same, fuzzy_matches(customers, connections)])
+        .groupBy("meteringcode", "distance")
+        .agg(F.count("*").alias("candidates"), F.min("melo").alias("melo"))
+        .groupBy("meteringcode")
+        .agg(F.min(F.struct("distance", "candidates", "melo")).alias("best"))
+    )
+    codes = unmatched(customer_codes(customers), connections)
+    proposals = codes.join(best, "meteringcode", "left").selectExpr(
+        *codes.columns,
+        "decode(best.distance, 0, 'same_code', 1, 'one_edit', 2, 'two_edits', 'none') AS evidence",
+        "coalesce(best.candidates, 0) AS candidates",
+        "if(best.candidates = 1, best.melo, NULL) AS melo",
+    )
+    outcomes = statuses.selectExpr("melo", "match_status AS new_status")
+    return lookup(proposals, outcomes, "melo").select(*proposals.columns, "new_status")
+
+
 def former_meter_matches(customers: DataFrame, current: DataFrame, stage: DataFrame) -> DataFrame:
     """Codes that no connection point has after merging the stage, with each point that had them."""
     all_runs = (

@@ -7,7 +7,7 @@ import time
 from dataclasses import dataclass
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlink.sinks.warehouse import Warehouse
@@ -20,7 +20,7 @@ ERROR_LENGTH = 8000
 
 @dataclass(frozen=True)
 class Run:
-    """The id that a run writes as lineage, and the one time it stamps on everything."""
+    """The id that a run writes as lineage, and the one time it stamps on all rows."""
 
     run_id: str
     clock: datetime
@@ -72,11 +72,10 @@ def ensure_ledger(warehouse: Warehouse) -> None:
         warehouse.publish(RUN_LEDGER, ledger_sql(warehouse.name(RUN_EVENTS)))
 
 
-def start_events(archives: DataFrame) -> DataFrame:
-    """One STARTED event per inspected archive, with its URL, size and checksum."""
-    return archives.selectExpr(
+def archive_starts(archives: DataFrame) -> DataFrame:
+    """A start for each valid one of the inspected archives, with its URL, size and checksum."""
+    return archives.where("is_valid").selectExpr(
         "run_id",
-        "'STARTED' AS status",
         "download_url",
         "path AS local_filename",
         "file_size_bytes",
@@ -85,24 +84,34 @@ def start_events(archives: DataFrame) -> DataFrame:
     )
 
 
-def log_events(warehouse: Warehouse, events: DataFrame, clock: datetime) -> int:
-    """Append events, which need at least ``run_id`` and ``status``, and return their number."""
-    stamps = {"event_id": F.lit(time.time_ns()), "logged_at": F.lit(clock)}
-    if "error_message" in events.columns:
-        stamps["error_message"] = F.substring("error_message", 1, ERROR_LENGTH)
-    return warehouse.append(RUN_EVENTS, events.withColumns(stamps))
+def log_starts(warehouse: Warehouse, starts: DataFrame, clock: datetime) -> int:
+    """Append a STARTED event per row, which needs at least a ``run_id``; return their number."""
+    return _log(warehouse, starts.withColumn("status", F.lit("STARTED")), clock)
 
 
-def log_status(warehouse: Warehouse, run: Run, status: str, **details: str | None) -> None:
-    """Append one event of a run; ``details`` are further columns of the event."""
-    values = {"run_id": run.run_id, "status": status, **details}
-    event = warehouse.spark.range(0, 1, 1, 1).select(
-        *[F.lit(value).cast("string").alias(column) for column, value in values.items()]
+def log_ends(warehouse: Warehouse, runs: DataFrame) -> None:
+    """End each ``run_id`` now, as FAILED if it has an ``error_message`` and else as SUCCESS."""
+    ends = runs.selectExpr(
+        "run_id",
+        "if(error_message IS NULL, 'SUCCESS', 'FAILED') AS status",
+        f"left(error_message, {ERROR_LENGTH}) AS error_message",
     )
-    log_events(warehouse, event, run.clock)
+    _log(warehouse, ends, datetime.now(UTC))
+
+
+def single_run(spark: SparkSession, run: Run, **details: str | None) -> DataFrame:
+    """One run as a row for :func:`log_starts` or :func:`log_ends`."""
+    values = {"run_id": run.run_id, **details}
+    columns = [F.lit(value).cast("string").alias(name) for name, value in values.items()]
+    return spark.range(1, numPartitions=1).select(*columns)
 
 
 def last_loaded_export(warehouse: Warehouse) -> str | None:
     """The export date of the latest run that succeeded, if there is one."""
     succeeded = warehouse.read(RUN_LEDGER).where("status = 'SUCCESS'")
     return succeeded.agg(F.max_by("export_date", "run_id")).first()[0]
+
+
+def _log(warehouse: Warehouse, events: DataFrame, logged_at: datetime) -> int:
+    stamps = {"event_id": F.lit(time.time_ns()), "logged_at": F.lit(logged_at)}
+    return warehouse.append(RUN_EVENTS, events.withColumns(stamps))

@@ -81,10 +81,12 @@ def inspect_archives(manifest: DataFrame, datasets: Sequence[Dataset] = DATASETS
     entries = scan_files(
         spread(archives, zipped_bytes),
         _list_entries,
-        "block bigint, member_index int, member_path string, size_bytes bigint, open_error string",
+        "block bigint, member_index int, member_path string, open_error string",
     )
     checked = scan_files(
-        spread(entries, zipped_bytes * _CHECK_COST), _check_entry, "sha256 string, error string"
+        spread(entries, zipped_bytes * _CHECK_COST),
+        _check_entry,
+        "sha256 string, size_bytes bigint, error string",
     )
     checked = materialize(checked, "inspection")
 
@@ -106,25 +108,25 @@ def _list_entries(archive: dict[str, Any], opener: FileOpener) -> Iterator[list]
         members, error = opener.archive(archive["path"]).infolist(), None
     except Exception as damage:
         members, error = [], _describe(damage)
-    yield [(0, None, None, archive["file_size_bytes"], error)]
+    yield [(0, None, None, error)]
     yield [
-        (info.header_offset // _BLOCK_BYTES, index, info.filename, info.file_size, None)
+        (info.header_offset // _BLOCK_BYTES, index, info.filename, None)
         for index, info in enumerate(members)
     ]
 
 
 def _check_entry(entry: dict[str, Any], opener: FileOpener) -> Iterator[list]:
     """Hash an archive, or read a member to its end, which makes the ZIP reader check its CRC."""
-    checksum, error = None, None
+    checksum, size, error = None, 0, None
     try:
         with opener.open(entry) as stream:
             if entry["member_index"] is None:
                 checksum = hashlib.file_digest(stream, "sha256").hexdigest()
-            while stream.read(READ_BYTES):
-                pass
+            while chunk := stream.read(READ_BYTES):
+                size += len(chunk)
     except Exception as damage:
         error = f"{entry['member_path']}: {_describe(damage)}"
-    yield [(checksum, error)]
+    yield [(checksum, size, error)]
 
 
 def _describe(damage: Exception) -> str:

@@ -139,7 +139,7 @@ def scan_shards(
 
 
 def load_verdicts(shards: DataFrame) -> DataFrame:
-    """Judge each load of scanned shards: ``MALFORMED``, ``NO_RECORD_TAG`` or ``OK``.
+    """A verdict per load of scanned shards: ``MALFORMED``, ``NO_RECORD_TAG`` or ``OK``.
 
     A silent shard is sound and not empty, but holds no record under the tag of its load.
     """

@@ -50,7 +50,7 @@ def typical(data_root: Path) -> str:
 
 @pytest.fixture(scope="session")
 def large(data_root: Path) -> str:
-    """Tables with enough rows to judge estimates and models."""
+    """Tables with enough rows to score estimates and models."""
     return str(data_root / "sf0.1")
 
 

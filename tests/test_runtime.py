@@ -1,11 +1,17 @@
-"""Scratch space."""
+"""Scratch space, and what executors need."""
 
+import subprocess
+import sys
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark import cloudpickle
 
 from meterlink.runtime import concurrently, materialize, scratch_folder, scratch_scope
+from meterlink.sources.files import FileOpener
+from meterlink.sources.records import TAG_USES
+from meterlink.sources.xml_stream import Document
 
 
 def test_a_scope_removes_its_own_scratch_data_and_nothing_else(spark):
@@ -24,3 +30,9 @@ def test_a_cluster_never_falls_back_on_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=r"spark\.checkpoint\.dir"):
         scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "any")
+
+
+def test_task_code_loads_without_the_package():
+    load = "import pickle, sys; sys.modules['meterlink'] = None; pickle.load(sys.stdin.buffer)"
+    task_code = cloudpickle.dumps([FileOpener, Document, TAG_USES.read])
+    subprocess.run([sys.executable, "-c", load], input=task_code, check=True)
