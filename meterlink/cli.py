@@ -79,7 +79,8 @@ def _ingest(options: Namespace) -> None:
     """Load the archives that have landed in a folder since the last call."""
     warehouse = _warehouse(options)
     arrivals = archives_in_folder(warehouse.spark, options.archives, stream=True)
-    catch_up(ingest_archives(arrivals, warehouse), options.checkpoint)
+    job = ingest_archives(arrivals, warehouse, rewrite_share=options.rewrite_share)
+    catch_up(job, options.checkpoint)
 
 
 def _check_downloads(options: Namespace) -> None:
@@ -164,6 +165,12 @@ def _parser() -> ArgumentParser:
     option = command("ingest", _ingest, stored).add_argument
     option("--archives", required=True, help="folder in which ZIP files land")
     option("--checkpoint", required=True, help="folder that remembers what has been loaded")
+    option(
+        "--rewrite-share",
+        type=float,
+        default=0,
+        help="rewrite a table only once the waiting rows amount to this share of it",
+    )
 
     option = command("check-downloads", _check_downloads, stored, _output_option).add_argument
     option("--downloads", required=True, help="Parquet table or manifest of downloaded archives")

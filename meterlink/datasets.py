@@ -30,7 +30,7 @@ class Dataset:
     Attributes:
         name: The label of the dataset in manifests and reports.
         prefix: How the base names of its XML files start, in exact case.
-        table: The stem of its ``stg_`` and ``cur_`` tables.
+        table: The stem of its tables' names.
         fields: Its business columns in hash order, the key first, each with the XML tags that
             may hold it. Tags are tried left to right.
     """
@@ -69,6 +69,10 @@ class Dataset:
     def current_table(self) -> str:
         return f"cur_{self.table}"
 
+    @property
+    def pending_table(self) -> str:
+        return f"pending_{self.table}"
+
     @property
     def stage_schema(self) -> StructType:
         return table_schema([*LINEAGE, "record_hash", *self.columns])

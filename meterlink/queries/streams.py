@@ -15,7 +15,7 @@ from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.archives import land_archives
 from meterlink.sources.tables import read_table
 from meterlink.streaming import capacity, feeds, monitors, upserts
-from meterlink.streaming.replay import replay
+from meterlink.streaming.replay import replay, state_partitions
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,7 +85,8 @@ def stream_run_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     events = read_table(spark, folder, RUN_EVENTS)
-    replay(events, lambda stream: monitors.monitor_runs(stream, warehouse))
+    with state_partitions(spark, monitors.STATE_PARTITIONS):
+        replay(events, lambda stream: monitors.monitor_runs(stream, warehouse))
     return warehouse.read(monitors.RUN_STATUS)
 
 
@@ -96,5 +97,6 @@ def stream_export_watch(spark: SparkSession, folder: str) -> DataFrame:
     """
     warehouse = Warehouse.scratch(spark)
     pages = read_table(spark, folder, "download_pages")
-    replay(pages, lambda stream: monitors.watch_exports(stream, warehouse))
+    with state_partitions(spark, monitors.STATE_PARTITIONS):
+        replay(pages, lambda stream: monitors.watch_exports(stream, warehouse))
     return warehouse.read(monitors.DAILY_FETCHES)

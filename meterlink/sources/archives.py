@@ -52,7 +52,8 @@ class Inspection:
 def archives_in_folder(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
     """The manifest of the ZIP files below a folder, or a stream of it as they arrive.
 
-    A file's path stands in for its download URL and its modification time for its fetch time.
+    A file's path stands in for its download URL and its modification time for its fetch time. A
+    stream takes each file once, so files must be complete before they get their ``.zip`` name.
     """
     return list_files(spark, folder, "*.[zZ][iI][pP]", stream).selectExpr(
         "xxhash64(path) AS archive_id",

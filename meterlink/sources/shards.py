@@ -28,6 +28,7 @@ from meterlink.sources.xml_stream import OUTLINE_SCHEMA, Document, read_piece, r
 LOAD = ["run_id", "dataset"]
 # The least size of a piece. The first one must hold the sample that decides the record tag.
 PIECE_BYTES = 16 * 1024 * 1024
+_ALWAYS_HOT_BYTES = 1024 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -104,13 +105,14 @@ def limit_files(shards: DataFrame, file_limit: int) -> DataFrame:
 def separate_hot(manifest: DataFrame, piece_bytes: int) -> tuple[DataFrame, DataFrame | None]:
     """Spread the ordinary shards over tasks, and set apart those that would hold up the job.
 
-    A shard is hot if it is worth two pieces and more than half of what one core has to read.
+    A shard is hot if it is worth two pieces, and is either over a gigabyte or more than half of
+    what one core has to read.
     """
     if "content" in manifest.columns:
         manifest = manifest.withColumn("size_bytes", F.expr("bigint(octet_length(content))"))
     all_bytes, largest = manifest.agg(total("size_bytes"), F.max("size_bytes")).first()
     cores = manifest.sparkSession.sparkContext.defaultParallelism
-    limit = max(2 * piece_bytes, all_bytes // (2 * cores))
+    limit = max(2 * piece_bytes, min(all_bytes // (2 * cores), _ALWAYS_HOT_BYTES))
     # Sorting by dataset lets a later scan for one dataset skip the rows of the others.
     ordinary = spread(manifest.where(f"size_bytes <= {limit}"), all_bytes, order=["dataset"])
     return ordinary, manifest.where(f"size_bytes > {limit}") if (largest or 0) > limit else None
@@ -132,7 +134,7 @@ def scan_shards(
     pieces = spread(pieces, pieces.count() * piece_bytes)
     scan = _settle(materialize(parse(pieces).union(parse(ordinary)), "candidates"), ids)
     while not (doubted := scan.shards.where("is_doubted").select(*ids)).isEmpty():
-        uncut = _one_per_task(hot.join(doubted, ids, "left_semi"))
+        uncut = _deal_evenly(hot.join(doubted, ids, "left_semi"))
         trusted = scan.candidates.join(doubted, ids, "left_anti")
         scan = _settle(trusted.unionByName(materialize(parse(uncut), "candidates")), ids)
     return scan
@@ -164,12 +166,12 @@ def _as_plain_files(shards: DataFrame) -> DataFrame:
     if "content" in shards.columns:
         return land_files(shards, shard_ids(shards), ".xml", "copy")
     if "member_index" in shards.columns:
-        return land_files(_one_per_task(shards), shard_ids(shards), ".xml", "copy")
+        return land_files(_deal_evenly(shards), shard_ids(shards), ".xml", "copy")
     return shards.withColumn("copy", F.col("path"))
 
 
-def _one_per_task(hot: DataFrame) -> DataFrame:
-    """There are fewer than two hot shards per core."""
+def _deal_evenly(hot: DataFrame) -> DataFrame:
+    """Hot shards are few, and hashing would often put two of them into one task."""
     cores = hot.sparkSession.sparkContext.defaultParallelism
     return hot.repartitionByRange(2 * cores, *shard_ids(hot))
 

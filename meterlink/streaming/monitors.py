@@ -19,6 +19,8 @@ from meterlink.sources.pages import fetch_succeeded, newest_date_on_page
 
 RUN_STATUS = "run_status"
 DAILY_FETCHES = "daily_fetches"
+# Enough for either monitor, since their state does not grow with the registry.
+STATE_PARTITIONS = 4
 
 
 def monitor_runs(

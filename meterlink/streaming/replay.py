@@ -1,10 +1,11 @@
-"""Feed a stored table to a streaming job, to backfill the job or to rehearse its restarts."""
+"""Start streaming jobs: on what has arrived, or on a stored table to backfill or rehearse them."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -14,6 +15,22 @@ from meterlink.runtime import scratch_folder
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
 
+@contextmanager
+def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """Give the jobs that first start within the block this many partitions of state, for good.
+
+    Spark otherwise takes the session's shuffle partitions, and writes files for each of them in
+    every batch however little state there is.
+    """
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, count)
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)
+
+
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
     """Run a job on everything that has arrived since its checkpoint, then stop."""
     writer.trigger(availableNow=True).start(checkpointLocation=checkpoint).awaitTermination()

@@ -1,7 +1,12 @@
 """Streams that keep current tables up to date.
 
-The stored table is the only state. A streamed row replaces a stored one only if it outranks it,
+The stored tables are the only state. A streamed row replaces a stored one only if it outranks it,
 so arrival order, batch boundaries and batches replayed after a crash cannot change the result.
+
+By default every batch rewrites its table. Where batches are small beside the table, pass a
+``rewrite_share``: batches are then only appended to a table of pending rows until these amount to
+that share of the table, so the cost of writing follows the stream and not the table's size.
+:func:`live_table` includes the pending rows.
 """
 
 from __future__ import annotations
@@ -16,7 +21,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterlink.datasets import DATASETS, Dataset
 from meterlink.functions.text import quoted
-from meterlink.operators.merge import last_winners, precedence, upsert
+from meterlink.operators.merge import contenders, last_winners, precedence, upsert
 from meterlink.plans.backfill import as_own_runs
 from meterlink.plans.staging import ParsedShards, parse_shards
 from meterlink.runtime import concurrently, scratch_scope
@@ -38,15 +43,19 @@ def outranks_stored(columns: Sequence[str]) -> Column:
 
 
 def upsert_records(
-    records: DataFrame, warehouse: Warehouse, dataset: Dataset, clock: datetime | None = None
+    records: DataFrame,
+    warehouse: Warehouse,
+    dataset: Dataset,
+    clock: datetime | None = None,
+    rewrite_share: float = 0,
 ) -> DataStreamWriter:
     """Apply a stream of staged records, so that each key ends as its winner in its latest run.
 
-    Rows are stamped with ``clock``, or with the time of their batch if there is none.
+    Rows are stamped with ``clock`` or, without one, with the time they reach the current table.
     """
     _ensure_current(warehouse, dataset)
     return records.writeStream.foreachBatch(
-        lambda batch, _: _apply(warehouse, dataset, batch, clock or datetime.now(UTC))
+        lambda batch, _: _apply(warehouse, dataset, batch, clock, rewrite_share)
     )
 
 
@@ -55,22 +64,22 @@ def ingest_archives(
     warehouse: Warehouse,
     datasets: Sequence[Dataset] = DATASETS,
     clock: datetime | None = None,
+    rewrite_share: float = 0,
 ) -> DataStreamWriter:
     """Load a stream of archives, each as a run; a key ends as the last fetched archive has it.
 
     Invalid archives and malformed shards go to the quarantine and do not stop the stream.
     """
 
-    def merge(parsed: ParsedShards, dataset: Dataset, now: datetime) -> None:
+    def merge(parsed: ParsedShards, dataset: Dataset) -> None:
         if (stage := parsed.stage(dataset)) is not None:
-            _apply(warehouse, dataset, stage, now)
+            _apply(warehouse, dataset, stage, clock, rewrite_share)
 
     def load(batch: DataFrame, _: int) -> None:
-        now = clock or datetime.now(UTC)
         with scratch_scope(warehouse.spark):
             inspection = inspect_archives(as_own_runs(land_archives(batch)), datasets)
             parsed = parse_shards(inspection.shards, datasets)
-            merges = [partial(merge, parsed, dataset, now) for dataset in datasets]
+            merges = [partial(merge, parsed, dataset) for dataset in datasets]
             refuse = partial(quarantine, warehouse, parsed.scan.shards, inspection.archives)
             concurrently(warehouse.spark, [*merges, refuse])
 
@@ -79,13 +88,43 @@ def ingest_archives(
     return archives.writeStream.foreachBatch(load)
 
 
+def live_table(warehouse: Warehouse, dataset: Dataset, clock: datetime | None = None) -> DataFrame:
+    """A streamed current table as it will be once its pending rows are written."""
+    current, pending = warehouse.read(dataset.current_table), _pending(warehouse, dataset)
+    return current if pending is None else _upserted(current, pending, dataset, clock)
+
+
 def _ensure_current(warehouse: Warehouse, dataset: Dataset) -> None:
     schema = dataset.current_schema.add(STREAMED, "boolean")
     warehouse.ensure(dataset.current_table, schema, dataset.key)
 
 
-def _apply(warehouse: Warehouse, dataset: Dataset, records: DataFrame, clock: datetime) -> None:
+def _apply(
+    warehouse: Warehouse,
+    dataset: Dataset,
+    batch: DataFrame,
+    clock: datetime | None,
+    rewrite_share: float,
+) -> None:
+    current, pending = warehouse.read(dataset.current_table), _pending(warehouse, dataset)
+    due = batch if pending is None else contenders(batch, dataset).unionByName(pending)
+    if rewrite_share and due.count() < rewrite_share * current.count():
+        warehouse.ensure(dataset.pending_table, dataset.stage_schema)
+        warehouse.append(dataset.pending_table, last_winners(batch, dataset))
+        return
+    warehouse.replace(dataset.current_table, _upserted(current, due, dataset, clock))
+    if pending is not None:
+        warehouse.clear(dataset.pending_table)
+
+
+def _pending(warehouse: Warehouse, dataset: Dataset) -> DataFrame | None:
+    table = dataset.pending_table
+    return warehouse.read(table) if warehouse.exists(table) else None
+
+
+def _upserted(
+    current: DataFrame, records: DataFrame, dataset: Dataset, clock: datetime | None
+) -> DataFrame:
     incoming = last_winners(records, dataset).withColumn(STREAMED, F.lit(True))
-    current = warehouse.read(dataset.current_table)
-    merged = upsert(current, incoming, dataset.key, clock, outranks_stored(precedence(dataset)))
-    warehouse.replace(dataset.current_table, merged)
+    outranks = outranks_stored(precedence(dataset))
+    return upsert(current, incoming, dataset.key, clock or datetime.now(UTC), outranks)
