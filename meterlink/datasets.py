@@ -44,6 +44,8 @@ class Dataset:
         if not self.fields:
             raise ValueError(f"dataset {self.name} declares no columns")
         for column, tags in self.fields.items():
+            if not (column.isascii() and column.isidentifier()):
+                raise ValueError(f"column {column!r} may have only letters, digits and underscores")
             if column.lower() in AUDIT_COLUMNS:
                 raise ValueError(f"{column} is reserved for lineage")
             if isinstance(tags, str) or not tags:

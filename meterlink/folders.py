@@ -22,7 +22,7 @@ class Folder:
     def create(self) -> None:
         self._files.mkdirs(self._path)
 
-    def has(self, child: str) -> bool:
+    def exists(self, child: str = ".") -> bool:
         return self._files.exists(self._child(child))
 
     def holders_of(self, pattern: str) -> list[tuple[str, str]]:

@@ -78,8 +78,12 @@ class Warehouse:
 
     def attach(self, table: str, path: str, schema: StructType | str, bucketing: str = "") -> None:
         """Create a table that starts out as the Parquet data at ``path``, without copying it."""
+        # The catalog would take a relative path from the database, and a missing one as no rows.
+        data = Folder(self.spark, path)
+        if not data.exists():
+            raise FileNotFoundError(f"no data for table {table} at {data.uri}")
         definition = f"({_column_list(_fields(schema))}) USING parquet {bucketing}"
-        self._sql(f"CREATE TABLE {self.name(table)} {definition} LOCATION :path", path)
+        self._sql(f"CREATE TABLE {self.name(table)} {definition} LOCATION :path", data.uri)
 
     def link(self, view: str, path: str) -> DataFrame:
         """Publish Parquet data that someone else keeps as a view, which can only be read."""

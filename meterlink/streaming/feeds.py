@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -47,7 +50,8 @@ def feed_new_versions(solar_records: DataFrame, warehouse: Warehouse) -> DataStr
         "record_hash",
         *[non_empty(strip(source)).alias(name) for name, source in _VERSION_VALUES.items()],
     )
-    return _append_to(states.dropDuplicates(["unit_id", "record_hash"]), warehouse, SOLAR_VERSIONS)
+    thinned = states.mapInArrow(_drop_nearby_copies, states.schema)
+    return _append_to(thinned.dropDuplicates(["unit_id", "record_hash"]), warehouse, SOLAR_VERSIONS)
 
 
 def read_feed(warehouse: Warehouse, table: str) -> DataFrame:
@@ -56,6 +60,13 @@ def read_feed(warehouse: Warehouse, table: str) -> DataFrame:
     return warehouse.read(table)
 
 
+def _drop_nearby_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A stream drops duplicates only after its shuffle, which sends all copies to one task."""
+    for batch in batches:
+        groups = pa.table(batch).group_by(batch.schema.names, use_threads=False)
+        yield from groups.aggregate([]).to_batches()
+
+
 def _append_to(rows: DataFrame, warehouse: Warehouse, table: str) -> DataStreamWriter:
     """The file sink logs each batch that it commits, so a replayed one adds nothing."""
     warehouse.ensure(table, rows.schema)

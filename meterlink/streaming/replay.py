@@ -51,6 +51,6 @@ def replay(rows: DataFrame, job: StreamingJob, deliveries: int = 3) -> None:
 
     stream = spark.readStream.schema(rows.schema).parquet(inbox.uri, recursiveFileLookup=True)
     for number in range(deliveries):
-        if work.has(f"pending/delivery={number}"):
+        if work.exists(f"pending/delivery={number}"):
             work.move(f"pending/delivery={number}", f"inbox/{number}")
         catch_up(job(stream), f"{work.uri}/checkpoint")

@@ -5,7 +5,7 @@ from hashlib import sha256
 
 import pytest
 
-from meterlink.datasets import CONNECTIONS, DATASETS, LOCATIONS, SAN
+from meterlink.datasets import CONNECTIONS, DATASETS, LOCATIONS, SAN, Dataset
 from meterlink.operators.rollup import TOTALS, CapacityRule, meter_totals
 from meterlink.plans.refresh import BrokenExportError, RefreshOptions, find_export, refresh
 from meterlink.plans.staging import StageReport
@@ -14,7 +14,7 @@ from meterlink.registry import Registry
 from meterlink.sinks.ledger import ERROR_LENGTH, RUN_LEDGER
 from meterlink.sinks.quarantine import QUARANTINE
 from tests.support.compare import assert_rows, rows_of
-from tests.support.exports import archive, downloads, export_url
+from tests.support.exports import archive, downloads, export_url, shard
 from tests.support.frames import frame
 from tests.support.worked_example import (
     CUSTOMER_CODES,
@@ -172,6 +172,15 @@ def test_a_file_limit_takes_names_in_text_order(warehouse):
     assert_rows(Registry(warehouse.read).connections, [("SAN1", "SEL9", "M1")])
 
 
+def test_a_declared_dataset_loads_beside_the_others(warehouse):
+    wind = Dataset("wind", "EinheitenWind_", "wind_units", {"Unit": ["Id"], "order": ["H", "h"]})
+    turbines = shard(wind, ("SEE9", "120")).replace(b"H>", b"h>")
+    export = (JANUARY[0], archive(JANUARY_MEMBERS | {"EinheitenWind_1.xml": turbines}))
+    load(warehouse, export, options=replace(LOAD_ONLY, datasets=[CONNECTIONS, wind]))
+    assert_rows(warehouse.read(wind.current_table).select(*wind.columns), [("SEE9", "120")])
+    assert warehouse.read(CONNECTIONS.current_table).count() == 7
+
+
 def test_a_url_chooses_the_export(spark):
     undated = "https://registry.example/all.zip"
     archives = downloads(spark, JANUARY, (export_url("20240101", 2), b""), FEBRUARY, (undated, b""))

@@ -1,5 +1,6 @@
 """Creating, evolving, replacing and reopening tables."""
 
+import os
 import uuid
 
 import pytest
@@ -86,3 +87,11 @@ def test_a_bucketed_table_is_merged_without_being_shuffled(spark, tmp_path, mess
     assert len(stored.inputFiles()) <= 8
     assert stored.where(stored[SAN] == "SAN7").count() == 1
     assert plan_of(merge_run(stored, stage, CONNECTIONS, CLOCK)).count("Exchange") == 1
+
+
+def test_attached_paths_mean_what_they_mean_to_a_reader(spark, warehouse, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "given"))
+    warehouse.attach("t", os.path.relpath(tmp_path / "given"), "id bigint")
+    assert warehouse.read("t").count() == 2
+    with pytest.raises(FileNotFoundError):
+        warehouse.attach("u", str(tmp_path / "mistyped"), "id bigint")

@@ -46,6 +46,10 @@ def test_damaged_archives_are_reported_and_give_no_shards(spark, tmp_path):
     assert_rows(limit_files(found.shards, 2).select("member_path"), [(NAMES[0],), (NAMES[2],)])
 
 
+def test_an_empty_folder_has_no_archives(spark, tmp_path):
+    assert inspect(spark, tmp_path, {}).archives.isEmpty()
+
+
 def test_one_large_archive_is_spread_over_tasks(spark, tmp_path):
     members = {f"Lokationen_{number}.xml": bytes(300_000) for number in range(60)}
     shards = inspect(spark, tmp_path, {"all.zip": archive(members, zipfile.ZIP_STORED)}).shards

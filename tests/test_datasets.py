@@ -5,7 +5,9 @@ import pytest
 from meterlink.datasets import Dataset
 
 
-@pytest.mark.parametrize("fields", [{}, {"RUN_ID": ["Run"]}, {"key": []}, {"key": "Tag"}])
+@pytest.mark.parametrize(
+    "fields", [{}, {"RUN_ID": ["Run"]}, {"a.b": ["Tag"]}, {"key": []}, {"key": "Tag"}]
+)
 def test_faulty_declarations_are_refused(fields):
     with pytest.raises(ValueError):
         Dataset("items", "Items_", "items", fields)
