@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from meterlink.folders import Folder
-from meterlink.runtime import scratch_folder
+from meterlink.runtime import scratch_folder, scratch_scope
 
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
@@ -43,14 +43,15 @@ def replay(rows: DataFrame, job: StreamingJob, deliveries: int = 3) -> None:
     files as the table has partitions, so its batch is as parallel as a scan of the table.
     """
     spark = rows.sparkSession
-    work = Folder(spark, scratch_folder(spark, "replay"))
-    inbox = Folder(spark, f"{work.uri}/inbox")
-    inbox.create()
-    dealt = rows.withColumn("delivery", F.pmod(F.xxhash64("*"), F.lit(deliveries)))
-    dealt.write.partitionBy("delivery").parquet(f"{work.uri}/pending")
-
-    stream = spark.readStream.schema(rows.schema).parquet(inbox.uri, recursiveFileLookup=True)
-    for number in range(deliveries):
-        if work.exists(f"pending/delivery={number}"):
-            work.move(f"pending/delivery={number}", f"inbox/{number}")
-        catch_up(job(stream), f"{work.uri}/checkpoint")
+    with scratch_scope(spark):
+        work = Folder(spark, scratch_folder(spark, "replay"))
+        inbox = Folder(spark, f"{work.uri}/inbox")
+        inbox.create()
+        dealt = rows.withColumn("delivery", F.pmod(F.xxhash64("*"), F.lit(deliveries)))
+        dealt.write.partitionBy("delivery").parquet(f"{work.uri}/pending")
+
+        stream = spark.readStream.schema(rows.schema).parquet(inbox.uri, recursiveFileLookup=True)
+        for number in range(deliveries):
+            if work.exists(f"pending/delivery={number}"):
+                work.move(f"pending/delivery={number}", f"inbox/{number}")
+            catch_up(job(stream), f"{work.uri}/checkpoint")
