@@ -31,15 +31,17 @@ def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOC
     with many edges per node in ``src`` for the fewest passes.
     """
     edges = materialize(edges.select("src", "dst"), "edges")
+    node_type = edges.schema["src"].dataType.simpleString()
     remaining, levels = edges.count(), []
     while remaining or not levels:
         blocks = _block_count(remaining, edges_per_block)
+        cut = edges.repartitionByRange(blocks, "src", "dst") if blocks > 1 else edges.coalesce(1)
         # Ranking nodes afresh in every pass keeps chains of sorted ids from shrinking slowly.
-        ranked = edges.repartitionByRange(blocks, "src", "dst").selectExpr(
+        ranked = cut.selectExpr(
             "*", *[f"xxhash64({end}, {len(levels)}) AS {end}_rank" for end in ("src", "dst")]
         )
-        roots = ranked.mapInArrow(_contract_block, "node string, root string, rank bigint")
-        roots = materialize(roots, "roots")
+        schema = f"node {node_type}, root {node_type}, rank bigint"
+        roots = materialize(ranked.mapInArrow(_contract_block, schema), "roots")
         if blocks == 1:
             levels.append(roots.selectExpr("node", "root AS component"))
             break
@@ -78,17 +80,20 @@ def _contract_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     ranks = np.empty(len(ends.dictionary), np.int64)
     ranks[end_ids] = np.concatenate([block["src_rank"].to_numpy(), block["dst_rank"].to_numpy()])
     by_rank = np.argsort(ranks)
-    left, right = np.split(np.argsort(by_rank)[end_ids], 2)
+    root = lowest_linked(*np.split(np.argsort(by_rank)[end_ids], 2), len(ranks))
+    nodes = ends.dictionary.take(by_rank)
+    yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[by_rank][root]})
+
 
-    root = np.arange(len(ranks))
+def lowest_linked(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the lowest node that the edges within one task lead to."""
+    root = np.arange(nodes)
     while (left != right).any():
         np.minimum.at(root, np.maximum(left, right), np.minimum(left, right))
         while not np.array_equal(root, shortcut := root[root]):
             root = shortcut
         left, right = root[left], root[right]
-
-    nodes = ends.dictionary.take(by_rank)
-    yield pa.record_batch({"node": nodes, "root": nodes.take(root), "rank": ranks[by_rank][root]})
+    return root
 
 
 def nearest_sources(

@@ -13,7 +13,7 @@ import shutil
 import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
-from contextlib import ExitStack, closing
+from contextlib import ExitStack, closing, contextmanager
 from typing import Any, BinaryIO
 from urllib.parse import quote, unquote
 
@@ -89,6 +89,21 @@ class _StoredFile(io.RawIOBase):
         return len(data)
 
 
+def open_file(uri: str) -> BinaryIO:
+    """Open a file on shared storage from within a task."""
+    return io.BufferedReader(_StoredFile(uri), READ_BYTES)
+
+
+@contextmanager
+def create_file(uri: str) -> Iterator[pa.NativeFile]:
+    """Write a file from within a task. It appears under its name only when complete."""
+    files, path = _resolve(uri)
+    partial = f"{path}.{uuid.uuid4().hex}.partial"
+    with files.open_output_stream(partial, None) as stream:
+        yield stream
+    files.move(partial, path)
+
+
 class FileOpener:
     """Opens manifest rows within a task, keeping the last ZIP directory at hand."""
 
@@ -102,7 +117,7 @@ class FileOpener:
         if "copy" in file:
             return self.open({"path": file["copy"]})
         if file.get("member_index") is None:
-            return io.BufferedReader(_StoredFile(file["path"]), READ_BYTES)
+            return open_file(file["path"])
         archive = self.archive(file["path"])
         return archive.open(archive.infolist()[file["member_index"]])
 
@@ -221,12 +236,9 @@ def land_files(
     def store(file: dict[str, Any], opener: FileOpener) -> Iterator[list]:
         name = "_".join(f"{file[part]:d}" for part in ids)
         location = f"{uri}/{name}{suffix}"
-        files, path = _resolve(location)
-        partial = f"{path}.{uuid.uuid4().hex}.partial"
-        with opener.open(file) as source, files.open_output_stream(partial, None) as stream:
+        with opener.open(file) as source, create_file(location) as stream:
             shutil.copyfileobj(source, stream, READ_BYTES)
             size = stream.tell()
-        files.move(partial, path)
         yield [(location, size)]
 
     keep = [c for c in manifest.columns if c not in ("content", column, "size_bytes")]
