@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -25,6 +26,10 @@ class Folder:
     def exists(self, child: str = ".") -> bool:
         return self._files.exists(self._child(child))
 
+    def holds(self, uri: str) -> bool:
+        """Whether a location, given as a URI such as the catalog reports, lies below this folder."""
+        return self._new_path(unquote(uri)).toString().startswith(f"{unquote(self.uri)}/")
+
     def holders_of(self, pattern: str) -> list[tuple[str, str]]:
         """For the files that match a glob, the names of the two folders above each, in order."""
         literal = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.uri)

@@ -8,12 +8,13 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar, copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from meterlink.folders import Folder
 
@@ -40,6 +41,7 @@ SESSION_SETTINGS = {
 }
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_cleanup: ContextVar[ExitStack | None] = ContextVar("scratch_cleanup", default=None)
 
 
 def session_builder(app_name: str = "meterlink") -> SparkSession.Builder:
@@ -59,12 +61,17 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     For jobs that store their results elsewhere. No DataFrame over scratch data may leave the block.
     """
     root, name = Folder(spark, _scratch_root(spark)), f"job-{uuid.uuid4().hex}"
-    outer = _scope.set(f"{root.uri}/{name}")
-    try:
+    with ExitStack() as cleanup:
+        cleanup.callback(root.remove, name)
+        cleanup.callback(_scope.reset, _scope.set(f"{root.uri}/{name}"))
+        cleanup.callback(_cleanup.reset, _cleanup.set(cleanup))
         yield
-    finally:
-        _scope.reset(outer)
-        root.remove(name)
+
+
+def at_scope_exit(action: Callable[[], object]) -> None:
+    """Run an action when the enclosing :func:`scratch_scope` ends. Without one, it never runs."""
+    if (cleanup := _cleanup.get()) is not None:
+        cleanup.callback(action)
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -78,6 +85,15 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_counted(rows: DataFrame, label: str, *counts: Column) -> tuple[DataFrame, list[int]]:
+    """Like :func:`materialize`, and count on the way: all rows, or by the given aggregates."""
+    counted = Observation()
+    named = {f"count_{number}": count for number, count in enumerate(counts or [F.count("*")])}
+    watched = rows.observe(counted, *[count.alias(name) for name, count in named.items()])
+    stored = materialize(watched, label)
+    return stored, [counted.get.get(name) or 0 for name in named]
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent Spark actions side by side, so that none idles on another's last tasks."""
     return [outcome.result() for outcome in attempt_all(spark, actions)]

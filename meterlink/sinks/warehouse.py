@@ -2,15 +2,15 @@
 
 Plain Parquet cannot be updated in place. A table is therefore replaced by writing a new snapshot
 folder and then pointing the table at it, so readers and views see the old rows or the new ones
-and never a mix.
+and never a mix. Replaced snapshots stay until :meth:`Warehouse.expire` is called.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections import defaultdict
 from dataclasses import dataclass
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -18,11 +18,8 @@ from pyspark.sql.types import StructField, StructType
 
 from meterlink.folders import Folder
 from meterlink.functions.text import quoted
-from meterlink.runtime import scratch_folder
+from meterlink.runtime import at_scope_exit, scratch_folder
 
-# Of the snapshots that one Warehouse object writes, this many per table stay for queries that still
-# read them. It never removes those of anyone else.
-KEPT_SNAPSHOTS = 3
 # Marks a snapshot that a table has pointed at, and holds the table's columns and buckets.
 _COMMITTED = "_COMMITTED"
 
@@ -52,15 +49,19 @@ class Warehouse:
         self.database = database
         self._buckets = buckets
         self._folder = Folder(spark, location)
-        self._own_snapshots: dict[str, list[str]] = defaultdict(list)
+        # The snapshots that this object wrote: each table's latest, and when the others gave way.
+        self._latest: dict[str, str] = {}
+        self._replaced_at: dict[str, datetime] = {}
         self.location = self._folder.uri
         self._sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :path", self.location)
         self._take_up_stored_tables()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Warehouse:
-        """A new, empty warehouse in shared scratch space."""
-        return cls(spark, f"meterlink_{uuid.uuid4().hex[:12]}", scratch_folder(spark, "warehouse"))
+        """A new, empty warehouse in shared scratch space, which goes with its scratch scope."""
+        database = f"meterlink_{uuid.uuid4().hex[:12]}"
+        at_scope_exit(lambda: spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE"))
+        return cls(spark, database, scratch_folder(spark, "warehouse"))
 
     def name(self, table: str) -> str:
         """The qualified name of a table or view, for use in SQL."""
@@ -76,6 +77,9 @@ class Warehouse:
         """The folder that a table points at now."""
         return self._details(table)["location"]
 
+    def is_bucketed(self, table: str) -> bool:
+        return self._layout(table)[1] > 0
+
     def attach(self, table: str, path: str, schema: StructType | str, bucketing: str = "") -> None:
         """Create a table that starts out as the Parquet data at ``path``, without copying it."""
         # The catalog would take a relative path from the database, and a missing one as no rows.
@@ -104,7 +108,10 @@ class Warehouse:
         return self._add_columns(table, declared)
 
     def append(self, table: str, rows: DataFrame) -> int:
-        """Append rows to an existing table by column name, and return how many there were."""
+        """Append rows to an existing table by column name, and return how many there were.
+
+        Attached data is never written to. It is copied into a snapshot first.
+        """
         if not self.exists(table):
             raise LookupError(f"cannot append to the missing table {self.name(table)}")
         target = self.read(table).schema
@@ -117,6 +124,8 @@ class Warehouse:
             f"AS {quoted(field.name)}"
             for field in target
         ]
+        if not self._folder.holds(self.path(table)):
+            self.replace(table, self.read(table))
         written = Observation()
         counted = rows.selectExpr(*aligned).observe(written, F.count("*").alias("rows"))
         counted.write.insertInto(self.name(table))
@@ -157,16 +166,28 @@ class Warehouse:
             self._sql(f"ALTER TABLE {self.name(table)} SET LOCATION :path", path)
         else:
             self.attach(table, path, snapshot.schema, snapshot.bucketing)
-        self._own_snapshots[table].append(snapshot.folder)
-        self._remove_own_snapshots(table, keep=KEPT_SNAPSHOTS)
+        if table in self._latest:
+            self._replaced_at[self._latest[table]] = datetime.now(UTC)
+        self._latest[table] = snapshot.folder
 
     def clear(self, table: str) -> None:
-        """Leave a table empty. Its files are removed only if this very object wrote them."""
+        """Leave a table empty."""
         rows = self.read(table)
-        if rows.inputFiles():
+        if not rows.isEmpty():
             bucketing = _bucketing(*self._layout(table))
             self.commit(Snapshot(table, self._next_folder(table), rows.schema, bucketing))
-            self._remove_own_snapshots(table, keep=1)
+
+    def expire(self, age: timedelta) -> int:
+        """Remove the snapshots that this object wrote and replaced at least ``age`` ago.
+
+        Choose an age that no reader outlasts. Returns the number of snapshots removed.
+        """
+        cutoff = datetime.now(UTC) - age
+        expired = [folder for folder, time in list(self._replaced_at.items()) if time <= cutoff]
+        for folder in expired:
+            self._folder.remove(folder)
+            del self._replaced_at[folder]
+        return len(expired)
 
     def publish(self, view: str, query: str) -> DataFrame:
         """Create or replace a view, which resolves its tables anew whenever it is read."""
@@ -186,7 +207,7 @@ class Warehouse:
                 path = f"{self.location}/{table}/{name}"
                 columns, bucketing = json.loads(self._folder.read_note(f"{path}/{_COMMITTED}"))
                 rows = self.spark.read.schema(StructType.fromJson(columns)).parquet(path)
-                if rows.inputFiles():
+                if not rows.isEmpty():
                     # Appended files may have columns that were added after the commit.
                     rows = self.spark.read.parquet(path, mergeSchema=True)
                 self.attach(table, path, rows.schema, bucketing)
@@ -197,10 +218,6 @@ class Warehouse:
         number = max((int(name.partition("-")[0]) for _, name in earlier), default=0) + 1
         return f"{table}/{number:08d}-{uuid.uuid4().hex[:8]}"
 
-    def _remove_own_snapshots(self, table: str, keep: int) -> None:
-        while len(self._own_snapshots[table]) > keep:
-            self._folder.remove(self._own_snapshots[table].pop(0))
-
     def _layout(self, table: str) -> tuple[str | None, int]:
         """The column that a table is bucketed by and its number of buckets, if any."""
         details = self._details(table) if self.exists(table) else {}
