@@ -11,17 +11,26 @@ import heapq
 import math
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from meterlink.operators.joins import lookup
-from meterlink.runtime import materialize
+from meterlink.runtime import materialize, materialize_counted
 
 EDGES_PER_BLOCK = 200_000
 
+# Bypassing a node with up to this many neighbours adds no more edges than it removes.
+_BYPASSED_DEGREE = 3
+# A block's improved labels have no neighbour. The edges that it hands on have no source.
+_OUTCOME = pa.schema(
+    {"node": pa.string(), "distance": pa.int32(), "source": pa.string(), "neighbour": pa.string()}
+)
+
 
 def connected_components(edges: DataFrame, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
     """Label each ``node`` of the edges with its ``component``, named after one of its nodes.
@@ -102,77 +111,108 @@ def nearest_sources(
     """For each ``node`` that a seed reaches, its least ``distance`` and least ``source`` there.
 
     ``seeds`` gives ``node``, ``distance`` and ``source`` for the starting nodes, one row each;
-    every edge adds 1. A component that fits into a block is done in one pass, however long its
-    paths. Only larger ones are cut, and then take a pass each time a shortest path changes blocks.
+    every edge adds 1. A pass searches each block, and then bypasses its inner nodes of few
+    neighbours with longer edges. Chains and trees thus shrink by a third or more per pass, however
+    long they are and however they are cut. Once no label improves, the passes are retraced to
+    label the nodes that they bypassed.
     """
-    edges = materialize(edges.select("src", "dst"), "edges")
-    blocks = _block_count(edges.count(), edges_per_block)
-    if blocks > 1:
-        components = connected_components(edges, edges_per_block).toDF("src", "component")
-        edges = materialize(lookup(edges, components, "src"), "edges")
-        edges = materialize(_block_by_component(edges, blocks, edges_per_block), "blocks")
-    else:
-        edges = edges.withColumn("block", F.lit(0))
-
-    members = edges.selectExpr("block", "explode(array(src, dst)) AS node").distinct()
-    starts = members.join(seeds, "node")
-    labels = materialize(_search_blocks(edges, starts), "distances")
-    # A node has one label per block that it lies in, which bounds this window.
-    best = F.min(F.when(F.isnotnull("source"), F.struct("distance", "source")))
-    while blocks > 1:
-        agreed = labels.withColumn("best", best.over(Window.partitionBy("node")))
-        behind = agreed.where("NOT (distance <=> best.distance AND source <=> best.source)")
-        stale = materialize(behind.select("block").distinct(), "stale")
-        if stale.isEmpty():
+    edges, (remaining,) = materialize_counted(edges.selectExpr("src", "dst", "1 AS length"), "edges")
+    labels, passes = seeds.select("node", "distance", "source"), []
+    while remaining:
+        count = _block_count(remaining, edges_per_block)
+        # An edge goes with its lower-ranked end, so a node that ranks below its neighbours is inner.
+        rank = f"least(xxhash64(src, {len(passes)}), xxhash64(dst, {len(passes)}))"
+        blocks = edges.withColumn("block", F.expr(f"pmod({rank}, {count})"))
+        outcome, (improved, remaining) = materialize_counted(
+            _search_blocks(blocks, labels), "search", F.count("source"), F.count("neighbour")
+        )
+        if not improved:
             break
-        starts = agreed.where("best IS NOT NULL").select("block", "node", "best.*")
-        searched = _search_blocks(
-            edges.join(stale, "block", "left_semi"), starts.join(stale, "block", "left_semi")
+        labels = _best_labels(labels, outcome)
+        edges = outcome.where("neighbour IS NOT NULL").selectExpr(
+            "node AS src", "neighbour AS dst", "distance AS length"
         )
-        settled = labels.join(stale, "block", "left_anti")
-        labels = materialize(settled.unionByName(searched), "distances")
+        # A block that shares no node with another has final labels already.
+        passes += [blocks] if count > 1 else []
 
-    reached = labels.where("source IS NOT NULL").drop("block").unionByName(seeds)
-    return reached.groupBy("node").agg(best.alias("best")).select("node", "best.*")
+    for blocks in reversed(passes):
+        labels = _best_labels(labels, _search_blocks(blocks, labels))
+    return labels
 
 
-def _block_by_component(edges: DataFrame, blocks: int, edges_per_block: int) -> DataFrame:
-    oversized = edges.groupBy("component").count().where(F.col("count") > edges_per_block)
-    # Equal sort keys are never parted, so only oversized components may be cut between edges.
-    cut_at = F.expr("if(count IS NULL, NULL, struct(src, dst))")
-    ordered = lookup(edges, oversized, "component").repartitionByRange(blocks, "component", cut_at)
-    return ordered.select("src", "dst", F.spark_partition_id().alias("block"))
+def _best_labels(labels: DataFrame, outcome: DataFrame) -> DataFrame:
+    offers = outcome.where("source IS NOT NULL").select(*labels.columns).union(labels)
+    best = offers.groupBy("node").agg(F.min(F.struct("distance", "source")).alias("best"))
+    return materialize(best.select("node", "best.*"), "distances")
 
 
-def _search_blocks(edges: DataFrame, starts: DataFrame) -> DataFrame:
-    starts = starts.selectExpr("block AS start_block", "distance", "source", "node")
-    return (
-        edges.groupBy("block")
-        .cogroup(starts.groupBy("start_block"))
-        .applyInArrow(_search_block, "block int, node string, distance int, source string")
+def _search_blocks(blocks: DataFrame, labels: DataFrame) -> DataFrame:
+    # A node has one row per block that it lies in, which bounds this window.
+    members = (
+        blocks.selectExpr("block AS member_of", "explode(array(src, dst)) AS node")
+        .distinct()
+        .withColumn("is_shared", F.count("*").over(Window.partitionBy("node")) > 1)
+        .join(labels, "node", "left")
+        .where("is_shared OR source IS NOT NULL")
     )
-
-
-def _search_block(edges: pa.Table, starts: pa.Table) -> pa.Table:
-    """Label every node of a block from its starts; nodes that none reaches get nulls."""
-    neighbours = defaultdict(list)
-    for src, dst in zip(edges["src"].to_pylist(), edges["dst"].to_pylist(), strict=True):
-        neighbours[src].append(dst)
-        neighbours[dst].append(src)
-    queue = sorted((row["distance"], row["source"], row["node"]) for row in starts.to_pylist())
-    distances, sources = {}, {}
+    paired = blocks.groupBy("block").cogroup(members.groupBy("member_of"))
+    return paired.applyInArrow(_search_block, from_arrow_schema(_OUTCOME))
+
+
+def _search_block(edges: pa.Table, members: pa.Table) -> pa.Table:
+    """The labels that a block's edges improve, and the edges that other blocks still need."""
+    graph: dict[str, dict[str, int]] = defaultdict(dict)
+    for edge in zip(*edges.select(["src", "dst", "length"]).to_pydict().values(), strict=True):
+        _connect(graph, *edge)
+    known = members.filter(members["source"].is_valid()).to_pylist()
+    starts = {(row["distance"], row["source"], row["node"]) for row in known}
+    improved = [
+        {"node": node, "distance": distance, "source": source}
+        for distance, source, node in _shortest_paths(graph, starts)
+        if (distance, source, node) not in starts
+    ]
+    shared = set(members.filter(members["is_shared"])["node"].to_pylist())
+    handed_on = [
+        {"node": node, "distance": length, "neighbour": neighbour}
+        for node, neighbours in _bypass_inner_nodes(graph, shared).items()
+        for neighbour, length in neighbours.items()
+        if node < neighbour
+    ]
+    return pa.Table.from_pylist(improved + handed_on, _OUTCOME)
+
+
+def _connect(graph: dict[str, dict[str, int]], one: str, other: str, length: int) -> None:
+    if one != other:
+        graph[one][other] = graph[other][one] = min(length, graph[one].get(other, length))
+
+
+def _shortest_paths(graph: dict[str, dict[str, int]], starts: set[tuple]) -> Iterator[tuple]:
+    """Dijkstra's search from many starts; yields each reached node's distance, source and name."""
+    queue, reached = sorted(starts), set()
     while queue:
         distance, source, node = heapq.heappop(queue)
-        if node not in distances:
-            distances[node], sources[node] = distance, source
-            for neighbour in neighbours[node]:
-                heapq.heappush(queue, (distance + 1, source, neighbour))
-    nodes = list(neighbours)
-    return pa.table(
-        {
-            "block": pa.repeat(edges["block"][0], len(nodes)),
-            "node": pa.array(nodes, pa.string()),
-            "distance": pa.array(map(distances.get, nodes), pa.int32()),
-            "source": pa.array(map(sources.get, nodes), pa.string()),
-        }
-    )
+        if node not in reached:
+            reached.add(node)
+            yield distance, source, node
+            for neighbour, length in graph[node].items():
+                if neighbour not in reached:
+                    heapq.heappush(queue, (distance + length, source, neighbour))
+
+
+def _bypass_inner_nodes(
+    graph: dict[str, dict[str, int]], shared: set[str]
+) -> dict[str, dict[str, int]]:
+    """A smaller graph with the same distances between the nodes that other blocks share."""
+    linked = _shortest_paths(graph, {(0, node, node) for node in shared})
+    graph = {node: graph[node] for _, _, node in linked}
+    pending = list(graph)
+    while pending:
+        node = pending.pop()
+        if node in graph and node not in shared and len(graph[node]) <= _BYPASSED_DEGREE:
+            neighbours = graph.pop(node)
+            for neighbour in neighbours:
+                del graph[neighbour][node]
+            for one, other in combinations(neighbours, 2):
+                _connect(graph, one, other, neighbours[one] + neighbours[other])
+            pending += neighbours
+    return graph

@@ -5,6 +5,7 @@ from random import Random
 
 import pytest
 
+from meterlink.operators import graph
 from meterlink.operators.graph import connected_components, nearest_sources
 from tests.support.compare import assert_rows, rows_of
 from tests.support.frames import frame
@@ -51,7 +52,26 @@ def test_nearest_sources_along_chains_and_across_a_hub(spark, edges_per_block):
     star = [("hub", f"s{number}") for number in range(400)] + [("s7", "far"), ("s1", "s2")]
     edges = [*chain("a", 200), *chain("b", 200), *chain("unreached", 20), *star]
     sources = ["a0", "a1", "b5", "s300", "s299", "alone"]
+    assert_nearest_sources(spark, edges, sources, edges_per_block)
 
+
+def test_a_long_chain_over_many_blocks_takes_few_passes(spark, monkeypatch):
+    passes, search_blocks = [], graph._search_blocks
+    monkeypatch.setattr(
+        graph, "_search_blocks", lambda *tables: passes.append(1) or search_blocks(*tables)
+    )
+    edges = chain("c", 5_000)
+    assert_nearest_sources(spark, edges, [edges[0][0]], edges_per_block=500)
+    assert 3 <= len(passes) <= 13
+
+
+def test_nearest_sources_in_a_mesh_that_does_not_shrink(spark):
+    random = Random(3)
+    edges = [(f"m{random.randrange(150)}", f"m{random.randrange(150)}") for _ in range(600)]
+    assert_nearest_sources(spark, [*edges, ("m1", "a0"), *chain("a", 30)], ["m7", "m8"], 200)
+
+
+def assert_nearest_sources(spark, edges, sources, edges_per_block):
     seeds = frame(spark, "node string, distance int, source string", [(s, 0, s) for s in sources])
     found = nearest_sources(frame(spark, "src string, dst string", edges), seeds, edges_per_block)
     assert_rows(found, [(node, *nearest) for node, nearest in search(edges, sources).items()])
