@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from meterlink.datasets import SAN, SEL, Dataset
 from meterlink.functions.text import filled, is_filled
+from meterlink.operators.joins import union_all
 from meterlink.operators.merge import contenders
+from meterlink.runtime import materialize
 
 # Sketches keep 2^14 entries, for a standard error below one percent.
 _SKETCH_SIZE = 14
+# A run's MinHash signature has this many bins, for a standard error below one percent.
+_MINHASH_BINS = 4096
 # The rank of an estimated quantile is off by at most one in this many rows.
 _QUANTILE_ACCURACY = 2000
 
@@ -72,21 +76,29 @@ def frequent_values(rows: DataFrame, column: str, one_in: int = 500) -> DataFram
 
 
 def run_overlap(stage: DataFrame, dataset: Dataset) -> DataFrame:
-    """For every two runs, the estimated share of their distinct records that both hold."""
-    sketches = (
-        contenders(stage, dataset, through="record_hash")
-        .groupBy("run_id")
-        .agg(F.theta_sketch_agg("record_hash", _SKETCH_SIZE).alias("sketch"))
+    """For every two runs, the estimated share of their distinct records that both hold.
+
+    A run's signature is the least and the greatest hash in each bin. For two runs together these
+    are a fair sample of their union, and a sampled record is in both if both report it. Signatures
+    are compared bin by bin, so the pairs of runs are spread over all tasks.
+    """
+    hashed = contenders(stage, dataset, through="record_hash").selectExpr(
+        "run_id", "xxhash64(record_hash) AS hash", f"pmod(hash, {_MINHASH_BINS}) AS bin"
     )
-    # The window sees one row per run.
-    later = Window.orderBy("run_id").rowsBetween(1, Window.unboundedFollowing)
-    pairs = sketches.withColumn("later", F.collect_list(F.struct("run_id", "sketch")).over(later))
-    pairs = pairs.select("run_id", "sketch", F.explode("later").alias("other"))
-    either = F.theta_union("sketch", "other.sketch", _SKETCH_SIZE)
-    # Cutting the intersection down to the union's sample makes equal runs score exactly 1.
-    both = F.theta_intersection(F.theta_intersection("sketch", "other.sketch"), either)
-    return pairs.select(
-        F.col("run_id").alias("run_a"),
-        F.col("other.run_id").alias("run_b"),
-        (F.theta_sketch_estimate(both) / F.theta_sketch_estimate(either)).alias("similarity"),
+    bins = hashed.groupBy("run_id", "bin").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+    bins = materialize(bins.withColumn("samples", F.expr("if(low = high, 1, 2)")), "signatures")
+    # Every run also has a row in bin -1 with its number of samples, so that every two runs meet.
+    sizes = bins.groupBy("run_id").agg(F.lit(-1).alias("bin"), F.sum("samples").alias("samples"))
+    signatures = union_all([bins, sizes])
+
+    is_single = "least(a.low, b.low) = greatest(a.high, b.high)"
+    in_both = f"if({is_single}, 1, int(a.low = b.low) + int(a.high = b.high))"
+    both_samples = "(a.samples + b.samples)"
+    in_either = f"if(a.bin < 0, {both_samples}, if({is_single}, 1, 2) - {both_samples})"
+    return (
+        signatures.repartition("bin")
+        .alias("a")
+        .join(signatures.alias("b"), F.expr("a.bin = b.bin AND a.run_id < b.run_id"))
+        .groupBy(F.col("a.run_id").alias("run_a"), F.col("b.run_id").alias("run_b"))
+        .agg(F.expr(f"coalesce(sum({in_both}), 0) / sum({in_either}) AS similarity"))
     )

@@ -9,8 +9,10 @@ import pytest
 
 from meterlink.datasets import CONNECTIONS, SEL, SOLAR_UNITS, STORAGE_UNITS, UNIT_ID
 from meterlink.queries import customers, loads
+from meterlink.reports.estimates import run_overlap
 from meterlink.sources.tables import CUSTOMERS, table_path
 from tests.support.compare import rows_of
+from tests.support.frames import plan_of
 from tests.support.plain_loads import content_hash, grouped, is_blank, kw, pick
 
 
@@ -83,6 +85,22 @@ def test_overlap_is_within_five_points(spark, folder):
     assert found == pytest.approx(exact, abs=0.05)
 
 
+def test_the_overlap_of_many_runs_is_spread_over_tasks(spark):
+    # Run n holds the keys from 20 n up to n * n / 4 further, so sizes and overlaps vary widely.
+    keys = {f"{n:03d}": range(20 * n, 20 * n + n * n // 4 + 1) for n in range(200)}
+    stage = spark.range(200).selectExpr(
+        "lpad(id, 3, '0') AS run_id", "explode(sequence(20 * id, 20 * id + id * id DIV 4)) AS key"
+    )
+    stage = stage.selectExpr("*", "'' AS source_file", *[f"string(key) {c}" for c in CONNECTIONS.columns])
+    overlap = run_overlap(stage, CONNECTIONS)
+    found = rows_of(overlap)
+    assert "SinglePartition" not in plan_of(overlap)
+    assert len(found) == 200 * 199 // 2
+    for a, b, share in found:
+        both = len(range(keys[b].start, keys[a].stop))
+        assert share == pytest.approx(both / (len(keys[a]) + len(keys[b]) - both), abs=0.05)
+
+
 def test_the_digest_misses_no_meter_and_passes_few_others(spark, folder):
     meters = set(values(read(folder, CONNECTIONS.current_table), "melo"))
     codes = Counter(values(read(folder, CUSTOMERS), "meteringcode"))
