@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -25,7 +25,10 @@ UNIT_STATES = "solar_unit_states"
 _POWER = "bruttoleistung_raw"
 _RANKED = precedence(SOLAR_UNITS, through=_POWER)
 _TOTAL_TYPE = f"decimal(38,{DEFAULT_RULE.scale})"
-_TOTALS_SCHEMA = f"melo string, solar_units bigint, total_solar_kwp {_TOTAL_TYPE}, batch_id bigint"
+_TOTALS_SCHEMA = (
+    f"melo string, solar_units bigint, total_solar_kwp {_TOTAL_TYPE}, "
+    f"last_change struct<states: string, units: bigint, kw: {_TOTAL_TYPE}>"
+)
 
 
 def track_meter_capacity(solar_records: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -33,17 +36,20 @@ def track_meter_capacity(solar_records: DataFrame, warehouse: Warehouse) -> Data
 
     The first start takes units and meters from the current tables; the links between meters and
     locations then stay fixed. A unit that moves or changes power is taken off its old meters and
-    added to its new ones, so no location is ever summed again. Totals are stored before unit states
-    and remember their last batch: one replayed after a crash between the two is not added twice.
+    added to its new ones, so no location is ever summed again.
+
+    Totals are stored before unit states, and note which snapshot of the states their last change
+    started from. If that snapshot is still the current one, a crash came between the two, and the
+    next batch takes the change back first. Nothing depends on batch ids or on the checkpoint.
     """
     state_schema = table_schema([UNIT_ID, *_RANKED]).add(STREAMED, "boolean")
     warehouse.ensure(UNIT_STATES, state_schema, UNIT_ID)
     warehouse.ensure(METER_LINKS, "sel string, melo string, connections bigint")
     warehouse.ensure(METER_CAPACITY, _TOTALS_SCHEMA)
-    if not warehouse.read(METER_CAPACITY).inputFiles():
+    if warehouse.read(METER_CAPACITY).isEmpty():
         _start_from_current_tables(warehouse)
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
+    def apply(batch: DataFrame, _: int) -> None:
         states, links = warehouse.read(UNIT_STATES), warehouse.read(METER_LINKS)
         incoming = last_winners(batch, SOLAR_UNITS, _POWER).withColumn(STREAMED, F.lit(True))
         changes = (
@@ -57,8 +63,9 @@ def track_meter_capacity(solar_records: DataFrame, warehouse: Warehouse) -> Data
             changes = materialize(changes, "changes")
             deltas = _per_meter(links, changes.selectExpr(moves), "inner")
             unchanged = states.join(changes, UNIT_ID, "left_anti")
+            snapshot = warehouse.path(UNIT_STATES).rpartition("/")[2]
             contents = {
-                METER_CAPACITY: _adjusted(warehouse.read(METER_CAPACITY), deltas, batch_id),
+                METER_CAPACITY: _adjusted(warehouse.read(METER_CAPACITY), deltas, snapshot),
                 UNIT_STATES: unchanged.unionByName(changes.select(*states.columns)),
             }
             _store_in_order(warehouse, contents)
@@ -100,11 +107,18 @@ def _per_meter(links: DataFrame, moves: DataFrame, how: str) -> DataFrame:
     )
 
 
-def _adjusted(totals: DataFrame, deltas: DataFrame, batch_id: int) -> DataFrame:
-    is_due = F.expr(f"melo = meter AND NOT batch_id <=> {batch_id:d}")
-    return totals.join(deltas.toDF("meter", "units", "kw"), is_due, "left").selectExpr(
+def _adjusted(totals: DataFrame, deltas: DataFrame, states: str) -> DataFrame:
+    """The totals after the ``deltas`` from one snapshot of the unit states."""
+    unfinished = F.when(F.col("last_change.states") == states, F.col("last_change"))
+    change = F.struct(F.lit(states).alias("states"), "units", "kw")
+
+    def moved(column: str, delta: str) -> Column:
+        zero = F.lit(0)
+        return F.col(column) - F.coalesce(unfinished[delta], zero) + F.coalesce(delta, zero)
+
+    return totals.join(deltas.toDF("melo", "units", "kw"), "melo", "left").select(
         "melo",
-        "solar_units + coalesce(units, 0) AS solar_units",
-        "total_solar_kwp + coalesce(kw, 0) AS total_solar_kwp",
-        f"if(meter IS NULL, batch_id, {batch_id:d}) AS batch_id",
+        moved("solar_units", "units").alias("solar_units"),
+        moved("total_solar_kwp", "kw").alias("total_solar_kwp"),
+        F.when(F.isnotnull("units"), change).alias("last_change"),
     )
