@@ -15,7 +15,7 @@ from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.archives import land_archives
 from meterlink.sources.tables import read_table
 from meterlink.streaming import capacity, feeds, monitors, upserts
-from meterlink.streaming.replay import replay, state_partitions
+from meterlink.streaming.replay import replay, with_state_partitions
 
 
 def stream_archive_ingest(spark: SparkSession, folder: str) -> DataFrame:
@@ -84,9 +84,9 @@ def stream_run_monitor(spark: SparkSession, folder: str) -> DataFrame:
     One row per run, whose ``alert`` is NO_START, NO_END, FAILED, SLOW beyond two hours, or OK.
     """
     warehouse = Warehouse.scratch(spark)
-    events = read_table(spark, folder, RUN_EVENTS)
-    with state_partitions(spark, monitors.STATE_PARTITIONS):
-        replay(events, lambda stream: monitors.monitor_runs(stream, warehouse))
+    session = with_state_partitions(spark, monitors.STATE_PARTITIONS)
+    events = read_table(session, folder, RUN_EVENTS)
+    replay(events, lambda stream: monitors.monitor_runs(stream, warehouse))
     return warehouse.read(monitors.RUN_STATUS)
 
 
@@ -96,7 +96,7 @@ def stream_export_watch(spark: SparkSession, folder: str) -> DataFrame:
     One row per page and UTC day. A fetch that is reported late still counts on its own day.
     """
     warehouse = Warehouse.scratch(spark)
-    pages = read_table(spark, folder, "download_pages")
-    with state_partitions(spark, monitors.STATE_PARTITIONS):
-        replay(pages, lambda stream: monitors.watch_exports(stream, warehouse))
+    session = with_state_partitions(spark, monitors.STATE_PARTITIONS)
+    pages = read_table(session, folder, "download_pages")
+    replay(pages, lambda stream: monitors.watch_exports(stream, warehouse))
     return warehouse.read(monitors.DAILY_FETCHES)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,20 +14,18 @@ from meterlink.runtime import scratch_folder, scratch_scope
 StreamingJob = Callable[[DataFrame], DataStreamWriter]
 
 
-@contextmanager
-def state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
-    """Give the jobs that first start within the block this many partitions of state, for good.
+def with_state_partitions(spark: SparkSession, count: int) -> SparkSession:
+    """A session like this one, whose new streams get this many partitions of state for good.
 
     Spark otherwise takes the session's shuffle partitions, and writes files for each of them in
     every batch however little state there is.
     """
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, count)
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(name):
+            session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", count)
+    return session
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
