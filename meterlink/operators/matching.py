@@ -35,32 +35,36 @@ def customer_match_sql(
     summary: str,
     connections: str,
     customer_columns: Sequence[str] = CUSTOMER_COLUMNS,
+    lists: Sequence[str] = UNIT_LISTS,
 ) -> str:
     """Every customer row with its meter's summary, mapping flags and status, over named tables.
 
-    Flags come from the live connection points and totals from the stored summary. The first
-    join restates its keys as :func:`~meterlink.operators.joins.lookup` does, so that the many
-    customers without a code, or with one placeholder, are split over tasks.
+    Flags come from the live connection points, and totals and ``lists`` from the stored summary.
+    The two meet per meter first, so customers are shuffled once. That join restates its keys as
+    :func:`~meterlink.operators.joins.lookup` does, so that the many customers without a code, or
+    with one placeholder, are split over tasks.
     """
     passed_on = ", ".join(f"customer.{quoted(column)}" for column in customer_columns)
-    summed_up = ", ".join(f"summary.{c}" for c in ("melo", "sel", "san", *TOTALS, *UNIT_LISTS))
+    summed_up = ", ".join(f"meter.{c}" for c in ("melo", "sel", "san", *TOTALS, *lists))
     status = meter_status_sql(
-        "meter.has_sel", "meter.has_san", "summary.solar_units + summary.storage_units > 0"
+        "meter.has_sel", "meter.has_san", "meter.solar_units + meter.storage_units > 0"
     )
     return f"""
         SELECT {passed_on}, {summed_up},
-               int(meter.code IS NOT NULL) AS melo_present_in_mastr,
+               int(meter.has_sel IS NOT NULL) AS melo_present_in_mastr,
                int(meter.has_sel IS TRUE) AS has_sel_in_mastr,
                int(meter.has_san IS TRUE) AS has_san_in_mastr,
-               if(meter.code IS NULL, {_UNMATCHED_STATUS}, {status}) AS match_status
+               if(meter.has_sel IS NULL, {_UNMATCHED_STATUS}, {status}) AS match_status
         FROM {customers} AS customer
         LEFT JOIN (
-            SELECT greatest(melo, melo) AS code,
-                   count_if(trim({SEL}) <> '') > 0 AS has_sel,
-                   count_if(trim({SAN}) <> '') > 0 AS has_san
-            FROM {connections} WHERE trim(melo) <> '' GROUP BY melo
+            SELECT coalesce(flags.melo, summary.melo) AS code, has_sel, has_san, summary.*
+            FROM (
+                SELECT melo, count_if(trim({SEL}) <> '') > 0 AS has_sel,
+                       count_if(trim({SAN}) <> '') > 0 AS has_san
+                FROM {connections} WHERE trim(melo) <> '' GROUP BY melo
+            ) AS flags
+            FULL JOIN {summary} AS summary ON flags.melo = summary.melo
         ) AS meter ON greatest(customer.meteringcode, customer.meteringcode) = meter.code
-        LEFT JOIN {summary} AS summary ON customer.meteringcode = summary.melo
     """
 
 

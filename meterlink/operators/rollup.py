@@ -146,11 +146,21 @@ def meter_summary(
 def meter_totals(
     connections: DataFrame, units: DataFrame, rule: CapacityRule = DEFAULT_RULE
 ) -> DataFrame:
-    """The summary's counts and totals per meter, and whether it ``has_sel`` and ``has_san``."""
-    points = meter_locations(connections, F.max(is_filled("san")).alias("has_san"))
-    flags = (F.max(is_filled("sel")).alias("has_sel"), F.max("has_san").alias("has_san"))
-    located = lookup(points, location_capacity(rule.with_kw(units)), "sel")
-    return located.groupBy("melo").agg(*rule.totals(), *flags)
+    """The summary without its lists, and whether each meter ``has_sel`` and ``has_san``."""
+    points = meter_locations(
+        connections, F.max("san").alias("san"), F.max(is_filled("san")).alias("has_san")
+    )
+    greatest = F.max(F.struct("sel", "san"))
+    return (
+        lookup(points, location_capacity(rule.with_kw(units)), "sel")
+        .groupBy("melo")
+        .agg(
+            *[greatest[column].alias(column) for column in ("sel", "san")],
+            *rule.totals(),
+            F.max(is_filled("sel")).alias("has_sel"),
+            F.max("has_san").alias("has_san"),
+        )
+    )
 
 
 def meter_units(connections: DataFrame, units: DataFrame) -> DataFrame:

@@ -1,11 +1,17 @@
-"""Store the meter summary and publish the views on top of it."""
+"""Store the meter summary and publish the views on top of it.
+
+The summary comes in two forms. With lists, it is one table whose rows hold all units of a meter.
+Without, it is a table of totals and a table with one row per meter and unit, so that no row grows
+however many units a location pools. The caller chooses, and should keep to one form.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlink.datasets import CONNECTIONS, MATCH_DATASETS, SEL, Dataset
@@ -20,16 +26,20 @@ from meterlink.operators.rollup import (
     CapacityRule,
     bridge,
     meter_summary,
+    meter_totals,
+    meter_units,
     meters,
 )
 from meterlink.plans.staging import current_table
 from meterlink.registry import Registry
-from meterlink.runtime import materialize
+from meterlink.runtime import concurrently, materialize
 from meterlink.sinks.ledger import ensure_ledger, last_loaded_export
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.tables import CUSTOMER_COLUMNS
 
 SUMMARY = "meter_summary"
+METER_TOTALS = "meter_totals"
+METER_UNITS = "meter_units"
 MATCH_VIEW = "customer_match"
 UNMETERED_VIEW = "unmetered_connections"
 
@@ -39,37 +49,49 @@ def rebuild_summary(
     clock: datetime,
     export_date: str | None = None,
     rule: CapacityRule = DEFAULT_RULE,
+    with_lists: bool = True,
 ) -> DataFrame:
-    """Replace the summary with a rollup of the current tables, and return it as read back.
+    """Replace the summary with a rollup of the current tables, and return its rows per meter.
 
     Without an ``export_date`` the summary is stamped with that of the last successful run.
     """
     tables = {d.current_table: current_table(warehouse, d) for d in MATCH_DATASETS}
-    if export_date is None:
-        ensure_ledger(warehouse)
-        export_date = last_loaded_export(warehouse)
-    registry = Registry(tables.__getitem__)
-    summary = meter_summary(registry.connections, registry.raw_units, rule)
-    return warehouse.replace(SUMMARY, _stamp(summary, export_date, clock))
+    registry, stamps = Registry(tables.__getitem__), _stamps(warehouse, export_date, clock)
+    if with_lists:
+        summary = meter_summary(registry.connections, registry.raw_units, rule)
+        return warehouse.replace(SUMMARY, summary.withColumns(stamps))
+    totals = meter_totals(registry.connections, registry.raw_units, rule).drop("has_sel", "has_san")
+    writes = [
+        partial(warehouse.prepare, METER_UNITS, meter_units(registry.connections, registry.units)),
+        partial(warehouse.prepare, METER_TOTALS, totals.withColumns(stamps)),
+    ]
+    for snapshot in concurrently(warehouse.spark, writes):
+        warehouse.commit(snapshot)
+    return warehouse.read(METER_TOTALS)
 
 
 def publish_views(
     warehouse: Warehouse,
     customer_table: str | None,
     customer_columns: Sequence[str] = CUSTOMER_COLUMNS,
+    with_lists: bool = True,
 ) -> None:
     """Publish the unmetered connections, and the customer match if there are customers."""
     publish_unmetered_connections(warehouse)
     if customer_table is not None:
-        publish_customer_match(warehouse, customer_table, customer_columns)
+        publish_customer_match(warehouse, customer_table, customer_columns, with_lists)
 
 
 def publish_customer_match(
-    warehouse: Warehouse, customer_table: str, customer_columns: Sequence[str] = CUSTOMER_COLUMNS
+    warehouse: Warehouse,
+    customer_table: str,
+    customer_columns: Sequence[str] = CUSTOMER_COLUMNS,
+    with_lists: bool = True,
 ) -> DataFrame:
     """Publish the match of a catalog table of customers, which is only ever read."""
-    summary, connections = warehouse.name(SUMMARY), warehouse.name(CONNECTIONS.current_table)
-    query = customer_match_sql(customer_table, summary, connections, customer_columns)
+    table, lists = (SUMMARY, UNIT_LISTS) if with_lists else (METER_TOTALS, ())
+    summary, connections = warehouse.name(table), warehouse.name(CONNECTIONS.current_table)
+    query = customer_match_sql(customer_table, summary, connections, customer_columns, lists)
     return warehouse.publish(MATCH_VIEW, query)
 
 
@@ -82,24 +104,25 @@ def publish_unmetered_connections(warehouse: Warehouse) -> DataFrame:
 def refresh_summary(
     warehouse: Warehouse,
     before: dict[Dataset, DataFrame],
-    merged_at: datetime,
+    clock: datetime,
     export_date: str | None = None,
     rule: CapacityRule = DEFAULT_RULE,
 ) -> DataFrame:
     """Bring the stored summary up to date by rolling up only the meters that merges reached.
 
     Args:
-        warehouse: Holds the merged tables and the summary of the tables before the merges.
-        before: Those earlier tables, as read before merging.
-        merged_at: The clock that the merges stamped on the rows they wrote.
-        export_date: The stamp for the refreshed summary.
+        warehouse: Holds the merged tables and the summary, with lists, from before the merges.
+        before: Those earlier tables, as read when the summary was built. Any number of merges, with
+            any clocks, may have followed.
+        clock: The build time to stamp.
+        export_date: The export to stamp; by default that of the last successful run.
         rule: The rule that the stored summary was built with.
 
     Returns:
         One row per meter that was added, removed or changed, with its new totals.
     """
     registry = Registry(warehouse.read)
-    reached = materialize(_reached_meters(registry, before, merged_at), "reached")
+    reached = materialize(_reached_meters(registry, before), "reached")
     connections = lookup(registry.connections, reached, "melo", "left_semi")
     locations = bridge(connections).select("sel").distinct()
     units = lookup(registry.raw_units, locations, "sel", "left_semi")
@@ -107,17 +130,18 @@ def refresh_summary(
 
     stored = warehouse.read(SUMMARY)
     untouched = stored.join(reached, "melo", "left_anti").select(*fresh.columns)
-    warehouse.replace(SUMMARY, _stamp(untouched.unionByName(fresh), export_date, merged_at))
+    stamps = _stamps(warehouse, export_date, clock)
+    warehouse.replace(SUMMARY, untouched.unionByName(fresh).withColumns(stamps))
     return summary_changes(stored.join(reached, "melo", "left_semi"), fresh)
 
 
-def _reached_meters(
-    registry: Registry, before: dict[Dataset, DataFrame], merged_at: datetime
-) -> DataFrame:
+def _reached_meters(registry: Registry, before: dict[Dataset, DataFrame]) -> DataFrame:
     """The meters that a written row belongs to now, or belonged to before."""
     versions = {}
     for dataset, table in registry.currents(MATCH_DATASETS).items():
-        written = table.where(F.col("updated_at_utc") == F.lit(merged_at))
+        write = F.struct("record_hash", "updated_at_utc").alias("_write")
+        earlier = before[dataset].select(dataset.key, write)
+        written = table.select("*", write).join(earlier, earlier.columns, "left_anti")
         replaced = before[dataset].join(written.select(dataset.key), dataset.key, "left_semi")
         versions[dataset] = union_all([written, replaced])
     rewired = versions.pop(CONNECTIONS).select("melo")
@@ -143,6 +167,9 @@ def summary_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     )
 
 
-def _stamp(summary: DataFrame, export_date: str | None, clock: datetime) -> DataFrame:
+def _stamps(warehouse: Warehouse, export_date: str | None, clock: datetime) -> dict[str, Column]:
+    if export_date is None:
+        ensure_ledger(warehouse)
+        export_date = last_loaded_export(warehouse)
     stamp = UNKNOWN_DATE if export_date is None else export_date
-    return summary.withColumns({"export_date": F.lit(stamp), "built_at_utc": F.lit(clock)})
+    return {"export_date": F.lit(stamp), "built_at_utc": F.lit(clock)}
