@@ -20,8 +20,7 @@ from meterlink.runtime import scratch_scope, session_builder
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.archives import archives_in_folder
 from meterlink.sources.tables import CUSTOMER_COLUMNS, CUSTOMERS
-from meterlink.streaming.replay import catch_up
-from meterlink.streaming.upserts import ingest_archives
+from meterlink.streaming.upserts import ingest_folder
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -44,6 +43,7 @@ def _refresh(options: Namespace) -> None:
         customer_table=_customer_table(warehouse, options),
         customer_columns=options.customer_columns,
         capacity_rule=CapacityRule(options.capacity_scale, options.count_once),
+        with_lists=options.with_lists,
     )
     pages = warehouse.spark.read.parquet(options.pages) if options.pages else None
     report = refresh(warehouse, _archives(warehouse.spark, options), pages, settings)
@@ -54,14 +54,14 @@ def _summary(options: Namespace) -> None:
     """Rebuild the meter summary from the current tables and publish the views."""
     warehouse = _warehouse(options)
     rule = CapacityRule(options.capacity_scale, options.count_once)
-    rebuild_summary(warehouse, datetime.now(UTC), options.export_date, rule)
-    publish_views(warehouse, _customer_table(warehouse, options), options.customer_columns)
+    rebuild_summary(warehouse, datetime.now(UTC), options.export_date, rule, options.with_lists)
+    _publish(warehouse, options)
 
 
 def _match(options: Namespace) -> None:
     """Match customers against the stored summary."""
     warehouse = _warehouse(options)
-    publish_views(warehouse, _customer_table(warehouse, options), options.customer_columns)
+    _publish(warehouse, options)
     _deliver(warehouse.read(MATCH_VIEW), options)
 
 
@@ -77,10 +77,7 @@ def _backfill(options: Namespace) -> None:
 
 def _ingest(options: Namespace) -> None:
     """Load the archives that have landed in a folder since the last call."""
-    warehouse = _warehouse(options)
-    arrivals = archives_in_folder(warehouse.spark, options.archives, stream=True)
-    job = ingest_archives(arrivals, warehouse, rewrite_share=options.rewrite_share)
-    catch_up(job, options.checkpoint)
+    ingest_folder(_warehouse(options), options.archives, options.checkpoint)
 
 
 def _check_downloads(options: Namespace) -> None:
@@ -125,6 +122,11 @@ def _customer_table(warehouse: Warehouse, options: Namespace) -> str | None:
     return warehouse.name(CUSTOMERS)
 
 
+def _publish(warehouse: Warehouse, options: Namespace) -> None:
+    customers = _customer_table(warehouse, options)
+    publish_views(warehouse, customers, options.customer_columns, options.with_lists)
+
+
 def _deliver(rows: DataFrame, options: Namespace) -> None:
     if options.output:
         rows.write.parquet(options.output)
@@ -165,12 +167,6 @@ def _parser() -> ArgumentParser:
     option = command("ingest", _ingest, stored).add_argument
     option("--archives", required=True, help="folder in which ZIP files land")
     option("--checkpoint", required=True, help="folder that remembers what has been loaded")
-    option(
-        "--rewrite-share",
-        type=float,
-        default=0,
-        help="rewrite a table only once the waiting rows amount to this share of it",
-    )
 
     option = command("check-downloads", _check_downloads, stored, _output_option).add_argument
     option("--downloads", required=True, help="Parquet table or manifest of downloaded archives")
@@ -209,6 +205,12 @@ def _customer_options(parser: ArgumentParser, required: bool = False) -> None:
     parser.add_argument(
         "--customer-columns", nargs="+", default=CUSTOMER_COLUMNS, help="columns to pass through"
     )
+    parser.add_argument(
+        "--no-lists",
+        dest="with_lists",
+        action="store_false",
+        help="use the tables meter_totals and meter_units in place of a summary with lists",
+    )
 
 
 def _output_option(parser: ArgumentParser) -> None:

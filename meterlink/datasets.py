@@ -71,10 +71,6 @@ class Dataset:
     def current_table(self) -> str:
         return f"cur_{self.table}"
 
-    @property
-    def pending_table(self) -> str:
-        return f"pending_{self.table}"
-
     @property
     def stage_schema(self) -> StructType:
         return table_schema([*LINEAGE, "record_hash", *self.columns])

@@ -4,6 +4,9 @@ A run may hold a key several times. Its *winner* has the greatest ``source_file`
 the greatest hash, then the greatest other columns. A winner is written if its key is new or its
 hash differs from the stored one. Only hashes are compared, so the last load wins even if its
 export is older.
+
+What to write is decided on keys, lineage and hashes alone. Business columns move only for the rows
+that are written, and if those are few the current table is copied without being shuffled.
 """
 
 from __future__ import annotations
@@ -16,8 +19,10 @@ from pyspark.sql import functions as F
 
 from meterlink.datasets import AUDIT_TIMES, Dataset
 from meterlink.functions.text import is_filled, or_empty, quoted, record_hash
-from meterlink.operators.joins import union_all
+from meterlink.operators.joins import lookup, union_all
+from meterlink.runtime import materialize, materialize_counted
 
+_CREATED, _UPDATED = AUDIT_TIMES
 _HASH_DIFFERS = "coalesce(stored.record_hash, '') <> incoming.record_hash"
 
 
@@ -62,82 +67,121 @@ def last_winners(stage: DataFrame, dataset: Dataset, through: str | None = None)
     return greatest_rows(contenders(stage, dataset, through), [dataset.key]).drop("staged_rows")
 
 
-def upsert(
-    current: DataFrame, incoming: DataFrame, key: str, clock: datetime, overwrite: Column
-) -> DataFrame:
-    """Insert new keys, and overwrite known ones where ``overwrite`` holds.
-
-    Both sides have one row per key; the condition calls them ``stored`` and ``incoming``. A
-    written row takes all incoming values, nulls included. Its creation time survives, as do
-    columns that only ``current`` has. The result has the columns of ``current``.
-    """
-    joined = current.alias("stored").join(
-        incoming.alias("incoming"), F.expr(f"stored.{quoted(key)} = incoming.{quoted(key)}"), "full"
-    )
-    is_new = F.expr(f"stored.{quoted(key)} IS NULL")
-    is_written = F.expr(f"incoming.{quoted(key)} IS NOT NULL") & (is_new | overwrite)
-    decided = joined.withColumns({"_new": is_new, "_written": is_written, "_clock": F.lit(clock)})
-
-    created, updated = AUDIT_TIMES
-    writes = {column.lower(): f"_written, incoming.{quoted(column)}" for column in incoming.columns}
-    writes |= {created: "_new, _clock", updated: "_written, _clock"}
-
-    def final(column: str) -> str:
-        kept = f"stored.{quoted(column)}"
-        write = writes.get(column.lower())
-        return f"if({write}, {kept}) AS {quoted(column)}" if write else kept
-
-    return decided.selectExpr(*map(final, current.columns))
-
-
-def merge_run(
+def merge_runs(
     current: DataFrame,
     stage: DataFrame,
     dataset: Dataset,
     clock: datetime,
     *,
     touch_unchanged: bool = False,
+    through: str | None = None,
+    bucketed: bool = False,
 ) -> DataFrame:
-    """Merge a stage that holds one run, shuffling each side once.
+    """Give the table that merging the runs one by one in ``run_id`` order would, in one pass.
+
+    If nothing is written, the result is ``current`` itself.
 
-    With ``touch_unchanged`` every staged key is written, so lineage means "last seen" rather
-    than "last changed".
+    Args:
+        touch_unchanged: Write every staged key, so that lineage means "last seen".
+        through: Leave out the business columns after this one.
+        bucketed: Whether ``current`` is stored in buckets by its key.
     """
-    overwrite = F.lit(True) if touch_unchanged else F.expr(_HASH_DIFFERS)
-    return upsert(current, last_winners(stage, dataset), dataset.key, clock, overwrite)
+    key = dataset.key
+    if through is not None:
+        current = current.drop(*set(precedence(dataset)).difference(precedence(dataset, through)))
+    if touch_unchanged:
+        candidates, overwrite = last_winners(stage, dataset, "source_file"), F.lit(True)
+    else:
+        candidates = _last_changes(stage, dataset)
+        overwrite = F.expr(f"_earlier_hash IS NOT NULL OR {_HASH_DIFFERS}")
+    decided = _decide(current, candidates, key, overwrite, precedence(dataset))
+    origin = F.struct("run_id", "source_file").alias("_origin")
+    writes, (count,) = materialize_counted(decided.select(key, origin, "_kept"), "writes")
+    if not count:
+        return current
 
+    sources = lookup(stage.select("*", origin), writes, [key, "_origin"], "left_semi")
+    rows = last_winners(sources, dataset, through).join(writes.select(key, "_kept"), key)
+    return _write(current, rows, writes.select(key), clock, bucketed)
 
-def merge_runs(
+
+def upsert(
     current: DataFrame,
-    stage: DataFrame,
-    dataset: Dataset,
+    incoming: DataFrame,
+    key: str,
     clock: datetime,
-    *,
-    touch_unchanged: bool = False,
-    through: str | None = None,
+    overwrite: Column,
+    bucketed: bool = False,
 ) -> DataFrame:
-    """Give the table that merging the runs one by one in ``run_id`` order would, in one pass.
+    """Insert the new keys of a batch, and overwrite known ones where ``overwrite`` holds.
 
-    After any run a key's stored hash is that of its winner. So the last write of a key is the
-    last winner that differs from the one before it; only if there is none does the stored hash
-    matter. With ``through``, later business columns are left out of the result.
+    Both sides have one row per key; the condition calls them ``stored`` and ``incoming``. A
+    written row takes all incoming values, nulls included. Its creation time survives, as do
+    columns that only ``current`` has. If nothing is written, the result is ``current`` itself.
     """
-    current = current.drop(*set(precedence(dataset)).difference(precedence(dataset, through)))
-    if touch_unchanged:
-        incoming = last_winners(stage, dataset, through)
-        return upsert(current, incoming, dataset.key, clock, F.lit(True))
+    incoming = materialize(incoming, "incoming")
+    touched = current.join(incoming.select(key), key, "left_semi")
+    decided = _decide(touched, incoming, key, overwrite, incoming.columns)
+    writes, (count,) = materialize_counted(decided, "writes")
+    return _write(current, writes, writes.select(key), clock, bucketed) if count else current
+
 
+def _last_changes(stage: DataFrame, dataset: Dataset) -> DataFrame:
+    """Each key's last winner that differs from the one before, with that one's ``_earlier_hash``.
+
+    After any run a key's stored hash is that of its winner, so this is the key's last write. Only
+    if there is no earlier winner does the stored hash matter.
+    """
     by_run = Window.partitionBy(dataset.key).orderBy("run_id")
-    last_change = (
-        winners(stage, dataset, through)
+    return (
+        winners(stage, dataset, "record_hash")
         .drop("staged_rows")
         .withColumn("_earlier_hash", F.lag("record_hash").over(by_run))
         .where("NOT _earlier_hash <=> record_hash")
         .withColumn("_later_run", F.lead("run_id").over(by_run))
         .where("_later_run IS NULL")
     )
-    overwrite = F.expr(f"_earlier_hash IS NOT NULL OR {_HASH_DIFFERS}")
-    return upsert(current, last_change, dataset.key, clock, overwrite)
+
+
+def _decide(
+    current: DataFrame, incoming: DataFrame, key: str, overwrite: Column, written: Sequence[str]
+) -> DataFrame:
+    """The incoming rows to write. ``_kept`` holds what outlasts the write, or null for a new key."""
+    replaced = {column.lower() for column in (key, *written, _UPDATED)}
+    lasting = [f"stored.{quoted(c)}" for c in current.columns if c.lower() not in replaced]
+    same_key = F.expr(f"stored.{quoted(key)} = incoming.{quoted(key)}")
+    is_known = F.expr(f"stored.{quoted(key)} IS NOT NULL")
+    return (
+        incoming.alias("incoming")
+        .join(current.alias("stored"), same_key, "left")
+        .where(~is_known | overwrite)
+        .select("incoming.*", F.when(is_known, F.struct(*lasting)).alias("_kept"))
+    )
+
+
+def _write(
+    current: DataFrame, rows: DataFrame, keys: DataFrame, clock: datetime, bucketed: bool
+) -> DataFrame:
+    """Put decided rows in place. Their ``keys`` are a stored table, so Spark knows their size."""
+    (key,), given = keys.columns, {column.lower() for column in rows.columns}
+    created = F.when(F.isnull("_kept"), F.lit(clock)).otherwise(F.col("_kept")[_CREATED])
+    stamps = {_CREATED: created, _UPDATED: F.lit(clock)}
+
+    def value(column: str) -> Column:
+        own = F.col(quoted(column)) if column.lower() in given else F.col("_kept")[column]
+        return stamps.get(column.lower(), own).alias(column)
+
+    written = rows.select(*map(value, current.columns))
+    if not bucketed:
+        unwritten = current.join(keys, key, "left_anti")
+        return written.unionByName(unwritten)
+    # Here the written rows go to their buckets, so that each bucket stays one file.
+    stored, fresh = (
+        side.select(key, F.struct("*").alias(name))
+        for side, name in ((current, "_stored"), (written, "_written"))
+    )
+    final = F.coalesce("_written", "_stored").alias("_row")
+    return stored.join(fresh, key, "full").select(final).select("_row.*")
 
 
 def merge_log(current: DataFrame, run_winners: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -18,8 +18,7 @@ from meterlink.datasets import DATASETS, Dataset
 from meterlink.functions.exports import export_date
 from meterlink.operators.fingerprints import Tables, planned_writes
 from meterlink.operators.joins import lookup
-from meterlink.operators.merge import merge_runs
-from meterlink.plans.staging import current_table, parse_shards
+from meterlink.plans.staging import current_table, parse_shards, prepare_merge
 from meterlink.runtime import concurrently, materialize
 from meterlink.sinks.ledger import archive_starts, ensure_ledger, log_ends, log_starts, run_id_at
 from meterlink.sinks.quarantine import quarantine
@@ -180,8 +179,8 @@ def _merge_all(warehouse: Warehouse, stages: Tables, clock: datetime) -> DataFra
     currents = {dataset: current_table(warehouse, dataset) for dataset in stages}
 
     def merge(dataset: Dataset) -> None:
-        merged = merge_runs(currents[dataset], stages[dataset], dataset, clock)
-        warehouse.replace(dataset.current_table, merged)
+        if snapshot := prepare_merge(warehouse, dataset, stages[dataset], clock):
+            warehouse.commit(snapshot)
 
     def record_writes() -> DataFrame:
         log = planned_writes(currents, stages)

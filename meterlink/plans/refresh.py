@@ -12,9 +12,14 @@ from pyspark.sql import functions as F
 
 from meterlink.datasets import DATASETS, Dataset
 from meterlink.functions.exports import UNKNOWN_DATE, url_date
-from meterlink.operators.merge import merge_run
 from meterlink.operators.rollup import DEFAULT_RULE, CapacityRule
-from meterlink.plans.staging import ParsedShards, StageReport, current_table, parse_shards
+from meterlink.plans.staging import (
+    ParsedShards,
+    StageReport,
+    current_table,
+    parse_shards,
+    prepare_merge,
+)
 from meterlink.plans.summary import publish_views, rebuild_summary
 from meterlink.runtime import attempt_all, concurrently, scratch_scope
 from meterlink.sinks import ledger
@@ -48,6 +53,8 @@ class RefreshOptions:
         customer_table: The catalog table to publish the customer match for.
         customer_columns: The columns of that table to show in the match.
         capacity_rule: How the summary adds up power.
+        with_lists: Whether the summary and the match hold each meter's units as lists. Without,
+            the units go into a table of their own, and no location is too large.
         datasets: What to load, in the order of merging.
     """
 
@@ -60,6 +67,7 @@ class RefreshOptions:
     customer_table: str | None = None
     customer_columns: Sequence[str] = CUSTOMER_COLUMNS
     capacity_rule: CapacityRule = DEFAULT_RULE
+    with_lists: bool = True
     datasets: Sequence[Dataset] = DATASETS
 
 
@@ -139,8 +147,7 @@ def refresh(
             refuse = partial(quarantine, warehouse, parsed.scan.shards, inspection.archives)
             _, refused = concurrently(warehouse.spark, [merge, refuse])
             if not options.skip_summary:
-                rebuild_summary(warehouse, run.clock, export.export_date, options.capacity_rule)
-                publish_views(warehouse, options.customer_table, options.customer_columns)
+                _sum_up(warehouse, options, run, export.export_date)
         except Exception as error:
             _log_end(warehouse, run, str(error))
             raise
@@ -148,6 +155,11 @@ def refresh(
     return RunReport(run, export.export_date, parsed.reports, refused)
 
 
+def _sum_up(warehouse: Warehouse, options: RefreshOptions, run: Run, date: str | None) -> None:
+    rebuild_summary(warehouse, run.clock, date, options.capacity_rule, options.with_lists)
+    publish_views(warehouse, options.customer_table, options.customer_columns, options.with_lists)
+
+
 def _log_start(warehouse: Warehouse, run: Run, export: Export, inspection: Inspection) -> int:
     """Log one start per valid archive, or a bare one, and return the number of those archives."""
     ledger.ensure_ledger(warehouse)
@@ -178,16 +190,15 @@ def _merge(
         sound, fault = _sound_datasets(parsed.scan.shards, sound)
 
     def prepare(dataset: Dataset) -> Snapshot | None:
-        current, stage = current_table(warehouse, dataset), parsed.stage(dataset)
+        stage = parsed.stage(dataset)
         warehouse.ensure(dataset.stage_table, dataset.stage_schema)
         warehouse.clear(dataset.stage_table)
         if stage is None or dataset not in sound:
+            current_table(warehouse, dataset)
             return None
         if options.keep_stage:
             stage = warehouse.replace(dataset.stage_table, stage)
-        touch = options.touch_unchanged
-        merged = merge_run(current, stage, dataset, run.clock, touch_unchanged=touch)
-        return warehouse.prepare(dataset.current_table, merged)
+        return prepare_merge(warehouse, dataset, stage, run.clock, options.touch_unchanged)
 
     merges = attempt_all(warehouse.spark, [partial(prepare, d) for d in options.datasets])
     for dataset, merge in zip(sound, merges, strict=False):

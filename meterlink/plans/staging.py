@@ -16,7 +16,7 @@ from meterlink.operators.joins import union_all
 from meterlink.operators.merge import merge_runs
 from meterlink.runtime import concurrently, scratch_scope
 from meterlink.sinks.quarantine import quarantine
-from meterlink.sinks.warehouse import Warehouse
+from meterlink.sinks.warehouse import Snapshot, Warehouse
 from meterlink.sources.files import land_files
 from meterlink.sources.records import keyed_records, stage_rows
 from meterlink.sources.shards import ShardScan, limit_files, name_shards, scan_shards
@@ -84,6 +84,21 @@ def current_table(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
     return warehouse.read(dataset.current_table)
 
 
+def prepare_merge(
+    warehouse: Warehouse,
+    dataset: Dataset,
+    stage: DataFrame,
+    clock: datetime,
+    touch_unchanged: bool = False,
+) -> Snapshot | None:
+    """Write the current table as it is after merging the staged runs, unless they change nothing."""
+    current, table = current_table(warehouse, dataset), dataset.current_table
+    options = {"touch_unchanged": touch_unchanged, "bucketed": warehouse.is_bucketed(table)}
+    with scratch_scope(warehouse.spark):
+        merged = merge_runs(current, stage, dataset, clock, **options)
+        return None if merged is current else warehouse.prepare(table, merged)
+
+
 def merge_stage(
     warehouse: Warehouse,
     dataset: Dataset,
@@ -93,12 +108,12 @@ def merge_stage(
     keep_stage: bool = False,
 ) -> DataFrame:
     """Merge all runs in a dataset's stage into its current table, and return that as read back."""
-    current, stage = current_table(warehouse, dataset), warehouse.read(dataset.stage_table)
-    merged = merge_runs(current, stage, dataset, clock, touch_unchanged=touch_unchanged)
-    stored = warehouse.replace(dataset.current_table, merged)
+    stage = warehouse.read(dataset.stage_table)
+    if snapshot := prepare_merge(warehouse, dataset, stage, clock, touch_unchanged):
+        warehouse.commit(snapshot)
     if not keep_stage:
         warehouse.clear(dataset.stage_table)
-    return stored
+    return warehouse.read(dataset.current_table)
 
 
 def _stage_reports(

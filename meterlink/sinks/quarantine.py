@@ -19,7 +19,9 @@ _SCHEMA = (
 )
 
 
-def quarantine(warehouse: Warehouse, shards: DataFrame, archives: DataFrame | None = None) -> int:
+def quarantine(
+    warehouse: Warehouse, shards: DataFrame | None = None, archives: DataFrame | None = None
+) -> int:
     """Record the malformed among scanned shards and the invalid among inspected archives.
 
     Entries that are already there are not repeated, so a load may be replayed. Returns the
@@ -27,7 +29,10 @@ def quarantine(warehouse: Warehouse, shards: DataFrame, archives: DataFrame | No
     """
     warehouse.ensure(QUARANTINE, _SCHEMA)
     known = warehouse.read(QUARANTINE)
-    refused = [shards.where("state = 'malformed'").withColumn("problem", F.lit("malformed_shard"))]
+    refused = []
+    if shards is not None:
+        malformed = shards.where("state = 'malformed'")
+        refused.append(malformed.withColumn("problem", F.lit("malformed_shard")))
     if archives is not None:
         invalid = archives.where("NOT is_valid")
         refused.append(invalid.withColumn("problem", F.lit("invalid_archive")))

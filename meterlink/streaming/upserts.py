@@ -2,11 +2,7 @@
 
 The stored tables are the only state. A streamed row replaces a stored one only if it outranks it,
 so arrival order, batch boundaries and batches replayed after a crash cannot change the result.
-
-By default every batch rewrites its table. Where batches are small beside the table, pass a
-``rewrite_share``: batches are then only appended to a table of pending rows until these amount to
-that share of the table, so the cost of writing follows the stream and not the table's size.
-:func:`live_table` includes the pending rows.
+A batch is in the table and its views as soon as it ends, and one that changes nothing writes nothing.
 """
 
 from __future__ import annotations
@@ -21,13 +17,14 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from meterlink.datasets import DATASETS, Dataset
 from meterlink.functions.text import quoted
-from meterlink.operators.merge import contenders, last_winners, precedence, upsert
+from meterlink.operators.merge import last_winners, precedence, upsert
 from meterlink.plans.backfill import as_own_runs
 from meterlink.plans.staging import ParsedShards, parse_shards
 from meterlink.runtime import concurrently, scratch_scope
 from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Warehouse
-from meterlink.sources.archives import inspect_archives, land_archives
+from meterlink.sources.archives import archives_in_folder, inspect_archives, land_archives
+from meterlink.streaming.replay import catch_up
 
 # Marks the rows that a stream wrote. Any streamed row outranks one that was there before.
 STREAMED = "streamed"
@@ -47,7 +44,6 @@ def upsert_records(
     warehouse: Warehouse,
     dataset: Dataset,
     clock: datetime | None = None,
-    rewrite_share: float = 0,
 ) -> DataStreamWriter:
     """Apply a stream of staged records, so that each key ends as its winner in its latest run.
 
@@ -55,7 +51,7 @@ def upsert_records(
     """
     _ensure_current(warehouse, dataset)
     return records.writeStream.foreachBatch(
-        lambda batch, _: _apply(warehouse, dataset, batch, clock, rewrite_share)
+        lambda batch, _: _apply(warehouse, dataset, batch, clock)
     )
 
 
@@ -64,7 +60,6 @@ def ingest_archives(
     warehouse: Warehouse,
     datasets: Sequence[Dataset] = DATASETS,
     clock: datetime | None = None,
-    rewrite_share: float = 0,
 ) -> DataStreamWriter:
     """Load a stream of archives, each as a run; a key ends as the last fetched archive has it.
 
@@ -73,7 +68,7 @@ def ingest_archives(
 
     def merge(parsed: ParsedShards, dataset: Dataset) -> None:
         if (stage := parsed.stage(dataset)) is not None:
-            _apply(warehouse, dataset, stage, clock, rewrite_share)
+            _apply(warehouse, dataset, stage, clock)
 
     def load(batch: DataFrame, _: int) -> None:
         with scratch_scope(warehouse.spark):
@@ -88,10 +83,14 @@ def ingest_archives(
     return archives.writeStream.foreachBatch(load)
 
 
-def live_table(warehouse: Warehouse, dataset: Dataset, clock: datetime | None = None) -> DataFrame:
-    """A streamed current table as it will be once its pending rows are written."""
-    current, pending = warehouse.read(dataset.current_table), _pending(warehouse, dataset)
-    return current if pending is None else _upserted(current, pending, dataset, clock)
+def ingest_folder(warehouse: Warehouse, folder: str, checkpoint: str) -> None:
+    """Load the archives that have landed in a folder since the checkpoint, then stop."""
+    spark = warehouse.spark
+    catch_up(ingest_archives(archives_in_folder(spark, folder, stream=True), warehouse), checkpoint)
+    # A stream of files passes over the empty ones, which are failed downloads like any other.
+    with scratch_scope(spark):
+        empty = archives_in_folder(spark, folder).where("size_bytes = 0")
+        quarantine(warehouse, archives=inspect_archives(empty).archives)
 
 
 def _ensure_current(warehouse: Warehouse, dataset: Dataset) -> None:
@@ -99,32 +98,12 @@ def _ensure_current(warehouse: Warehouse, dataset: Dataset) -> None:
     warehouse.ensure(dataset.current_table, schema, dataset.key)
 
 
-def _apply(
-    warehouse: Warehouse,
-    dataset: Dataset,
-    batch: DataFrame,
-    clock: datetime | None,
-    rewrite_share: float,
-) -> None:
-    current, pending = warehouse.read(dataset.current_table), _pending(warehouse, dataset)
-    due = batch if pending is None else contenders(batch, dataset).unionByName(pending)
-    if rewrite_share and due.count() < rewrite_share * current.count():
-        warehouse.ensure(dataset.pending_table, dataset.stage_schema)
-        warehouse.append(dataset.pending_table, last_winners(batch, dataset))
-        return
-    warehouse.replace(dataset.current_table, _upserted(current, due, dataset, clock))
-    if pending is not None:
-        warehouse.clear(dataset.pending_table)
-
-
-def _pending(warehouse: Warehouse, dataset: Dataset) -> DataFrame | None:
-    table = dataset.pending_table
-    return warehouse.read(table) if warehouse.exists(table) else None
-
-
-def _upserted(
-    current: DataFrame, records: DataFrame, dataset: Dataset, clock: datetime | None
-) -> DataFrame:
-    incoming = last_winners(records, dataset).withColumn(STREAMED, F.lit(True))
+def _apply(warehouse: Warehouse, dataset: Dataset, batch: DataFrame, clock: datetime | None) -> None:
+    table, stamp = dataset.current_table, clock or datetime.now(UTC)
+    current, bucketed = warehouse.read(table), warehouse.is_bucketed(table)
+    incoming = last_winners(batch, dataset).withColumn(STREAMED, F.lit(True))
     outranks = outranks_stored(precedence(dataset))
-    return upsert(current, incoming, dataset.key, clock or datetime.now(UTC), outranks)
+    with scratch_scope(warehouse.spark):
+        merged = upsert(current, incoming, dataset.key, stamp, outranks, bucketed)
+        if merged is not current:
+            warehouse.replace(table, merged)

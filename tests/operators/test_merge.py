@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from meterlink.datasets import CONNECTIONS, SAN
-from meterlink.operators.merge import merge_run, merge_runs
+from meterlink.operators.merge import merge_runs
 from meterlink.queries.workspace import CLOCK
 from meterlink.sources.tables import read_table
 from tests.support.compare import assert_rows, rows_of
@@ -23,7 +23,7 @@ def test_one_pass_equals_merging_run_by_run(tables, touch):
     at_once = merge_runs(current, stage.repartition(5), CONNECTIONS, CLOCK, touch_unchanged=touch)
     for run_id in RUNS:
         run = stage.where(stage.run_id == run_id)
-        current = merge_run(current, run, CONNECTIONS, CLOCK, touch_unchanged=touch)
+        current = merge_runs(current, run, CONNECTIONS, CLOCK, touch_unchanged=touch)
     assert_rows(at_once, rows_of(current))
 
 
@@ -31,7 +31,7 @@ def test_merging_the_last_run_again_changes_nothing(tables):
     current, stage = tables
     merged = merge_runs(current, stage, CONNECTIONS, CLOCK)
     last_run = stage.where(stage.run_id == RUNS[-1])
-    assert_rows(merge_run(merged, last_run, CONNECTIONS, CLOCK + timedelta(1)), rows_of(merged))
+    assert merge_runs(merged, last_run, CONNECTIONS, CLOCK + timedelta(1)) is merged
 
 
 def test_no_key_vanishes_and_columns_of_the_table_alone_survive(tables):

@@ -1,18 +1,34 @@
 """What the backfill, the stage, the incremental summary and the typed tables leave behind."""
 
-from meterlink.datasets import CONNECTIONS, MATCH_DATASETS
+from meterlink.datasets import CONNECTIONS, MATCH_DATASETS, SOLAR_UNITS
+from meterlink.operators.rollup import ID_LISTS, UNIT_LISTS
 from meterlink.plans.backfill import backfill_archives, backfill_exports
+from meterlink.plans.refresh import RefreshOptions, refresh
 from meterlink.plans.staging import StageReport, merge_stage, stage_xml_files
-from meterlink.plans.summary import SUMMARY, rebuild_summary, refresh_summary
+from meterlink.plans.summary import (
+    METER_UNITS,
+    SUMMARY,
+    publish_customer_match,
+    rebuild_summary,
+    refresh_summary,
+)
 from meterlink.plans.typed_tables import UNREADABLE_UNITS, store_typed_units
 from meterlink.queries.workspace import CLOCK, warehouse_over
 from meterlink.registry import Registry
 from meterlink.sinks.ledger import RUN_LEDGER
 from meterlink.sinks.quarantine import QUARANTINE
 from meterlink.sources.shards import shards_in_folder
+from meterlink.sources.tables import CUSTOMERS
 from tests.support.compare import assert_rows, rows_of
-from tests.support.exports import archive, downloads
-from tests.support.worked_example import FEBRUARY, JANUARY, JANUARY_MEMBERS
+from tests.support.exports import archive, downloads, export_url, shard
+from tests.support.worked_example import (
+    FEBRUARY,
+    FIRST_RUN,
+    JANUARY,
+    JANUARY_MEMBERS,
+    SECOND_RUN,
+    unit,
+)
 
 
 def ledger(warehouse):
@@ -70,6 +86,43 @@ def test_an_incremental_summary_equals_a_full_rebuild(spark, typical):
     assert_rows(rebuild_summary(warehouse, CLOCK, "20250301"), refreshed)
 
 
+def test_an_incremental_summary_takes_in_runs_with_different_clocks(spark, warehouse):
+    refresh(warehouse, downloads(spark, JANUARY), run=FIRST_RUN)
+    before = Registry(warehouse.read).currents(MATCH_DATASETS)
+    members = {"EinheitenSolar_1.xml": shard(SOLAR_UNITS, unit("SEE3", "SEL2", "50"))}
+    for export, run in ((FEBRUARY, SECOND_RUN), ((export_url("20240301"), archive(members)), None)):
+        refresh(warehouse, downloads(spark, export), None, RefreshOptions(skip_summary=True), run)
+
+    changes = refresh_summary(warehouse, before, CLOCK).select("melo", "change")
+    assert_rows(changes, [("M2", "changed"), ("M3", "changed"), ("M5", "removed"), ("M9", "added")])
+    refreshed = warehouse.read(SUMMARY)
+    assert_rows(refreshed.select("export_date").distinct(), [("20240301",)])
+    assert_rows(rebuild_summary(warehouse, CLOCK), rows_of(refreshed))
+
+
+def test_the_summary_without_lists_holds_the_same_facts(spark, folder):
+    full, flat = (warehouse_over(spark, folder, MATCH_DATASETS, CUSTOMERS) for _ in range(2))
+    summary = rebuild_summary(full, CLOCK, "20250301")
+    totals = rebuild_summary(flat, CLOCK, "20250301", with_lists=False)
+    assert not flat.exists(SUMMARY)
+    assert_rows(totals, rows_of(summary.drop(*ID_LISTS, *UNIT_LISTS)))
+
+    listed = summary.selectExpr("melo", "explode(concat(raw_solar_list, raw_storage_list))")
+    assert_rows(flat.read(METER_UNITS).select("melo", "unit_id"), rows_of(listed))
+    assert_rows(
+        publish_customer_match(flat, flat.name(CUSTOMERS), with_lists=False),
+        rows_of(publish_customer_match(full, full.name(CUSTOMERS)).drop(*UNIT_LISTS)),
+    )
+
+
+def test_loading_the_same_export_again_writes_no_snapshot(spark, warehouse):
+    snapshots = []
+    for run in (FIRST_RUN, SECOND_RUN):
+        refresh(warehouse, downloads(spark, JANUARY), None, RefreshOptions(skip_summary=True), run)
+        snapshots.append([warehouse.path(dataset.current_table) for dataset in MATCH_DATASETS])
+    assert snapshots[0] == snapshots[1]
+
+
 def test_unreadable_values_are_kept_as_text(spark, warehouse, messy):
     units = Registry.in_folder(spark, messy).raw_units
     typed = store_typed_units(warehouse, units)

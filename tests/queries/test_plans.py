@@ -5,11 +5,13 @@ import re
 import pytest
 
 from meterlink.datasets import CONNECTIONS, SAN, SEL, UNIT_ID
-from meterlink.operators.merge import merge_run, merge_runs
+from meterlink.operators import merge
+from meterlink.operators.merge import last_winners, merge_runs, precedence, upsert
 from meterlink.queries.catalog import QUERIES
 from meterlink.queries.workspace import CLOCK
 from meterlink.sources.tables import read_table
-from tests.support.frames import plan_of, settings
+from meterlink.streaming.upserts import STREAMED, outranks_stored
+from tests.support.frames import SKEW_AT_TEST_SIZE, plan_of, settings, shuffled_columns
 
 
 def columns_read(rows):
@@ -45,12 +47,34 @@ def test_shuffles_of_queries(spark, typical, name, shuffles):
     assert plan_of(QUERIES[name](spark, typical)).count("Exchange") == shuffles
 
 
-@pytest.mark.parametrize(("merge", "shuffles"), [(merge_run, 2), (merge_runs, 3)])
-def test_a_merge_reduces_repeated_keys_before_it_shuffles(spark, typical, merge, shuffles):
+def test_a_small_merge_copies_the_current_table_without_shuffling_it(spark, typical):
     current, stage = (read_table(spark, typical, t) for t in ("cur_connections", "stg_connections"))
-    plan = plan_of(merge(current, stage, CONNECTIONS, CLOCK))
-    assert plan.count("Exchange") == shuffles
-    assert "partial_max" in plan
+    merged = merge_runs(current, stage, CONNECTIONS, CLOCK)
+    assert shuffled_columns(merged, "cur_connections") == []
+    assert len(shuffled_columns(merged, "stg_connections")) == 1
+    assert "partial_max" in plan_of(merged)
+
+    current = current.selectExpr("*", f"boolean(NULL) AS {STREAMED}")
+    batch, outranks = last_winners(stage, CONNECTIONS), outranks_stored(precedence(CONNECTIONS))
+    streamed = upsert(current, batch, SAN, CLOCK, outranks)
+    assert streamed is not current and shuffled_columns(streamed, "cur_connections") == []
+
+
+def test_a_merge_decides_without_the_stored_business_columns(spark, typical, monkeypatch):
+    decisions, store = [], merge.materialize_counted
+    monkeypatch.setattr(
+        merge, "materialize_counted", lambda rows, name: decisions.append(rows) or store(rows, name)
+    )
+    current, stage = (read_table(spark, typical, t) for t in ("cur_connections", "stg_connections"))
+    merge_runs(current, stage, CONNECTIONS, CLOCK)
+    with settings(spark, SKEW_AT_TEST_SIZE):
+        shuffled = shuffled_columns(*decisions, "cur_connections")
+    assert shuffled == [{SAN, "record_hash", "created_at_utc"}]
+
+
+def test_the_match_shuffles_the_customers_once(spark, typical):
+    with settings(spark, SKEW_AT_TEST_SIZE):
+        assert len(shuffled_columns(QUERIES["customer_match"](spark, typical), "crm_customers")) == 1
 
 
 @pytest.mark.parametrize("name", ["match_review_sample", "storage_leads"])

@@ -2,17 +2,19 @@
 
 import os
 import uuid
+from datetime import timedelta
 
 import pytest
 
 from meterlink.datasets import CONNECTIONS, SAN
-from meterlink.operators.merge import merge_run, merge_runs
+from meterlink.operators.merge import merge_runs
 from meterlink.plans.staging import current_table, merge_stage
 from meterlink.queries.workspace import CLOCK
-from meterlink.sinks.warehouse import KEPT_SNAPSHOTS, Warehouse
+from meterlink.runtime import scratch_scope
+from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.tables import read_table
 from tests.support.compare import assert_rows, rows_of
-from tests.support.frames import frame, plan_of
+from tests.support.frames import frame, shuffled_columns
 
 
 def reopened(warehouse):
@@ -60,7 +62,37 @@ def test_readers_see_only_committed_snapshots(spark, warehouse):
     assert_rows(earlier, [(0,), (1,), (2,)])
 
 
-def test_only_its_own_old_snapshots_are_removed(spark, tmp_path):
+def test_an_open_reader_outlasts_any_number_of_commits(spark, warehouse):
+    reader = warehouse.replace("t", spark.range(3))
+    for size in range(10):
+        warehouse.replace("t", spark.range(size))
+    warehouse.clear("t")
+    assert_rows(reader, [(0,), (1,), (2,)])
+
+
+@pytest.mark.parametrize("name", ["tables", "100% of the tables"])
+def test_an_append_leaves_attached_data_alone(spark, tmp_path, name):
+    given = str(tmp_path / "given")
+    spark.range(2).write.parquet(given)
+    warehouse = at(spark, tmp_path / name)
+    warehouse.attach("t", given, "id bigint")
+    warehouse.append("t", spark.range(5))
+    copy = warehouse.path("t")
+    warehouse.append("t", spark.range(1))
+    assert (spark.read.parquet(given).count(), warehouse.read("t").count()) == (2, 8)
+    assert warehouse.path("t") == copy
+
+
+def test_a_scratch_database_goes_with_its_scope_and_attached_data_stays(spark, tmp_path):
+    spark.range(2).write.parquet(given := str(tmp_path / "given"))
+    with scratch_scope(spark):
+        warehouse = Warehouse.scratch(spark)
+        warehouse.attach("t", given, "id bigint")
+    assert not spark.catalog.databaseExists(warehouse.database)
+    assert spark.read.parquet(given).count() == 2
+
+
+def test_only_its_own_old_snapshots_expire(spark, tmp_path):
     given = str(tmp_path / "given")
     spark.range(2).write.parquet(given)
     earlier_job = at(spark, tmp_path / "tables")
@@ -68,9 +100,11 @@ def test_only_its_own_old_snapshots_are_removed(spark, tmp_path):
     earlier_job.replace("t", spark.range(3))
 
     warehouse = reopened(earlier_job)
-    for size in range(KEPT_SNAPSHOTS + 2):
+    for size in range(5):
         warehouse.replace("t", spark.range(size))
-    assert len(list((tmp_path / "tables" / "t").iterdir())) == KEPT_SNAPSHOTS + 1
+    assert [warehouse.expire(timedelta(hours=hours)) for hours in (1, 0, 0)] == [0, 4, 0]
+    assert len(list((tmp_path / "tables" / "t").iterdir())) == 2
+    assert warehouse.read("t").count() == 4
     warehouse.clear("t")
     assert warehouse.read("t").isEmpty() and reopened(warehouse).read("t").isEmpty()
     assert (spark.read.parquet(given).count(), earlier_job.read("t").count()) == (2, 3)
@@ -86,7 +120,8 @@ def test_a_bucketed_table_is_merged_without_being_shuffled(spark, tmp_path, mess
     assert_rows(stored, expected)
     assert len(stored.inputFiles()) <= 8
     assert stored.where(stored[SAN] == "SAN7").count() == 1
-    assert plan_of(merge_run(stored, stage, CONNECTIONS, CLOCK)).count("Exchange") == 1
+    merged = merge_runs(stored, stage, CONNECTIONS, CLOCK, touch_unchanged=True, bucketed=True)
+    assert shuffled_columns(merged, CONNECTIONS.current_table) == []
 
 
 def test_attached_paths_mean_what_they_mean_to_a_reader(spark, warehouse, tmp_path):

@@ -1,23 +1,61 @@
-"""Small batches that wait before the current table is rewritten."""
+"""What the upserting streams leave in the warehouse after each batch."""
 
-from meterlink.datasets import CONNECTIONS
-from meterlink.queries.statements import statements
-from meterlink.queries.workspace import CLOCK, warehouse_over
-from meterlink.sources.tables import read_table
+from meterlink.datasets import CONNECTIONS, SOLAR_UNITS
+from meterlink.plans.refresh import refresh
+from meterlink.plans.summary import UNMETERED_VIEW, rebuild_summary
+from meterlink.queries import streams
+from meterlink.queries.workspace import CLOCK
+from meterlink.sources.tables import SCHEMAS
+from meterlink.streaming import monitors
+from meterlink.streaming.capacity import METER_CAPACITY, track_meter_capacity
 from meterlink.streaming.replay import replay
-from meterlink.streaming.upserts import STREAMED, live_table, upsert_records
-from tests.support.compare import assert_matches_sql
+from meterlink.streaming.upserts import upsert_records
+from tests.support.compare import assert_rows, rows_of
+from tests.support.exports import downloads
+from tests.support.frames import frame
+from tests.support.worked_example import FIRST_RUN, JANUARY, unit
 
 
-def test_deferred_batches_spare_rewrites_and_lose_nothing(spark, typical):
-    warehouse, locations = warehouse_over(spark, typical, [CONNECTIONS]), []
+def deliver(spark, dataset, record, job):
+    """Stream one record through a job that starts from a new checkpoint."""
+    staged = [("20240115_000000_cccccc", "20240115", "file.xml", *record)]
+    replay(frame(spark, SCHEMAS[dataset.stage_table], staged), job, deliveries=1)
 
+
+def test_a_batch_is_visible_at_once_and_its_repetition_writes_nothing(spark, warehouse):
     def job(stream):
-        locations.append(warehouse.path(CONNECTIONS.current_table))
-        return upsert_records(stream, warehouse, CONNECTIONS, CLOCK, rewrite_share=1.5)
-
-    # Each of the three batches is a little larger than the table, so only the second rewrites it.
-    replay(read_table(spark, typical, CONNECTIONS.stage_table), job)
-    assert locations[0] == locations[1] != locations[2] == warehouse.path(CONNECTIONS.current_table)
-    live = live_table(warehouse, CONNECTIONS, CLOCK).drop(STREAMED)
-    assert_matches_sql(live, typical, statements()["stream_upsert_connections"])
+        return upsert_records(stream, warehouse, CONNECTIONS)
+
+    refresh(warehouse, downloads(spark, JANUARY), run=FIRST_RUN)
+    deliver(spark, CONNECTIONS, ("SAN9", "SEL1", None), job)
+    assert warehouse.read(CONNECTIONS.current_table).count() == 8
+    assert_rows(warehouse.read(UNMETERED_VIEW), [("SEL4", "SAN6"), ("SEL1", "SAN9")])
+
+    snapshot = warehouse.path(CONNECTIONS.current_table)
+    deliver(spark, CONNECTIONS, ("SAN9", "SEL1", None), job)
+    assert warehouse.path(CONNECTIONS.current_table) == snapshot
+
+
+def test_totals_after_a_new_checkpoint_equal_a_rebuild(spark, warehouse):
+    refresh(warehouse, downloads(spark, JANUARY), run=FIRST_RUN)
+    for record in (unit("SEE7", "SEL3", "10"), unit("SEE8", "SEL3", "7")):
+        deliver(spark, SOLAR_UNITS, record, lambda rows: track_meter_capacity(rows, warehouse))
+        deliver(spark, SOLAR_UNITS, record, lambda rows: upsert_records(rows, warehouse, SOLAR_UNITS))
+
+    columns = ("melo", "solar_units", "double(total_solar_kwp)")
+    rebuilt = rows_of(rebuild_summary(warehouse, CLOCK).selectExpr(*columns))
+    assert ("M3", 2, 17.0) in rebuilt
+    assert_rows(warehouse.read(METER_CAPACITY).selectExpr(*columns), rebuilt)
+
+
+def test_a_monitor_leaves_the_settings_of_the_session_alone(spark, messy, monkeypatch):
+    seen, monitor = set(), monitors.monitor_runs
+
+    def watched(events, warehouse):
+        sessions = (spark, events.sparkSession)
+        seen.add(tuple(session.conf.get("spark.sql.shuffle.partitions") for session in sessions))
+        return monitor(events, warehouse)
+
+    monkeypatch.setattr(monitors, "monitor_runs", watched)
+    streams.stream_run_monitor(spark, messy)
+    assert seen == {("8", str(monitors.STATE_PARTITIONS))}

@@ -49,6 +49,21 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue().partition("== Initial Plan ==")[0]
 
 
+def shuffled_columns(rows: DataFrame, path_part: str) -> list[set[str]]:
+    """For each shuffle above a scan of files with this in their path, the columns scanned."""
+
+    def walk(node, shuffles: int) -> Iterator[set[str]]:
+        if node.nodeName().startswith("Scan parquet"):
+            if path_part in node.relation().location().rootPaths().toString():
+                yield from [set(node.requiredSchema().fieldNames())] * shuffles
+        elif node.nodeName() != "BroadcastExchange":
+            for child in map(node.children().apply, range(node.children().size())):
+                yield from walk(child, shuffles + (node.nodeName() == "Exchange"))
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        return list(walk(rows.select("*")._jdf.queryExecution().executedPlan(), 0))
+
+
 def failing_once(rows: DataFrame) -> DataFrame:
     """The same rows, from tasks whose first attempt dies after handing all of them on."""
 
