@@ -39,6 +39,8 @@ _CODE_POINT_BITS = 21
 _CLUSTERING_STEPS = 10
 # Texts are compared with others of about their length: band b has 2^b letters or more.
 _LENGTH_BANDS = 32
+# One quoted phrase can dominate a text shorter than this, so its threshold falls by up to half.
+_RELIABLE_LETTERS = 200
 
 
 @dataclass(frozen=True)
@@ -151,7 +153,8 @@ class _Classifier:
         )
         nearest, scores = cosines.argmax(axis=0), cosines.max(axis=0).astype(float).clip(0, 1)
         bands = np.log2(np.maximum(letters, 1)).astype(int)
-        rejected = (letters == 0) | (scores < model.least_scores[nearest, bands])
+        least = model.least_scores[nearest, bands] * (letters / _RELIABLE_LETTERS).clip(0.5, 1)
+        rejected = (letters == 0) | (scores < least)
         names = np.where(letters == 0, UNDETERMINED, model.languages[nearest])
         return names, scores, letters, rejected
 
