@@ -7,8 +7,8 @@ from collections.abc import Iterable, Iterator
 from contextlib import suppress
 from itertools import takewhile
 from operator import attrgetter
-from typing import BinaryIO
-from xml.etree.ElementTree import Element, ParseError, XMLPullParser
+from typing import BinaryIO, NamedTuple
+from xml.etree.ElementTree import Element, ParseError, TreeBuilder, XMLParser, XMLPullParser
 from xml.parsers import expat
 
 from meterlink.sources.files import READ_BYTES
@@ -22,7 +22,7 @@ _CHUNK_BYTES = 32 * 1024
 
 OUTLINE_SCHEMA = (
     "state string, error string, own_tag string, own_tag_count bigint, "
-    "root_tag string, fills_sample boolean, elements map<string, bigint>"
+    "fills_sample boolean, elements map<string, bigint>"
 )
 
 
@@ -39,9 +39,10 @@ LOCAL_NAME = _LocalNames()
 class Document:
     """One pass over XML text, which gives its elements in batches, in the order they end.
 
-    Every batch but the last is emptied once the next is asked for. Afterwards ``outline`` says
-    whether the text was ``ok``, ``childless`` or ``malformed``. A fault only ends the pass, so the
-    batches before it must not be trusted until then.
+    A batch is emptied and detached once the next is asked for, so memory does not grow with the
+    number of records. Afterwards ``outline`` says whether the text was ``ok``, ``childless`` or
+    ``malformed``. A fault only ends the pass, so the batches before it must not be trusted until
+    then.
     """
 
     def __init__(self, chunks: Iterable[bytes]) -> None:
@@ -49,25 +50,30 @@ class Document:
         self.outline: dict[str, object] = {}
 
     def __iter__(self) -> Iterator[list[Element]]:
-        names, sample, batch = Counter(), [], []
+        # Below an element of our own, the root can be reached before it ends.
+        builder = TreeBuilder()
+        holder = builder.start("", {})
+        names, sample, sampled_children, pruned = Counter(), [], None, {}
         try:
-            for following in filter(None, self._parse()):
-                if batch:
-                    yield batch
+            for batch in filter(None, self._parse(builder)):
+                names.update(map(attrgetter("tag"), batch))
+                if sampled_children is None:
+                    sample += batch
+                    sampled_children = _sampled_children(holder[0], sample)
+                    sample = sample if sampled_children is None else []
+                yield batch
                 # Of an element that has ended, its parent needs only the name and the text.
                 for parent in filter(len, batch):
                     del parent[:]
-                batch = following
-                names.update(map(attrgetter("tag"), batch))
-                sample += batch[: _SAMPLE_ELEMENTS - len(sample)]
+                if sampled_children is not None:
+                    pruned = _detach_finished(holder[0], pruned)
         except (ParseError, LookupError, ValueError) as error:
             self.outline = {"state": "malformed", "error": str(error)}
         else:
-            self.outline = _outline(batch[-1], sample, names)
-            yield batch
+            self.outline = _outline(sampled_children, names)
 
-    def _parse(self) -> Iterator[list[Element]]:
-        parser = XMLPullParser()
+    def _parse(self, builder: TreeBuilder) -> Iterator[list[Element]]:
+        parser = XMLPullParser(_parser=XMLParser(target=builder))
         for chunk in self._chunks:
             parser.feed(chunk)
             yield [element for _, element in parser.read_events()]
@@ -75,21 +81,43 @@ class Document:
         yield [element for _, element in parser.read_events()]
 
 
-def _outline(root: Element, sample: list[Element], names: Counter) -> dict[str, object]:
-    children, fills_sample = root[:], names.total() - 1 > _SAMPLE_ELEMENTS
-    if fills_sample:
-        children = children[: len(list(takewhile(set(sample).__contains__, children))) + 1]
-    commonest = Counter(LOCAL_NAME[child.tag] for child in children).most_common(1)
-    own_tag, own_tag_count = commonest[0] if commonest else (None, None)
+def _sampled_children(root: Element, ended: list[Element]) -> Counter | None:
+    """The names of the root's children that start within the sample, once that is complete."""
+    if len(ended) <= _SAMPLE_ELEMENTS and ended[-1] is not root:
+        return None
+    within = takewhile(set(ended[:_SAMPLE_ELEMENTS]).__contains__, root)
+    return Counter(LOCAL_NAME[child.tag] for child in root[: len(list(within)) + 1])
+
+
+def _detach_finished(root: Element, pruned: dict[Element, tuple]) -> dict[Element, tuple]:
+    """Drop from the open elements all children that cannot change their :func:`tag_values`.
+
+    Those are the ones without text, beyond the two that show that a tag repeats. ``pruned`` holds,
+    from the call before, how many children of each open element are dealt with, and their names.
+    """
+    parent, progress = root, {}
+    while len(parent):
+        done, seen = pruned.get(parent) or (0, Counter())
+        kept = []
+        for child in parent[done:-1]:
+            if seen[child.tag] < 2 or child.text and not child.text.isspace():
+                seen[child.tag] += 1
+                kept.append(child)
+        parent[done:-1] = kept
+        progress[parent], parent = (done + len(kept), seen), parent[-1]
+    return progress
+
+
+def _outline(sampled_children: Counter, names: Counter) -> dict[str, object]:
+    ((own_tag, own_tag_count),) = sampled_children.most_common(1) or [(None, None)]
     elements = Counter()
     for name, count in names.items():
         elements[LOCAL_NAME[name]] += count
     return {
-        "state": "ok" if children else "childless",
+        "state": "ok" if sampled_children else "childless",
         "own_tag": own_tag,
         "own_tag_count": own_tag_count,
-        "root_tag": LOCAL_NAME[root.tag],
-        "fills_sample": fills_sample,
+        "fills_sample": names.total() - 1 > _SAMPLE_ELEMENTS,
         "elements": elements,
     }
 
@@ -115,13 +143,13 @@ def read_whole(stream: BinaryIO) -> Iterator[bytes]:
 
 
 def read_piece(stream: BinaryIO, size: int, piece: int, pieces: int) -> Iterator[bytes]:
-    """The chunks of one share of a file, framed by the root's tags as a document of its own.
+    """The chunks of one share of a file, framed by the tags around its records as a document.
 
     Shares meet where a record seems to end. That is a guess, but one that proves itself: after a
-    cut inside a comment, a value or a deeper element, the root's end tag is not well-formed. So
-    if all pieces are well-formed, the file is, and they hold exactly its records.
+    cut inside a comment, a value or any other element, the frame's end tags are not well-formed.
+    So if all pieces are well-formed, the file is, and they hold exactly its records.
     """
-    opening, record_end, closing = _frame(stream.read(READ_BYTES))
+    opening, record_end, closing, _ = _frame(stream.read(READ_BYTES))
     own, following, beyond = (size * (piece + step) // pieces for step in range(3))
     start = _after(stream, record_end, own, following) if piece else 0
     stop = _after(stream, record_end, following, beyond)
@@ -134,24 +162,59 @@ def read_piece(stream: BinaryIO, size: int, piece: int, pieces: int) -> Iterator
         yield closing
 
 
-def _frame(head: bytes) -> tuple[bytes, bytes, bytes]:
-    """A file's bytes up to the root's first child, its usual child's end tag and its root's."""
-    parser, path, starts = expat.ParserCreate(), [], []
+def frame_tags(stream: BinaryIO) -> list[str]:
+    """The names of the elements that :func:`read_piece` repeats around every piece of a file."""
+    stream.seek(0)
+    with suppress(ParseError):
+        return [name.rpartition(":")[2] for name in _frame(stream.read(READ_BYTES)).names]
+    return []
+
 
-    def enter(name: str, _attributes: dict) -> None:
-        if len(path) < 2:
-            starts.append((parser.CurrentByteIndex, name))
-        path.append(name)
+class _Frame(NamedTuple):
+    opening: bytes
+    record_end: bytes
+    closing: bytes
+    names: list[str]
+
+
+class _Node(NamedTuple):
+    name: str
+    start: int
+    binds_prefix: bool
+    children: list[_Node]
+
+
+def _frame(head: bytes) -> _Frame:
+    """The tags around the records, and a record's end tag, as the start of a file shows them."""
+    parser, path = expat.ParserCreate(), [_Node("", 0, False, [])]
+    roots = path[0].children
+
+    def enter(name: str, attributes: dict) -> None:
+        binds_prefix = any(attribute.startswith("xmlns:") for attribute in attributes)
+        path.append(_Node(name, parser.CurrentByteIndex, binds_prefix, []))
+        path[-2].children.append(path[-1])
 
     parser.StartElementHandler, parser.EndElementHandler = enter, lambda _: path.pop()
     with suppress(expat.ExpatError, LookupError, ValueError):
         parser.Parse(head)
-    if len(starts) < 2:
+    if not roots or not roots[0].children:
         raise ParseError("no record near the start of the file to cut it by")
-    (root_at, root), *children = starts
-    encoding = {b"<\0": "utf-16-le", b"\0<": "utf-16-be"}.get(head[root_at : root_at + 2], "utf-8")
-    ((usual, _),) = Counter(name for _, name in children).most_common(1)
-    return head[: children[0][0]], f"</{usual}>".encode(encoding), f"</{root}>".encode(encoding)
+
+    # The records are the children of the open element that has the most. A wrapper that binds a
+    # prefix cannot be repeated, since a later one of the same name might not bind it.
+    around = [roots[0], *takewhile(lambda node: not node.binds_prefix, path[2:])]
+    counts = [len(node.children) for node in around]
+    root, *wrappers = around = around[: counts.index(max(counts)) + 1]
+    ((usual, _),) = Counter(child.name for child in around[-1].children).most_common(1)
+    marker = head[root.start : root.start + 2]
+    encoding = {b"<\0": "utf-16-le", b"\0<": "utf-16-be"}.get(marker, "utf-8")
+    start_tags = [head[wrapper.start : wrapper.children[0].start] for wrapper in wrappers]
+    return _Frame(
+        opening=b"".join([head[: root.children[0].start], *start_tags]),
+        record_end=f"</{usual}>".encode(encoding),
+        closing="".join(f"</{node.name}>" for node in reversed(around)).encode(encoding),
+        names=[node.name for node in around],
+    )
 
 
 def _after(stream: BinaryIO, marker: bytes, start: int, stop: int) -> int:

@@ -1,11 +1,14 @@
 """The XML reader that runs inside tasks. All documents are made up, the broken ones included."""
 
 import io
+import sys
+from unittest.mock import patch
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from meterlink.sources import xml_stream
 from meterlink.sources.xml_stream import (
     LOCAL_NAME,
     TAG_SAMPLE_EVENTS,
@@ -81,6 +84,20 @@ def test_only_children_that_start_within_the_sample_count(sampled, expected):
     assert (found["own_tag"], found["own_tag_count"]) == expected
 
 
+@pytest.mark.parametrize("wrapper", ["", "<G>"])
+def test_memory_does_not_grow_with_the_number_of_records(wrapper):
+    thousand = b"<R><A>1</A></R>\n" * 1_000
+    chunks = [f"<Root>{wrapper}".encode(), *[thousand] * 2_000]
+    held = [sys.getallocatedblocks() for _ in Document(chunks)]
+    assert max(held[250:]) <= min(held[250:]) + 5_000
+
+
+def test_a_long_record_keeps_its_values_while_its_children_are_detached():
+    inner = "<R><A>inner</A></R>" * TAG_SAMPLE_EVENTS
+    text = f"<R><A>1</A>{inner}<A/><A>2</A><A/>{inner}<A>3</A><B/></R>"
+    assert read(read_whole(io.BytesIO(text.encode())))[1][-1] == {"A": "1|2|3", "R": "", "B": ""}
+
+
 def in_pieces(content, pieces):
     return [read(read_piece(io.BytesIO(content), len(content), n, pieces)) for n in range(pieces)]
 
@@ -94,6 +111,14 @@ def test_an_ordinary_file_is_cut_into_even_pieces(encoding):
     assert all(state == "ok" and 4280 < len(records) < 4290 for state, records in pieces)
 
 
+def test_wrapped_records_are_cut_at_their_own_tag():
+    body = "".join(f"<R><A>{number:05d}</A></R>" for number in range(15_000))
+    content = f"<Root><Head><R><A>once</A></R></Head><G>{body}</G><G>{body}</G><End/></Root>".encode()
+    pieces = in_pieces(content, 5)
+    assert [record for _, records in pieces for record in records] == read([content])[1]
+    assert all(state == "ok" and 5990 < len(records) < 6010 for state, records in pieces)
+
+
 TRAPS = [
     "<!-- </R><R><A>hidden</A></R> -->",
     "<R><A><![CDATA[</R><R><A>quoted</A></R>]]></A></R>",
@@ -103,18 +128,23 @@ TRAPS = [
     "</R>",
     "<R>",
     "</Root><Root>",
+    "</G><G>",
+    "<n:R/>",
 ]
 
 
-@settings(max_examples=300, deadline=None, database=None, derandomize=True)
+@settings(max_examples=1_000, deadline=None, database=None, derandomize=True)
 @given(
     parts=st.lists(st.sampled_from(TRAPS + [f"<R><A>{n}</A></R>" for n in range(30)]), max_size=25),
     ending=st.sampled_from(["</Root>"] * 4 + ["</Root><!-- </R> -->", "</Root>x", ""]),
     pieces=st.integers(2, 9),
+    wrapper=st.sampled_from(["{}", "{}", "<G>{}</G>", "<G xmlns:n='urn:n'>{}</G>"]),
+    head=st.sampled_from([90, 4_096]),
 )
-def test_well_formed_pieces_always_stand_for_the_file(parts, ending, pieces):
-    content = f"<Root>{''.join(parts)}{ending}".encode()
-    found = in_pieces(content, pieces)
+def test_well_formed_pieces_always_stand_for_the_file(parts, ending, pieces, wrapper, head):
+    content = f"<Root>{wrapper.format(''.join(parts))}{ending}".encode()
+    with patch.object(xml_stream, "READ_BYTES", head):
+        found = in_pieces(content, pieces)
     if all(state != "malformed" for state, _ in found):
         state, records = read([content])
         assert state != "malformed"
