@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.sql import Column
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 LINEAGE = ("run_id", "export_date", "source_file")
@@ -23,6 +24,18 @@ def table_schema(columns: Iterable[str]) -> StructType:
     )
 
 
+@dataclass(frozen=True)
+class Computed:
+    """A column that a Spark expression derives from some tags of a record, stored as text.
+
+    ``compute`` gets one column name per tag; the value is null if the record lacks that tag. A
+    record has a computed key if one of the key's tags is filled and the result is not blank.
+    """
+
+    tags: Sequence[str]
+    compute: Callable[..., Column]
+
+
 @dataclass(frozen=True, eq=False)
 class Dataset:
     """One kind of record in an export.
@@ -32,23 +45,23 @@ class Dataset:
         prefix: How the base names of its XML files start, in exact case.
         table: The stem of its tables' names.
         fields: Its business columns in hash order, the key first, each with the XML tags that
-            may hold it. Tags are tried left to right.
+            may hold it, which are tried left to right, or with how it is :class:`Computed`.
     """
 
     name: str
     prefix: str
     table: str
-    fields: Mapping[str, Sequence[str]]
+    fields: Mapping[str, Sequence[str] | Computed]
 
     def __post_init__(self) -> None:
         if not self.fields:
             raise ValueError(f"dataset {self.name} declares no columns")
-        for column, tags in self.fields.items():
+        for column in self.fields:
             if not (column.isascii() and column.isidentifier()):
                 raise ValueError(f"column {column!r} may have only letters, digits and underscores")
             if column.lower() in AUDIT_COLUMNS:
                 raise ValueError(f"{column} is reserved for lineage")
-            if isinstance(tags, str) or not tags:
+            if isinstance(tags := self.tags_of(column), str) or not tags:
                 raise ValueError(f"{column} needs a list of at least one XML tag")
 
     @property
@@ -61,7 +74,15 @@ class Dataset:
 
     @property
     def tags(self) -> list[str]:
-        return list(dict.fromkeys(tag for tags in self.fields.values() for tag in tags))
+        return list(dict.fromkeys(tag for column in self.fields for tag in self.tags_of(column)))
+
+    @property
+    def computed_columns(self) -> list[str]:
+        return [column for column, field in self.fields.items() if isinstance(field, Computed)]
+
+    def tags_of(self, column: str) -> Sequence[str]:
+        field = self.fields[column]
+        return field.tags if isinstance(field, Computed) else field
 
     @property
     def stage_table(self) -> str:

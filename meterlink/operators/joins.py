@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from meterlink.functions.text import quoted
 
+# A table of short rows that has been counted to be no longer than this may be broadcast.
+BROADCAST_ROWS = 100_000
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left"
@@ -28,6 +31,11 @@ def lookup(
     return joined.withColumns(restated)
 
 
+def broadcast_if_few(table: DataFrame, rows: int) -> DataFrame:
+    """Hint a broadcast of a table whose short rows have been counted, if they are few enough."""
+    return F.broadcast(table) if rows <= BROADCAST_ROWS else table
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name; a column that a part lacks is null in its rows."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)

@@ -18,16 +18,16 @@ from pyspark.sql import functions as F
 from meterlink.datasets import DATASETS, Dataset
 from meterlink.runtime import materialize
 from meterlink.sources.files import (
-    READ_BYTES,
+    DamagedArchiveError,
     FileOpener,
-    StorageError,
+    drain,
     land_files,
     list_files,
     scan_files,
     spread,
     total_size,
 )
-from meterlink.sources.shards import name_shards
+from meterlink.sources.shards import ShardScan, name_shards
 
 # Members that start within the same stretch of this many zipped bytes are read together.
 _BLOCK_BYTES = 512 * 1024
@@ -48,6 +48,14 @@ class Inspection:
     archives: DataFrame
     shards: DataFrame
 
+    def archives_after(self, scan: ShardScan) -> DataFrame:
+        """The ``archives``, with those invalid too in which parsing met a damaged shard."""
+        if scan.damage is None:
+            return self.archives
+        joined = self.archives.join(scan.damage, "archive_id", "left")
+        judged = joined.withColumn("error", F.coalesce("error", "damage")).drop("damage")
+        return judged.withColumn("is_valid", F.isnull("error"))
+
 
 def archives_in_folder(spark: SparkSession, folder: str, *, stream: bool = False) -> DataFrame:
     """The manifest of the ZIP files below a folder, or a stream of it as they arrive.
@@ -65,73 +73,91 @@ def archives_in_folder(spark: SparkSession, folder: str, *, stream: bool = False
 
 
 def land_archives(downloads: DataFrame) -> DataFrame:
-    """Store downloads that come with their ``content`` as ZIP files; return the manifest."""
-    if "content" not in downloads.columns:
+    """Store downloads that come with their ``content`` as ZIP files; return the manifest.
+
+    Its ``local_filename`` names a file only if that outlasts the job, which these copies do not.
+    """
+    if "content" in downloads.columns:
+        landed = land_files(downloads, ["archive_id"], ".zip")
+        return landed.withColumn("local_filename", F.lit(None).cast("string"))
+    if "local_filename" in downloads.columns:
         return downloads
-    return land_files(downloads, ["archive_id"], ".zip")
+    return downloads.withColumn("local_filename", F.col("path"))
 
 
-def inspect_archives(manifest: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> Inspection:
+def inspect_archives(
+    manifest: DataFrame,
+    datasets: Sequence[Dataset] = DATASETS,
+    *,
+    checksums: bool = True,
+    read_shards: bool = True,
+) -> Inspection:
     """Checksum every archive, check every member's CRC and name the shards.
 
     An archive is valid if it opens and all its members, shards or not, read to their end. A
     damaged archive never fails the job; unreachable storage does.
+
+    Args:
+        checksums: Whether to compute ``sha256``, which reads every archive once more.
+        read_shards: A caller that goes on to parse all shards can leave their check to that, and
+            take the final verdicts from :meth:`Inspection.archives_after`.
     """
     zipped_bytes = total_size(manifest)
     archives = manifest.withColumnRenamed("size_bytes", "file_size_bytes")
     entries = scan_files(
         spread(archives, zipped_bytes),
         _list_entries,
-        "block bigint, member_index int, member_path string, open_error string",
-    )
-    checked = scan_files(
-        spread(entries, zipped_bytes * _CHECK_COST),
-        _check_entry,
-        "sha256 string, size_bytes bigint, error string",
+        "block bigint, member_index int, member_path string, size_bytes bigint, open_error string",
     )
-    checked = materialize(checked, "inspection")
+
+    def check(entry: dict[str, Any], opener: FileOpener) -> Iterator[list]:
+        if entry["member_index"] is None:
+            yield [(_checksum(entry, opener) if checksums else None, None)]
+        else:
+            yield [(None, _damage(entry, opener) if read_shards or not entry["dataset"] else None)]
+
+    named = spread(name_shards(entries, datasets), zipped_bytes * _CHECK_COST)
+    checked = materialize(scan_files(named, check, "sha256 string, error string"), "inspection")
 
     verdicts = checked.groupBy(*archives.columns).agg(
         F.max("sha256").alias("sha256"), F.expr("min(coalesce(open_error, error)) AS error")
     )
     members = checked.drop("file_size_bytes", "sha256", "open_error", "error")
-    shards = name_shards(members, datasets).where("dataset IS NOT NULL")
     damaged = checked.where("error IS NOT NULL").select("archive_id")
     return Inspection(
         archives=verdicts.withColumn("is_valid", F.isnull("error")),
-        shards=shards.join(damaged, "archive_id", "left_anti"),
+        shards=members.where("dataset IS NOT NULL").join(damaged, "archive_id", "left_anti"),
     )
 
 
+def failed_downloads(archives: DataFrame) -> DataFrame:
+    """Each ``download_url`` of inspected archives, with its ``export_date``, if none is valid."""
+    urls = archives.groupBy("download_url", "export_date").agg(F.max("is_valid").alias("is_valid"))
+    return urls.where("NOT is_valid").drop("is_valid")
+
+
 def _list_entries(archive: dict[str, Any], opener: FileOpener) -> Iterator[list]:
     """One entry for the archive as a whole, and one per member."""
     try:
         members, error = opener.archive(archive["path"]).infolist(), None
-    except Exception as damage:
-        members, error = [], _describe(damage)
-    yield [(0, None, None, error)]
+    except DamagedArchiveError as damage:
+        members, error = [], str(damage)
+    yield [(0, None, None, None, error)]
     yield [
-        (info.header_offset // _BLOCK_BYTES, index, info.filename, None)
+        (info.header_offset // _BLOCK_BYTES, index, info.filename, info.file_size, None)
         for index, info in enumerate(members)
     ]
 
 
-def _check_entry(entry: dict[str, Any], opener: FileOpener) -> Iterator[list]:
-    """Hash an archive, or read a member to its end, which makes the ZIP reader check its CRC."""
-    checksum, size, error = None, 0, None
+def _checksum(archive: dict[str, Any], opener: FileOpener) -> str:
+    with opener.open(archive) as stream:
+        return hashlib.file_digest(stream, "sha256").hexdigest()
+
+
+def _damage(member: dict[str, Any], opener: FileOpener) -> str | None:
     try:
-        with opener.open(entry) as stream:
-            if entry["member_index"] is None:
-                checksum = hashlib.file_digest(stream, "sha256").hexdigest()
-            while chunk := stream.read(READ_BYTES):
-                size += len(chunk)
-    except Exception as damage:
-        error = f"{entry['member_path']}: {_describe(damage)}"
-    yield [(checksum, size, error)]
-
-
-def _describe(damage: Exception) -> str:
-    """Damaged ZIP data raises errors of many types; only the machine's own are passed on."""
-    if isinstance(damage, StorageError | MemoryError):
-        raise damage
-    return f"{type(damage).__name__}: {damage}"
+        with opener.open(member) as stream:
+            drain(stream)
+    except DamagedArchiveError as damage:
+        return f"{member['member_path']}: {damage}"
+    return None

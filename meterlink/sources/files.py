@@ -41,6 +41,21 @@ class StorageError(Exception):
     """The storage did not deliver a file. Unlike a damaged file, this is worth a retry."""
 
 
+class DamagedArchiveError(Exception):
+    """A ZIP file or one of its members cannot be read to its end."""
+
+
+@contextmanager
+def _unzipping() -> Iterator[None]:
+    """Damaged ZIP data raises errors of many types; only the machine's own are passed on."""
+    try:
+        yield
+    except (StorageError, MemoryError):
+        raise
+    except Exception as damage:
+        raise DamagedArchiveError(f"{type(damage).__name__}: {damage}") from damage
+
+
 def _resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """Map a path as Spark spells it to an Arrow file system."""
     scheme, _, rest = uri.partition(":/")
@@ -89,6 +104,25 @@ class _StoredFile(io.RawIOBase):
         return len(data)
 
 
+class _Member(io.BufferedIOBase):
+    """A member of a ZIP file, whose CRC is checked when it is read to its end."""
+
+    def __init__(self, archive: zipfile.ZipFile, index: int) -> None:
+        super().__init__()
+        with _unzipping():
+            self._stream = archive.open(archive.infolist()[index])
+
+    def read(self, size: int | None = -1) -> bytes:
+        with _unzipping():
+            return self._stream.read(size)
+
+
+def drain(stream: BinaryIO) -> None:
+    """Read a stream to its end."""
+    while stream.read(READ_BYTES):
+        pass
+
+
 def open_file(uri: str) -> BinaryIO:
     """Open a file on shared storage from within a task."""
     return io.BufferedReader(_StoredFile(uri), READ_BYTES)
@@ -114,18 +148,18 @@ class FileOpener:
     def open(self, file: dict[str, Any]) -> BinaryIO:
         if "content" in file:
             return io.BytesIO(file["content"])
-        if "copy" in file:
+        if file.get("copy"):
             return self.open({"path": file["copy"]})
         if file.get("member_index") is None:
             return open_file(file["path"])
-        archive = self.archive(file["path"])
-        return archive.open(archive.infolist()[file["member_index"]])
+        return _Member(self.archive(file["path"]), file["member_index"])
 
     def archive(self, path: str) -> zipfile.ZipFile:
         if path not in self._archives:
             self.close()
             stream = self._open_files.enter_context(self.open({"path": path}))
-            self._archives[path] = self._open_files.enter_context(zipfile.ZipFile(stream))
+            with _unzipping():
+                self._archives[path] = self._open_files.enter_context(zipfile.ZipFile(stream))
         return self._archives[path]
 
     def close(self) -> None:
@@ -226,7 +260,8 @@ def land_files(
     """Store each file on its own in scratch space, named after its integer ``ids``.
 
     A file appears under its name only when complete, so retried tasks do no harm. Returns the
-    manifest with the new place in ``column`` and with ``size_bytes`` instead of ``content``.
+    manifest with the new place in ``column`` and with ``size_bytes`` instead of ``content``. A
+    damaged member of an archive has no new place, and size 0.
     """
     spark = manifest.sparkSession
     target = Folder(spark, scratch_folder(spark, "files"))
@@ -236,9 +271,12 @@ def land_files(
     def store(file: dict[str, Any], opener: FileOpener) -> Iterator[list]:
         name = "_".join(f"{file[part]:d}" for part in ids)
         location = f"{uri}/{name}{suffix}"
-        with opener.open(file) as source, create_file(location) as stream:
-            shutil.copyfileobj(source, stream, READ_BYTES)
-            size = stream.tell()
+        try:
+            with opener.open(file) as source, create_file(location) as stream:
+                shutil.copyfileobj(source, stream, READ_BYTES)
+                size = stream.tell()
+        except DamagedArchiveError:
+            location, size = None, 0
         yield [(location, size)]
 
     keep = [c for c in manifest.columns if c not in ("content", column, "size_bytes")]

@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-from collections import Counter, deque
-from collections.abc import Collection, Iterable, Iterator, Sequence
+from collections import Counter
+from collections.abc import Collection, Iterator, Sequence
+from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlink.datasets import LINEAGE, Dataset
-from meterlink.functions.text import first_non_empty, text_hash
-from meterlink.runtime import materialize
-from meterlink.sources.files import FileOpener, scan_files
-from meterlink.sources.shards import (
-    PIECE_BYTES,
-    Extractor,
-    ShardScan,
-    scan_shards,
-    separate_hot,
-    shard_ids,
-)
-from meterlink.sources.xml_stream import LOCAL_NAME, Document, read_whole, tag_values
+from meterlink.datasets import LINEAGE, Computed, Dataset
+from meterlink.functions.text import first_non_empty, is_filled, record_hash, text_hash
+from meterlink.operators.joins import broadcast_if_few
+from meterlink.runtime import materialize_counted
+from meterlink.sources.shards import PIECE_BYTES, Extractor, ShardScan, scan_shards, shard_ids
+from meterlink.sources.xml_stream import LOCAL_NAME, Document, tag_values
 
 _FIELD_COLUMNS = ("piece bigint", "record_no bigint", "tag string", "value string")
 
@@ -31,7 +25,7 @@ def keyed_records(datasets: Sequence[Dataset], *, with_values: bool = True) -> E
     # Tags may differ in case alone, which column names cannot, so they travel by position.
     width = max((len(dataset.tags) for dataset in datasets), default=0) if with_values else 0
     slots = {dataset.name: [*dataset.tags, *[None] * width][:width] for dataset in datasets}
-    keys = {dataset.name: dataset.fields[dataset.key] for dataset in datasets}
+    keys = {dataset.name: dataset.tags_of(dataset.key) for dataset in datasets}
 
     def read(file: dict[str, Any], document: Document) -> Iterator[list]:
         tags, key_tags = slots[file["dataset"]], keys[file["dataset"]]
@@ -46,16 +40,23 @@ def keyed_records(datasets: Sequence[Dataset], *, with_values: bool = True) -> E
     return Extractor(read, [f"tag_{position} string" for position in range(width)])
 
 
-def stage_rows(scan: ShardScan, dataset: Dataset) -> DataFrame:
-    """A dataset's stage from a scan of :func:`keyed_records`: lineage, hash and columns."""
-    business = [
-        first_non_empty(f"tag_{dataset.tags.index(tag)}" for tag in aliases).alias(column)
-        for column, aliases in dataset.fields.items()
-    ]
-    mapped = scan.rows.where(F.col("dataset") == dataset.name).select(*LINEAGE, *business)
-    # The parser has stripped the values already.
-    hashed = mapped.withColumn("record_hash", text_hash(dataset.columns))
-    return hashed.select(*dataset.stage_schema.names)
+def stage_rows(scan: ShardScan, dataset: Dataset, *more: str) -> DataFrame:
+    """A dataset's stage from a scan of :func:`keyed_records`: lineage, hash, columns and ``more``."""
+
+    def value(column: str) -> Column:
+        field = dataset.fields[column]
+        slots = [f"tag_{dataset.tags.index(tag)}" for tag in dataset.tags_of(column)]
+        found = field.compute(*slots) if isinstance(field, Computed) else first_non_empty(slots)
+        return found.cast("string").alias(column)
+
+    own = scan.rows.where(F.col("dataset") == dataset.name)
+    mapped = own.select(*LINEAGE, *map(value, dataset.columns), *more)
+    if dataset.computed_columns:
+        mapped, digest = mapped.where(is_filled(dataset.key)), record_hash(dataset.columns)
+    else:
+        # The parser has stripped the values and required the key already.
+        digest = text_hash(dataset.columns)
+    return mapped.withColumn("record_hash", digest).select(*dataset.stage_schema.names, *more)
 
 
 def _count_tag_uses(_: dict[str, Any], document: Document) -> Iterator[list]:
@@ -80,45 +81,29 @@ def flatten_files(
 ) -> DataFrame:
     """One row per file, ``record_no`` and ``tag``, each file read under its own record tag.
 
-    ``tags`` limits the tags; none or an empty list keeps all. Malformed files give no rows.
+    ``tags`` limits the tags; none or an empty list keeps all. Malformed files give no rows. A
+    record inside another has its own rows, and the empty text as its value in the outer one.
     """
-    wanted, ids = frozenset(tags or ()), shard_ids(manifest)
-
-    def read(file: dict[str, Any], opener: FileOpener) -> Iterator[list]:
-        with opener.open(file) as stream:
-            document = Document(read_whole(stream))
-            last_batches = deque(document, maxlen=2)
-            if own_tag := document.outline.get("own_tag"):
-                # Only a file of several batches has to be parsed a second time.
-                stream.seek(0)
-                batches = last_batches if len(last_batches) == 1 else Document(read_whole(stream))
-                yield from _fields(file, batches, wanted, own_tag)
-
+    ids = shard_ids(manifest)
     # Each file is a load of its own.
-    loads = manifest.withColumns(dict.fromkeys(["dataset", *LINEAGE], F.concat_ws("/", *ids)))
-    ordinary, hot = separate_hot(loads, piece_bytes)
-    columns = [*ids, "record_no", "tag", "value"]
-    fields = scan_files(ordinary, read, ", ".join(["element string", *_FIELD_COLUMNS]), ids)
-    if hot is None:
-        return fields.select(*columns)
-    extractor = Extractor(lambda file, document: _fields(file, document, wanted), _FIELD_COLUMNS)
-    joined_up = _number_across_pieces(scan_shards(hot, extractor, piece_bytes))
-    return fields.select(*columns).union(joined_up.select(*columns))
-
-
-def _fields(
-    file: dict[str, Any], batches: Iterable[list], wanted: Collection[str], only: str | None = None
-) -> Iterator[list]:
-    """The values in the elements called ``only``, or in all, numbered by name as they end."""
-    piece, numbers = file.get("piece", 0), Counter()
-    for batch in batches:
+    lineage = dict.fromkeys(["dataset", *LINEAGE], F.lit("")) | {"run_id": F.concat_ws("/", *ids)}
+    extractor = Extractor(partial(_fields, wanted=frozenset(tags or ())), _FIELD_COLUMNS)
+    scan = scan_shards(manifest.withColumns(lineage), extractor, piece_bytes)
+    rows = _number_across_pieces(scan) if scan.cut else scan.rows
+    return rows.select(*ids, "record_no", "tag", "value")
+
+
+def _fields(file: dict[str, Any], document: Document, wanted: Collection[str]) -> Iterator[list]:
+    """The values in all elements, which are numbered by name as they end."""
+    piece, numbers = file.get("piece"), {}
+    for batch in document:
         rows = []
         for element in batch:
             name = LOCAL_NAME[element.tag]
-            if only is None or name == only:
-                number = numbers[name] = numbers[name] + 1
+            number = numbers[name] = numbers.get(name, 0) + 1
+            if len(element):
                 rows += [
-                    (name, piece, number, tag, value)
+                    (name, piece, number, tag, "" if tag == name else value)
                     for tag, value in tag_values(element).items()
                     if not wanted or tag in wanted
                 ]
@@ -127,11 +112,10 @@ def _fields(
 
 def _number_across_pieces(scan: ShardScan) -> DataFrame:
     ids = shard_ids(scan.shards)
-    counts = scan.candidates.where("outline.state IS NOT NULL").selectExpr(
-        *ids, "coalesce(outline.piece, 0) AS piece", "explode(outline.elements) AS (element, count)"
+    counts = scan.candidates.where("outline.piece IS NOT NULL").selectExpr(
+        *ids, "outline.piece", "explode(outline.elements) AS (element, count)"
     )
     so_far = F.sum("count").over(Window.partitionBy(*ids, "element").orderBy("piece"))
-    offsets = materialize(counts.withColumn("before", so_far - F.col("count")), "offsets")
-    return scan.rows.join(offsets, [*ids, "piece", "element"]).withColumn(
-        "record_no", F.expr("before + record_no")
-    )
+    offsets, (size,) = materialize_counted(counts.withColumn("so_far", so_far), "offsets")
+    placed = scan.rows.join(broadcast_if_few(offsets, size), [*ids, "piece", "element"], "left")
+    return placed.withColumn("record_no", F.expr("record_no + coalesce(so_far - count, 0)"))

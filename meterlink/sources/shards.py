@@ -1,8 +1,9 @@
 """Parse a manifest of XML shards in one pass.
 
 Which element is a record, and whether a file is sound, is known only after all shards are read. So
-tasks store what every likely element holds, and an outline of each file. A join with the outlines
-then keeps the rows that count. A shard too large for one task is parsed in pieces.
+tasks store what every likely element holds, and an outline of each file. The few record tags and
+refused shards that the outlines yield then filter the rows where they lie, without a shuffle. A
+shard too large for one task is parsed in pieces.
 """
 
 from __future__ import annotations
@@ -10,19 +11,26 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from meterlink.datasets import DATASETS, LINEAGE, Dataset
 from meterlink.functions.exports import base_name
 from meterlink.functions.values import total
-from meterlink.operators.joins import lookup
-from meterlink.runtime import materialize
-from meterlink.sources.files import FileOpener, land_files, list_files, scan_files, spread
-from meterlink.sources.xml_stream import OUTLINE_SCHEMA, Document, read_piece, read_whole
+from meterlink.operators.joins import broadcast_if_few, lookup
+from meterlink.runtime import materialize, materialize_counted, use_all_cores
+from meterlink.sources.files import (
+    DamagedArchiveError,
+    FileOpener,
+    drain,
+    land_files,
+    list_files,
+    scan_files,
+    spread,
+)
+from meterlink.sources.xml_stream import OUTLINE_SCHEMA, Document, frame_tags, read_piece, read_whole
 
 # The shards that are loaded together, and so share one record tag.
 LOAD = ["run_id", "dataset"]
@@ -57,18 +65,31 @@ class ShardScan:
             ``own_tag_count`` and ``load_tag``, and the number of its ``records`` and
             ``extracted_rows`` under that tag.
         candidates: All that was extracted, whatever its element and the state of its shard.
+        loads: About how many loads there are.
+        malformed: How many shards are malformed.
+        cut: How many shards were parsed in pieces.
+        damage: The ``archive_id`` and ``damage`` of archives with a shard that fails its CRC, if
+            there are any. None of their shards is among ``shards``.
     """
 
     shards: DataFrame
     candidates: DataFrame
+    loads: int
+    malformed: int
+    cut: int
+    damage: DataFrame | None
 
     @property
     def rows(self) -> DataFrame:
         """What was extracted from the records of sound shards, with its lineage."""
-        owner = [*shard_ids(self.shards), "dataset"]
-        sound = self.shards.where("state <> 'malformed'")
-        wanted = sound.selectExpr(*owner, "load_tag AS element", *LINEAGE)
-        return self.candidates.drop("outline").join(wanted, [*owner, "element"])
+        ids = shard_ids(self.shards)
+        tags = self.shards.selectExpr(*LOAD, "load_tag AS element").distinct()
+        rows = self.candidates.drop("outline")
+        rows = rows.join(broadcast_if_few(tags, self.loads), tags.columns, "left_semi")
+        if self.malformed:
+            refused = self.shards.where("state = 'malformed'").select(*ids)
+            rows = rows.join(broadcast_if_few(refused, self.malformed), ids, "left_anti")
+        return rows if self.damage is None else rows.join(self.damage, "archive_id", "left_anti")
 
 
 def shards_in_folder(spark: SparkSession, folder: str, run_id: str, export_date: str) -> DataFrame:
@@ -102,44 +123,49 @@ def limit_files(shards: DataFrame, file_limit: int) -> DataFrame:
     return shards.withColumn("place", place).where(F.col("place") <= file_limit).drop("place")
 
 
-def separate_hot(manifest: DataFrame, piece_bytes: int) -> tuple[DataFrame, DataFrame | None]:
-    """Spread the ordinary shards over tasks, and set apart those that would hold up the job.
-
-    A shard is hot if it is worth two pieces, and is either over a gigabyte or more than half of
-    what one core has to read.
-    """
-    if "content" in manifest.columns:
-        manifest = manifest.withColumn("size_bytes", F.expr("bigint(octet_length(content))"))
-    all_bytes, largest = manifest.agg(total("size_bytes"), F.max("size_bytes")).first()
-    cores = manifest.sparkSession.sparkContext.defaultParallelism
-    limit = max(2 * piece_bytes, min(all_bytes // (2 * cores), _ALWAYS_HOT_BYTES))
-    # Sorting by dataset lets a later scan for one dataset skip the rows of the others.
-    ordinary = spread(manifest.where(f"size_bytes <= {limit}"), all_bytes, order=["dataset"])
-    return ordinary, manifest.where(f"size_bytes > {limit}") if (largest or 0) > limit else None
-
-
 def scan_shards(
     manifest: DataFrame, extractor: Extractor = OUTLINES_ONLY, piece_bytes: int = PIECE_BYTES
 ) -> ShardScan:
     """Parse named shards that have a ``run_id`` and an ``export_date``, and store the outcome."""
-    ordinary, hot = separate_hot(manifest, piece_bytes)
-    ids = shard_ids(manifest)
-    parse = partial(_parse, extractor=extractor, described=ordinary.drop("content").schema.toDDL())
-    if hot is None:
-        return _settle(materialize(parse(ordinary), "candidates"), ids)
-
-    hot = _as_plain_files(hot)
+    files, hot_bytes = _spread_shards(manifest, piece_bytes)
+    ids, sizes, damaged = shard_ids(manifest), Observation(), 0
+    described = files.drop("content").schema.toDDL()
+
+    def parse(some: DataFrame) -> DataFrame:
+        nonlocal damaged
+        parsed = _parse(some, extractor, described)
+        stored, (count,) = materialize_counted(parsed, "candidates", F.count("outline.damage"))
+        damaged += count
+        return stored
+
+    measured = files.observe(sizes, F.max("size_bytes").alias("largest"))
+    candidates = parse(measured.where(F.col("size_bytes") <= hot_bytes))
+    if (sizes.get.get("largest") or 0) <= hot_bytes:
+        return _settle(candidates, ids, damaged)
+
+    hot = _as_plain_files(files.where(F.col("size_bytes") > hot_bytes))
     pieces = hot.withColumn("pieces", F.expr(f"size_bytes DIV {piece_bytes}"))
-    pieces = pieces.withColumn("piece", F.expr("explode(sequence(0, pieces - 1))"))
-    pieces = spread(pieces, pieces.count() * piece_bytes)
-    scan = _settle(materialize(parse(pieces).union(parse(ordinary)), "candidates"), ids)
+    numbers = F.expr("explode_outer(if(pieces > 0, sequence(0, pieces - 1), NULL))")
+    pieces = pieces.withColumn("piece", numbers)
+    candidates = candidates.union(parse(spread(pieces, pieces.count() * piece_bytes)))
+    scan = _settle(candidates, ids, damaged)
     while not (doubted := scan.shards.where("is_doubted").select(*ids)).isEmpty():
-        uncut = _deal_evenly(hot.join(doubted, ids, "left_semi"))
+        uncut = parse(_deal_evenly(hot.join(doubted, ids, "left_semi")))
         trusted = scan.candidates.join(doubted, ids, "left_anti")
-        scan = _settle(trusted.unionByName(materialize(parse(uncut), "candidates")), ids)
+        scan = _settle(trusted.unionByName(uncut), ids, damaged)
     return scan
 
 
+def with_row_counts(shards: DataFrame) -> DataFrame:
+    """Add to scanned shards whether each is ``malformed``, and the rows that it gives and skips."""
+    return shards.selectExpr(
+        "*",
+        "state = 'malformed' AS malformed",
+        "extracted_rows AS loaded_rows",
+        "records - extracted_rows AS skipped_missing_key",
+    )
+
+
 def load_verdicts(shards: DataFrame) -> DataFrame:
     """A verdict per load of scanned shards: ``MALFORMED``, ``NO_RECORD_TAG`` or ``OK``.
 
@@ -161,6 +187,22 @@ def load_verdicts(shards: DataFrame) -> DataFrame:
     )
 
 
+def _spread_shards(manifest: DataFrame, piece_bytes: int) -> tuple[DataFrame, int]:
+    """The shards spread over tasks, and the size beyond which one would hold up the job.
+
+    That is at least the size of two pieces. Where sizes are known without reading the shards, it
+    is raised to half of what one core has to read, up to a gigabyte.
+    """
+    if "content" in manifest.columns:
+        size = F.expr("bigint(octet_length(content))")
+        return use_all_cores(manifest).withColumn("size_bytes", size), 2 * piece_bytes
+    (all_bytes,) = manifest.agg(total("size_bytes")).first()
+    cores = manifest.sparkSession.sparkContext.defaultParallelism
+    limit = max(2 * piece_bytes, min(all_bytes // (2 * cores), _ALWAYS_HOT_BYTES))
+    # Sorting by dataset lets a later scan for one dataset skip the rows of the others.
+    return spread(manifest, all_bytes, order=["dataset"]), limit
+
+
 def _as_plain_files(shards: DataFrame) -> DataFrame:
     """Give shards a ``copy`` that can be read from any position, unpacking them if need be."""
     if "content" in shards.columns:
@@ -181,37 +223,56 @@ def _parse(files: DataFrame, extractor: Extractor, described: str) -> DataFrame:
     extract, padding = extractor.read, [None] * (len(extractor.columns) + 1)
 
     def read(file: dict[str, Any], opener: FileOpener) -> Iterator[list]:
-        extracted = Counter()
-        with opener.open(file) as stream:
-            if "piece" in file:
-                chunks = read_piece(stream, file["size_bytes"], file["piece"], file["pieces"])
-            else:
-                chunks = read_whole(stream)
-            document = Document(chunks)
-            for rows in extract(file, document):
-                extracted.update(row[0] for row in rows)
-                yield [(*row, None) for row in rows]
-        yield [(*padding, {**file, **document.outline, "extracted": extracted})]
-
-    outline = f"{described}, piece bigint, {OUTLINE_SCHEMA}, extracted map<string, bigint>"
+        extracted, is_piece = Counter(), file.get("piece") is not None
+        try:
+            with opener.open(file) as stream:
+                if is_piece:
+                    chunks = read_piece(stream, file["size_bytes"], file["piece"], file["pieces"])
+                else:
+                    chunks = read_whole(stream)
+                document = Document(chunks)
+                for rows in extract(file, document):
+                    extracted.update(row[0] for row in rows)
+                    yield [(*row, None) for row in rows]
+                outcome = {**document.outline, "extracted": extracted}
+                if is_piece:
+                    outcome["frame_tags"] = frame_tags(stream)
+                else:
+                    # A fault in the XML ends the parse, but not the check of a member's CRC.
+                    drain(stream)
+        except DamagedArchiveError as damage:
+            outcome = {"state": "damaged", "damage": f"{file['member_path']}: {damage}"}
+        yield [(*padding, file | outcome)]
+
+    outline = (
+        f"{described}, piece bigint, frame_tags array<string>, damage string, {OUTLINE_SCHEMA}, "
+        "extracted map<string, bigint>"
+    )
     schema = ", ".join(["element string", *extractor.columns, f"outline struct<{outline}>"])
-    return scan_files(files, read, schema, keep=[*shard_ids(files), "dataset"])
+    return scan_files(files, read, schema, keep=[*shard_ids(files), "dataset", *LINEAGE])
 
 
-def _settle(candidates: DataFrame, ids: Sequence[str]) -> ShardScan:
+def _settle(candidates: DataFrame, ids: Sequence[str], damaged: int) -> ShardScan:
     """Give every load the tag of its first sound shard, and add up the pieces of each shard.
 
     A cut shard ``is_doubted`` if its pieces cannot stand for it: one of them is malformed, the
-    first is too short for the tag sample, or the root that they all repeat is itself a record.
+    first is too short for the tag sample, or an element that they all repeat is itself a record.
     """
-    outlines = candidates.where("outline.state IS NOT NULL").select("outline.*")
+    outlines, damage = candidates.where("outline.state IS NOT NULL").select("outline.*"), None
+    if damaged:
+        damage = outlines.groupBy("archive_id").agg(F.min("damage").alias("damage"))
+        damage = materialize(damage.where("damage IS NOT NULL"), "damage")
+        outlines = outlines.join(damage, "archive_id", "left_anti")
     tags = (
         outlines.where("state = 'ok' AND coalesce(piece, 0) = 0")
         .groupBy(*LOAD)
         .agg(F.expr("min(struct(source_file, own_tag)).own_tag AS load_tag"))
     )
     per_shard = f"OVER (PARTITION BY {', '.join(ids)})"
-    doubt = "state = 'malformed' OR (piece = 0 AND NOT fills_sample) OR root_tag = load_tag"
+    doubt = (
+        "state = 'malformed' OR (piece = 0 AND NOT fills_sample)"
+        " OR array_contains(frame_tags, load_tag)"
+    )
     shards = (
         lookup(outlines, tags, LOAD)
         .selectExpr(
@@ -220,8 +281,11 @@ def _settle(candidates: DataFrame, ids: Sequence[str]) -> ShardScan:
             f"coalesce(sum(if(error IS NULL, extracted[load_tag], 0)) {per_shard}, 0)"
             " AS extracted_rows",
             f"count_if(piece IS NOT NULL AND ({doubt})) {per_shard} > 0 AS is_doubted",
+            "piece IS NOT NULL AS is_cut",
         )
         .where("coalesce(piece, 0) = 0")
-        .drop("piece", "root_tag", "fills_sample", "elements", "extracted")
+        .drop("piece", "frame_tags", "damage", "fills_sample", "elements", "extracted")
     )
-    return ShardScan(materialize(shards, "shards"), candidates)
+    counts = F.approx_count_distinct(F.xxhash64(*LOAD)), F.count("error"), F.count_if("is_cut")
+    shards, counted = materialize_counted(shards, "shards", *counts)
+    return ShardScan(shards, candidates, *counted, damage)

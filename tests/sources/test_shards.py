@@ -1,5 +1,7 @@
 """Shards too large for one task. All files are made up, the broken ones included."""
 
+import zipfile
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from meterlink.sources.tables import SCHEMAS
 from meterlink.sources.xml_stream import TAG_SAMPLE_EVENTS
 from tests.support.compare import assert_rows, rows_of
 from tests.support.exports import archive, downloads
-from tests.support.frames import failing_once, frame
+from tests.support.frames import SKEW_AT_TEST_SIZE, failing_once, frame, settings, shuffled_columns
 
 ITEMS = Dataset("items", "Items_", "items", {"item": ("K",)})
 # Each record takes four events, so this many fill the tag sample. A piece is larger than that.
@@ -63,6 +65,38 @@ def test_a_hot_shard_is_parsed_in_pieces(spark, tmp_path, source):
     assert staged(scanned) == (RECORDS + 1, RECORDS + 1)
 
 
+def test_a_hot_shard_with_wrapped_records_is_parsed_in_pieces(spark):
+    scanned = scan(table(spark, SMALL, f"<Root><G>{BODY}</G></Root>".encode()))
+    assert scanned.candidates.where("outline.piece IS NOT NULL").count() == 3
+    assert outcomes(scanned) == [("ok", "R", 2, 2, 1), ("ok", "G", 1, RECORDS, RECORDS)]
+    assert staged(scanned) == (RECORDS + 1, RECORDS + 1)
+
+
+@pytest.mark.parametrize("content", [SMALL, b"<Root></R>" + SMALL, PLAIN], ids=["ok", "bad", "hot"])
+def test_parsing_finds_a_bad_crc_and_drops_the_whole_archive(spark, content):
+    other_tag = SMALL.replace(b"R>", b"S>")
+    members = {"Items_0.xml": other_tag, "Items_1.xml": content + b"<!--ok-->"}
+    damaged = archive(members, zipfile.ZIP_STORED).replace(b"--ok--", b"--no--")
+    files = ("damaged", damaged), ("sound", archive({"Items_2.xml": SMALL}))
+    landed = land_archives(downloads(spark, *files))
+    one_run = landed.withColumns({"run_id": F.lit("run"), "export_date": F.lit("day")})
+    inspection = inspect_archives(one_run, [ITEMS], read_shards=False)
+    assert inspection.shards.count() == 3
+
+    scanned = scan(inspection.shards)
+    verdicts = inspection.archives_after(scanned).select("download_url", "is_valid")
+    assert_rows(verdicts, [("damaged", False), ("sound", True)])
+    assert outcomes(scanned) == [("ok", "R", 2, 2, 1)]
+    assert staged(scanned) == (1, 1)
+
+
+def test_parsed_records_are_not_shuffled(spark):
+    with settings(spark, SKEW_AT_TEST_SIZE):
+        scanned = scan(table(spark, *[SMALL] * 500, *[SMALL[:-1]] * 3))
+        assert shuffled_columns(stage_rows(scanned, ITEMS), "candidates") == []
+        assert staged(scanned) == (500, 1)
+
+
 def test_shards_that_cannot_be_cut_are_read_whole(spark):
     scanned = scan(
         table(
@@ -101,6 +135,11 @@ def test_a_tag_list_limits_what_is_flattened(spark, tags, kept):
     assert_rows(flatten_files(files, tags), [(0, 2, tag, "1") for tag in kept])
 
 
+def test_a_record_within_a_record_has_no_value_there(spark):
+    files = table(spark, b"<Root><R><R>text<A>1</A></R><R>more</R></R></Root>")
+    assert_rows(flatten_files(files), [(0, 1, "A", "1"), (0, 3, "R", "")])
+
+
 def test_retried_tasks_neither_lose_nor_repeat_records(spark):
     files = failing_once(table(spark, *[SMALL] * 64))
     assert staged(scan(files)) == (64, 1)
