@@ -40,6 +40,7 @@ def _refresh(options: Namespace) -> None:
         keep_stage=options.keep_stage,
         skip_summary=options.skip_summary,
         strict=options.strict,
+        require_downloads=not options.allow_bad_downloads,
         customer_table=_customer_table(warehouse, options),
         customer_columns=options.customer_columns,
         capacity_rule=CapacityRule(options.capacity_scale, options.count_once),
@@ -155,6 +156,7 @@ def _parser() -> ArgumentParser:
     option("--touch-unchanged", action="store_true", help="let lineage mean 'last seen'")
     option("--keep-stage", action="store_true", help="leave the run's rows in the stage tables")
     option("--skip-summary", action="store_true", help="leave the summary and the views alone")
+    option("--allow-bad-downloads", action="store_true", help="load the archives that are sound")
 
     option = command("summary", _summary, stored, *summed_up).add_argument
     option("--export-date", help="stamp for the summary (default: of the last successful run)")

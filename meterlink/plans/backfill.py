@@ -18,15 +18,16 @@ from meterlink.datasets import DATASETS, Dataset
 from meterlink.functions.exports import export_date
 from meterlink.operators.fingerprints import Tables, planned_writes
 from meterlink.operators.joins import lookup
-from meterlink.plans.staging import current_table, parse_shards, prepare_merge
+from meterlink.plans.staging import account_for_files, current_table, parse_shards, prepare_merge
 from meterlink.runtime import concurrently, materialize
 from meterlink.sinks.ledger import archive_starts, ensure_ledger, log_ends, log_starts, run_id_at
-from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.archives import Inspection, inspect_archives, land_archives
 from meterlink.sources.records import stage_rows
 from meterlink.sources.shards import ShardScan, load_verdicts
 
+WRITE_ACTIONS = ["inserted", "updated"]
+
 # Flipping the sign bit makes the hex digits of an id sort as the id does.
 _SIGN_BIT = "shiftleft(1L, 63)"
 
@@ -47,10 +48,6 @@ class Backfill:
 
     def outcome_per_archive(self) -> DataFrame:
         """Each archive's ``status``, and how many keys its run inserted and updated."""
-        actions = ["inserted", "updated"]
-        counts = self.writes.groupBy("run_id").agg(
-            *[F.count_if(F.col("action") == action).alias(action) for action in actions]
-        )
         status = (
             F.when(~F.col("is_valid"), "REJECTED")
             .when(F.isnotnull("failed_dataset"), "FAILED")
@@ -58,9 +55,8 @@ class Backfill:
         )
         return (
             self.archives.join(self.failures, "run_id", "left")
-            .join(counts, "run_id", "left")
-            .select("archive_id", status.alias("status"), "failed_dataset", *actions)
-            .fillna(0, actions)
+            .transform(with_write_counts, self.writes)
+            .select("archive_id", status.alias("status"), "failed_dataset", *WRITE_ACTIONS)
         )
 
     def writes_per_key(self) -> DataFrame:
@@ -73,6 +69,12 @@ class Backfill:
         )
 
 
+def with_write_counts(runs: DataFrame, writes: DataFrame) -> DataFrame:
+    """Add to each ``run_id`` the number of keys that it ``inserted`` and ``updated``."""
+    counts = [F.count_if(F.col("action") == action).alias(action) for action in WRITE_ACTIONS]
+    return runs.join(writes.groupBy("run_id").agg(*counts), "run_id", "left").fillna(0, WRITE_ACTIONS)
+
+
 def as_own_runs(manifest: DataFrame) -> DataFrame:
     """Make each archive a run, with ids that sort by fetch time and then by archive id."""
     tie_break = F.expr(f"lpad(lower(hex(archive_id ^ {_SIGN_BIT})), 16, '0')")
@@ -142,9 +144,9 @@ def _load_runs(
     try:
         _, parsed = concurrently(warehouse.spark, [start, parse])
         scan, failures = _stop_at_faults(parsed.scan, datasets, strict)
-        merge = partial(_merge_all, warehouse, {d: stage_rows(scan, d) for d in datasets}, clock)
-        refuse = partial(quarantine, warehouse, parsed.scan.shards, inspection.archives)
-        writes, _ = concurrently(warehouse.spark, [merge, refuse])
+        merge = partial(merge_all, warehouse, {d: stage_rows(scan, d) for d in datasets}, clock)
+        account = partial(account_for_files, warehouse, parsed.scan, inspection.archives)
+        writes, _ = concurrently(warehouse.spark, [merge, account])
     except Exception as error:
         log_ends(warehouse, runs.withColumn("error_message", F.lit(str(error))))
         raise
@@ -174,7 +176,7 @@ def _stop_at_faults(
     return replace(scan, shards=materialize(reached, "shards")), failures
 
 
-def _merge_all(warehouse: Warehouse, stages: Tables, clock: datetime) -> DataFrame:
+def merge_all(warehouse: Warehouse, stages: Tables, clock: datetime) -> DataFrame:
     """Merge the staged rows, and return the writes that this amounted to."""
     currents = {dataset: current_table(warehouse, dataset) for dataset in stages}
 
@@ -184,6 +186,6 @@ def _merge_all(warehouse: Warehouse, stages: Tables, clock: datetime) -> DataFra
 
     def record_writes() -> DataFrame:
         log = planned_writes(currents, stages)
-        return materialize(log.where("action IN ('inserted', 'updated')"), "writes")
+        return materialize(log.where(F.col("action").isin(WRITE_ACTIONS)), "writes")
 
     return concurrently(warehouse.spark, [record_writes, *(partial(merge, d) for d in stages)])[0]

@@ -16,6 +16,7 @@ from meterlink.operators.rollup import DEFAULT_RULE, CapacityRule
 from meterlink.plans.staging import (
     ParsedShards,
     StageReport,
+    account_for_files,
     current_table,
     parse_shards,
     prepare_merge,
@@ -26,7 +27,7 @@ from meterlink.sinks import ledger
 from meterlink.sinks.ledger import Run
 from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Snapshot, Warehouse
-from meterlink.sources.archives import Inspection, inspect_archives, land_archives
+from meterlink.sources.archives import Inspection, failed_downloads, inspect_archives, land_archives
 from meterlink.sources.pages import newest_export
 from meterlink.sources.shards import load_verdicts
 from meterlink.sources.tables import CUSTOMER_COLUMNS
@@ -35,7 +36,7 @@ log = logging.getLogger(__name__)
 
 
 class BrokenExportError(RuntimeError):
-    """A strict run found no valid archive, or a dataset whose XML cannot be loaded in full."""
+    """A run lacks a download that it requires, or a strict one cannot load a dataset in full."""
 
 
 @dataclass(frozen=True)
@@ -50,6 +51,8 @@ class RefreshOptions:
         skip_summary: Leave the summary and the views as they are.
         strict: Fail at the first dataset with broken XML instead of passing over the file, and
             fail if the export has no valid archive.
+        require_downloads: Fail before any merge if no export is on offer or at hand, or if one of
+            its URLs has no valid download.
         customer_table: The catalog table to publish the customer match for.
         customer_columns: The columns of that table to show in the match.
         capacity_rule: How the summary adds up power.
@@ -64,6 +67,7 @@ class RefreshOptions:
     keep_stage: bool = False
     skip_summary: bool = False
     strict: bool = False
+    require_downloads: bool = False
     customer_table: str | None = None
     customer_columns: Sequence[str] = CUSTOMER_COLUMNS
     capacity_rule: CapacityRule = DEFAULT_RULE
@@ -73,7 +77,7 @@ class RefreshOptions:
 
 @dataclass(frozen=True)
 class RunReport:
-    """What a successful run loaded, by dataset name, and how many files it refused."""
+    """What a run loaded, by dataset name, and how many files it refused."""
 
     run: Run
     export_date: str
@@ -120,7 +124,8 @@ def refresh(
     """Validate, stage and merge one export, rebuild the summary and record the run.
 
     Each merge is stored on its own. After a failure the finished ones last, and running again
-    reaches the state of an unbroken run.
+    reaches the state of an unbroken run. A run without a valid archive is logged as FAILED even if
+    the options let it go on, and the summary then keeps the date of the last export that loaded.
 
     Args:
         warehouse: Where the tables live; missing tables and columns are created.
@@ -136,25 +141,37 @@ def refresh(
     lineage = {"run_id": F.lit(run.run_id), "export_date": F.lit(export.export_date)}
     with scratch_scope(warehouse.spark):
         manifest = land_archives(export.archives).withColumns(lineage)
-        inspection = inspect_archives(manifest, options.datasets)
+        # Parsing checks the shards too, unless a file limit leaves some of them unread.
+        inspection = inspect_archives(manifest, options.datasets, read_shards=options.file_limit > 0)
         start = partial(_log_start, warehouse, run, export, inspection)
         parse = partial(parse_shards, inspection.shards, options.datasets, options.file_limit)
         try:
-            valid_archives, parsed = concurrently(warehouse.spark, [start, parse])
-            if options.strict and not valid_archives:
-                raise BrokenExportError(f"export {export.export_date} has no valid archive")
+            opened, parsed = concurrently(warehouse.spark, [start, parse])
+            judged = inspection.archives_after(parsed.scan)
+            valid = opened if parsed.scan.damage is None else judged.where("is_valid").count()
+            problem = None if valid else f"export {export.export_date} has no valid archive"
+            if options.require_downloads:
+                problem = problem or _missing_download(judged)
+            account = partial(account_for_files, warehouse, parsed.scan, judged)
+            if problem and (options.strict or options.require_downloads):
+                quarantine(warehouse, parsed.scan.shards, judged)
+                raise BrokenExportError(problem)
             merge = partial(_merge, warehouse, parsed, options, run, after_merge)
-            refuse = partial(quarantine, warehouse, parsed.scan.shards, inspection.archives)
-            _, refused = concurrently(warehouse.spark, [merge, refuse])
+            _, refused = concurrently(warehouse.spark, [merge, account])
             if not options.skip_summary:
-                _sum_up(warehouse, options, run, export.export_date)
+                _sum_up(warehouse, options, run, None if problem else export.export_date)
         except Exception as error:
             _log_end(warehouse, run, str(error))
             raise
-    _log_end(warehouse, run, None)
+    _log_end(warehouse, run, problem)
     return RunReport(run, export.export_date, parsed.reports, refused)
 
 
+def _missing_download(archives: DataFrame) -> str | None:
+    (url,) = failed_downloads(archives).agg(F.min("download_url")).first()
+    return url and f"no valid download of {url}"
+
+
 def _sum_up(warehouse: Warehouse, options: RefreshOptions, run: Run, date: str | None) -> None:
     rebuild_summary(warehouse, run.clock, date, options.capacity_rule, options.with_lists)
     publish_views(warehouse, options.customer_table, options.customer_columns, options.with_lists)

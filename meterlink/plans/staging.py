@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from meterlink.datasets import Dataset
 from meterlink.operators.joins import union_all
 from meterlink.operators.merge import merge_runs
-from meterlink.runtime import concurrently, scratch_scope
+from meterlink.runtime import concurrently, materialize, scratch_scope
+from meterlink.sinks.ledger import log_files
 from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Snapshot, Warehouse
 from meterlink.sources.files import land_files
 from meterlink.sources.records import keyed_records, stage_rows
-from meterlink.sources.shards import ShardScan, limit_files, name_shards, scan_shards
+from meterlink.sources.shards import ShardScan, limit_files, name_shards, scan_shards, shard_ids
 
 log = logging.getLogger(__name__)
 
@@ -51,11 +52,17 @@ def parse_shards(
     shards: DataFrame, datasets: Sequence[Dataset], file_limit: int = 0
 ) -> ParsedShards:
     """Parse a manifest of shards, all datasets in one job."""
-    scan = scan_shards(limit_files(shards, file_limit), keyed_records(datasets))
+    scan = _scan(limit_files(shards, file_limit), datasets)
     available = shards if file_limit > 0 else scan.shards
     return ParsedShards(scan, _stage_reports(available, scan.shards, datasets))
 
 
+def account_for_files(warehouse: Warehouse, scan: ShardScan, archives: DataFrame) -> int:
+    """Store the counts of each member and quarantine the bad files; return the number of those."""
+    refuse = partial(quarantine, warehouse, scan.shards, archives)
+    return concurrently(warehouse.spark, [refuse, partial(log_files, warehouse, scan.shards)])[0]
+
+
 def stage_xml_files(warehouse: Warehouse, manifest: DataFrame, dataset: Dataset) -> StageReport:
     """Replace a dataset's stage with the keyed records of unpacked shards.
 
@@ -66,7 +73,7 @@ def stage_xml_files(warehouse: Warehouse, manifest: DataFrame, dataset: Dataset)
         files = name_shards(manifest, [dataset]).where("dataset IS NOT NULL")
         if "content" in files.columns:
             files = land_files(files, ["shard_id"], ".xml")
-        scan = scan_shards(files, keyed_records([dataset]))
+        scan = _scan(files, [dataset])
         reports, *_ = concurrently(
             warehouse.spark,
             [
@@ -116,6 +123,19 @@ def merge_stage(
     return warehouse.read(dataset.current_table)
 
 
+def _scan(shards: DataFrame, datasets: Sequence[Dataset]) -> ShardScan:
+    """Scan for keyed records. The parser cannot judge a computed key, so those are counted again."""
+    scan, ids = scan_shards(shards, keyed_records(datasets)), shard_ids(shards)
+    computed = [dataset for dataset in datasets if dataset.key in dataset.computed_columns]
+    if not computed:
+        return scan
+    keyed = union_all(stage_rows(scan, dataset, *ids) for dataset in computed).groupBy(*ids).count()
+    is_computed = F.col("dataset").isin([dataset.name for dataset in computed])
+    rows = F.when(is_computed, F.coalesce("count", F.lit(0))).otherwise(F.col("extracted_rows"))
+    recounted = scan.shards.join(keyed, ids, "left").withColumn("extracted_rows", rows)
+    return replace(scan, shards=materialize(recounted.drop("count"), "shards"))
+
+
 def _stage_reports(
     available: DataFrame, scanned: DataFrame, datasets: Sequence[Dataset]
 ) -> dict[str, StageReport]:

@@ -1,4 +1,4 @@
-"""The run ledger: an append-only table of status events, and a view with one row per run."""
+"""The run ledger: append-only tables of status events and of counts per file, and a view of runs."""
 
 from __future__ import annotations
 
@@ -11,12 +11,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from meterlink.sinks.warehouse import Warehouse
+from meterlink.sources.shards import shard_ids, with_row_counts
 from meterlink.sources.tables import SCHEMAS
 
 RUN_EVENTS = "run_events"
 RUN_LEDGER = "run_ledger"
+RUN_FILES = "run_files"
 ERROR_LENGTH = 8000
 
+_RUN_FILES_SCHEMA = (
+    "run_id string, export_date string, archive_id bigint, member_index int, member_path string, "
+    "dataset string, source_file string, malformed boolean, loaded_rows bigint, "
+    "skipped_missing_key bigint"
+)
+
 
 @dataclass(frozen=True)
 class Run:
@@ -74,13 +82,8 @@ def ensure_ledger(warehouse: Warehouse) -> None:
 
 def archive_starts(archives: DataFrame) -> DataFrame:
     """A start for each valid one of the inspected archives, with its URL, size and checksum."""
-    return archives.where("is_valid").selectExpr(
-        "run_id",
-        "download_url",
-        "path AS local_filename",
-        "file_size_bytes",
-        "sha256",
-        "export_date",
+    return archives.where("is_valid").select(
+        "run_id", "download_url", "local_filename", "file_size_bytes", "sha256", "export_date"
     )
 
 
@@ -99,6 +102,14 @@ def log_ends(warehouse: Warehouse, runs: DataFrame) -> None:
     _log(warehouse, ends, datetime.now(UTC))
 
 
+def log_files(warehouse: Warehouse, shards: DataFrame) -> None:
+    """Store the rows that each scanned member of an archive gave and skipped, unless it is there."""
+    warehouse.ensure(RUN_FILES, _RUN_FILES_SCHEMA)
+    known = warehouse.read(RUN_FILES)
+    counts = with_row_counts(shards).select(*known.columns)
+    warehouse.append(RUN_FILES, counts.join(known, ["run_id", *shard_ids(known)], "left_anti"))
+
+
 def single_run(spark: SparkSession, run: Run, **details: str | None) -> DataFrame:
     """One run as a row for :func:`log_starts` or :func:`log_ends`."""
     values = {"run_id": run.run_id, **details}
@@ -113,5 +124,8 @@ def last_loaded_export(warehouse: Warehouse) -> str | None:
 
 
 def _log(warehouse: Warehouse, events: DataFrame, logged_at: datetime) -> int:
-    stamps = {"event_id": F.lit(time.time_ns()), "logged_at": F.lit(logged_at)}
-    return warehouse.append(RUN_EVENTS, events.withColumns(stamps))
+    # In one partition the events count up from the time, which passes them long before the next call.
+    numbered = events.repartition(1).sortWithinPartitions(*events.columns)
+    event_id = time.time_ns() + F.monotonically_increasing_id()
+    stamps = {"event_id": event_id, "logged_at": F.lit(logged_at)}
+    return warehouse.append(RUN_EVENTS, numbered.withColumns(stamps))

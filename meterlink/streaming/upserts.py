@@ -19,7 +19,7 @@ from meterlink.datasets import DATASETS, Dataset
 from meterlink.functions.text import quoted
 from meterlink.operators.merge import last_winners, precedence, upsert
 from meterlink.plans.backfill import as_own_runs
-from meterlink.plans.staging import ParsedShards, parse_shards
+from meterlink.plans.staging import ParsedShards, account_for_files, parse_shards
 from meterlink.runtime import concurrently, scratch_scope
 from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Warehouse
@@ -72,11 +72,13 @@ def ingest_archives(
 
     def load(batch: DataFrame, _: int) -> None:
         with scratch_scope(warehouse.spark):
-            inspection = inspect_archives(as_own_runs(land_archives(batch)), datasets)
+            manifest = as_own_runs(land_archives(batch))
+            inspection = inspect_archives(manifest, datasets, checksums=False, read_shards=False)
             parsed = parse_shards(inspection.shards, datasets)
             merges = [partial(merge, parsed, dataset) for dataset in datasets]
-            refuse = partial(quarantine, warehouse, parsed.scan.shards, inspection.archives)
-            concurrently(warehouse.spark, [*merges, refuse])
+            judged = inspection.archives_after(parsed.scan)
+            account = partial(account_for_files, warehouse, parsed.scan, judged)
+            concurrently(warehouse.spark, [*merges, account])
 
     for dataset in datasets:
         _ensure_current(warehouse, dataset)

@@ -5,6 +5,7 @@ import uuid
 import pytest
 
 from meterlink.cli import main
+from meterlink.plans.refresh import BrokenExportError
 from meterlink.queries.catalog import QUERIES
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.tables import CUSTOMERS, table_path
@@ -47,11 +48,23 @@ def test_refresh_then_summary_then_match(spark, run, tmp_path):
 
 def test_backfill_then_ingest_what_lands_later(run, tmp_path):
     run("backfill", "--archives", deliver(tmp_path / "old", JANUARY))
-    inbox = deliver(tmp_path / "new arrivals", FEBRUARY)
+    inbox = deliver(tmp_path / "new arrivals", FEBRUARY, ("empty.zip", b""))
     ingest = ("ingest", "--archives", inbox, "--checkpoint", tmp_path / "checkpoint")
     first, second = run(*ingest), run(*ingest)
     assert first.read("cur_connections").count() == 8
     assert first.path("cur_connections") == second.path("cur_connections")
+    refused = second.read("quarantined_files").selectExpr("problem", "right(path, 9)")
+    assert_rows(refused, [("invalid_archive", "empty.zip")])
+
+
+def test_a_bad_download_fails_the_run_and_leaves_the_summary_alone(run, tmp_path):
+    run("refresh", "--archives", deliver(tmp_path / "inbox", JANUARY), "--no-lists")
+    with pytest.raises(BrokenExportError):
+        run("refresh", "--archives", deliver(tmp_path / "inbox", (FEBRUARY[0], b"made-up damage")))
+    warehouse = run("summary", "--no-lists")
+    runs = warehouse.read("run_ledger").select("export_date", "status")
+    assert_rows(runs, [("20240101", "SUCCESS"), ("20240201", "FAILED")])
+    assert_rows(warehouse.read("meter_totals").select("export_date").distinct(), [("20240101",)])
 
 
 def test_check_downloads_stores_metadata_and_no_ledger(run, messy):
