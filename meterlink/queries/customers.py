@@ -64,6 +64,18 @@ def former_meter_match(spark: SparkSession, folder: str) -> DataFrame:
     return recovery.former_meter_matches(registry.customers, current, stage)
 
 
+def location_list_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Recover the units and matches that a missing location id hides, from the locations' lists.
+
+    A connection point or unit without a location gets the only one that lists it. One row per
+    customer row, with the status before and after, the new totals and the change in units.
+    """
+    registry = Registry.in_folder(spark, folder)
+    return recovery.matches_by_location_lists(
+        registry.customers, registry.connections, registry.locations, registry.raw_units
+    )
+
+
 def meter_prefilter(spark: SparkSession, folder: str) -> DataFrame:
     """Store a compact digest of the registry's meters and screen customer codes with it alone.
 

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from meterlink.datasets import DATASETS
+from meterlink.functions.exports import export_date
 from meterlink.reports import files
+from meterlink.sinks.ledger import RUN_FILES, log_files
 from meterlink.sinks.quarantine import quarantine
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources import pages
-from meterlink.sources.archives import Inspection, inspect_archives, land_archives
+from meterlink.sources.archives import inspect_archives, land_archives
 from meterlink.sources.records import TAG_USES, flatten_files, keyed_records
 from meterlink.sources.shards import name_shards, scan_shards
 from meterlink.sources.tables import read_table
@@ -39,7 +41,7 @@ def archive_audit(spark: SparkSession, folder: str) -> DataFrame:
     Valid means that the ZIP file opens and every member passes its CRC, whatever its XML is like.
     ``same_as`` is the least id with the same bytes.
     """
-    return files.archive_audit(_inspect(spark, folder).archives)
+    return files.archive_audit(inspect_archives(_archives(spark, folder)).archives)
 
 
 def archive_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -48,7 +50,7 @@ def archive_members(spark: SparkSession, folder: str) -> DataFrame:
     A member belongs to a dataset by its base name alone. ``load_order`` follows these names as
     text, and ``size_bytes`` is the unpacked size.
     """
-    return files.archive_members(_inspect(spark, folder).shards)
+    return files.archive_members(inspect_archives(_archives(spark, folder), checksums=False).shards)
 
 
 def record_tags(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,6 +82,19 @@ def load_counts(spark: SparkSession, folder: str) -> DataFrame:
     return files.load_counts(scan.shards)
 
 
+def archive_load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Count and store the rows that each member of each export's archives loads and skips.
+
+    All valid archives of one export date are one run. Returns the stored counts, one row per
+    shard, with the totals of its run and dataset. A malformed shard appears with zeros.
+    """
+    lineage = dict.fromkeys(["run_id", "export_date"], export_date("download_url"))
+    manifest, warehouse = _archives(spark, folder).withColumns(lineage), Warehouse.scratch(spark)
+    shards = inspect_archives(manifest, checksums=False, read_shards=False).shards
+    log_files(warehouse, scan_shards(shards, keyed_records(DATASETS, with_values=False)).shards)
+    return files.member_counts(warehouse.read(RUN_FILES))
+
+
 def load_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Tell which runs a strict load would fail, and quarantine their malformed shards.
 
@@ -101,8 +116,8 @@ def tag_drift(spark: SparkSession, folder: str) -> DataFrame:
     return files.tag_drift(scan_shards(_shards(spark, folder), TAG_USES).rows)
 
 
-def _inspect(spark: SparkSession, folder: str) -> Inspection:
-    return inspect_archives(land_archives(read_table(spark, folder, "export_archives")))
+def _archives(spark: SparkSession, folder: str) -> DataFrame:
+    return land_archives(read_table(spark, folder, "export_archives"))
 
 
 def _shards(spark: SparkSession, folder: str) -> DataFrame:

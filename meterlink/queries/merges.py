@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from meterlink.datasets import (
     AUDIT_TIMES,
@@ -12,8 +13,10 @@ from meterlink.datasets import (
     SOLAR_UNITS,
     STORAGE_UNITS,
     UNIT_ID,
+    Computed,
     Dataset,
 )
+from meterlink.functions.values import parse_date, parse_number
 from meterlink.operators.merge import winners
 from meterlink.plans.staging import merge_stage, stage_xml_files
 from meterlink.queries.workspace import CLOCK, warehouse_over
@@ -33,6 +36,26 @@ WIND_UNITS = Dataset(
 )
 
 
+def _watts(gross: str, net: str) -> Column:
+    return (1000 * F.coalesce(parse_number(gross), parse_number(net))).cast("decimal(25, 0)")
+
+
+def _year(day: str) -> Column:
+    return F.when(parse_date(day).isNotNull(), F.substring(day, 1, 4))
+
+
+SOLAR_POWER = Dataset(
+    name="solar_power",
+    prefix=SOLAR_UNITS.prefix,
+    table="solar_power",
+    fields={
+        UNIT_ID: SOLAR_UNITS.fields[UNIT_ID],
+        "power_watts": Computed(("Bruttoleistung", "Nettonennleistung"), _watts),
+        "commissioning_year": Computed(("Inbetriebnahmedatum",), _year),
+    },
+)
+
+
 def stage_connections(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the XML shards of connection points as flat rows with lineage and a hash.
 
@@ -133,6 +156,17 @@ def custom_dataset_load(
     return merge_stage(warehouse, dataset, CLOCK).drop(*AUDIT_TIMES)
 
 
+def computed_dataset_load(
+    spark: SparkSession, folder: str, dataset: Dataset = SOLAR_POWER
+) -> DataFrame:
+    """Load a dataset whose columns are computed from each record; by default solar watts and year.
+
+    The hash covers only the computed values, so a source that rewrites ``9.6`` as ``9.60`` changes
+    nothing. Returns one row per key, with the lineage of its last write.
+    """
+    return custom_dataset_load(spark, folder, dataset)
+
+
 def _stage(warehouse: Warehouse, folder: str, dataset: Dataset) -> DataFrame:
     stage_xml_files(warehouse, read_table(warehouse.spark, folder, "xml_shards"), dataset)
     return warehouse.read(dataset.stage_table)

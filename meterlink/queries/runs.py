@@ -13,6 +13,7 @@ from meterlink.operators.fingerprints import stack_datasets
 from meterlink.plans.backfill import backfill_archives, backfill_exports
 from meterlink.plans.downloads import check_downloads
 from meterlink.plans.refresh import RefreshOptions, refresh
+from meterlink.plans.schedule import run_daily_refreshes
 from meterlink.plans.summary import MATCH_VIEW
 from meterlink.queries.workspace import CLOCK, RUN, warehouse_over
 from meterlink.registry import Registry
@@ -107,6 +108,17 @@ def export_backfill(spark: SparkSession, folder: str) -> DataFrame:
     return backfill_exports(Warehouse.scratch(spark), archives, CLOCK).writes_per_key()
 
 
+def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the refresh for each day of the fetches, stopping the runs that have nothing sound to load.
+
+    One row per UTC day, with its ``outcome``, the keys that it inserted and updated, and the export
+    that the summary stands for afterwards. A stopped run leaves the last good export in place.
+    """
+    warehouse = warehouse_over(spark, folder, DATASETS)
+    archives, pages = (read_table(spark, folder, t) for t in ("export_archives", "download_pages"))
+    return run_daily_refreshes(warehouse, archives, pages, CLOCK)
+
+
 def download_check(spark: SparkSession, folder: str) -> DataFrame:
     """Say for each archive of the newest export whether a sound download is at hand.
 

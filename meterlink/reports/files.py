@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlink.datasets import DATASETS, Dataset
 from meterlink.functions.exports import export_date
 from meterlink.operators.joins import lookup
-from meterlink.sources.shards import LOAD, load_verdicts
+from meterlink.sources.shards import LOAD, load_verdicts, shard_ids, with_row_counts
+
+_COUNTS = ("loaded_rows", "skipped_missing_key")
 
 
 def archive_audit(archives: DataFrame) -> DataFrame:
@@ -28,19 +30,17 @@ def archive_audit(archives: DataFrame) -> DataFrame:
 
 def archive_members(shards: DataFrame) -> DataFrame:
     """Number each archive's shards of a dataset in the order they load."""
-    order = Window.partitionBy("archive_id", "dataset").orderBy(
-        "source_file", "member_path", "member_index"
-    )
     return shards.select(
-        "archive_id",
-        "dataset",
-        F.row_number().over(order).alias("load_order"),
-        "member_path",
-        "source_file",
-        "size_bytes",
+        "archive_id", "dataset", _load_order(), "member_path", "source_file", "size_bytes"
     )
 
 
+def _load_order() -> Column:
+    members = Window.partitionBy("archive_id", "dataset")
+    in_order = members.orderBy("source_file", "member_path", "member_index")
+    return F.row_number().over(in_order).alias("load_order")
+
+
 def download_states(links: DataFrame, archives: DataFrame) -> DataFrame:
     """For every link, whether a sound download is at hand, and the latest one's metadata."""
     details = F.struct("fetched_at", "archive_id", "file_size_bytes", "sha256")
@@ -61,13 +61,18 @@ def download_states(links: DataFrame, archives: DataFrame) -> DataFrame:
 
 def load_counts(shards: DataFrame) -> DataFrame:
     """Rows kept and skipped for each scanned shard, beside the totals of its run and dataset."""
-    per_shard = shards.selectExpr(
-        "shard_id",
-        *LOAD,
-        "source_file",
-        "extracted_rows AS loaded_rows",
-        "records - extracted_rows AS skipped_missing_key",
-    )
+    counted = with_row_counts(shards)
+    return _with_load_totals(counted.select(*shard_ids(shards), *LOAD, "source_file", *_COUNTS))
+
+
+def member_counts(run_files: DataFrame) -> DataFrame:
+    """The stored counts of each member of an archive, beside the totals of its run and dataset."""
+    shown = ("export_date", "source_file", "malformed", *_COUNTS)
+    per_member = run_files.select("archive_id", *LOAD, _load_order(), *shown)
+    return _with_load_totals(per_member).drop("run_id")
+
+
+def _with_load_totals(per_shard: DataFrame) -> DataFrame:
     totals = per_shard.groupBy(*LOAD).agg(
         F.count("*").alias("dataset_files"),
         F.sum("loaded_rows").alias("dataset_loaded_rows"),

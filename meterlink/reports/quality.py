@@ -80,18 +80,23 @@ def typed_units(units: DataFrame) -> DataFrame:
     )
 
 
-def location_link_check(
-    locations: DataFrame, connections: DataFrame, units: DataFrame
-) -> DataFrame:
-    """Set the ids that each location lists against the records that point to it."""
-    link = ["sel", "link_type", "linked_id"]
-    listed = (
+def listed_ids(locations: DataFrame) -> DataFrame:
+    """Each entry of the locations' lists as ``sel``, ``link_type`` and ``linked_id``."""
+    return (
         locations.toDF("sel", "unit", "connection")
         .unpivot("sel", None, "link_type", "ids")
         .select("sel", "link_type", F.explode(F.split("ids", "[,|]")).alias("piece"))
-        .select("sel", "link_type", strip("piece").alias("linked_id"), F.lit(True).alias("listed"))
+        .select("sel", "link_type", strip("piece").alias("linked_id"))
         .where("linked_id <> ''")
     )
+
+
+def location_link_check(
+    locations: DataFrame, connections: DataFrame, units: DataFrame
+) -> DataFrame:
+    """Set the ids that each location lists against the records that point to it."""
+    link = ["sel", "link_type", "linked_id"]
+    listed = listed_ids(locations).withColumn("listed", F.lit(True))
     records = units.selectExpr("sel", "'unit' AS link_type", "unit_id AS linked_id").union(
         connections.selectExpr("sel", "'connection'", "san")
     )

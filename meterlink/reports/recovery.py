@@ -10,10 +10,17 @@ from meterlink.functions.meters import code_shape, normal_code
 from meterlink.functions.text import is_filled
 from meterlink.operators.addresses import FIELDS, check_addresses, comparable_address
 from meterlink.operators.joins import lookup, union_all
-from meterlink.operators.matching import customer_codes, normal_meters, unmatched
+from meterlink.operators.matching import (
+    classify_customers,
+    customer_codes,
+    meter_statuses,
+    normal_meters,
+    unmatched,
+)
 from meterlink.operators.merge import merge_log, winners
-from meterlink.operators.rollup import meters
+from meterlink.operators.rollup import TOTALS, meters
 from meterlink.operators.similarity import SERIAL_SEGMENTS, near_pairs
+from meterlink.reports.quality import listed_ids
 from meterlink.runtime import materialize
 
 _CUSTOMER_ADDRESS = ("meteringcode", "crm_customer_id", "abn_plz", "abn_ort")
@@ -147,3 +154,38 @@ def address_candidates(customers: DataFrame, connections: DataFrame, units: Data
         "coalesce(candidates, 0) AS candidates",
         "if(candidates = 1, sel, NULL) AS sel",
     )
+
+
+def matches_by_location_lists(
+    customers: DataFrame, connections: DataFrame, locations: DataFrame, units: DataFrame
+) -> DataFrame:
+    """Each customer's match before and after missing locations are taken from the locations' lists."""
+    homes = (
+        listed_ids(locations.where(is_filled("sel")))
+        .groupBy("link_type", "linked_id")
+        .agg(F.min("sel").alias("home"), F.max("sel").alias("other_home"))
+        .where("home = other_home")
+    )
+
+    def repaired(rows: DataFrame, link_type: str, key: str) -> DataFrame:
+        own = homes.where(F.col("link_type") == link_type).selectExpr(f"linked_id AS {key}", "home")
+        lost = rows.where(~is_filled("sel")).join(own, key, "left")
+        found = lost.withColumn("sel", F.coalesce("home", "sel")).drop("home")
+        return rows.where(is_filled("sel")).unionByName(found)
+
+    unit_count = "solar_units + storage_units"
+    before = meter_statuses(connections, units).selectExpr(
+        "melo", "match_status AS old_status", f"{unit_count} AS old_units"
+    )
+    after = meter_statuses(
+        repaired(connections, "connection", "san"), repaired(units, "unit", "unit_id")
+    )
+    # A repair adds and removes no meter, so an unknown code has the same status before and after.
+    return classify_customers(customers, after.join(before, "melo")).selectExpr(
+        "meteringcode",
+        "crm_customer_id",
+        "coalesce(old_status, match_status) AS old_status",
+        "match_status AS new_status",
+        *TOTALS,
+        f"coalesce({unit_count} - old_units, 0) AS unit_change",
+    )

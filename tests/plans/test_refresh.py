@@ -1,18 +1,22 @@
 """Whole runs over two small exports, with results worked out by hand."""
 
 from dataclasses import replace
+from datetime import timedelta
 from hashlib import sha256
 
 import pytest
+from pyspark.sql import functions as F
 
-from meterlink.datasets import CONNECTIONS, DATASETS, LOCATIONS, SAN, Dataset
+from meterlink.datasets import CONNECTIONS, DATASETS, LOCATIONS, SAN, Computed, Dataset
 from meterlink.operators.rollup import TOTALS, CapacityRule, meter_totals
 from meterlink.plans.refresh import BrokenExportError, RefreshOptions, find_export, refresh
+from meterlink.plans.schedule import run_daily_refreshes
 from meterlink.plans.staging import StageReport
 from meterlink.plans.summary import MATCH_VIEW, SUMMARY, UNMETERED_VIEW, rebuild_summary
 from meterlink.registry import Registry
-from meterlink.sinks.ledger import ERROR_LENGTH, RUN_LEDGER
+from meterlink.sinks.ledger import ERROR_LENGTH, RUN_EVENTS, RUN_FILES, RUN_LEDGER
 from meterlink.sinks.quarantine import QUARANTINE
+from meterlink.sources.tables import SCHEMAS
 from tests.support.compare import assert_rows, rows_of
 from tests.support.exports import archive, downloads, export_url, shard
 from tests.support.frames import frame
@@ -166,6 +170,70 @@ def test_a_strict_run_needs_a_valid_archive(warehouse):
     assert_rows(runs.select("export_date", "status"), [("20240101", "FAILED")])
 
 
+def test_a_run_that_loads_nothing_is_no_success(warehouse):
+    load(warehouse, JANUARY, run=FIRST_RUN)
+    load(warehouse, (FEBRUARY[0], b""), run=SECOND_RUN)
+    runs = warehouse.read(RUN_LEDGER).select("export_date", "status")
+    assert_rows(runs, [("20240101", "SUCCESS"), ("20240201", "FAILED")])
+    assert_rows(warehouse.read(SUMMARY).select("export_date").distinct(), [("20240101",)])
+
+
+def test_a_run_stores_unique_events_and_its_counts_per_file(warehouse):
+    load(warehouse, JANUARY, (export_url("20240101", 2), FEBRUARY[1]), options=LOAD_ONLY)
+    events = warehouse.read(RUN_EVENTS).orderBy("event_id")
+    assert events.select("event_id").distinct().count() == 3
+    assert rows_of(events.select("status", "local_filename")) == [
+        ("STARTED", None),
+        ("STARTED", None),
+        ("SUCCESS", None),
+    ]
+    columns = ("archive_id", "source_file", "loaded_rows", "skipped_missing_key")
+    assert_rows(
+        warehouse.read(RUN_FILES).select(*columns),
+        [
+            (1, "Netzanschlusspunkte_2.xml", 7, 1),
+            (1, "Netzanschlusspunkte_10.xml", 1, 0),
+            (1, "EinheitenSolar_1.xml", 5, 0),
+            (1, "EinheitenStromSpeicher_1.xml", 1, 0),
+            (2, "Netzanschlusspunkte_1.xml", 4, 0),
+        ],
+    )
+
+
+def test_daily_runs_stop_on_bad_days_and_go_on_afterwards(spark, warehouse):
+    march = export_url("20240301")
+    offers = [JANUARY[0], JANUARY[0], "no link", FEBRUARY[0], march, None, JANUARY[0]]
+    fetches = [(n, "page", T1 + timedelta(n), html and 200, html) for n, html in enumerate(offers)]
+    # The second part of March is a made-up broken download.
+    files = JANUARY, FEBRUARY, (march, FEBRUARY[1]), (export_url("20240301", 2), b"")
+    pages = frame(spark, SCHEMAS["download_pages"], fetches)
+
+    runs = run_daily_refreshes(warehouse, downloads(spark, *files), pages, T2)
+    assert rows_of(runs.orderBy("run_day").drop("run_day", "fetch_id")) == [
+        ("loaded", "20240101", 13, 0, "20240101"),
+        ("loaded", "20240101", 0, 0, "20240101"),
+        ("no_link", None, 0, 0, "20240101"),
+        ("loaded", "20240201", 1, 2, "20240201"),
+        ("bad_download", "20240301", 0, 0, "20240201"),
+        ("fetch_failed", None, 0, 0, "20240201"),
+        ("loaded", "20240101", 0, 2, "20240101"),
+    ]
+    assert sizes(warehouse, "current_table") == [8, 0, 5, 1]
+    assert_rows(warehouse.read(SUMMARY).select("export_date").distinct(), [("20240101",)])
+    stopped = warehouse.read(RUN_LEDGER).where("status <> 'SUCCESS'").select("error_message")
+    assert_rows(stopped, [("no_link",), ("bad_download",), ("fetch_failed",)])
+
+
+def test_a_key_may_be_computed_from_several_tags(warehouse):
+    plain = Dataset("masts", "Masts_", "masts", {"park": ["Park"], "number": ["No"]})
+    masts = replace(plain, fields={"mast": Computed(["Park", "No"], F.concat)})
+    members = {"Masts_1.xml": shard(plain, ("A", "1"), ("A", "2"), ("A", None), (None, None))}
+    options = replace(LOAD_ONLY, datasets=[masts])
+    report = load(warehouse, (JANUARY[0], archive(members)), options=options)
+    assert_rows(warehouse.read(masts.current_table).select("mast"), [("A1",), ("A2",)])
+    assert report.datasets["masts"] == StageReport(1, 1, 0, 2, 2)
+
+
 def test_a_file_limit_takes_names_in_text_order(warehouse):
     report = load(warehouse, JANUARY, options=replace(LOAD_ONLY, file_limit=1))
     assert report.datasets[CONNECTIONS.name] == StageReport(2, 1, 0, 1, 0)

@@ -1,22 +1,31 @@
 """Queries that read XML and ZIP files, against a plain Python account of the same loads."""
 
+import re
 from collections import Counter
+from contextlib import suppress
+from datetime import datetime
+from decimal import ROUND_HALF_UP, Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
-from meterlink.datasets import AUDIT_TIMES, DATASETS, LOCATIONS
+from meterlink.datasets import AUDIT_TIMES, DATASETS, LOCATIONS, SOLAR_UNITS, UNIT_ID
 from meterlink.queries import files, merges, runs, streams
 from meterlink.queries.statements import statements
 from meterlink.queries.workspace import RUN
+from meterlink.sinks.quarantine import QUARANTINE
+from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.tables import CUSTOMERS, table_path
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.support.messy import write_tables
 from tests.support.plain_loads import (
     Inputs,
+    content_hash,
     grouped,
+    ingested,
     joined,
     keyed,
+    kw,
     load,
     load_tag,
     pick,
@@ -47,6 +56,13 @@ def newest_links(folder):
     return [(url, date) for url, date in links if date == newest]
 
 
+@pytest.fixture
+def stored(warehouse, monkeypatch):
+    """The warehouse that a query will take for its scratch warehouse."""
+    monkeypatch.setattr(Warehouse, "scratch", lambda _: warehouse)
+    return warehouse
+
+
 def test_archive_audit(spark, folder, inputs):
     copies = grouped(inputs.archives, lambda archive: archive.sha256)
     expected = [
@@ -87,7 +103,7 @@ def test_record_tags(spark, folder, inputs, loads):
 
 def test_xml_records(spark, folder, inputs):
     expected = [
-        (file.row["shard_id"], number, tag, joined(texts))
+        (file.row["shard_id"], number, tag, "" if tag == file.own_tag else joined(texts))
         for file in inputs.files
         for number, record in enumerate(file.records(file.own_tag), 1)
         for tag, texts in record.items()
@@ -108,7 +124,23 @@ def test_load_counts(spark, folder, loads):
     assert_rows(files.load_counts(spark, folder), expected)
 
 
-def test_load_validation(spark, folder, loads):
+def test_archive_load_counts(spark, folder, inputs):
+    expected = []
+    for day, archives in grouped(inputs.archives, lambda archive: archive.date).items():
+        for dataset in DATASETS:
+            tag, rows = load_tag(inputs.export(day), dataset), []
+            for archive in archives:
+                shards = [file for file in archive.files if file.is_shard_of(dataset)]
+                for order, file in enumerate(sorted(shards, key=lambda f: (f.name, f.path)), 1):
+                    count = Counter(bool(row[dataset.key]) for row in file.mapped_rows(dataset, tag))
+                    names = (archive.id, dataset.name, order, day, file.name)
+                    rows.append((*names, file.state == "malformed", count[True], count[False]))
+            totals = (len(rows), sum(row[-2] for row in rows), sum(row[-1] for row in rows))
+            expected += [(*row, *totals) for row in rows]
+    assert_rows(files.archive_load_counts(spark, folder), expected)
+
+
+def test_load_validation(spark, folder, loads, stored):
     failed = {run for run, d, shards, _ in loads if verdict(shards, d) not in ("OK", "NO_FILES")}
     expected = [
         (
@@ -123,6 +155,8 @@ def test_load_validation(spark, folder, loads):
         for run_id, dataset, shards, tag in loads
     ]
     assert_rows(files.load_validation(spark, folder), expected)
+    refused = [s.row for _, _, shards, _ in loads for s in shards if s.state == "malformed"]
+    assert_rows(stored.read(QUARANTINE).select("shard_id"), pick(refused, "shard_id"))
 
 
 def test_tag_drift(spark, folder, loads):
@@ -163,6 +197,48 @@ def test_custom_dataset_load(spark, folder, inputs):
     assert_rows(merges.custom_dataset_load(spark, folder), pick(table.values(), *columns))
 
 
+def test_computed_dataset_load(spark, folder, inputs):
+    def computed(row):
+        powers = [row["bruttoleistung_raw"], row["nettonennleistung_raw"]]
+        powers = [text for text in powers if kw(text or "") is not None]
+        watts = [str(int((Decimal(text) * 1000).quantize(1, ROUND_HALF_UP))) for text in powers]
+        day, year = row["inbetriebnahmedatum"] or "", None
+        with suppress(ValueError):
+            if re.fullmatch("[0-9]{4}-[0-9]{2}-[0-9]{2}", day):
+                year = f"{datetime.fromisoformat(day).year:04d}"
+        values = (row[UNIT_ID], [*watts, None][0], year)
+        return row["source_file"], content_hash(values), row["export_date"], *values[1:]
+
+    table = {}
+    for run_id, found in inputs.runs.items():
+        for key, rows in grouped(stage(found, SOLAR_UNITS), lambda row: row[UNIT_ID]).items():
+            file, digest, export, *values = max(map(computed, rows), key=lambda row: row[:3])
+            if key not in table or table[key][1] != digest:
+                table[key] = (key, digest, export, file, run_id, *values)
+    assert_rows(merges.computed_dataset_load(spark, folder), table.values())
+
+
+def test_scheduled_refresh(spark, folder, inputs, stored):
+    offers = {row[0]: row[1:] for row in rows_of(run_sql(folder, statements()["latest_export"]))}
+    pages = pq.read_table(table_path(folder, "download_pages"))
+    fetches = rows_of(pages.select(["fetched_at", "fetch_id"]))
+    sound = {archive.url for archive in inputs.archives if archive.is_valid}
+    tables, expected, stamp = {d: inputs.current(d) for d in DATASETS}, [], None
+    for day, fetch_id in {time.date(): number for time, number in sorted(fetches)}.items():
+        (outcome, url, export), actions = offers[fetch_id], Counter()
+        if outcome == "ok":
+            needed = {url, *(archive.url for archive in inputs.archives if archive.date == export)}
+            outcome = "loaded" if needed <= sound else "bad_download"
+        for dataset in DATASETS if outcome == "loaded" else ():
+            stamp, written = export, load(tables[dataset], inputs.export(export), dataset)
+            actions.update(row["action"] for row in written)
+        writes = actions["inserted"], actions["updated"]
+        expected.append((day, fetch_id, outcome, export, *writes, stamp))
+    assert_rows(runs.scheduled_refresh(spark, folder), expected)
+    statuses = [("SUCCESS" if row[2] == "loaded" else "FAILED",) for row in expected]
+    assert rows_of(stored.read("run_ledger").orderBy("run_id").select("status")) == statuses
+
+
 def test_registry_refresh(spark, folder, inputs, newest_links, tmp_path):
     tables = {CUSTOMERS: pq.read_table(table_path(folder, CUSTOMERS)).to_pylist()}
     for dataset in DATASETS:
@@ -228,12 +304,12 @@ def test_export_backfill(spark, folder, inputs):
     assert_rows(runs.export_backfill(spark, folder), expected)
 
 
-def test_stream_archive_ingest(spark, folder, inputs):
-    expected = []
-    for dataset in DATASETS:
-        table = {}
-        for archive in inputs.archives:
-            load(table, archive.files, dataset, touch=True, archive_id=archive.id)
-        columns = ("record_hash", "source_file", "archive_id", "export_date")
-        expected += keyed(dataset, table.values(), *columns)
-    assert_rows(streams.stream_archive_ingest(spark, folder), expected)
+def test_stream_archive_ingest(spark, folder, inputs, stored):
+    assert_rows(streams.stream_archive_ingest(spark, folder), ingested(inputs))
+    refused = [("invalid_archive", a.id, None) for a in inputs.archives if not a.is_valid] + [
+        ("malformed_shard", archive.id, file.path)
+        for archive in inputs.archives
+        for file in archive.files
+        if file.dataset and file.state == "malformed"
+    ]
+    assert_rows(stored.read(QUARANTINE).select("problem", "archive_id", "member_path"), refused)

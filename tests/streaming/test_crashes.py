@@ -6,13 +6,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from meterlink.queries import streams
+from meterlink.queries.catalog import QUERIES
 from meterlink.queries.statements import statements
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.streaming import replay
 from meterlink.streaming.capacity import UNIT_STATES
-from tests.support.compare import assert_matches_sql
+from tests.support.compare import assert_matches_sql, assert_rows
+from tests.support.plain_loads import Inputs, ingested
 
-STREAMS = [name for name in statements() if hasattr(streams, name)]
+STREAMS = [name for name in QUERIES if hasattr(streams, name)]
 
 
 @pytest.mark.parametrize("name", STREAMS)
@@ -29,7 +31,11 @@ def test_a_batch_that_was_stored_but_not_acknowledged_is_harmless(spark, messy,
             catch_up(writer, checkpoint)
 
     monkeypatch.setattr(replay, "catch_up", forget_second_batch)
-    assert_matches_sql(getattr(streams, name)(spark, messy), messy, statements()[name])
+    result = QUERIES[name](spark, messy)
+    if name == "stream_archive_ingest":
+        assert_rows(result, ingested(Inputs(messy)))
+    else:
+        assert_matches_sql(result, messy, statements()[name])
     assert replayed
 
 

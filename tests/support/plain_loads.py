@@ -197,3 +197,15 @@ class Inputs:
 def keyed(dataset: Dataset, rows: Iterable[dict], *columns: str) -> list[tuple]:
     """Rows as their dataset, their key and the given columns; by default the audit columns."""
     return [(dataset.name, *row) for row in pick(rows, dataset.key, *(columns or AUDIT_COLUMNS))]
+
+
+def ingested(inputs: Inputs) -> list[tuple]:
+    """Each key with its hash and origin, after loading every archive in the order of fetching."""
+    rows = []
+    for dataset in DATASETS:
+        table = {}
+        for archive in inputs.archives:
+            load(table, archive.files, dataset, touch=True, archive_id=archive.id)
+        columns = ("record_hash", "source_file", "archive_id", "export_date")
+        rows += keyed(dataset, table.values(), *columns)
+    return rows
