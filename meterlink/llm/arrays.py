@@ -12,7 +12,7 @@ from numpy.typing import DTypeLike
 
 @dataclass(frozen=True)
 class Ragged:
-    """Rows of varying length, stored end to end: row ``i`` is ``values[offsets[i]:offsets[i+1]]``."""
+    """Rows of varying length, end to end: row ``i`` is ``values[offsets[i] : offsets[i + 1]]``."""
 
     values: np.ndarray
     offsets: np.ndarray
@@ -69,7 +69,7 @@ class Ragged:
         return Ragged(values, self.offsets + np.arange(len(self.offsets)))
 
     def distinct(self) -> tuple[pa.Array, np.ndarray]:
-        """The bytes of the different rows in order of appearance, and each row's index among them."""
+        """The bytes of the different rows as they first appear, and each row's index among them."""
         coded = self.to_binary().dictionary_encode()
         return coded.dictionary, coded.indices.to_numpy()
 

@@ -28,7 +28,7 @@ BlockFunction = Callable[[int, pa.RecordBatch, pa.RecordBatch], Sequence]
 
 @dataclass(frozen=True)
 class Blocks:
-    """A manifest of ``block``, ``path``, ``position`` and ``size``, and what the blocks amount to."""
+    """A manifest of ``block``, ``path``, ``position`` and ``size``, and the blocks' totals."""
 
     manifest: DataFrame
     count: int
@@ -58,7 +58,7 @@ class Blocks:
 
 
 def store_blocks(docs: DataFrame, block_bytes: int) -> Blocks:
-    """Store ``doc_id`` and the bytes of ``text``. A longer text than ``block_bytes`` is one block."""
+    """Store ``doc_id`` and the bytes of ``text``. A text over ``block_bytes`` is one block."""
     folder = Folder(docs.sparkSession, scratch_folder(docs.sparkSession, "blocks"))
     folder.create()
     uri = folder.uri

@@ -30,7 +30,7 @@ from meterlink.llm.tasks import annotate, per_worker
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Add each ``text``'s ``n_tokens``, ``token_ids`` and ``token_offsets``, without special tokens.
+    """Add each ``text``'s ``n_tokens``, ``token_ids`` and ``token_offsets``; no token is special.
 
     An offset is the byte of the text at which a token starts. A null text counts as empty. Texts
     and pieces of any length are encoded whole, and of equal pairs the leftmost merges first.
@@ -122,7 +122,8 @@ class _Codec:
         ids = self._cache.token_ids(pieces).regroup(first_pieces)
         starts = offsets_of(self._tokens.lengths[ids.values])[:-1]
         starts -= np.repeat(data.offsets[:-1], ids.lengths)
-        return ids.lengths, ids.to_binary(), Ragged(starts.astype(TOKEN_ID), ids.offsets).to_binary()
+        offsets = Ragged(starts.astype(TOKEN_ID), ids.offsets)
+        return ids.lengths, ids.to_binary(), offsets.to_binary()
 
     def decode(self, token_ids: pa.Array) -> pa.Array:
         rows = Ragged.from_arrow(token_ids, TOKEN_ID)

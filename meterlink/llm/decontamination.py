@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlink.llm.arrays import Ragged, bounded_slices, covered, offsets_of, ranges, scramble
-from meterlink.llm.tasks import annotate, per_worker, whole_text
+from meterlink.llm.columns import whole_text
+from meterlink.llm.tasks import annotate, per_worker
 from meterlink.llm.text import split_words, word_table
 from meterlink.runtime import materialize
 

@@ -77,7 +77,8 @@ class WaveletTree:
             goes_right = symbols >= level.splits[nodes]
             starts, ones_before = level.starts[nodes], level.ones_before[nodes]
             ones = [level.bits.rank(starts + lengths) - ones_before for lengths in prefixes]
-            prefixes = [np.where(goes_right, n, of - n) for n, of in zip(ones, prefixes, strict=True)]
+            counts = zip(ones, prefixes, strict=True)
+            prefixes = [np.where(goes_right, right, total - right) for right, total in counts]
             nodes = level.children[nodes + goes_right * len(level.splits)]
 
             if len(done := np.flatnonzero(nodes == _LEAF)):
@@ -139,7 +140,8 @@ class FMIndex:
         found_starts, found_ends = [starts[:0]], [ends[:0]]
         while len(ends):
             symbols = queries.values[starts - 1]
-            low, high = (self._smaller[symbols] + n for n in self._preceding.rank(symbols, low, high))
+            ranks = self._preceding.rank(symbols, low, high)
+            low, high = (self._smaller[symbols] + rank for rank in ranks)
             extended = self._documents.any_below(low, high, bounds)
             starts -= extended
 

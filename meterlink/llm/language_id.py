@@ -17,15 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from meterlink.llm.arrays import Ragged, row_sums, run_offsets, scramble
-from meterlink.llm.tasks import (
-    ROW_BYTES,
-    STEP_BYTES,
-    annotate,
-    map_batches,
-    per_worker,
-    rebatched,
-    whole_text,
-)
+from meterlink.llm.columns import whole_text
+from meterlink.llm.tasks import ROW_BYTES, STEP_BYTES, annotate, map_batches, per_worker, rebatched
 from meterlink.llm.text import LETTER, SPACE, character_classes, code_points
 
 UNDETERMINED = "und"
@@ -87,7 +80,7 @@ def fit_language_model(
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """Add ``lang_pred``, its cosine as ``score``, ``n_letters`` and ``rejected``, from ``text`` alone.
+    """Add ``lang_pred``, its cosine as ``score``, ``n_letters`` and ``rejected``, from ``text``.
 
     A rejected text still names its nearest language; ties go to the first language by name. A null
     text or one without letters is ``und`` with score 0, and rejected. A model without languages
@@ -217,7 +210,8 @@ def _cluster_sums(vectors: pa.Table, clusters: int) -> np.ndarray:
     features = vectors["features"].combine_chunks()
     used, columns = np.unique(features.flatten().to_numpy(), return_inverse=True)
     points = np.zeros((len(vectors), len(used)), np.float32)
-    points[features.value_parent_indices().to_numpy(), columns] = pc.list_flatten(vectors["weights"])
+    rows = features.value_parent_indices().to_numpy()
+    points[rows, columns] = pc.list_flatten(vectors["weights"])
 
     sums = points[:clusters]
     for _ in range(_CLUSTERING_STEPS):

@@ -28,7 +28,7 @@ _CONTEXT_WEIGHT = 0.3
 _CONTEXT_WORD = re.compile(r"[^\W\d_]+")
 _NOT_A_DIGIT = re.compile(r"[^0-9]")
 # Words that announce a number which belongs to a thing and not to a person.
-_IMPERSONAL_WORDS = frozenset("build invoice isbn order release serial sku tracking version".split())
+_IMPERSONAL_WORDS = "build invoice isbn order release serial sku tracking version".split()
 _CARD_WORDS = "amex card carte credit debit karte kreditkarte mastercard tarjeta visa"
 _IP_WORDS = "address adresse client dirección host ip ipv login"
 _PHONE_WORDS = "call cell fax handy mobile móvil phone tel telefon telephone teléfono téléphone"

@@ -83,7 +83,8 @@ class Pretokenizer:
         ahead = np.stack([next_points[quotes], following(next_points, 0)[quotes]], axis=1)
         for letters in _CONTRACTIONS:
             spelled = (ahead[:, : len(letters)] == list(letters.encode())).all(axis=1)
-            classes[quotes[spelled]] = _SHORT_CONTRACTION if len(letters) == 1 else _LONG_CONTRACTION
+            kind = _SHORT_CONTRACTION if len(letters) == 1 else _LONG_CONTRACTION
+            classes[quotes[spelled]] = kind
         classes[firsts] += _CLASSES
         return classes
 

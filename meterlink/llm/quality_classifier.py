@@ -31,7 +31,7 @@ class CoTraining:
     """How to train. The models are fitted in one process, on a number of rows that this bounds.
 
     Attributes:
-        max_labelled: The most labelled documents to use, picked by hash. The rest count as unlabelled.
+        max_labelled: The most labelled documents to use, picked by hash. The rest go unlabelled.
         iterations: How often the views exchange labels, unless they run out of confident ones.
         per_class: The most good, and the most bad documents that a view labels per iteration.
         confidence: The least probability at which it does so.
@@ -71,7 +71,7 @@ def classify_quality(
     """Train on ``labels`` of ``doc_id`` and ``quality`` (0 or 1), and score every document.
 
     Returns per row ``doc_id``, the calibrated probabilities ``content_score`` and
-    ``metadata_score``, their pool ``score``, and ``kept``, which says if that reaches the threshold.
+    ``metadata_score``, their pool ``score``, and ``kept``: whether that reaches the threshold.
 
     A null text counts as empty, and texts of any length are read whole. Repeated rows stay repeated
     and score alike, and a row with a null id is scored but has no label. Null labels are ignored;
@@ -85,7 +85,7 @@ def classify_quality(
 
 
 def document_features(docs: DataFrame) -> DataFrame:
-    """Each row's ``doc_id`` and views, and a ``key`` that only its copies share, in scratch space."""
+    """Store each row's ``doc_id`` and views, with a ``key`` that only its copies share."""
     features = with_views(docs).select("doc_id", *VIEWS)
     return materialize(features.withColumn("key", F.xxhash64("doc_id", *VIEWS)), "quality-features")
 
@@ -136,7 +136,7 @@ def _labelled_sample(features: DataFrame, labels: DataFrame, size: int) -> pa.Ta
 def _confident_labels(
     features: DataFrame, model: QualityModel, used: pa.Table, training: CoTraining
 ) -> pa.Table:
-    """Each view's surest verdicts on all documents not used so far, with the view as ``teacher``."""
+    """Each view's surest verdicts on all documents not yet used, with the view as ``teacher``."""
     used_keys = F.broadcast(features.sparkSession.createDataFrame(used))
     scored = score_features(features.join(used_keys, "key", "left_anti"), model)
     verdicts = [

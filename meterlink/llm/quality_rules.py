@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from meterlink.llm.tasks import whole_text, with_fields
+from meterlink.llm.columns import whole_text, with_fields
 
 SAMPLE_SIZE = 2_000
 STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -60,7 +60,7 @@ RULES = (
     Rule("mostly_capitals", lambda m: m["n_capitals"] > 0.4 * m["word_chars"]),
     Rule("few_real_words", lambda m: m["n_letterless_words"] > 0.3 * m["n_words"]),
     Rule("bullet_list", lambda m: m["n_bullet_lines"] > 0.9 * m["n_lines"]),
-    Rule("cut_off_lines", lambda m: m["n_ellipsis_lines"] > 0.5 * F.greatest(m["n_lines"], F.lit(2))),
+    Rule("cut_off_lines", lambda m: 2 * m["n_ellipsis_lines"] > F.greatest(m["n_lines"], F.lit(2))),
     Rule("placeholder_text", lambda m: F.lower(m["text"]).contains("lorem ipsum")),
 )
 

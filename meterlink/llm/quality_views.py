@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from meterlink.llm.arrays import Ragged, changes, owners_of, scramble
-from meterlink.llm.tasks import annotate, whole_text
+from meterlink.llm.columns import whole_text
+from meterlink.llm.tasks import annotate
 from meterlink.llm.text import split_words, word_hashes
 
 VIEWS = ("content", "metadata")

@@ -31,10 +31,10 @@ END_OF_DOCUMENT = 2
 
 def rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each text's statistics, whether they alone fail it, and whether the rule cascade keeps it."""
-    judged = quality_rules.judge_quality(read_documents(spark, folder), statistics=True)
+    judged = quality_rules.judge_quality(read_input(spark, folder, "documents"), statistics=True)
     statistics = {name: F.col(name) for name in quality_rules.STATISTICS}
-    base_failure = quality_rules.first_failure(quality_rules.BASE_RULES, statistics)
-    return judged.select("doc_id", *statistics, base_failure.isNotNull().alias("base_failed"), "kept")
+    base_failed = quality_rules.first_failure(quality_rules.BASE_RULES, statistics).isNotNull()
+    return judged.select("doc_id", *statistics, base_failed.alias("base_failed"), "kept")
 
 
 def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
@@ -95,7 +95,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode each text with byte-level BPE and decode it again; digests of the ids and the bytes."""
+    """Encode each text with byte-level BPE and decode it again; digests of ids and bytes."""
     ranks = tokenizer_path(BYTE_RANKS)
     encoded = byte_bpe.encode(read_documents(spark, folder), ranks)
     return byte_bpe.decode(encoded, ranks).select(

@@ -4,7 +4,7 @@ Text is sharded by content and not by document, so equal windows always meet in
 shard is ever compared with another. The work grows in proportion to the corpus:
 
 1. The corpus is set aside in blocks, and the :mod:`~meterlink.llm.anchors` of its windows counted.
-2. Each run of windows whose anchor recurs is cut out as a *fragment* and sent to the anchor's shard.
+2. Each run of windows whose anchor recurs is cut out as a *fragment* for that anchor's shard.
 3. A shard streams its fragments, in the order of their documents, through an index that decides
    exactly which windows an earlier document has. Hashes only route; they decide nothing.
 4. The fragments of a crowded anchor are salted over many shards. The few windows that come first
@@ -39,7 +39,7 @@ _RESULT_SCHEMA = (
 
 
 class Symbols(Protocol):
-    """Some texts read as one sequence of bytes or words, with the ``offsets`` of the texts in it."""
+    """Some texts read as one sequence of bytes or words, with the texts' ``offsets`` in it."""
 
     offsets: np.ndarray
 

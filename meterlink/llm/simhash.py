@@ -221,7 +221,8 @@ def _matching_chunks(table: DataFrame, layout: list[_Segment], max_distance: int
 
 def _spanning_links(lefts: pa.Array, rights: pa.Array, max_distance: int) -> tuple:
     """Compare each left chunk with its right one, and tie linked fingerprints to a common root."""
-    right_chunks = Ragged(rights.flatten().to_numpy(), offsets_of(rights.value_lengths().to_numpy()))
+    right_offsets = offsets_of(rights.value_lengths().to_numpy())
+    right_chunks = Ragged(rights.flatten().to_numpy(), right_offsets)
     partners = right_chunks.take(owners_of(offsets_of(lefts.value_lengths().to_numpy())))
     left, right = np.repeat(lefts.flatten().to_numpy(), partners.lengths), partners.values
     close = np.bitwise_count((left ^ right).view(np.uint64)) <= max_distance

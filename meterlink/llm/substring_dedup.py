@@ -27,7 +27,7 @@ def remove_repeated_words(
 
     Words are separated by ASCII white space and compared exactly. Returns per row ``doc_id``,
     ``n_words``, ``n_removed``, ``removed_spans`` (maximal, in words from 0, the end exclusive) and
-    ``kept_text``, the other words joined by single spaces. Matches are judged on the input and never
+    ``kept_text``, the rest joined by single spaces. Matches are judged on the input and never
     span two documents.
 
     A null text has no words, and texts of any length are searched whole. Rows with the same id,

@@ -25,7 +25,7 @@ def remove_repeated_bytes(
 ) -> DataFrame:
     """Cut from each ``text`` every stretch of ``match_bytes`` that a smaller ``doc_id`` also has.
 
-    Returns per row ``doc_id``, ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal, in bytes from
+    Returns per row ``doc_id``, ``n_bytes``, ``n_removed``, ``removed_spans`` (maximal, from byte
     0, the end exclusive) and ``kept_bytes``. These are binary, because a cut may split a character.
     Matches are judged on the input and never span two documents.
 

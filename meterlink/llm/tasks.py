@@ -16,6 +16,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from meterlink.llm.arrays import bounded_slices, run_offsets
+from meterlink.llm.columns import whole_text, with_fields
 
 T = TypeVar("T")
 
@@ -25,19 +26,6 @@ STEP_BYTES = 1 << 20
 ROW_BYTES = 256
 
 
-def whole_text() -> Column:
-    """The ``text`` column, with null as empty and U+FFFD in place of bytes that are not UTF-8."""
-    return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
-
-
-def with_fields(rows: DataFrame, record: Column, names: Sequence[str]) -> DataFrame:
-    """Add the fields of a struct as columns, in place of any columns of the same names.
-
-    The struct is computed once per row, however later filters and projections use its fields.
-    """
-    return rows.drop(*names).select("*", F.inline(F.array(record)))
-
-
 def annotate(
     rows: DataFrame, compute: Callable[..., Sequence], schema: str, inputs: Sequence[Column] = ()
 ) -> DataFrame:

@@ -30,15 +30,9 @@ from tokenizers import Tokenizer
 from meterlink.folders import Folder
 from meterlink.llm import simple8b
 from meterlink.llm.arrays import Ragged, bounded_slices, offsets_of
+from meterlink.llm.columns import whole_text
 from meterlink.llm.piece_cache import TOKEN_ID, PieceCache
-from meterlink.llm.tasks import (
-    ROW_BYTES,
-    STEP_BYTES,
-    map_batches,
-    per_worker,
-    rebatched,
-    whole_text,
-)
+from meterlink.llm.tasks import ROW_BYTES, STEP_BYTES, map_batches, per_worker, rebatched
 from meterlink.llm.text import split_words
 from meterlink.runtime import materialize
 from meterlink.sources.files import create_file, open_file, task_count

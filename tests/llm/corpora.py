@@ -50,7 +50,7 @@ def odd_documents() -> list[tuple]:
         "a",
         "one two three",
         "12345 67890 ###",
-        "\x00 nul\x00\x00 \x1c\x85\xa0  　x 😀😀 ß İ ǅ ²½ é <|endoftext|> it's I'LL we've",
+        "\x00 nul\x00\x00 \x1c\x85\xa0  \u3000x 😀😀 ß İ ǅ ²½ é <|endoftext|> it's I'LL we've",
         "a" * 5_000,
         "ab " * 3_000,
         "ab " * 20,
@@ -59,7 +59,7 @@ def odd_documents() -> list[tuple]:
         prose(3, 63).replace(" ", " \t ") + " end",
         "same line\n" * 30 + "\n\n \n \n",
         f"{prose(70)} {prose(900, 30).upper()} three, SHORT-words {prose(901, 12)}",
-        f"{prose(71)} é jo.x@mail.example.org 10.0.0.256 10.0.0.25 4111 1111 1111 1111 +49 30 1234567",
+        f"{prose(71)} é jo.x@example.org 10.0.0.256 10.0.0.25 4111 1111 1111 1111 +49 30 1234567",
         prose(72, 30_000),
         prose(73, 100) + prose(72, 30_000)[5_000:9_000],
     ]
@@ -89,7 +89,7 @@ def write_corpus(folder: Path, rows: list[tuple], benchmark: list[tuple]) -> str
             "doc_id": ids,
             "text": texts,
             "lang": column(rows, 2, pa.string()),
-            "source": pa.array([f"s{n % 3}" if n % 5 else None for n in range(len(rows))], pa.string()),
+            "source": pa.array([size and f"s{size % 3}" for size in sizes[::-1]], pa.string()),
             "n_chars": pa.array(sizes, pa.int64()),
             **{name: pa.array(["clash"] * len(rows), pa.string()) for name in CLASHING_COLUMNS},
         },

@@ -32,7 +32,7 @@ def test_pieces_are_the_matches_of_the_pattern(pretokenizer, texts):
 
 
 def test_every_character_and_very_long_pieces_encode_as_in_tiktoken(spark):
-    points = [n for n in range(sys.maxunicode + 1) if n < 0xD800 or 0xE000 <= n < 0x20000 or n % 97 == 0]
+    points = [*range(0x20000), *range(0x20000, sys.maxunicode + 1, 97)]
     every = "".join(f"{chr(point)}'s" for point in points if not 0xD800 <= point < 0xE000)
     texts = [every, "ab" * 20_000, " " * 5_000 + "x", "7" * 9_000]
     encoded = byte_bpe.encode(frame(spark, "text string", zip(texts)), tokenizer_path(BYTE_RANKS))

@@ -15,7 +15,8 @@ def model(spark):
     """One language written in two scripts, and one with a tenth of its labels wrong."""
     rows = [(prose(n, 60, script), "wide") for n in range(40) for script in ("north", "east")]
     rows += [(prose(100 + n, 60, "south" if n % 10 else "north"), "south") for n in range(60)]
-    return fit_language_model(frame(spark, LABELLED, [*rows, (None, "x"), ("42", "y"), ("ka", None)]))
+    rows += [(None, "x"), ("42", "y"), ("ka", None)]
+    return fit_language_model(frame(spark, LABELLED, rows))
 
 
 def test_unseen_texts_get_their_language_and_foreign_ones_are_rejected(spark, model):
@@ -32,15 +33,15 @@ def test_unseen_texts_get_their_language_and_foreign_ones_are_rejected(spark, mo
     assert_rows(found.select("text", "lang_pred", "rejected"), cases)
 
     foreign = frame(spark, "text string", [("θψω ζξφ πδγ " * 40,), ("日本語",)])
-    assert rows_of(identify_language(foreign, model).selectExpr("rejected", "lang_pred = 'und'")) == [
-        (True, False)
-    ] * 2
+    verdicts = identify_language(foreign, model).selectExpr("rejected", "lang_pred = 'und'")
+    assert rows_of(verdicts) == [(True, False)] * 2
 
 
 def test_a_score_does_not_depend_on_the_rows_around_it(spark, model):
     text = prose(600, 20)
     docs = frame(spark, "text string", [(text,), ("",), ("да",), (text,), (text,)]).coalesce(1)
-    assert identify_language(docs, model).where("n_letters > 2").select("score").distinct().count() == 1
+    scores = identify_language(docs, model).where("n_letters > 2").select("score")
+    assert scores.distinct().count() == 1
 
 
 def test_languages_with_the_same_texts_tie_by_name(spark):

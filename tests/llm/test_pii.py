@@ -11,6 +11,7 @@ from tests.llm import brute_force
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
 
+PIECES = [*"a_@.-+ (0é", "1.", "25", "256", "0000", "b.c", "4111111111111111"]
 REDACTIONS = [
     ("😀 to a.b+c@mail.example.org.", "😀 to [EMAIL]."),
     ("a@b.c_d@e.f", "[EMAIL][EMAIL]"),
@@ -42,7 +43,7 @@ def test_context_moves_the_score_but_never_drops_a_basic_kind():
 
 
 @settings(max_examples=2_000, deadline=None, database=None, derandomize=True)
-@given(st.lists(st.sampled_from([*"a_@.-+ (0é", "1.", "25", "256", "0000", "b.c", "4111111111111111"]), max_size=30))
+@given(st.lists(st.sampled_from(PIECES), max_size=30))
 def test_the_fast_patterns_match_what_the_plain_ones_do(pieces):
     text = "".join(pieces)
     found = [span[:3] for span in find_spans(text, BASE_RECOGNISERS)]

@@ -25,7 +25,8 @@ def test_each_stage_takes_effect_and_clean_documents_pass(spark, tmp_path):
     ]
     kept = [*clean, (54, f"{prose(54, 300)} [EMAIL]", "north"), (55, planted[5][1], "south")]
 
-    result = corpus_pipeline.run(spark, write_corpus(tmp_path, clean + planted + clean[:2], BENCHMARK))
+    folder = write_corpus(tmp_path, clean + planted + clean[:2], BENCHMARK)
+    result = corpus_pipeline.run(spark, folder)
     encode = brute_force.byte_encoding().encode_ordinary
     expected = [(n, lang, brute_force.packed(encode(text)), True) for n, text, lang in kept]
     assert_rows(result.select("doc_id", "lang", "token_ids", "lossless"), expected)

@@ -1,4 +1,4 @@
-"""Every corpus query against brute force or held-out labels, on typical, awkward and empty tables."""
+"""Every corpus query against brute force or held-out labels, on typical, odd and empty tables."""
 
 import zlib
 

@@ -26,7 +26,10 @@ examples = settings(max_examples=200, deadline=None, database=None, derandomize=
 
 @pytest.mark.parametrize(
     ("index", "read", "spelling"),
-    [(IndexFamily, ByteSequence, (b"\0", b"a", b"\xff")), (ShardIndex, WordSequence, (b"a ", b"aa ", b"b "))],
+    [
+        (IndexFamily, ByteSequence, (b"\0", b"a", b"\xff")),
+        (ShardIndex, WordSequence, (b"a ", b"aa ", b"b ")),
+    ],
 )
 @examples
 @given(data=st.data(), window=st.integers(1, 6))
@@ -59,31 +62,36 @@ def test_a_wavelet_tree_counts_symbols_in_less_than_their_plain_size():
     random = np.random.default_rng(1)
     _, sequence = np.unique(random.zipf(1.5, 4_096), return_inverse=True)
     tree = WaveletTree(sequence, offsets_of(np.bincount(sequence)))
-    symbols, lengths = random.choice(sequence, 300), np.append(random.integers(0, 4_096, 299), 4_096)
-    expected = [(sequence[:length] == symbol).sum() for symbol, length in zip(symbols, lengths, strict=True)]
+    symbols = random.choice(sequence, 300)
+    lengths = np.append(random.integers(0, 4_096, 299), 4_096)
+    expected = [(sequence[:end] == one).sum() for one, end in zip(symbols, lengths, strict=True)]
     assert tree.rank(symbols, lengths)[0].tolist() == expected
     assert tree.bit_count < 0.6 * len(sequence) * np.log2(sequence.max())
 
 
 @examples
-@given(texts=st.lists(st.text("ab", max_size=60).map(str.encode), min_size=1), anchor=st.integers(1, 5))
+@given(st.lists(st.text("ab", max_size=60).map(str.encode), min_size=1), st.integers(1, 5))
 def test_every_window_is_in_one_run_and_equal_windows_share_an_anchor(texts, anchor):
     rows, keys, windows = Ragged.from_bytes(texts), {}, []
-    for row, start, count, key in zip(*anchors.anchored_runs(rows.values, rows.offsets, 5, anchor, 3), strict=True):
+    runs = anchors.anchored_runs(rows.values, rows.offsets, 5, anchor, 3)
+    for row, start, count, key in zip(*runs, strict=True):
         assert 1 <= count <= 5
         for one in brute_force.windows_of(rows.values[start : start + count + 4].tobytes(), 5):
             assert keys.setdefault(one, key) == key
             windows.append((row, one))
-    assert windows == [(n, one) for n, text in enumerate(texts) for one in brute_force.windows_of(text, 5)]
+    every = (brute_force.windows_of(text, 5) for text in texts)
+    assert windows == [(row, one) for row, own in enumerate(every) for one in own]
 
 
 def test_a_crowded_anchor_is_salted_evenly_across_steps(spark):
     def packets(block):
         keys = np.array([7, 100 + block, 8][: 3 if block in (0, 29) else 2])
         runs = anchors.Runs(np.zeros_like(keys), keys, keys, keys)
-        return record_batch(anchors.count_packets(block, runs), arrow_schema_of(anchors.PACKET_SCHEMA))
+        schema = arrow_schema_of(anchors.PACKET_SCHEMA)
+        return record_batch(anchors.count_packets(block, runs), schema)
 
-    blocks, tags, salts = map(np.concatenate, zip(*anchors._tally(map(packets, range(30)), 10), strict=True))
+    answers = anchors._tally(map(packets, range(30)), crowd=10)
+    blocks, tags, salts = map(np.concatenate, zip(*answers, strict=True))
     assert sorted(blocks[tags == 7]) == list(range(30))
     assert np.bincount(salts[tags == 7]).tolist() == [0, 10, 10, 10]
     assert (tags[tags != 7].tolist(), salts[tags != 7].tolist()) == ([8, 8], [0, 0])
@@ -92,7 +100,8 @@ def test_a_crowded_anchor_is_salted_evenly_across_steps(spark):
 @pytest.fixture(scope="module")
 def crowded():
     """A third copies, a third with one shared passage, and periodic text, in shuffled order."""
-    texts = [prose(0, 40)] * 40 + [f"{prose(n, 9)} {prose(1, 20)} {prose(n % 7, 9)}" for n in range(40)]
+    texts = [prose(0, 40)] * 40
+    texts += [f"{prose(n, 9)} {prose(1, 20)} {prose(n % 7, 9)}" for n in range(40)]
     texts += [prose(n, 30) for n in range(30)] + ["na " * (10 * n) for n in range(15)]
     return list(zip(Random(1).choices(range(110), k=len(texts)), texts, strict=True))
 

@@ -18,7 +18,8 @@ def flipped(random, value, bits, among=64):
 
 
 def table(spark, fingerprints):
-    return frame(spark, "fingerprint long", [(value - (value >> 63 << 64),) for value in fingerprints])
+    signed = [value - (value >> 63 << 64) for value in fingerprints]
+    return frame(spark, "fingerprint long", zip(signed))
 
 
 @pytest.mark.parametrize(("distance", "segments"), [(4, 3), (4, 2), (1, 3), (7, 5)])
@@ -29,7 +30,8 @@ def test_links_connect_what_all_pairs_would(spark, distance, segments):
     links = near_links(table(spark, set(values)), distance, segments, chunk_size=3)
 
     labels = rows_of(connected_components(links))
-    found = {frozenset(n % 2**64 for n, _ in rows) for rows in grouped(labels, lambda r: r[1]).values()}
+    components = grouped(labels, lambda label: label[1]).values()
+    found = {frozenset(node % 2**64 for node, _ in members) for members in components}
     assert found == {group for group in brute_force.linked_sets(values, distance) if len(group) > 1}
 
 
@@ -41,7 +43,7 @@ def test_a_crowd_of_similar_fingerprints_is_not_returned_as_all_its_pairs(spark)
 
 def test_near_copies_join_their_original_although_tasks_fail(spark):
     text = prose(1, 3_000)
-    docs = frame(spark, DOCS, [(7, text), (3, f"{text} one more"), (9, text.upper()), (1, prose(2))])
+    docs = frame(spark, DOCS, [(7, text), (3, f"{text} more"), (9, text.upper()), (1, prose(2))])
     groups = near_duplicate_groups(failing_once(docs)).drop("fingerprint")
     assert_rows(groups, [(7, 3), (3, 3), (9, 3), (1, 1)])
 

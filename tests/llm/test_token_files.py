@@ -19,10 +19,8 @@ from tests.llm.corpora import DOCS, prose
 from tests.support.compare import assert_rows
 from tests.support.frames import frame
 
-runs_of_values = st.lists(
-    st.tuples(st.integers(0, 64).flatmap(lambda bits: st.integers(0, 2**bits - 1)), st.integers(1, 700)),
-    max_size=12,
-)
+values_of_any_width = st.integers(0, 64).flatmap(lambda bits: st.integers(0, 2**bits - 1))
+runs_of_values = st.lists(st.tuples(values_of_any_width, st.integers(1, 700)), max_size=12)
 
 
 @settings(max_examples=150, deadline=None, database=None, derandomize=True)
@@ -35,7 +33,8 @@ def test_any_range_of_any_values_comes_back(runs, cuts):
 
 
 @pytest.mark.parametrize(
-    ("value", "count", "escapes"), [(0, 240, 0), (1, 60, 0), (255, 7, 0), (2**15, 3, 0), (2**60, 1, 1)]
+    ("value", "count", "escapes"),
+    [(0, 240, 0), (1, 60, 0), (255, 7, 0), (2**15, 3, 0), (2**60, 1, 1)],
 )
 def test_a_word_holds_as_many_values_as_fit(value, count, escapes):
     packed = simple8b.pack(np.full(count, value, np.uint64))
@@ -45,7 +44,8 @@ def test_a_word_holds_as_many_values_as_fit(value, count, escapes):
 
 def test_millions_of_mixed_values_come_back():
     random = np.random.default_rng(1)
-    values = random.integers(0, 2**63, 2_200_000, np.uint64) >> random.integers(0, 64, 2_200_000, np.uint64)
+    values = random.integers(0, 2**63, 2_200_000, np.uint64)
+    values >>= random.integers(0, 64, len(values), np.uint64)
     assert np.array_equal(simple8b.unpack(simple8b.pack(values), 0, len(values)), values)
 
 
@@ -69,7 +69,7 @@ def encoders():
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.text("aJsß'.,1 \n\x1c\xa0́̌Σ😀") | st.text(), min_size=1))
+@given(texts=st.lists(st.text("aJsß'.,1 \n\x1c\xa0\u0301\u030cΣ😀") | st.text(), min_size=1))
 def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
     by_word, whole = (one.encode(pa.array(texts)).to_lists().to_pylist() for one in encoders)
     assert by_word == whole
