@@ -27,7 +27,7 @@ class Folder:
         return self._files.exists(self._child(child))
 
     def holds(self, uri: str) -> bool:
-        """Whether a location, given as a URI such as the catalog reports, lies below this folder."""
+        """Whether a location, given as the URI that the catalog reports, is below this folder."""
         return self._new_path(unquote(uri)).toString().startswith(f"{unquote(self.uri)}/")
 
     def holders_of(self, pattern: str) -> list[tuple[str, str]]:

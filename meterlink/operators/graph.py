@@ -116,11 +116,12 @@ def nearest_sources(
     long they are and however they are cut. Once no label improves, the passes are retraced to
     label the nodes that they bypassed.
     """
-    edges, (remaining,) = materialize_counted(edges.selectExpr("src", "dst", "1 AS length"), "edges")
+    edges = edges.selectExpr("src", "dst", "1 AS length")
+    edges, (remaining,) = materialize_counted(edges, "edges")
     labels, passes = seeds.select("node", "distance", "source"), []
     while remaining:
         count = _block_count(remaining, edges_per_block)
-        # An edge goes with its lower-ranked end, so a node that ranks below its neighbours is inner.
+        # An edge goes with its lower-ranked end, so a node ranked below its neighbours is inner.
         rank = f"least(xxhash64(src, {len(passes)}), xxhash64(dst, {len(passes)}))"
         blocks = edges.withColumn("block", F.expr(f"pmod({rank}, {count})"))
         outcome, (improved, remaining) = materialize_counted(

@@ -146,7 +146,7 @@ def _last_changes(stage: DataFrame, dataset: Dataset) -> DataFrame:
 def _decide(
     current: DataFrame, incoming: DataFrame, key: str, overwrite: Column, written: Sequence[str]
 ) -> DataFrame:
-    """The incoming rows to write. ``_kept`` holds what outlasts the write, or null for a new key."""
+    """The incoming rows to write. ``_kept`` is what outlasts the write, or null for a new key."""
     replaced = {column.lower() for column in (key, *written, _UPDATED)}
     lasting = [f"stored.{quoted(c)}" for c in current.columns if c.lower() not in replaced]
     same_key = F.expr(f"stored.{quoted(key)} = incoming.{quoted(key)}")

@@ -72,7 +72,8 @@ class Backfill:
 def with_write_counts(runs: DataFrame, writes: DataFrame) -> DataFrame:
     """Add to each ``run_id`` the number of keys that it ``inserted`` and ``updated``."""
     counts = [F.count_if(F.col("action") == action).alias(action) for action in WRITE_ACTIONS]
-    return runs.join(writes.groupBy("run_id").agg(*counts), "run_id", "left").fillna(0, WRITE_ACTIONS)
+    per_run = writes.groupBy("run_id").agg(*counts)
+    return runs.join(per_run, "run_id", "left").fillna(0, WRITE_ACTIONS)
 
 
 def as_own_runs(manifest: DataFrame) -> DataFrame:

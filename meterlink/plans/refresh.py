@@ -142,7 +142,8 @@ def refresh(
     with scratch_scope(warehouse.spark):
         manifest = land_archives(export.archives).withColumns(lineage)
         # Parsing checks the shards too, unless a file limit leaves some of them unread.
-        inspection = inspect_archives(manifest, options.datasets, read_shards=options.file_limit > 0)
+        is_limited = options.file_limit > 0
+        inspection = inspect_archives(manifest, options.datasets, read_shards=is_limited)
         start = partial(_log_start, warehouse, run, export, inspection)
         parse = partial(parse_shards, inspection.shards, options.datasets, options.file_limit)
         try:

@@ -98,7 +98,7 @@ def prepare_merge(
     clock: datetime,
     touch_unchanged: bool = False,
 ) -> Snapshot | None:
-    """Write the current table as it is after merging the staged runs, unless they change nothing."""
+    """Write the current table with the staged runs merged in, unless they change nothing."""
     current, table = current_table(warehouse, dataset), dataset.current_table
     options = {"touch_unchanged": touch_unchanged, "bucketed": warehouse.is_bucketed(table)}
     with scratch_scope(warehouse.spark):
@@ -124,7 +124,7 @@ def merge_stage(
 
 
 def _scan(shards: DataFrame, datasets: Sequence[Dataset]) -> ShardScan:
-    """Scan for keyed records. The parser cannot judge a computed key, so those are counted again."""
+    """Scan for keyed records. The parser cannot judge computed keys, so these are recounted."""
     scan, ids = scan_shards(shards, keyed_records(datasets)), shard_ids(shards)
     computed = [dataset for dataset in datasets if dataset.key in dataset.computed_columns]
     if not computed:

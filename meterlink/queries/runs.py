@@ -109,7 +109,7 @@ def export_backfill(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def scheduled_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Run the refresh for each day of the fetches, stopping the runs that have nothing sound to load.
+    """Run the refresh for each day of the fetches, stopping runs that have nothing sound to load.
 
     One row per UTC day, with its ``outcome``, the keys that it inserted and updated, and the export
     that the summary stands for afterwards. A stopped run leaves the last good export in place.

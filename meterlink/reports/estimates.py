@@ -85,7 +85,8 @@ def run_overlap(stage: DataFrame, dataset: Dataset) -> DataFrame:
     hashed = contenders(stage, dataset, through="record_hash").selectExpr(
         "run_id", "xxhash64(record_hash) AS hash", f"pmod(hash, {_MINHASH_BINS}) AS bin"
     )
-    bins = hashed.groupBy("run_id", "bin").agg(F.min("hash").alias("low"), F.max("hash").alias("high"))
+    extremes = F.min("hash").alias("low"), F.max("hash").alias("high")
+    bins = hashed.groupBy("run_id", "bin").agg(*extremes)
     bins = materialize(bins.withColumn("samples", F.expr("if(low = high, 1, 2)")), "signatures")
     # Every run also has a row in bin -1 with its number of samples, so that every two runs meet.
     sizes = bins.groupBy("run_id").agg(F.lit(-1).alias("bin"), F.sum("samples").alias("samples"))

@@ -159,7 +159,7 @@ def address_candidates(customers: DataFrame, connections: DataFrame, units: Data
 def matches_by_location_lists(
     customers: DataFrame, connections: DataFrame, locations: DataFrame, units: DataFrame
 ) -> DataFrame:
-    """Each customer's match before and after missing locations are taken from the locations' lists."""
+    """Each customer's match before and after the locations' lists fill in missing locations."""
     homes = (
         listed_ids(locations.where(is_filled("sel")))
         .groupBy("link_type", "linked_id")

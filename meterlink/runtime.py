@@ -85,7 +85,9 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize_counted(rows: DataFrame, label: str, *counts: Column) -> tuple[DataFrame, list[int]]:
+def materialize_counted(
+    rows: DataFrame, label: str, *counts: Column
+) -> tuple[DataFrame, list[int]]:
     """Like :func:`materialize`, and count on the way: all rows, or by the given aggregates."""
     counted = Observation()
     named = {f"count_{number}": count for number, count in enumerate(counts or [F.count("*")])}

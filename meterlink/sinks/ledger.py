@@ -1,4 +1,4 @@
-"""The run ledger: append-only tables of status events and of counts per file, and a view of runs."""
+"""The run ledger: append-only tables of status events and counts per file, and a view of runs."""
 
 from __future__ import annotations
 
@@ -103,7 +103,7 @@ def log_ends(warehouse: Warehouse, runs: DataFrame) -> None:
 
 
 def log_files(warehouse: Warehouse, shards: DataFrame) -> None:
-    """Store the rows that each scanned member of an archive gave and skipped, unless it is there."""
+    """Store the rows that each scanned member of an archive gave and skipped, once per run."""
     warehouse.ensure(RUN_FILES, _RUN_FILES_SCHEMA)
     known = warehouse.read(RUN_FILES)
     counts = with_row_counts(shards).select(*known.columns)
@@ -124,7 +124,7 @@ def last_loaded_export(warehouse: Warehouse) -> str | None:
 
 
 def _log(warehouse: Warehouse, events: DataFrame, logged_at: datetime) -> int:
-    # In one partition the events count up from the time, which passes them long before the next call.
+    # Ids count up from the time in nanoseconds, which passes them long before the next append.
     numbered = events.repartition(1).sortWithinPartitions(*events.columns)
     event_id = time.time_ns() + F.monotonically_increasing_id()
     stamps = {"event_id": event_id, "logged_at": F.lit(logged_at)}

@@ -41,7 +41,7 @@ def keyed_records(datasets: Sequence[Dataset], *, with_values: bool = True) -> E
 
 
 def stage_rows(scan: ShardScan, dataset: Dataset, *more: str) -> DataFrame:
-    """A dataset's stage from a scan of :func:`keyed_records`: lineage, hash, columns and ``more``."""
+    """A dataset's stage from a scan of :func:`keyed_records`, with any ``more`` scan columns."""
 
     def value(column: str) -> Column:
         field = dataset.fields[column]

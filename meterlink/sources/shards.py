@@ -30,7 +30,13 @@ from meterlink.sources.files import (
     scan_files,
     spread,
 )
-from meterlink.sources.xml_stream import OUTLINE_SCHEMA, Document, frame_tags, read_piece, read_whole
+from meterlink.sources.xml_stream import (
+    OUTLINE_SCHEMA,
+    Document,
+    frame_tags,
+    read_piece,
+    read_whole,
+)
 
 # The shards that are loaded together, and so share one record tag.
 LOAD = ["run_id", "dataset"]

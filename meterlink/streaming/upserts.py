@@ -2,7 +2,7 @@
 
 The stored tables are the only state. A streamed row replaces a stored one only if it outranks it,
 so arrival order, batch boundaries and batches replayed after a crash cannot change the result.
-A batch is in the table and its views as soon as it ends, and one that changes nothing writes nothing.
+A batch is in the table and its views as soon as it ends. One that changes nothing writes nothing.
 """
 
 from __future__ import annotations
@@ -100,7 +100,9 @@ def _ensure_current(warehouse: Warehouse, dataset: Dataset) -> None:
     warehouse.ensure(dataset.current_table, schema, dataset.key)
 
 
-def _apply(warehouse: Warehouse, dataset: Dataset, batch: DataFrame, clock: datetime | None) -> None:
+def _apply(
+    warehouse: Warehouse, dataset: Dataset, batch: DataFrame, clock: datetime | None
+) -> None:
     table, stamp = dataset.current_table, clock or datetime.now(UTC)
     current, bucketed = warehouse.read(table), warehouse.is_bucketed(table)
     incoming = last_winners(batch, dataset).withColumn(STREAMED, F.lit(True))

@@ -132,7 +132,8 @@ def test_archive_load_counts(spark, folder, inputs):
             for archive in archives:
                 shards = [file for file in archive.files if file.is_shard_of(dataset)]
                 for order, file in enumerate(sorted(shards, key=lambda f: (f.name, f.path)), 1):
-                    count = Counter(bool(row[dataset.key]) for row in file.mapped_rows(dataset, tag))
+                    mapped = file.mapped_rows(dataset, tag)
+                    count = Counter(bool(row[dataset.key]) for row in mapped)
                     names = (archive.id, dataset.name, order, day, file.name)
                     rows.append((*names, file.state == "malformed", count[True], count[False]))
             totals = (len(rows), sum(row[-2] for row in rows), sum(row[-1] for row in rows))

@@ -91,7 +91,8 @@ def test_the_overlap_of_many_runs_is_spread_over_tasks(spark):
     stage = spark.range(200).selectExpr(
         "lpad(id, 3, '0') AS run_id", "explode(sequence(20 * id, 20 * id + id * id DIV 4)) AS key"
     )
-    stage = stage.selectExpr("*", "'' AS source_file", *[f"string(key) {c}" for c in CONNECTIONS.columns])
+    values = [f"string(key) AS {column}" for column in CONNECTIONS.columns]
+    stage = stage.selectExpr("run_id", "'' AS source_file", *values)
     overlap = run_overlap(stage, CONNECTIONS)
     found = rows_of(overlap)
     assert "SinglePartition" not in plan_of(overlap)

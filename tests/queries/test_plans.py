@@ -74,7 +74,8 @@ def test_a_merge_decides_without_the_stored_business_columns(spark, typical, mon
 
 def test_the_match_shuffles_the_customers_once(spark, typical):
     with settings(spark, SKEW_AT_TEST_SIZE):
-        assert len(shuffled_columns(QUERIES["customer_match"](spark, typical), "crm_customers")) == 1
+        match = QUERIES["customer_match"](spark, typical)
+        assert len(shuffled_columns(match, "crm_customers")) == 1
 
 
 @pytest.mark.parametrize("name", ["match_review_sample", "storage_leads"])

@@ -113,7 +113,7 @@ def test_an_ordinary_file_is_cut_into_even_pieces(encoding):
 
 def test_wrapped_records_are_cut_at_their_own_tag():
     body = "".join(f"<R><A>{number:05d}</A></R>" for number in range(15_000))
-    content = f"<Root><Head><R><A>once</A></R></Head><G>{body}</G><G>{body}</G><End/></Root>".encode()
+    content = f"<Root><H><R><A>once</A></R></H><G>{body}</G><G>{body}</G><End/></Root>".encode()
     pieces = in_pieces(content, 5)
     assert [record for _, records in pieces for record in records] == read([content])[1]
     assert all(state == "ok" and 5990 < len(records) < 6010 for state, records in pieces)

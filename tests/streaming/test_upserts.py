@@ -1,5 +1,7 @@
 """What the upserting streams leave in the warehouse after each batch."""
 
+from functools import partial
+
 from meterlink.datasets import CONNECTIONS, SOLAR_UNITS
 from meterlink.plans.refresh import refresh
 from meterlink.plans.summary import UNMETERED_VIEW, rebuild_summary
@@ -39,8 +41,8 @@ def test_a_batch_is_visible_at_once_and_its_repetition_writes_nothing(spark, war
 def test_totals_after_a_new_checkpoint_equal_a_rebuild(spark, warehouse):
     refresh(warehouse, downloads(spark, JANUARY), run=FIRST_RUN)
     for record in (unit("SEE7", "SEL3", "10"), unit("SEE8", "SEL3", "7")):
-        deliver(spark, SOLAR_UNITS, record, lambda rows: track_meter_capacity(rows, warehouse))
-        deliver(spark, SOLAR_UNITS, record, lambda rows: upsert_records(rows, warehouse, SOLAR_UNITS))
+        for job in (track_meter_capacity, partial(upsert_records, dataset=SOLAR_UNITS)):
+            deliver(spark, SOLAR_UNITS, record, partial(job, warehouse=warehouse))
 
     columns = ("melo", "solar_units", "double(total_solar_kwp)")
     rebuilt = rows_of(rebuild_summary(warehouse, CLOCK).selectExpr(*columns))
