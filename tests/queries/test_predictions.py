@@ -12,6 +12,7 @@ from meterlink.models.training import is_held_out
 from meterlink.queries import predictions
 from meterlink.queries.statements import complete
 from meterlink.registry import Registry
+from meterlink.sources.tables import table_path
 from tests.support.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.support.frames import frame
 
@@ -115,6 +116,17 @@ def test_every_town_spelling_is_resolved(spark, folder):
     assert_matches_sql(towns.drop("town", "rule"), folder, complete(spellings))
 
 
+def test_towns_agree_with_the_reviews_of_clerks(spark, large):
+    reviews = spark.read.parquet(table_path(large, "town_reviews")).dropna(subset="reviewed_town")
+    towns = predictions.town_name_resolution(spark, large)
+    same_pair = [reviews[column].eqNullSafe(towns[column]) for column in ("postcode", "spelling")]
+    resolved, as_written = (
+        F.avg((name == reviews.reviewed_town).cast("int")) for name in (towns.town, towns.spelling)
+    )
+    shares = reviews.join(towns, same_pair).agg(resolved, as_written).first()
+    assert shares[0] >= 0.85 > shares[1]
+
+
 def test_towns_fold_their_variants_but_not_their_neighbours(spark):
     # Made-up places, each with its number of mentions and the expected outcome.
     cases = [
