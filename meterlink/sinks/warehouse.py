@@ -52,6 +52,7 @@ class Warehouse:
         # The snapshots that this object wrote: each table's latest, and when the others gave way.
         self._latest: dict[str, str] = {}
         self._replaced_at: dict[str, datetime] = {}
+        self._layouts: dict[str, tuple[str | None, int]] = {}
         self.location = self._folder.uri
         self._sql(f"CREATE DATABASE IF NOT EXISTS {quoted(database)} LOCATION :path", self.location)
         self._take_up_stored_tables()
@@ -219,9 +220,12 @@ class Warehouse:
         return f"{table}/{number:08d}-{uuid.uuid4().hex[:8]}"
 
     def _layout(self, table: str) -> tuple[str | None, int]:
-        """The column that a table is bucketed by and its number of buckets, if any."""
-        details = self._details(table) if self.exists(table) else {}
-        return details.get("bucket_columns", [None])[0], details.get("num_buckets", 0)
+        """The column that a table is bucketed by and its number of buckets. These never change."""
+        if table not in self._layouts and self.exists(table):
+            details = self._details(table)
+            key = details.get("bucket_columns", [None])[0]
+            self._layouts[table] = key, details.get("num_buckets", 0)
+        return self._layouts.get(table, (None, 0))
 
     def _details(self, table: str) -> dict:
         ((text,),) = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} AS JSON").collect()
