@@ -36,24 +36,29 @@ def precedence(dataset: Dataset, through: str | None = None) -> list[str]:
     return columns if through is None else columns[: columns.index(through) + 1]
 
 
-def contenders(stage: DataFrame, dataset: Dataset, through: str | None = None) -> DataFrame:
+def contenders(
+    stage: DataFrame, dataset: Dataset, through: str | None = None, *more: str
+) -> DataFrame:
     """The hashed stage rows that have a key, with their columns in order of precedence."""
     keyed = stage.where(is_filled(dataset.key))
     if "record_hash" not in keyed.columns:
         keyed = keyed.withColumn("record_hash", record_hash(dataset.columns))
-    return keyed.selectExpr(*map(quoted, [dataset.key, *precedence(dataset, through)]))
+    return keyed.selectExpr(*map(quoted, [dataset.key, *precedence(dataset, through), *more]))
 
 
-def greatest_rows(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def greatest_rows(rows: DataFrame, keys: Sequence[str], *constant: str) -> DataFrame:
     """Per key, the row whose other columns are greatest from left to right, and ``staged_rows``.
 
-    As an aggregate, this reduces a hot key to one row per task before the shuffle.
+    As an aggregate, this reduces a hot key to one row per task before the shuffle. Columns that
+    are ``constant`` within a key come along without being compared.
     """
-    others = ", ".join(quoted(column) for column in rows.columns if column not in keys)
+    others = ", ".join(quoted(c) for c in rows.columns if c not in (*keys, *constant))
+    winner = F.expr(f"max(struct({others})) AS winner")
+    carried = [F.first(column).alias(column) for column in constant]
     return (
         rows.groupBy(*keys)
-        .agg(F.expr(f"max(struct({others})) AS winner"), F.expr("count(*) AS staged_rows"))
-        .select(*keys, "winner.*", "staged_rows")
+        .agg(winner, F.count("*").alias("staged_rows"), *carried)
+        .select(*keys, "winner.*", "staged_rows", *constant)
     )
 
 
@@ -75,6 +80,7 @@ def merge_runs(
     *,
     touch_unchanged: bool = False,
     through: str | None = None,
+    one_run: bool = False,
     bucketed: bool = False,
 ) -> DataFrame:
     """Give the table that merging the runs one by one in ``run_id`` order would, in one pass.
@@ -84,6 +90,7 @@ def merge_runs(
     Args:
         touch_unchanged: Write every staged key, so that lineage means "last seen".
         through: Leave out the business columns after this one.
+        one_run: Whether the stage is known to hold a single run, which saves a shuffle.
         bucketed: Whether ``current`` is stored in buckets by its key.
     """
     key = dataset.key
@@ -91,6 +98,8 @@ def merge_runs(
         current = current.drop(*set(precedence(dataset)).difference(precedence(dataset, through)))
     if touch_unchanged:
         candidates, overwrite = last_winners(stage, dataset, "source_file"), F.lit(True)
+    elif one_run:
+        candidates, overwrite = last_winners(stage, dataset, "record_hash"), F.expr(_HASH_DIFFERS)
     else:
         candidates = _last_changes(stage, dataset)
         overwrite = F.expr(f"_earlier_hash IS NOT NULL OR {_HASH_DIFFERS}")
@@ -100,8 +109,8 @@ def merge_runs(
     if not count:
         return current
 
-    sources = lookup(stage.select("*", origin), writes, [key, "_origin"], "left_semi")
-    rows = last_winners(sources, dataset, through).join(writes.select(key, "_kept"), key)
+    sources = lookup(stage.select("*", origin), writes, [key, "_origin"], "inner")
+    rows = greatest_rows(contenders(sources, dataset, through, "_kept"), [key], "_kept")
     return _write(current, rows, writes.select(key), clock, bucketed)
 
 
@@ -164,14 +173,13 @@ def _write(
 ) -> DataFrame:
     """Put decided rows in place. Their ``keys`` are a stored table, so Spark knows their size."""
     (key,), given = keys.columns, {column.lower() for column in rows.columns}
-    created = F.when(F.isnull("_kept"), F.lit(clock)).otherwise(F.col("_kept")[_CREATED])
-    stamps = {_CREATED: created, _UPDATED: F.lit(clock)}
+    stamps = {_CREATED: f"if(_kept IS NULL, _clock, _kept.{_CREATED})", _UPDATED: "_clock"}
 
-    def value(column: str) -> Column:
-        own = F.col(quoted(column)) if column.lower() in given else F.col("_kept")[column]
-        return stamps.get(column.lower(), own).alias(column)
+    def value(column: str) -> str:
+        own = quoted(column) if column.lower() in given else f"_kept.{quoted(column)}"
+        return f"{stamps.get(column.lower(), own)} AS {quoted(column)}"
 
-    written = rows.select(*map(value, current.columns))
+    written = rows.withColumn("_clock", F.lit(clock)).selectExpr(*map(value, current.columns))
     if not bucketed:
         unwritten = current.join(keys, key, "left_anti")
         return written.unionByName(unwritten)

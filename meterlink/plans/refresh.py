@@ -216,7 +216,8 @@ def _merge(
             return None
         if options.keep_stage:
             stage = warehouse.replace(dataset.stage_table, stage)
-        return prepare_merge(warehouse, dataset, stage, run.clock, options.touch_unchanged)
+        how = {"touch_unchanged": options.touch_unchanged, "one_run": True}
+        return prepare_merge(warehouse, dataset, stage, run.clock, **how)
 
     merges = attempt_all(warehouse.spark, [partial(prepare, d) for d in options.datasets])
     for dataset, merge in zip(sound, merges, strict=False):

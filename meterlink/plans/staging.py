@@ -92,17 +92,13 @@ def current_table(warehouse: Warehouse, dataset: Dataset) -> DataFrame:
 
 
 def prepare_merge(
-    warehouse: Warehouse,
-    dataset: Dataset,
-    stage: DataFrame,
-    clock: datetime,
-    touch_unchanged: bool = False,
+    warehouse: Warehouse, dataset: Dataset, stage: DataFrame, clock: datetime, **options: bool
 ) -> Snapshot | None:
-    """Write the current table with the staged runs merged in, unless they change nothing."""
+    """Write the current table as :func:`merge_runs` gives it, unless nothing changes."""
     current, table = current_table(warehouse, dataset), dataset.current_table
-    options = {"touch_unchanged": touch_unchanged, "bucketed": warehouse.is_bucketed(table)}
+    bucketed = warehouse.is_bucketed(table)
     with scratch_scope(warehouse.spark):
-        merged = merge_runs(current, stage, dataset, clock, **options)
+        merged = merge_runs(current, stage, dataset, clock, bucketed=bucketed, **options)
         return None if merged is current else warehouse.prepare(table, merged)
 
 
@@ -116,7 +112,7 @@ def merge_stage(
 ) -> DataFrame:
     """Merge all runs in a dataset's stage into its current table, and return that as read back."""
     stage = warehouse.read(dataset.stage_table)
-    if snapshot := prepare_merge(warehouse, dataset, stage, clock, touch_unchanged):
+    if snapshot := prepare_merge(warehouse, dataset, stage, clock, touch_unchanged=touch_unchanged):
         warehouse.commit(snapshot)
     if not keep_stage:
         warehouse.clear(dataset.stage_table)

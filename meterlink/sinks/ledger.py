@@ -125,7 +125,7 @@ def last_loaded_export(warehouse: Warehouse) -> str | None:
 
 def _log(warehouse: Warehouse, events: DataFrame, logged_at: datetime) -> int:
     # Ids count up from the time in nanoseconds, which passes them long before the next append.
-    numbered = events.repartition(1).sortWithinPartitions(*events.columns)
+    numbered = events.coalesce(1).sortWithinPartitions(*events.columns)
     event_id = time.time_ns() + F.monotonically_increasing_id()
     stamps = {"event_id": event_id, "logged_at": F.lit(logged_at)}
     return warehouse.append(RUN_EVENTS, numbered.withColumns(stamps))

@@ -13,11 +13,19 @@ from pyspark.sql import functions as F
 from meterlink.datasets import LINEAGE, Computed, Dataset
 from meterlink.functions.text import first_non_empty, is_filled, record_hash, text_hash
 from meterlink.operators.joins import broadcast_if_few
-from meterlink.runtime import materialize_counted
-from meterlink.sources.shards import PIECE_BYTES, Extractor, ShardScan, scan_shards, shard_ids
-from meterlink.sources.xml_stream import LOCAL_NAME, Document, tag_values
+from meterlink.runtime import materialize, materialize_counted
+from meterlink.sources.files import FileOpener, scan_files
+from meterlink.sources.shards import (
+    PIECE_BYTES,
+    Extractor,
+    ShardScan,
+    SizedShards,
+    scan_shards,
+    shard_ids,
+)
+from meterlink.sources.xml_stream import LOCAL_NAME, Document, read_whole, tag_values
 
-_FIELD_COLUMNS = ("piece bigint", "record_no bigint", "tag string", "value string")
+_FIELD_COLUMNS = ("record_no bigint", "tag string", "value string")
 
 
 def keyed_records(datasets: Sequence[Dataset], *, with_values: bool = True) -> Extractor:
@@ -84,13 +92,25 @@ def flatten_files(
     ``tags`` limits the tags; none or an empty list keeps all. Malformed files give no rows. A
     record inside another has its own rows, and the empty text as its value in the outer one.
     """
-    ids = shard_ids(manifest)
+    fields, ids = partial(_fields, wanted=frozenset(tags or ())), shard_ids(manifest)
+
+    def read(file: dict[str, Any], opener: FileOpener) -> Iterator[list]:
+        # An ordinary file is small enough for its rows to wait until its tag and state are known.
+        with opener.open(file) as stream:
+            document = Document(read_whole(stream))
+            batches = list(fields(file, document))
+        own_tag = document.outline.get("own_tag")
+        for rows in batches:
+            yield [row[2:] for row in rows if row[0] == own_tag]
+
     # Each file is a load of its own.
-    lineage = dict.fromkeys(["dataset", *LINEAGE], F.lit("")) | {"run_id": F.concat_ws("/", *ids)}
-    extractor = Extractor(partial(_fields, wanted=frozenset(tags or ())), _FIELD_COLUMNS)
-    scan = scan_shards(manifest.withColumns(lineage), extractor, piece_bytes)
-    rows = _number_across_pieces(scan) if scan.cut else scan.rows
-    return rows.select(*ids, "record_no", "tag", "value")
+    loads = manifest.withColumns(dict.fromkeys(["dataset", *LINEAGE], F.concat_ws("/", *ids)))
+    sized = SizedShards(loads, piece_bytes, up_to=0)
+    rows = materialize(scan_files(sized.ordinary, read, ", ".join(_FIELD_COLUMNS), ids), "fields")
+    if (hot := sized.hot()) is None:
+        return rows
+    scan = scan_shards(hot, Extractor(fields, ["piece bigint", *_FIELD_COLUMNS]), piece_bytes)
+    return rows.union(_number_across_pieces(scan).select(*rows.columns))
 
 
 def _fields(file: dict[str, Any], document: Document, wanted: Collection[str]) -> Iterator[list]:

@@ -18,8 +18,7 @@ from pyspark.sql import functions as F
 
 from meterlink.datasets import DATASETS, LINEAGE, Dataset
 from meterlink.functions.exports import base_name
-from meterlink.functions.values import total
-from meterlink.operators.joins import broadcast_if_few, lookup
+from meterlink.operators.joins import BROADCAST_ROWS, broadcast_if_few, lookup
 from meterlink.runtime import materialize, materialize_counted, use_all_cores
 from meterlink.sources.files import (
     DamagedArchiveError,
@@ -29,6 +28,7 @@ from meterlink.sources.files import (
     list_files,
     scan_files,
     spread,
+    total_size,
 )
 from meterlink.sources.xml_stream import (
     OUTLINE_SCHEMA,
@@ -71,30 +71,30 @@ class ShardScan:
             ``own_tag_count`` and ``load_tag``, and the number of its ``records`` and
             ``extracted_rows`` under that tag.
         candidates: All that was extracted, whatever its element and the state of its shard.
-        loads: About how many loads there are.
-        malformed: How many shards are malformed.
-        cut: How many shards were parsed in pieces.
+        count: The number of shards.
         damage: The ``archive_id`` and ``damage`` of archives with a shard that fails its CRC, if
             there are any. None of their shards is among ``shards``.
     """
 
     shards: DataFrame
     candidates: DataFrame
-    loads: int
-    malformed: int
-    cut: int
+    count: int
     damage: DataFrame | None
 
     @property
     def rows(self) -> DataFrame:
         """What was extracted from the records of sound shards, with its lineage."""
-        ids = shard_ids(self.shards)
-        tags = self.shards.selectExpr(*LOAD, "load_tag AS element").distinct()
-        rows = self.candidates.drop("outline")
-        rows = rows.join(broadcast_if_few(tags, self.loads), tags.columns, "left_semi")
-        if self.malformed:
-            refused = self.shards.where("state = 'malformed'").select(*ids)
-            rows = rows.join(broadcast_if_few(refused, self.malformed), ids, "left_anti")
+        ids, rows = shard_ids(self.shards), self.candidates.drop("outline")
+        tagged = self.shards.withColumnRenamed("load_tag", "element")
+        if self.count <= BROADCAST_ROWS:
+            sound = tagged.where("state <> 'malformed'").select(*ids, "element")
+            rows = rows.join(F.broadcast(sound), sound.columns, "left_semi")
+        else:
+            # Too many shards to send to every task, but loads and malformed shards are still few.
+            tags = tagged.select(*LOAD, "element").distinct()
+            refused = tagged.where("state = 'malformed'").select(*ids)
+            for table, how in ((tags, "left_semi"), (refused, "left_anti")):
+                rows = rows.join(broadcast_if_few(table, table.count()), table.columns, how)
         return rows if self.damage is None else rows.join(self.damage, "archive_id", "left_anti")
 
 
@@ -129,13 +129,40 @@ def limit_files(shards: DataFrame, file_limit: int) -> DataFrame:
     return shards.withColumn("place", place).where(F.col("place") <= file_limit).drop("place")
 
 
+class SizedShards:
+    """A manifest spread over tasks, with the shards that would hold up the job set apart.
+
+    A shard is hot if it is worth two pieces. Where sizes are known without reading the shards, it
+    must also be over ``up_to`` bytes or more than half of what one core has to read.
+    """
+
+    def __init__(self, manifest: DataFrame, piece_bytes: int, up_to: int = _ALWAYS_HOT_BYTES):
+        self._limit, self._sizes = 2 * piece_bytes, Observation()
+        if "content" in manifest.columns:
+            size = F.expr("bigint(octet_length(content))")
+            self._files = use_all_cores(manifest).withColumn("size_bytes", size)
+        else:
+            all_bytes = total_size(manifest)
+            cores = manifest.sparkSession.sparkContext.defaultParallelism
+            self._limit = max(self._limit, min(all_bytes // (2 * cores), up_to))
+            # Sorting by dataset lets a later scan for one dataset skip the rows of the others.
+            self._files = spread(manifest, all_bytes, order=["dataset"])
+        measured = self._files.observe(self._sizes, F.max("size_bytes").alias("largest"))
+        self.ordinary = measured.where(F.col("size_bytes") <= self._limit)
+
+    def hot(self) -> DataFrame | None:
+        """The hot shards, if any. Read the ``ordinary`` ones first, which is how they show."""
+        if (self._sizes.get.get("largest") or 0) <= self._limit:
+            return None
+        return self._files.where(F.col("size_bytes") > self._limit)
+
+
 def scan_shards(
     manifest: DataFrame, extractor: Extractor = OUTLINES_ONLY, piece_bytes: int = PIECE_BYTES
 ) -> ShardScan:
     """Parse named shards that have a ``run_id`` and an ``export_date``, and store the outcome."""
-    files, hot_bytes = _spread_shards(manifest, piece_bytes)
-    ids, sizes, damaged = shard_ids(manifest), Observation(), 0
-    described = files.drop("content").schema.toDDL()
+    sized, ids, damaged = SizedShards(manifest, piece_bytes), shard_ids(manifest), 0
+    described = sized.ordinary.drop("content").schema.toDDL()
 
     def parse(some: DataFrame) -> DataFrame:
         nonlocal damaged
@@ -144,21 +171,21 @@ def scan_shards(
         damaged += count
         return stored
 
-    measured = files.observe(sizes, F.max("size_bytes").alias("largest"))
-    candidates = parse(measured.where(F.col("size_bytes") <= hot_bytes))
-    if (sizes.get.get("largest") or 0) <= hot_bytes:
-        return _settle(candidates, ids, damaged)
+    candidates = parse(sized.ordinary)
+    if (hot := sized.hot()) is None:
+        return _settle(candidates, damaged)
 
-    hot = _as_plain_files(files.where(F.col("size_bytes") > hot_bytes))
+    hot = _as_plain_files(hot)
     pieces = hot.withColumn("pieces", F.expr(f"size_bytes DIV {piece_bytes}"))
+    # A member that could not be unpacked has no pieces. Reading it whole reports the damage.
     numbers = F.expr("explode_outer(if(pieces > 0, sequence(0, pieces - 1), NULL))")
     pieces = pieces.withColumn("piece", numbers)
     candidates = candidates.union(parse(spread(pieces, pieces.count() * piece_bytes)))
-    scan = _settle(candidates, ids, damaged)
+    scan = _settle(candidates, damaged, cut_by=ids)
     while not (doubted := scan.shards.where("is_doubted").select(*ids)).isEmpty():
         uncut = parse(_deal_evenly(hot.join(doubted, ids, "left_semi")))
         trusted = scan.candidates.join(doubted, ids, "left_anti")
-        scan = _settle(trusted.unionByName(uncut), ids, damaged)
+        scan = _settle(trusted.unionByName(uncut), damaged, cut_by=ids)
     return scan
 
 
@@ -193,22 +220,6 @@ def load_verdicts(shards: DataFrame) -> DataFrame:
     )
 
 
-def _spread_shards(manifest: DataFrame, piece_bytes: int) -> tuple[DataFrame, int]:
-    """The shards spread over tasks, and the size beyond which one would hold up the job.
-
-    That is at least the size of two pieces. Where sizes are known without reading the shards, it
-    is raised to half of what one core has to read, up to a gigabyte.
-    """
-    if "content" in manifest.columns:
-        size = F.expr("bigint(octet_length(content))")
-        return use_all_cores(manifest).withColumn("size_bytes", size), 2 * piece_bytes
-    (all_bytes,) = manifest.agg(total("size_bytes")).first()
-    cores = manifest.sparkSession.sparkContext.defaultParallelism
-    limit = max(2 * piece_bytes, min(all_bytes // (2 * cores), _ALWAYS_HOT_BYTES))
-    # Sorting by dataset lets a later scan for one dataset skip the rows of the others.
-    return spread(manifest, all_bytes, order=["dataset"]), limit
-
-
 def _as_plain_files(shards: DataFrame) -> DataFrame:
     """Give shards a ``copy`` that can be read from any position, unpacking them if need be."""
     if "content" in shards.columns:
@@ -258,11 +269,10 @@ def _parse(files: DataFrame, extractor: Extractor, described: str) -> DataFrame:
     return scan_files(files, read, schema, keep=[*shard_ids(files), "dataset", *LINEAGE])
 
 
-def _settle(candidates: DataFrame, ids: Sequence[str], damaged: int) -> ShardScan:
-    """Give every load the tag of its first sound shard, and add up the pieces of each shard.
+def _settle(candidates: DataFrame, damaged: int, cut_by: Sequence[str] = ()) -> ShardScan:
+    """Give every load the tag of its first sound shard, and count each shard's records under it.
 
-    A cut shard ``is_doubted`` if its pieces cannot stand for it: one of them is malformed, the
-    first is too short for the tag sample, or an element that they all repeat is itself a record.
+    ``cut_by`` names the columns that the pieces of a shard share, if any shard was cut.
     """
     outlines, damage = candidates.where("outline.state IS NOT NULL").select("outline.*"), None
     if damaged:
@@ -274,24 +284,28 @@ def _settle(candidates: DataFrame, ids: Sequence[str], damaged: int) -> ShardSca
         .groupBy(*LOAD)
         .agg(F.expr("min(struct(source_file, own_tag)).own_tag AS load_tag"))
     )
-    per_shard = f"OVER (PARTITION BY {', '.join(ids)})"
-    doubt = (
-        "state = 'malformed' OR (piece = 0 AND NOT fills_sample)"
-        " OR array_contains(frame_tags, load_tag)"
+    shards = lookup(outlines, tags, LOAD).selectExpr(
+        "*",
+        "coalesce(elements[load_tag], 0) AS records",
+        "coalesce(if(error IS NULL, extracted[load_tag], 0), 0) AS extracted_rows",
     )
-    shards = (
-        lookup(outlines, tags, LOAD)
-        .selectExpr(
-            "*",
-            f"coalesce(sum(elements[load_tag]) {per_shard}, 0) AS records",
-            f"coalesce(sum(if(error IS NULL, extracted[load_tag], 0)) {per_shard}, 0)"
-            " AS extracted_rows",
-            f"count_if(piece IS NOT NULL AND ({doubt})) {per_shard} > 0 AS is_doubted",
-            "piece IS NOT NULL AS is_cut",
-        )
-        .where("coalesce(piece, 0) = 0")
-        .drop("piece", "frame_tags", "damage", "fills_sample", "elements", "extracted")
+    shards = _join_pieces(shards, cut_by) if cut_by else shards
+    shards = shards.drop("piece", "frame_tags", "damage", "fills_sample", "elements", "extracted")
+    shards, (count,) = materialize_counted(shards, "shards")
+    return ShardScan(shards, candidates, count, damage)
+
+
+def _join_pieces(pieces: DataFrame, ids: Sequence[str]) -> DataFrame:
+    """One row per shard, with the counts of all its pieces.
+
+    A cut shard ``is_doubted`` if its pieces cannot stand for it: one of them is malformed, the
+    first is too short for the tag sample, or an element that they all repeat is itself a record.
+    """
+    shard = Window.partitionBy(*ids)
+    doubt = F.expr(
+        "piece IS NOT NULL AND (state = 'malformed' OR (piece = 0 AND NOT fills_sample)"
+        " OR array_contains(frame_tags, load_tag))"
     )
-    counts = F.approx_count_distinct(F.xxhash64(*LOAD)), F.count("error"), F.count_if("is_cut")
-    shards, counted = materialize_counted(shards, "shards", *counts)
-    return ShardScan(shards, candidates, *counted, damage)
+    totals = {name: F.sum(name).over(shard) for name in ("records", "extracted_rows")}
+    judged = pieces.withColumns(totals | {"is_doubted": F.count_if(doubt).over(shard) > 0})
+    return judged.where("coalesce(piece, 0) = 0")

@@ -23,7 +23,7 @@ def test_one_pass_equals_merging_run_by_run(tables, touch):
     at_once = merge_runs(current, stage.repartition(5), CONNECTIONS, CLOCK, touch_unchanged=touch)
     for run_id in RUNS:
         run = stage.where(stage.run_id == run_id)
-        current = merge_runs(current, run, CONNECTIONS, CLOCK, touch_unchanged=touch)
+        current = merge_runs(current, run, CONNECTIONS, CLOCK, touch_unchanged=touch, one_run=True)
     assert_rows(at_once, rows_of(current))
 
 

@@ -90,7 +90,9 @@ def test_parsing_finds_a_bad_crc_and_drops_the_whole_archive(spark, content):
     assert staged(scanned) == (1, 1)
 
 
-def test_parsed_records_are_not_shuffled(spark):
+@pytest.mark.parametrize("shards_to_broadcast", [100, 1_000])
+def test_parsed_records_are_not_shuffled(spark, monkeypatch, shards_to_broadcast):
+    monkeypatch.setattr("meterlink.sources.shards.BROADCAST_ROWS", shards_to_broadcast)
     with settings(spark, SKEW_AT_TEST_SIZE):
         scanned = scan(table(spark, *[SMALL] * 500, *[SMALL[:-1]] * 3))
         assert shuffled_columns(stage_rows(scanned, ITEMS), "candidates") == []
