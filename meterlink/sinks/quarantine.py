@@ -19,6 +19,10 @@ _SCHEMA = (
 )
 
 
+def ensure_quarantine(warehouse: Warehouse) -> None:
+    warehouse.ensure(QUARANTINE, _SCHEMA)
+
+
 def quarantine(
     warehouse: Warehouse, shards: DataFrame | None = None, archives: DataFrame | None = None
 ) -> int:
@@ -27,7 +31,7 @@ def quarantine(
     Entries that are already there are not repeated, so a load may be replayed. Returns the
     number of new entries.
     """
-    warehouse.ensure(QUARANTINE, _SCHEMA)
+    ensure_quarantine(warehouse)
     known = warehouse.read(QUARANTINE)
     refused = []
     if shards is not None:

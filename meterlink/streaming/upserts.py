@@ -21,7 +21,7 @@ from meterlink.operators.merge import last_winners, precedence, upsert
 from meterlink.plans.backfill import as_own_runs
 from meterlink.plans.staging import ParsedShards, account_for_files, parse_shards
 from meterlink.runtime import concurrently, scratch_scope
-from meterlink.sinks.quarantine import quarantine
+from meterlink.sinks.quarantine import ensure_quarantine, quarantine
 from meterlink.sinks.warehouse import Warehouse
 from meterlink.sources.archives import archives_in_folder, inspect_archives, land_archives
 from meterlink.streaming.replay import catch_up
@@ -80,6 +80,7 @@ def ingest_archives(
             account = partial(account_for_files, warehouse, parsed.scan, judged)
             concurrently(warehouse.spark, [*merges, account])
 
+    ensure_quarantine(warehouse)
     for dataset in datasets:
         _ensure_current(warehouse, dataset)
     return archives.writeStream.foreachBatch(load)
