@@ -16,10 +16,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from meterlink.llm.arrays import Ragged, row_sums, run_offsets, scramble
+from meterlink.llm.arrays import Ragged, offsets_of, ranges, row_sums, run_offsets, scramble
 from meterlink.llm.columns import whole_text
 from meterlink.llm.tasks import ROW_BYTES, STEP_BYTES, annotate, map_batches, per_worker, rebatched
-from meterlink.llm.text import LETTER, SPACE, character_classes, code_points
+from meterlink.llm.text import LETTER, SPACE, all_characters, character_classes, code_points
 
 UNDETERMINED = "und"
 # The model is broadcast. It takes 128 KiB per centroid, so this bounds its size.
@@ -28,7 +28,8 @@ MAX_LANGUAGES = 500
 _FEATURE_BITS = 15
 _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_NGRAM = 3
-_CODE_POINT_BITS = 21
+_MULTIPLIER = 0x9E3779B1
+_GAP = 2
 _CLUSTERING_STEPS = 10
 # Texts are compared with others of about their length: band b has 2^b letters or more.
 _LENGTH_BANDS = 32
@@ -67,11 +68,12 @@ def fit_language_model(
     Raises:
         ValueError: If there are more than ``MAX_LANGUAGES`` different labels.
     """
-    labelled = docs.select(whole_text().alias("text"), F.col("lang").cast("string")).where(
-        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
+    labelled = docs.where(F.col("lang").isNotNull())
     if labelled.select("lang").distinct().count() > MAX_LANGUAGES:
         raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+    labelled = labelled.where(F.col("text").rlike(r"\p{L}")).select(
+        whole_text().alias("text"), F.col("lang").cast("string")
+    )
     idf = _inverse_document_frequencies(labelled)
     sample = _sample(labelled, sample_per_language)
     languages, centroids = _centroids(sample, idf, centroids_per_language)
@@ -100,28 +102,35 @@ class _Vectoriser:
 
     def __init__(self, idf: np.ndarray | None = None) -> None:
         self._idf = idf
-        self._is_letter = character_classes() == LETTER
+        # A letter's code is an odd hash of its lower case. Anything else is a gap.
+        lower = code_points(Ragged.from_arrow(pc.utf8_lower(all_characters()))).values
+        is_letter = character_classes() == LETTER
+        self._codes = np.where(is_letter, scramble(lower).astype(np.uint32) | 1, _GAP)
 
     def count(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
         """Each text's features in order, how often each occurs, and each text's letters."""
-        points = code_points(Ragged.from_arrow(pc.utf8_lower(texts))).terminated(SPACE)
-        is_letter = self._is_letter[points.values]
+        points = code_points(Ragged.from_arrow(texts).terminated(SPACE))
+        codes = self._codes.take(points.values)
+        is_letter = codes != _GAP
         kept = is_letter | np.roll(is_letter, 1)
-        characters = np.where(is_letter, points.values, SPACE)[kept].astype(np.uint64)
-        rows = points.owners[kept].astype(np.uint32) << _FEATURE_BITS
-
-        keys, grams = [], characters
-        for extra in range(_LONGEST_NGRAM):
-            if extra:
-                grams = (grams[:-1] << _CODE_POINT_BITS) | characters[extra:]
-            features = (scramble(grams) >> (64 - _FEATURE_BITS)).astype(np.uint32)
-            keys.append((rows[extra:] | features)[rows[extra:] == rows[: len(grams)]])
-        keys = np.sort(np.concatenate(keys))
-        runs = run_offsets(keys)
-        keys = keys[runs[:-1]].astype(np.int64)
-        offsets = np.searchsorted(keys, np.arange(len(texts) + 1) << _FEATURE_BITS)
-        letters = row_sums(is_letter, points.offsets)
-        return Ragged(keys & (_FEATURES - 1), offsets), np.diff(runs), letters
+        codes, offsets = codes[kept], offsets_of(row_sums(kept, points.offsets))
+        first_keys = np.arange(len(offsets), dtype=np.uint32) << _FEATURE_BITS
+        rows = np.repeat(first_keys[:-1], np.diff(offsets))
+
+        # A key is a row and a feature. N-grams that run past their text get a key after all rows.
+        keys, grams = np.full((_LONGEST_NGRAM, len(codes)), first_keys[-1]), np.zeros_like(codes)
+        for extra, own in enumerate(keys):
+            size = max(0, len(codes) - extra)
+            grams = (grams[:size] + codes[extra:]) * _MULTIPLIER
+            np.bitwise_or(grams >> (32 - _FEATURE_BITS), rows[:size], out=own[:size])
+            overhang = np.minimum(extra, np.diff(offsets))
+            own[ranges(offsets[1:] - overhang, overhang)] = first_keys[-1]
+        keys = keys.ravel()
+        keys.sort()
+        runs = run_offsets(keys[: np.searchsorted(keys, first_keys[-1])])
+        keys = keys[runs[:-1]]
+        features = Ragged((keys % _FEATURES).astype(np.int64), np.searchsorted(keys, first_keys))
+        return features, np.diff(runs), row_sums(is_letter, points.offsets)
 
     def weigh(self, texts: pa.Array) -> tuple[Ragged, np.ndarray, np.ndarray]:
         """Like :meth:`count`, with the TF-IDF weights of a unit vector in place of the counts."""
@@ -141,9 +150,8 @@ class _Classifier:
         features, weights, letters = self._vectoriser.weigh(texts)
         if not len(model.centroids):
             return [UNDETERMINED] * len(texts), np.zeros(len(texts)), letters, letters == 0
-        cosines = np.array(
-            [row_sums(row[features.values] * weights, features.offsets) for row in model.centroids]
-        )
+        products = (centroid.take(features.values) * weights for centroid in model.centroids)
+        cosines = np.array([row_sums(product, features.offsets) for product in products])
         nearest, scores = cosines.argmax(axis=0), cosines.max(axis=0).astype(float).clip(0, 1)
         bands = np.log2(np.maximum(letters, 1)).astype(int)
         least = model.least_scores[nearest, bands] * (letters / _RELIABLE_LETTERS).clip(0.5, 1)
@@ -153,11 +161,13 @@ class _Classifier:
 
 
 def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
-    # The slot after the last feature counts the documents.
+    vectoriser = per_worker(labelled.sparkSession, _Vectoriser)
+
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        vectoriser, counts = _Vectoriser(), np.zeros(_FEATURES + 1, np.int64)
+        # The slot after the last feature counts the documents.
+        counts = np.zeros(_FEATURES + 1, np.int64)
         for batch in rebatched(batches, "text", STEP_BYTES, ROW_BYTES):
-            features, _, _ = vectoriser.count(batch["text"])
+            features, _, _ = vectoriser().count(batch["text"])
             counts += np.append(np.bincount(features.values, minlength=_FEATURES), len(batch))
         yield np.flatnonzero(counts), counts[counts > 0]
 

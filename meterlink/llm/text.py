@@ -66,7 +66,16 @@ def character_starts(data: np.ndarray) -> np.ndarray:
 def code_points(texts: Ragged) -> Ragged:
     """Decode UTF-8 texts into rows of code points."""
     points = np.frombuffer(texts.values.tobytes().decode().encode("utf-32-le"), "<u4")
-    return Ragged(points, np.searchsorted(character_starts(texts.values), texts.offsets))
+    continuations = np.flatnonzero((texts.values & 0xC0) == 0x80)
+    return Ragged(points, texts.offsets - np.searchsorted(continuations, texts.offsets))
+
+
+def all_characters() -> pa.Array:
+    """A string per code point, in order, with U+0000 in place of the surrogates."""
+    points = np.arange(sys.maxunicode + 1, dtype="<u4")
+    points[0xD800:0xE000] = 0
+    data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
+    return Ragged(data, np.append(character_starts(data), len(data))).to_binary().cast(pa.string())
 
 
 def character_classes() -> np.ndarray:
@@ -74,12 +83,8 @@ def character_classes() -> np.ndarray:
 
     Letters and numbers are the Unicode categories L and N, in the version that Arrow ships.
     """
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    points[0xD800:0xE000] = 0
-    data = np.frombuffer(points.tobytes().decode("utf-32-le").encode(), np.uint8)
-    characters = Ragged(data, np.append(character_starts(data), len(data)))
-    column = characters.to_binary().cast(pa.string())
-    classes = np.full(len(points), OTHER, np.uint8)
+    column = all_characters()
+    classes = np.full(len(column), OTHER, np.uint8)
     classes[pc.utf8_is_numeric(column).to_numpy(zero_copy_only=False)] = NUMBER
     classes[pc.utf8_is_alpha(column).to_numpy(zero_copy_only=False)] = LETTER
     classes[list(UNICODE_WHITE_SPACE)] = WHITE_SPACE
