@@ -78,11 +78,12 @@ def drop_near_duplicates(
     )
     rows = docs.select(key.alias("key"), "text", whole_row.alias("row"))
     groups = _least_key_in_group(rows.select("key", "text"), shingle_words, max_distance)
+    winners = groups.where("key = least_key").distinct()
+    # With the very type of the stored key, the join reuses the shuffle that removes repeated rows.
+    rows = rows.withColumn("key", rows.key.cast(winners.schema["key"].dataType))
     first = F.row_number().over(Window.partitionBy("key").orderBy("key"))
     distinct = rows.select("key", "row", first.alias("copy")).where("copy = 1")
-    return distinct.join(groups.where("key = least_key").distinct(), "key", "left_semi").select(
-        "row.*"
-    )
+    return distinct.join(winners, "key", "left_semi").select("row.*")
 
 
 def near_links(

@@ -9,7 +9,7 @@ from meterlink.operators.graph import connected_components
 from tests.llm import brute_force
 from tests.llm.corpora import DOCS, prose
 from tests.support.compare import assert_rows, rows_of
-from tests.support.frames import failing_once, frame
+from tests.support.frames import SKEW_AT_TEST_SIZE, failing_once, frame, settings, shuffled_columns
 from tests.support.plain_loads import grouped
 
 
@@ -56,3 +56,9 @@ def test_exactly_one_row_of_each_group_stays(spark):
     kept = drop_near_duplicates(docs).selectExpr("doc_id", "lower(text)", "key")
     expected = [(2, first.lower()), (2, second.lower()), (None, third.lower()), (8, None)]
     assert_rows(kept, [(*row, "own") for row in expected])
+
+
+def test_dropping_shuffles_the_texts_once(spark, odd_corpus):
+    kept = drop_near_duplicates(spark.read.parquet(f"{odd_corpus}/documents.parquet"))
+    with settings(spark, SKEW_AT_TEST_SIZE):
+        assert len(shuffled_columns(kept, "documents.parquet")) == 1
