@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 
 from meterlink.llm.arrays import Ragged, offsets_of, ranges, row_sums, run_offsets, scramble
 from meterlink.llm.columns import whole_text
-from meterlink.llm.tasks import ROW_BYTES, STEP_BYTES, annotate, map_batches, per_worker, rebatched
+from meterlink.llm.tasks import ROW_BYTES, annotate, map_batches, per_worker, rebatched
 from meterlink.llm.text import LETTER, SPACE, all_characters, character_classes, code_points
 
 UNDETERMINED = "und"
 # The model is broadcast. It takes 128 KiB per centroid, so this bounds its size.
 MAX_LANGUAGES = 500
 
+# The n-grams of this much text stay in the processor's cache while they are sorted.
+_STEP_BYTES = 1 << 18
 _FEATURE_BITS = 15
 _FEATURES = 1 << _FEATURE_BITS
 _LONGEST_NGRAM = 3
@@ -94,7 +96,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     classifier = per_worker(docs.sparkSession, _Classifier, vars(model))
     schema = "lang_pred string, score double, n_letters long, rejected boolean"
-    return annotate(docs, lambda texts: classifier().predict(texts), schema)
+    return annotate(docs, lambda texts: classifier().predict(texts), schema, step_bytes=_STEP_BYTES)
 
 
 class _Vectoriser:
@@ -166,7 +168,7 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
         # The slot after the last feature counts the documents.
         counts = np.zeros(_FEATURES + 1, np.int64)
-        for batch in rebatched(batches, "text", STEP_BYTES, ROW_BYTES):
+        for batch in rebatched(batches, "text", _STEP_BYTES, ROW_BYTES):
             features, _, _ = vectoriser().count(batch["text"])
             counts += np.append(np.bincount(features.values, minlength=_FEATURES), len(batch))
         yield np.flatnonzero(counts), counts[counts > 0]

@@ -27,13 +27,17 @@ ROW_BYTES = 256
 
 
 def annotate(
-    rows: DataFrame, compute: Callable[..., Sequence], schema: str, inputs: Sequence[Column] = ()
+    rows: DataFrame,
+    compute: Callable[..., Sequence],
+    schema: str,
+    inputs: Sequence[Column] = (),
+    step_bytes: int = STEP_BYTES,
 ) -> DataFrame:
     """Add columns that Python computes row by row. No other column leaves the JVM.
 
     Args:
         rows: Any table. Columns named like a new one are replaced.
-        compute: Takes an Arrow array per input, for about ``STEP_BYTES`` of the first, and returns
+        compute: Takes an Arrow array per input, for about ``step_bytes`` of the first, and returns
             one array or list per new column.
         schema: The new columns, as DDL.
         inputs: By default the :func:`whole_text`.
@@ -44,7 +48,7 @@ def annotate(
     def compute_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             columns = batch.flatten()
-            for step in bounded_slices(_sizes(columns[0]) + ROW_BYTES, STEP_BYTES):
+            for step in bounded_slices(_sizes(columns[0]) + ROW_BYTES, step_bytes):
                 found = compute(*(column[step] for column in columns))
                 yield record_batch(found, arrow_schema).to_struct_array()
 
