@@ -28,6 +28,9 @@ from meterlink.llm.piece_cache import TOKEN_ID, PieceCache
 from meterlink.llm.pretokenizer import Pretokenizer
 from meterlink.llm.tasks import annotate, per_worker
 
+_CACHE_BYTES = 64 << 20
+_ENCODED = "n_tokens long, token_ids binary, token_offsets binary"
+
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     """Add each ``text``'s ``n_tokens``, ``token_ids`` and ``token_offsets``; no token is special.
@@ -36,8 +39,7 @@ def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
     and pieces of any length are encoded whole, and of equal pairs the leftmost merges first.
     """
     codec = _codec(docs, ranks_path)
-    schema = "n_tokens long, token_ids binary, token_offsets binary"
-    return annotate(docs, lambda texts: codec().encode(texts), schema)
+    return annotate(docs, lambda texts: codec().encode(texts), _ENCODED)
 
 
 def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
@@ -48,6 +50,17 @@ def decode(tokens: DataFrame, ranks_path: str) -> DataFrame:
     )
 
 
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """:func:`encode` and then :func:`decode`, with one Python worker per task instead of two."""
+    codec = _codec(docs, ranks_path)
+
+    def there_and_back(texts: pa.Array) -> tuple:
+        counts, ids, offsets = codec().encode(texts)
+        return counts, ids, offsets, codec().decode(ids)
+
+    return annotate(docs, there_and_back, f"{_ENCODED}, decoded binary")
+
+
 def decode_range(tokens: DataFrame, ranks_path: str, start: Column, end: Column) -> DataFrame:
     """Like :func:`decode`, for the tokens whose ``token_offsets`` lie from ``start`` up to ``end``.
 
@@ -109,7 +122,7 @@ class _Codec:
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self._ranks = ranks
         self._pretokenizer = Pretokenizer()
-        self._cache = PieceCache(self._merge_all)
+        self._cache = PieceCache(self._merge_all, _CACHE_BYTES)
         # One row beyond the vocabulary stands for all the ids that are larger.
         ids = range(max(ranks.values()) + 2)
         by_id = {rank: token for token, rank in ranks.items()}

@@ -96,9 +96,7 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode each text with byte-level BPE and decode it again; digests of ids and bytes."""
-    ranks = tokenizer_path(BYTE_RANKS)
-    encoded = byte_bpe.encode(read_documents(spark, folder), ranks)
-    return byte_bpe.decode(encoded, ranks).select(
+    return byte_bpe.round_trip(read_documents(spark, folder), tokenizer_path(BYTE_RANKS)).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
