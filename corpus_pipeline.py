@@ -63,8 +63,7 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode every row, a null text as empty. ``lossless`` says if its ids decode to its text."""
-    ranks = tokenizer_path(BYTE_RANKS)
-    checked = byte_bpe.decode(byte_bpe.encode(_documents(docs), ranks), ranks)
+    checked = byte_bpe.round_trip(_documents(docs), tokenizer_path(BYTE_RANKS))
     lossless = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return checked.select(
         "doc_id", "lang", "source", "n_tokens", "token_ids", lossless.alias("lossless")
