@@ -14,8 +14,8 @@ little-endian 64-bit integers:
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Iterable, Iterator
-from itertools import pairwise
 from pathlib import Path
 from typing import BinaryIO
 
@@ -33,7 +33,7 @@ from meterlink.llm.arrays import Ragged, bounded_slices, offsets_of
 from meterlink.llm.columns import whole_text
 from meterlink.llm.piece_cache import TOKEN_ID, PieceCache
 from meterlink.llm.tasks import ROW_BYTES, STEP_BYTES, map_batches, per_worker, rebatched
-from meterlink.llm.text import split_words
+from meterlink.llm.text import SPACE, split_words
 from meterlink.runtime import materialize
 from meterlink.sources.files import create_file, open_file, task_count
 
@@ -43,7 +43,8 @@ TOKENS_PER_FILE = 1 << 22
 
 _ARRAYS = 6
 _TOKENS_PER_STEP = 1 << 19
-_SPACED_PROBE = " One  two\tit's,\n\n3 (four) "
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(256))))
+_SPACED_PROBE = f" One  two\tit's,\n\n3 (four) five.six. {_LATIN_LETTERS} "
 
 
 def write_token_files(
@@ -64,7 +65,7 @@ def write_token_files(
         folder: A new folder on storage that all executors can reach.
         tokenizer_path: A JSON file of the ``tokenizers`` library; executors need no copy.
         by_word: Encode each different word once, which is several times faster. Only for
-            tokenizers that split at white space and drop it.
+            tokenizers that drop white space, and split there and between letters and punctuation.
         tokens_per_file: A file is closed once it holds about this many; a document is never split.
 
     Raises:
@@ -133,11 +134,12 @@ class _Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._cache = PieceCache(self._encode_words) if by_word else None
+        self._prepared = {ord(letter): self._prepare(letter) for letter in _LATIN_LETTERS}
 
     def encode(self, texts: pa.Array) -> Ragged:
         if self._cache is None:
             return self._encode_whole(texts)
-        words, offsets = split_words(Ragged.from_arrow(texts))
+        words, offsets = split_words(_detach_stops(Ragged.from_arrow(texts)))
         return self._cache.token_ids(words).regroup(offsets)
 
     def ignores_white_space(self) -> bool:
@@ -148,13 +150,32 @@ class _Encoder:
         found = self._tokenizer.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
         return Ragged.from_bytes([np.array(one.ids, TOKEN_ID).tobytes() for one in found], TOKEN_ID)
 
+    def _prepare(self, letter: str) -> str:
+        """A letter as the tokenizer hands it to its model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        letter = letter if normalizer is None else normalizer.normalize_str(letter)
+        pieces = [(letter, None)] if splitter is None else splitter.pre_tokenize_str(letter)
+        return "".join(piece for piece, _ in pieces)
+
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        found = self._tokenizer.encode(
-            [word[:-1].decode() for word in words], is_pretokenized=True, add_special_tokens=False
-        )
-        ids = np.array(found.ids, TOKEN_ID).tobytes()
-        cuts = np.searchsorted(found.word_ids, np.arange(len(words) + 1)) * TOKEN_ID.itemsize
-        return [ids[start:end] for start, end in pairwise(cuts.tolist())]
+        merge, packed = self._tokenizer.model.tokenize, []
+        for word in b"".join(words).decode().split(" ")[:-1]:
+            # A run of Latin letters is one piece, and can skip the costly normaliser and splitter.
+            if word.strip(_LATIN_LETTERS):
+                ids = self._tokenizer.encode(word, add_special_tokens=False).ids
+            else:
+                ids = [token.id for token in merge(word.translate(self._prepared))]
+            packed.append(struct.pack(f"<{len(ids)}I", *ids))
+        return packed
+
+
+def _detach_stops(texts: Ragged) -> Ragged:
+    """Put a space between a letter and a full stop or comma, so that fewer words differ."""
+    data = texts.values
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    offsets = texts.offsets + np.searchsorted(stops, texts.offsets)
+    return Ragged(np.insert(data, stops, SPACE), offsets)
 
 
 def _file_contents(

@@ -69,7 +69,7 @@ def encoders():
 
 
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
-@given(texts=st.lists(st.text("aJsß'.,1 \n\x1c\xa0\u0301\u030cΣ😀") | st.text(), min_size=1))
+@given(texts=st.lists(st.text("aJsßÉµª'.,1 \n\x1c\xa0\u0301\u030cΣ😀") | st.text(), min_size=1))
 def test_encoding_by_word_equals_encoding_whole_texts(encoders, texts):
     by_word, whole = (one.encode(pa.array(texts)).to_lists().to_pylist() for one in encoders)
     assert by_word == whole
