@@ -97,8 +97,8 @@ def merge_runs(
     if through is not None:
         current = current.drop(*set(precedence(dataset)).difference(precedence(dataset, through)))
     if touch_unchanged:
-        candidates, overwrite = last_winners(stage, dataset, "source_file"), F.lit(True)
-    elif one_run:
+        return _write_all(current, stage, dataset, clock, through, bucketed)
+    if one_run:
         candidates, overwrite = last_winners(stage, dataset, "record_hash"), F.expr(_HASH_DIFFERS)
     else:
         candidates = _last_changes(stage, dataset)
@@ -135,6 +135,23 @@ def upsert(
     return _write(current, writes, writes.select(key), clock, bucketed) if count else current
 
 
+def _write_all(
+    current: DataFrame,
+    stage: DataFrame,
+    dataset: Dataset,
+    clock: datetime,
+    through: str | None,
+    bucketed: bool,
+) -> DataFrame:
+    """Write the last winner of every key. With nothing to decide, the stage is shuffled once."""
+    keys = stage.select(dataset.key).where(is_filled(dataset.key))
+    if keys.isEmpty():
+        return current
+    latest = last_winners(stage, dataset, through)
+    rows = _decide(current, latest, dataset.key, F.lit(True), precedence(dataset))
+    return _write(current, rows, keys.distinct(), clock, bucketed)
+
+
 def _last_changes(stage: DataFrame, dataset: Dataset) -> DataFrame:
     """Each key's last winner that differs from the one before, with that one's ``_earlier_hash``.
 
@@ -171,7 +188,7 @@ def _decide(
 def _write(
     current: DataFrame, rows: DataFrame, keys: DataFrame, clock: datetime, bucketed: bool
 ) -> DataFrame:
-    """Put decided rows in place. Their ``keys`` are a stored table, so Spark knows their size."""
+    """Put decided rows in place. Their ``keys`` come from a stored table of known size."""
     (key,), given = keys.columns, {column.lower() for column in rows.columns}
     stamps = {_CREATED: f"if(_kept IS NULL, _clock, _kept.{_CREATED})", _UPDATED: "_clock"}
 

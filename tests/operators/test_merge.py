@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 
 from meterlink.datasets import CONNECTIONS, SAN
+from meterlink.functions.text import is_filled
 from meterlink.operators.merge import merge_runs
 from meterlink.queries.workspace import CLOCK
 from meterlink.sources.tables import read_table
@@ -34,9 +35,17 @@ def test_merging_the_last_run_again_changes_nothing(tables):
     assert merge_runs(merged, last_run, CONNECTIONS, CLOCK + timedelta(1)) is merged
 
 
-def test_no_key_vanishes_and_columns_of_the_table_alone_survive(tables):
+def test_a_stage_without_keys_touches_nothing(tables):
     current, stage = tables
-    merged = merge_runs(current.withColumn("note", current[SAN]), stage, CONNECTIONS, CLOCK)
+    keyless = stage.where(~is_filled(SAN))
+    assert merge_runs(current, keyless, CONNECTIONS, CLOCK, touch_unchanged=True) is current
+
+
+@pytest.mark.parametrize("touch", [False, True])
+def test_no_key_vanishes_and_columns_of_the_table_alone_survive(tables, touch):
+    current, stage = tables
+    annotated = current.withColumn("note", current[SAN])
+    merged = merge_runs(annotated, stage, CONNECTIONS, CLOCK, touch_unchanged=touch)
     noted = merged.where("note IS NOT NULL").select(SAN, "note")
     assert_rows(noted, current.select(SAN, SAN).collect())
     assert merged.select(SAN).distinct().count() == merged.count()

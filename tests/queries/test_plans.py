@@ -72,6 +72,15 @@ def test_a_merge_decides_without_the_stored_business_columns(spark, typical, mon
     assert shuffled == [{SAN, "record_hash", "created_at_utc"}]
 
 
+def test_touching_every_key_shuffles_the_staged_values_once(spark, typical):
+    current, stage = (read_table(spark, typical, t) for t in ("cur_connections", "stg_connections"))
+    touched = merge_runs(current, stage, CONNECTIONS, CLOCK, touch_unchanged=True)
+    assert not any("melo" in columns for columns in shuffled_columns(touched, "cur_connections"))
+    with settings(spark, SKEW_AT_TEST_SIZE):
+        shuffled = shuffled_columns(touched, "stg_connections")
+    assert sum("melo" in columns for columns in shuffled) == 1
+
+
 def test_the_match_shuffles_the_customers_once(spark, typical):
     with settings(spark, SKEW_AT_TEST_SIZE):
         match = QUERIES["customer_match"](spark, typical)
