@@ -79,6 +79,17 @@ def resolve_towns(mentions: DataFrame) -> DataFrame:
     )
 
 
+def with_usual_towns(rows: DataFrame, towns: DataFrame, postcode: str, spelling: str) -> DataFrame:
+    """Replace the column ``spelling`` by its town from :func:`resolve_towns`, row for row.
+
+    A null postcode is looked up like any other. A spelling that ``towns`` lacks stays as it is.
+    """
+    address = F.struct(F.col(postcode).alias("postcode"), F.col(spelling).alias("spelling"))
+    usual = towns.selectExpr("struct(postcode, spelling) AS _address", "town AS _town")
+    found = lookup(rows.withColumn("_address", address), usual, "_address")
+    return found.withColumn(spelling, F.coalesce("_town", spelling)).select(*rows.columns)
+
+
 def _commonest(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per key, the value with the most ``mentions``, and the mentions of all its values."""
     return (

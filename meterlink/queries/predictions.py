@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from meterlink.models import imputation, meter_link, propensity, segments, towns
 from meterlink.registry import Registry
+from meterlink.reports.recovery import address_agreement
+from meterlink.runtime import materialize
 
 
 def learned_meter_link(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,10 +51,25 @@ def location_segments(spark: SparkSession, folder: str) -> DataFrame:
 def town_name_resolution(spark: SparkSession, folder: str) -> DataFrame:
     """Map every town spelling of the registry and the CRM, by postcode, to the usual one.
 
-    One row per postcode and spelling, with the ``rule`` that led to its ``town``. Join it to both
-    sides before comparing addresses.
+    One row per postcode and spelling, with the ``rule`` that led to its ``town``.
+    """
+    return _usual_towns(Registry.in_folder(spark, folder))
+
+
+def resolved_address_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """Compare each customer's address with those of their units, whatever the town's spelling.
+
+    The rows of ``address_agreement``, with the usual spelling in ``abn_ort``. An umlaut, a typo or
+    a district suffix no longer makes a town differ, so fewer sound matches go to review.
     """
     registry = Registry.in_folder(spark, folder)
+    usual = materialize(_usual_towns(registry), "usual-towns")
+    customers = towns.with_usual_towns(registry.customers, usual, "abn_plz", "abn_ort")
+    units = towns.with_usual_towns(registry.raw_units, usual, "postleitzahl", "ort")
+    return address_agreement(materialize(customers, "customers"), registry.connections, units)
+
+
+def _usual_towns(registry: Registry) -> DataFrame:
     mentions = registry.raw_units.select("postleitzahl", "ort").union(
         registry.customers.select("abn_plz", "abn_ort")
     )

@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from meterlink.models.meter_link import link_codes
-from meterlink.models.towns import resolve_towns
+from meterlink.models.towns import resolve_towns, with_usual_towns
 from meterlink.models.training import is_held_out
 from meterlink.queries import predictions
+from meterlink.queries.customers import address_agreement
 from meterlink.queries.statements import complete
 from meterlink.registry import Registry
 from meterlink.sources.tables import table_path
@@ -141,3 +142,29 @@ def test_towns_fold_their_variants_but_not_their_neighbours(spark):
     mentions = [case[:2] for case in cases for _ in range(case[2])]
     towns = resolve_towns(frame(spark, "postcode string, spelling string", mentions))
     assert_rows(towns.select("postcode", "spelling", "mentions", "town", "rule"), cases)
+
+
+def test_usual_towns_replace_spellings_row_for_row(spark):
+    # Made-up places, each with the spelling that it should end up with.
+    known = [("01067", "Oederwiesen", "Öderwiesen"), (None, "öderwiesen", "Öderwiesen")]
+    cases = [*known, known[0], ("99084", "Oederwiesen", "Oederwiesen"), ("01067", None, None)]
+    towns = frame(spark, "postcode string, spelling string, town string", known)
+    rows = frame(spark, "plz string, ort string, town string", cases)
+    expected = [(postcode, town, town) for postcode, _, town in cases]
+    assert_rows(with_usual_towns(rows, towns, "plz", "ort"), expected)
+
+
+def test_resolving_towns_changes_only_the_town_of_an_address_check(spark, messy):
+    plain, resolved = (
+        query(spark, messy).drop("abn_ort", "town_check")
+        for query in (address_agreement, predictions.resolved_address_agreement)
+    )
+    assert_rows(resolved, rows_of(plain))
+
+
+def test_fewer_towns_differ_once_they_are_resolved(spark, typical):
+    plain, resolved = (
+        query(spark, typical).where("town_check = 'differs'").count()
+        for query in (address_agreement, predictions.resolved_address_agreement)
+    )
+    assert 0 < resolved < plain
