@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlink.llm.arrays import Ragged, offsets_of, ranges, row_sums, run_offsets, scramble
@@ -181,12 +181,15 @@ def _inverse_document_frequencies(labelled: DataFrame) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, per_language: int) -> DataFrame:
-    """The different texts with the least hashes. Only hashes are ranked, so few texts move."""
+    """Hash each language's texts into ``per_language`` slots, and take the least hash of each.
+
+    Every task reduces its own rows first and the slots part ways in the shuffle, so no task gets a
+    whole language. Only the chosen texts move.
+    """
     hashed = labelled.withColumn("hash", F.xxhash64("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("hash"))
-    ranked = hashed.select("lang", "hash").distinct().withColumn("rank", rank)
-    chosen = F.broadcast(ranked.where(F.col("rank") <= per_language))
-    return hashed.join(chosen, ["lang", "hash"], "left_semi").distinct()
+    slot = F.pmod("hash", F.lit(per_language))
+    chosen = hashed.groupBy("lang", slot).agg(F.min("hash").alias("hash"))
+    return hashed.join(F.broadcast(chosen), ["lang", "hash"], "left_semi").distinct()
 
 
 def _centroids(sample: DataFrame, idf: np.ndarray, clusters: int) -> tuple[np.ndarray, np.ndarray]:

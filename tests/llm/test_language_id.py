@@ -44,6 +44,17 @@ def test_a_score_does_not_depend_on_the_rows_around_it(spark, model):
     assert scores.distinct().count() == 1
 
 
+def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
+    rows = [(prose(n, 60, "north"), "north") for n in range(200)] + [(prose(1, 60, "east"), "east")]
+    docs = frame(spark, LABELLED, rows * 2)
+    first, second = (
+        fit_language_model(dealt, centroids_per_language=10, sample_per_language=3)
+        for dealt in (docs.coalesce(1), docs.repartition(5))
+    )
+    assert list(first.languages) == ["east", "north", "north", "north"]
+    assert (first.centroids == second.centroids).all()
+
+
 def test_languages_with_the_same_texts_tie_by_name(spark):
     docs = frame(spark, LABELLED, [(prose(1), "b"), (prose(1), "a")])
     found = identify_language(docs, fit_language_model(docs))
