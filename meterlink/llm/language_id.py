@@ -35,6 +35,8 @@ _GAP = 2
 _CLUSTERING_STEPS = 10
 # Texts are compared with others of about their length: band b has 2^b letters or more.
 _LENGTH_BANDS = 32
+# With fewer different texts than this, a few odd ones would decide a band's quartile.
+_BAND_TEXTS = 20
 # One quoted phrase can dominate a text shorter than this, so its threshold falls by up to half.
 _RELIABLE_LETTERS = 200
 
@@ -65,7 +67,8 @@ def fit_language_model(
         centroids_per_language: The most clusters that one language is split into.
         sample_per_language: The most different texts per language that are clustered.
         tolerance: A text is rejected if its cosine is below this share of the lower quartile among
-            the labelled texts that have its predicted language and about its length.
+            the labelled texts that have its predicted language and about its length. Where few
+            different texts have that length, the nearest length with enough of them stands in.
 
     Raises:
         ValueError: If there are more than ``MAX_LANGUAGES`` different labels.
@@ -244,17 +247,31 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
 def _lower_quartiles(labelled: DataFrame, model: LanguageModel) -> np.ndarray:
     """Per centroid and length band, the cosine that three in four texts of its language reach."""
     band = F.floor(F.log2(F.greatest("n_letters", F.lit(1))))
-    # With three decimals, the exact percentile holds at most 1,001 counters per group.
-    measured = (
+    texts = (
         identify_language(labelled, model)
-        .groupBy("lang", band.alias("band"))
-        .agg(F.percentile(F.round("score", 3), 0.25))
+        .groupBy("lang", band.alias("band"), F.round("score", 3).alias("score"), F.xxhash64("text"))
+        .count()
+    )
+    # With three decimals, the exact percentile holds at most 1,001 counters per group.
+    measured = texts.groupBy("lang", "band").agg(
+        F.percentile("score", 0.25, F.col("count")), F.count("*")
     )
-    quartiles = np.full(model.least_scores.shape, np.nan)
-    for lang, band, quartile in measured.collect():
-        quartiles[model.languages == lang, band] = quartile
-    # Cosines grow with length, and at most as its square root. That fills in the bands not seen.
-    for band in reversed(range(_LENGTH_BANDS - 1)):
-        own, longer = quartiles[:, band], quartiles[:, band + 1]
-        own[:] = np.where(np.isnan(own), longer / np.sqrt(2), np.fmin(own, longer))
-    return np.fmax.accumulate(quartiles, axis=1)
+    quartiles, sizes = np.zeros((2, *model.least_scores.shape))
+    for lang, band, quartile, size in measured.collect():
+        own = model.languages == lang
+        quartiles[own, band], sizes[own, band] = quartile, size
+    for own, own_sizes in zip(quartiles, sizes, strict=True):
+        own[:] = _fill_thin_bands(own, own_sizes)
+    return quartiles
+
+
+def _fill_thin_bands(quartiles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Keep the quartile of each band with enough different texts; the others take the nearest.
+
+    A language without such a band relies on its fullest. Ties go to the shorter band.
+    """
+    bands = np.arange(_LENGTH_BANDS)
+    trusted = bands[(sizes >= _BAND_TEXTS) | (bands == sizes.argmax())]
+    nearest = trusted[np.abs(bands[:, None] - trusted).argmin(axis=1)]
+    # Cosines grow with length, and at most as its square root, so shorter texts may score less.
+    return quartiles[nearest] / np.sqrt(2) ** np.maximum(nearest - bands, 0)

@@ -1,5 +1,9 @@
 """Language identification on made-up languages."""
 
+from random import Random
+from string import ascii_lowercase
+
+import numpy as np
 import pytest
 
 from meterlink.llm.language_id import MAX_LANGUAGES, fit_language_model, identify_language
@@ -10,6 +14,12 @@ from tests.support.frames import frame
 LABELLED = "text string, lang string"
 
 
+def junk(seed, words):
+    """Random letters, made up for the test."""
+    random = Random(seed)
+    return " ".join("".join(random.choices(ascii_lowercase, k=6)) for _ in range(words))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     """One language written in two scripts, and one with a tenth of its labels wrong."""
@@ -37,6 +47,29 @@ def test_unseen_texts_get_their_language_and_foreign_ones_are_rejected(spark, mo
     assert rows_of(verdicts) == [(True, False)] * 2
 
 
+@pytest.mark.parametrize(
+    ("write", "words", "copies", "ordinary"),
+    [(prose, 500_000, 1, 60), (junk, 9_000, 1, 60), (prose, 9_000, 30, 60), (prose, 90_000, 1, 8)],
+)
+def test_one_long_text_leaves_other_rejections_alone(spark, write, words, copies, ordinary):
+    rows = [(prose(n, 60), "north") for n in range(ordinary)]
+    cases = [(text, False) for text, _ in rows] + [(junk(n, 60), True) for n in range(20)]
+    for training in (rows, rows + [(write(700, words), "north")] * copies):
+        fitted = fit_language_model(frame(spark, LABELLED, training))
+        found = identify_language(frame(spark, "text string", cases), fitted)
+        assert_rows(found.select("text", "rejected"), cases)
+
+
+def test_a_well_filled_band_keeps_its_quartile_whatever_longer_texts_score(spark):
+    rows = [(prose(n, 70), "north") for n in range(90)]
+    docs = frame(spark, LABELLED, rows + [(junk(n, 120), "north") for n in range(25)])
+    fitted = fit_language_model(docs, centroids_per_language=1)
+    scored = identify_language(docs, fitted).select("n_letters", "score").collect()
+    for band in (8, 9):
+        quartile = np.quantile([score for letters, score in scored if letters >> band == 1], 0.25)
+        assert fitted.least_scores[0, band] == pytest.approx(quartile / 2, abs=0.001)
+
+
 def test_a_score_does_not_depend_on_the_rows_around_it(spark, model):
     text = prose(600, 20)
     docs = frame(spark, "text string", [(text,), ("",), ("да",), (text,), (text,)]).coalesce(1)
