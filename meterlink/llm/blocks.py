@@ -1,95 +1,86 @@
 """Set a corpus aside in small blocks, for jobs that return to its text without shuffling it.
 
-Each task packs its documents into one file in shared scratch space. A manifest says where each
-block lies, so a later task that has a message for a block can fetch just that block. A position in
-a block also names a row for good, whatever its id and however often it is repeated.
+The blocks are a Parquet table in shared scratch space, bucketed by block, so Spark moves only the
+messages for a block to where that block is read. A position in a block also names a row for good,
+whatever its id and however often it is repeated.
 """
 
 from __future__ import annotations
 
-import math
 import uuid
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlink.folders import Folder
-from meterlink.llm.tasks import ROW_BYTES, map_batches, rebatched, sorted_groups
-from meterlink.runtime import materialize, scratch_folder
-from meterlink.sources.files import create_file, open_file
-
-_TEXT_BYTES_PER_TASK = 32 << 20
-
-BlockFunction = Callable[[int, pa.RecordBatch, pa.RecordBatch], Sequence]
+from meterlink.llm.tasks import ROW_BYTES, arrow_schema_of, map_batches, rebatched, record_batch
+from meterlink.runtime import scratch_folder
 
 
 @dataclass(frozen=True)
 class Blocks:
-    """A manifest of ``block``, ``path``, ``position`` and ``size``, and the blocks' totals."""
+    """A table of ``block``, ``position`` in it, ``doc_id`` and ``text``, and its bytes of text."""
 
-    manifest: DataFrame
-    count: int
+    rows: DataFrame
     text_bytes: int
 
     def visit(
-        self, function: BlockFunction, schema: str, messages: DataFrame | None = None
+        self, function: Callable[..., Sequence], schema: str, messages: DataFrame | None = None
     ) -> DataFrame:
         """Call ``function`` once per block, and return the columns that it gives.
 
-        It gets the block's number, its documents, and the ``messages`` whose ``block`` names it.
+        It gets the block's number and its documents, always in the same order. With ``messages``,
+        it also gets those whose ``block`` names it.
         """
-        rows = self.manifest
-        if messages is not None:
-            rows = rows.unionByName(messages, allowMissingColumns=True)
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        tasks = max(1, min(cores, self.count), math.ceil(self.text_bytes / _TEXT_BYTES_PER_TASK))
+        arrow_schema = arrow_schema_of(schema)
 
-        def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence]:
-            for block, group in sorted_groups(batches, "block"):
-                mail = pa.concat_batches(list(group))
-                (place,) = mail.filter(mail["path"].is_valid()).to_pylist()
-                yield function(block, _load(place), mail.filter(mail["path"].is_null()))
+        def call(docs: pa.Table, *mail: pa.Table) -> pa.Table:
+            batches = map(_one_batch, (docs.sort_by("position"), *mail))
+            columns = function(docs["block"][0].as_py(), *batches)
+            return pa.Table.from_batches([record_batch(columns, arrow_schema)])
 
-        dealt = rows.repartition(tasks, "block").sortWithinPartitions("block")
-        return map_batches(dealt, visit_all, schema)
+        blocks = self.rows.groupBy("block")
+        if messages is None:
+            return blocks.applyInArrow(lambda docs: call(docs), schema)
+        paired = blocks.cogroup(messages.groupBy("block"))
+        return paired.applyInArrow(lambda docs, mail: call(docs, mail), schema)
 
 
 def store_blocks(docs: DataFrame, block_bytes: int) -> Blocks:
     """Store ``doc_id`` and the bytes of ``text``. A text over ``block_bytes`` is one block."""
-    folder = Folder(docs.sparkSession, scratch_folder(docs.sparkSession, "blocks"))
-    folder.create()
-    uri = folder.uri
-
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
-        # Each attempt at a task has its own file, and only the one that commits is in the manifest.
-        path = f"{uri}/{uuid.uuid4().hex}.arrows"
-        with create_file(path) as stream:
-            for block in rebatched(batches, "text", block_bytes, ROW_BYTES):
-                position, content = stream.tell(), _compressed(block)
-                stream.write(content)
-                yield [path], [position], [content.size], [block["text"].nbytes]
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        first = TaskContext.get().partitionId() << 32
+        for block, own in enumerate(rebatched(batches, "text", block_bytes, ROW_BYTES), first):
+            yield np.full(len(own), block), np.arange(len(own)), *own.columns
 
     rows = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string").cast("binary"))
-    stored = map_batches(rows, store, "path string, position long, size long, text_bytes long")
-    manifest = materialize(stored.withColumn("block", F.monotonically_increasing_id()), "manifest")
-    count, text_bytes = manifest.agg(F.count("*"), F.sum("text_bytes")).first()
-    return Blocks(manifest.drop("text_bytes"), count, text_bytes or 0)
-
-
-def _compressed(block: pa.RecordBatch) -> pa.Buffer:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, block.schema, options=options) as writer:
-        writer.write_batch(block)
-    return sink.getvalue()
-
-
-def _load(place: dict) -> pa.RecordBatch:
-    with open_file(place["path"]) as stream:
-        stream.seek(place["position"])
-        content = stream.read(place["size"])
-    options = pa.ipc.IpcReadOptions(use_threads=False)
-    return pa.ipc.open_stream(content, options=options).read_next_batch()
+    numbered = map_batches(rows, number, "block long, position int, doc_id long, text binary")
+    sized = numbered.withColumn("size", F.octet_length("text"))
+    stored = store_bucketed(sized, "block", buckets_for(rows), "blocks")
+    return Blocks(stored.drop("size"), stored.agg(F.sum("size")).first()[0] or 0)
+
+
+def buckets_for(rows: DataFrame) -> int:
+    """A bucket per partition of the rows, and enough of them to use all cores."""
+    return max(rows.rdd.getNumPartitions(), rows.sparkSession.sparkContext.defaultParallelism)
+
+
+def store_bucketed(rows: DataFrame, key: str, buckets: int, label: str) -> DataFrame:
+    """Write rows to shared scratch space, to be grouped or joined by ``key`` without a shuffle."""
+    spark, entry = rows.sparkSession, f"meterlink_{label}_{uuid.uuid4().hex}"
+    path = Folder(spark, scratch_folder(spark, label)).uri
+    # Spark writes buckets only through the catalog. Dropping the entry leaves the files.
+    rows.write.bucketBy(buckets, key).saveAsTable(entry, format="parquet", path=path)
+    stored = spark.table(entry)
+    spark.sql(f"DROP TABLE {entry}")
+    return stored
+
+
+def _one_batch(table: pa.Table) -> pa.RecordBatch:
+    return pa.record_batch([column.combine_chunks() for column in table.columns], table.schema)

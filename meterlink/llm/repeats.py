@@ -117,7 +117,7 @@ def _fragments(search: RepeatSearch, blocks: Blocks) -> DataFrame:
         named = docs["doc_id"].is_valid().to_numpy(zero_copy_only=False)[runs.rows]
         return symbols, anchors.Runs(*(column[named] for column in runs))
 
-    def count(block: int, docs: pa.RecordBatch, _: pa.RecordBatch) -> tuple:
+    def count(block: int, docs: pa.RecordBatch) -> tuple:
         return anchors.count_packets(block, anchored(docs)[1])
 
     packets = blocks.visit(count, anchors.PACKET_SCHEMA)

@@ -18,7 +18,7 @@ from meterlink.llm.tasks import arrow_schema_of, record_batch
 from tests.llm import brute_force
 from tests.llm.corpora import DOCS, prose
 from tests.support.compare import assert_rows
-from tests.support.frames import failing_once, frame
+from tests.support.frames import failing_once, frame, plan_of, shuffled_columns
 
 TINY = Sharding(block_bytes=3_000, shard_fragments=12, batch_bytes=400)
 examples = settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -125,3 +125,15 @@ def test_spans_and_kept_text_are_returned_in_full(spark):
         cleaned.select("doc_id", "removed_spans.start", "removed_spans.end", "kept_text"),
         [(1, [], [], "a b c d"), (2, [1, 6], [5, 9], "x y"), (3, [], [], "d x a")],
     )
+
+
+def test_spark_reads_the_stored_corpus_in_buckets_and_does_not_shuffle_it(spark):
+    tables = spark.catalog.listTables()
+    docs = frame(spark, DOCS, [(n, prose(n % 10)) for n in range(20)])
+    cleaned = remove_repeated_words(docs, sharding=TINY)
+    stored = [path for path in cleaned.inputFiles() if "/blocks-" in path]
+    assert stored and spark.read.parquet(*stored).count() == 20
+    assert "FlatMapCoGroupsInArrow" in plan_of(cleaned)
+    assert shuffled_columns(cleaned, "/blocks-") == []
+    assert_rows(cleaned.where("kept_text = ''").select("doc_id"), [(n,) for n in range(10, 20)])
+    assert spark.catalog.listTables() == tables
