@@ -2,13 +2,15 @@
 
 The benchmark's windows become patterns of word numbers. A table says how far the search may jump
 after each block of words, and only where it may not jump are the patterns that end in that block
-compared with the text. The corpus is never shuffled.
+compared with the text. The corpus is searched once, and its rows are never shuffled.
+
+A benchmark too large to broadcast stays a table of windows. Only its shifts and a filter, both of
+fixed size, are broadcast, and the passages that they leave open are joined to that table.
 """
 
 from __future__ import annotations
 
-import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,18 +19,33 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from meterlink.llm.arrays import Ragged, bounded_slices, covered, offsets_of, ranges, scramble
+from meterlink.llm.blocks import buckets_for, store_bucketed
 from meterlink.llm.columns import whole_text
-from meterlink.llm.tasks import annotate, per_worker
-from meterlink.llm.text import split_words, word_table
-from meterlink.runtime import materialize
+from meterlink.llm.tasks import (
+    ROW_BYTES,
+    STEP_BYTES,
+    annotate,
+    map_batches,
+    per_worker,
+    rebatched,
+    sorted_groups,
+)
+from meterlink.llm.text import split_words, word_hashes, word_table
+from meterlink.runtime import materialize, use_all_cores
 
 WINDOW_WORDS = 10
-# The benchmark is broadcast in parts of about this size, and the corpus searched once per part.
+# A benchmark up to this size is broadcast, and a larger one joined. The results are the same.
 PART_BYTES = 8 << 20
 
 _BLOCK_WORDS = 3
 _WORDS_PER_CURSOR = 128
 _COMPARISONS_PER_STEP = 1 << 20
+# The shifts of a large benchmark take 16 MiB and its filter 32 MiB. Both are merged in pieces.
+_SHIFT_SLOTS = 1 << 24
+_FILTER_SLOTS = 1 << 22
+_PIECES = 256
+_LONGEST_SHIFT = 255
+_CHUNK_BITS = 12
 _ALPHANUMERIC_WORDS = word_table(
     (byte for byte in range(128) if not chr(byte).isalnum()), lower_case=True
 )
@@ -53,16 +70,17 @@ def find_contamination(
         raise ValueError("a window needs at least one word")
     items = benchmark.select("item_id", whole_text().alias("text")).distinct()
     id_list = f"array<{items.schema['item_id'].dataType.simpleString()}>"
-    found = docs.drop("n_words", "hit_words", "item_ids", "contaminated").select(
-        F.struct("*").alias("row"),
-        F.array().cast("array<int>").alias("hit_words"),
-        F.array().cast(id_list).alias("item_ids"),
+    size = items.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
+    rows = docs.drop("n_words", "hit_words", "item_ids", "contaminated").select(
+        F.struct("*").alias("row"), "text"
     )
-    for number, part in enumerate(_parts(items, part_bytes)):
-        earlier = materialize(found, "contamination") if number else found
-        found = _search(earlier, part, window, id_list)
-    return found.selectExpr(
-        "row.*", "n_words", "hit_words", "item_ids", "size(hit_words) > 0 AS contaminated"
+    search = _search_by_broadcast if size <= part_bytes else _search_by_join
+    return search(rows, items, window, id_list).selectExpr(
+        "row.*",
+        "n_words",
+        "hit_words",
+        "sort_array(array_distinct(array_compact(item_ids))) AS item_ids",
+        "size(hit_words) > 0 AS contaminated",
     )
 
 
@@ -72,7 +90,7 @@ class WuManber:
     def __init__(self, patterns: np.ndarray) -> None:
         self._patterns = patterns
         self.length = patterns.shape[1]
-        self._block = min(_BLOCK_WORDS, (self.length + 1) // 2)
+        self._block = _block_words(self.length)
         self._table_bits = max(10, (4 * len(patterns)).bit_length())
 
         longest_shift = self.length - self._block + 1
@@ -87,7 +105,7 @@ class WuManber:
 
     def search(self, text: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Yield arrays of where occurrences start and of which pattern each is."""
-        ends = self._possible_ends(text)
+        ends = _zero_shifts(len(text), self.length, lambda at: self._shifts[self._slots(text, at)])
         slots = self._slots(text, ends)
         first, last = (np.searchsorted(self._suffixes, slots, side) for side in ("left", "right"))
         for step in bounded_slices(last - first, _COMPARISONS_PER_STEP):
@@ -98,18 +116,6 @@ class WuManber:
                 starts, tested = starts[equal], tested[equal]
             yield starts, tested
 
-    def _possible_ends(self, text: np.ndarray) -> np.ndarray:
-        """Where the shift is zero. Many cursors jump in step, each through its own stretch."""
-        cursors = np.arange(self.length, len(text) + 1, _WORDS_PER_CURSOR)
-        limits = np.minimum(cursors + _WORDS_PER_CURSOR, len(text) + 1)
-        stops = [cursors[:0]]
-        while len(cursors):
-            shifts = self._shifts[self._slots(text, cursors)]
-            stops.append(cursors[shifts == 0])
-            cursors = cursors + np.maximum(shifts, 1)
-            cursors, limits = cursors[cursors < limits], limits[cursors < limits]
-        return np.concatenate(stops)
-
     def _slots(self, symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """The table slot of the block before each end."""
         packed = np.zeros(len(ends), np.int64)
@@ -166,32 +172,191 @@ class _BenchmarkIndex:
         )
 
 
+class _Sieve:
+    """Finds where a window of the benchmark may occur, from two tables of fixed size.
+
+    One holds the shifts, and the other is a Bloom filter of the windows. Hashes that collide can
+    only shorten a shift or let a window through, so no occurrence is missed.
+    """
+
+    def __init__(self, lengths: list[int], shifts: np.ndarray, marks: np.ndarray) -> None:
+        self._lengths, self._shifts, self._marks = lengths, shifts, marks
+
+    def scan(self, texts: pa.Array) -> tuple:
+        """Each text's number of words, and the starts and spellings of the windows to compare."""
+        words, offsets = split_words(Ragged.from_arrow(texts), _ALPHANUMERIC_WORDS)
+        hashes = word_hashes(words)
+        spans = [self._spans(hashes, offsets, length) for length in self._lengths]
+        spans = np.hstack([np.empty((2, 0), np.int64), *spans])
+        starts, ends = spans[:, np.argsort(spans[0])]
+        found = Ragged(starts, np.searchsorted(starts, offsets))
+        return (
+            np.diff(offsets),
+            Ragged(starts - offsets[found.owners], found.offsets).to_lists(),
+            pa.LargeListArray.from_arrays(found.offsets, _spelled(words, starts, ends)),
+        )
+
+    def _spans(self, hashes: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
+        def shifts(ends: np.ndarray) -> np.ndarray:
+            found = self._shifts[_block_slots(hashes, ends, length)].astype(np.int64)
+            return np.minimum(found, length - _block_words(length) + 1)
+
+        ends = _zero_shifts(len(hashes), length, shifts)
+        slots, marks = _window_marks(hashes, ends, length)
+        inside = ends <= offsets[np.searchsorted(offsets, ends - length, "right")]
+        ends = ends[inside & (self._marks[slots] & marks == marks)]
+        return np.array([ends - length, ends])
+
+
+def _block_words(length: int) -> int:
+    return min(_BLOCK_WORDS, (length + 1) // 2)
+
+
+def _zero_shifts(size: int, length: int, shifts_at: Callable) -> np.ndarray:
+    """Where the shift is zero. Many cursors jump in step, each through its own stretch."""
+    cursors = np.arange(length, size + 1, _WORDS_PER_CURSOR)
+    limits = np.minimum(cursors + _WORDS_PER_CURSOR, size + 1)
+    stops = [cursors[:0]]
+    while len(cursors):
+        shifts = shifts_at(cursors)
+        stops.append(cursors[shifts == 0])
+        cursors = cursors + np.maximum(shifts, 1)
+        cursors, limits = cursors[cursors < limits], limits[cursors < limits]
+    return np.concatenate(stops)
+
+
+def _run_hashes(hashes: np.ndarray, ends: np.ndarray, words: int, seed: int) -> np.ndarray:
+    """One hash of so many words before each end."""
+    mixed = np.full(len(ends), seed, np.uint64)
+    for back in range(1, words + 1):
+        mixed = scramble(mixed ^ hashes[ends - back])
+    return mixed
+
+
+def _block_slots(hashes: np.ndarray, ends: np.ndarray, length: int) -> np.ndarray:
+    """The slot of the block before each end, among the shifts for windows of this length."""
+    mixed = _run_hashes(hashes, ends, _block_words(length), length)
+    return (mixed % _SHIFT_SLOTS).astype(np.int32)
+
+
+def _window_marks(hashes: np.ndarray, ends: np.ndarray, length: int) -> tuple:
+    """The filter's slot for the window before each end, and the bits that it sets there."""
+    mixed = _run_hashes(hashes, ends, length, length)
+    marks = np.bitwise_or.reduce([np.uint64(1) << (mixed >> at & 63) for at in (46, 52, 58)])
+    return (mixed % _FILTER_SLOTS).astype(np.int32), marks.view(np.int64)
+
+
+def _spelled(words: Ragged, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    return Ragged.cut(words.values, words.offsets[starts], words.offsets[ends]).to_binary()
+
+
+def _item_windows(texts: pa.Array, window: int) -> tuple[Ragged, Ragged, np.ndarray]:
+    """The items' words, where the windows of each item start among them, and their lengths."""
+    words, offsets = split_words(Ragged.from_arrow(texts), _ALPHANUMERIC_WORDS)
+    lengths = np.minimum(np.diff(offsets), window)
+    counts = np.diff(offsets) - lengths + (lengths > 0)
+    starts = Ragged(ranges(offsets[:-1], counts), offsets_of(counts))
+    return words, starts, np.repeat(lengths, counts)
+
+
 def _grouped(rows: np.ndarray, values: np.ndarray, row_count: int) -> Ragged:
     """The different values of each row, from pairs of non-negative 32-bit numbers."""
     pairs = np.unique(rows.astype(np.int64) << 32 | values)
     return Ragged(pairs & 0xFFFFFFFF, offsets_of(np.bincount(pairs >> 32, minlength=row_count)))
 
 
-def _parts(items: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The items in parts that are each checked to hold no more than ``part_bytes`` and one item."""
-    size = F.octet_length("text") + 8
-    count = max(1, math.ceil((items.agg(F.sum(size)).first()[0] or 0) / part_bytes))
-    while True:
-        part = F.pmod(F.xxhash64("item_id", "text"), F.lit(count))
-        sizes = items.groupBy(part).agg((F.sum(size) - F.max(size)).alias("size"))
-        if count == 1 or sizes.where(F.col("size") > part_bytes).isEmpty():
-            return (items.where(part == number).toArrow() for number in range(count))
-        count += math.ceil(count / 4)
-
-
-def _search(found: DataFrame, part: pa.Table, window: int, id_list: str) -> DataFrame:
-    """Add the hits of one part of the benchmark to those found so far."""
-    index = per_worker(found.sparkSession, _BenchmarkIndex, part, window)
-    schema = f"n_words long, new_words array<int>, new_items {id_list}"
-    rows = found.withColumn("text", F.col("row.text"))
-    return annotate(rows, lambda texts: index().scan(texts), schema).selectExpr(
+def _search_by_broadcast(rows: DataFrame, items: DataFrame, window: int, id_list: str) -> DataFrame:
+    """Search with an index of the whole benchmark in every worker."""
+    index = per_worker(rows.sparkSession, _BenchmarkIndex, items.toArrow(), window)
+    schema = f"n_words long, hit_words array<int>, item_ids {id_list}"
+    return annotate(rows, lambda texts: index().scan(texts), schema)
+
+
+def _search_by_join(rows: DataFrame, items: DataFrame, window: int, id_list: str) -> DataFrame:
+    """Sieve the corpus once, and compare what is left with the benchmark's windows in a join."""
+    items = use_all_cores(materialize(items, "benchmark"))
+    sieve = per_worker(rows.sparkSession, _Sieve, *_sieve_tables(items, window))
+    schema = "n_words long, starts array<int>, spellings array<binary>"
+    sieved = annotate(rows, lambda texts: sieve().scan(texts), schema).drop("text")
+    # Hits return to their rows in the same buckets. Neighbours share one, to keep the files few.
+    buckets, chunk = buckets_for(rows), F.shiftright("number", _CHUNK_BITS)
+    numbered = sieved.withColumn("number", F.monotonically_increasing_id())
+    stored = store_bucketed(numbered.withColumn("chunk", chunk), "chunk", buckets, "sieved")
+
+    places = stored.selectExpr("number", "inline(arrays_zip(starts, spellings)) AS (start, words)")
+    matches = places.join(_window_table(items, window), "words")
+    hits = matches.groupBy("number").agg(
+        F.flatten(F.collect_list(F.expr("sequence(start, start + length - 1)"))).alias("hit_words"),
+        F.flatten(F.collect_set("item_ids")).alias("item_ids"),
+    )
+    hits = hits.withColumn("hit_words", F.sort_array(F.array_distinct("hit_words")))
+    hits = hits.withColumn("chunk", chunk).repartition(buckets, "chunk")
+    hits = store_bucketed(hits, "chunk", buckets, "hits").hint("merge")
+    # As a second join key, the number would make Spark shuffle both tables.
+    same_row = (stored["chunk"] == hits["chunk"]) & (stored["number"] - hits["number"] == 0)
+    return stored.join(hits, same_row, "left").select(
         "row",
         "n_words",
-        "sort_array(array_union(hit_words, new_words)) AS hit_words",
-        "sort_array(array_union(item_ids, array_compact(new_items))) AS item_ids",
+        F.coalesce("hit_words", F.array().cast("array<int>")).alias("hit_words"),
+        F.coalesce("item_ids", F.array().cast(id_list)).alias("item_ids"),
+    )
+
+
+def _window_table(items: DataFrame, window: int) -> DataFrame:
+    """The ``words`` and ``length`` of every different window, and the ``item_ids`` that have it."""
+
+    def cut(texts: pa.Array) -> tuple:
+        words, starts, lengths = _item_windows(texts, window)
+        spellings = _spelled(words, starts.values, starts.values + lengths)
+        return (
+            pa.LargeListArray.from_arrays(starts.offsets, spellings),
+            Ragged(lengths, starts.offsets).to_lists(),
+        )
+
+    schema = "spellings array<binary>, lengths array<int>"
+    windows = annotate(items, cut, schema, step_bytes=STEP_BYTES // window).selectExpr(
+        "item_id", "inline(arrays_zip(spellings, lengths)) AS (words, length)"
+    )
+    grouped = windows.groupBy("words", "length").agg(F.collect_set("item_id").alias("item_ids"))
+    return grouped.withColumn("item_ids", F.sort_array("item_ids"))
+
+
+def _sieve_tables(items: DataFrame, window: int) -> tuple[list[int], np.ndarray, np.ndarray]:
+    """The lengths of the windows, their shifts and their filter, merged from those of each task."""
+
+    def tabulate(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        shifts = np.full(_SHIFT_SLOTS, _LONGEST_SHIFT, np.uint8)
+        seen, marks = set(), np.zeros(_FILTER_SLOTS, np.int64)
+        for batch in rebatched(batches, "text", STEP_BYTES, ROW_BYTES):
+            words, starts, lengths = _item_windows(batch["text"], window)
+            hashes = word_hashes(words)
+            for length in np.unique(lengths).tolist():
+                seen.add(length)
+                ends = starts.values[lengths == length] + length
+                np.bitwise_or.at(marks, *_window_marks(hashes, ends, length))
+                for shift in range(min(length - _block_words(length) + 1, _LONGEST_SHIFT)):
+                    slots = _block_slots(hashes, ends - shift, length)
+                    shifts[slots] = np.minimum(shifts[slots], shift)
+        if seen:
+            pieces = zip(np.split(shifts, _PIECES), np.split(marks, _PIECES), strict=True)
+            for piece, (own_shifts, own_marks) in enumerate(pieces):
+                yield [piece], [sorted(seen)], [own_shifts.tobytes()], [own_marks.tobytes()]
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for piece, group in sorted_groups(batches, "piece"):
+            seen, shifts, marks = set(), _LONGEST_SHIFT, 0
+            for row in (row for batch in group for row in batch.to_pylist()):
+                seen.update(row["lengths"])
+                shifts = np.minimum(shifts, np.frombuffer(row["shifts"], np.uint8))
+                marks = marks | np.frombuffer(row["marks"], np.int64)
+            yield [piece], [sorted(seen)], [shifts.tobytes()], [marks.tobytes()]
+
+    schema = "piece int, lengths array<int>, shifts binary, marks binary"
+    partial = map_batches(items.select("text"), tabulate, schema)
+    dealt = partial.repartition("piece").sortWithinPartitions("piece")
+    pieces = sorted(map_batches(dealt, merge, schema).collect())
+    return (
+        pieces[0].lengths if pieces else [],
+        np.frombuffer(b"".join(piece.shifts for piece in pieces), np.uint8),
+        np.frombuffer(b"".join(piece.marks for piece in pieces), np.int64),
     )

@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 
 from meterlink.llm.decontamination import WuManber, find_contamination
 from tests.llm import brute_force
-from tests.llm.corpora import DOCS
+from tests.llm.corpora import BENCHMARK, DOCS, odd_documents
 from tests.support.compare import assert_rows
-from tests.support.frames import frame, plan_of
+from tests.support.frames import failing_once, frame, plan_of
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
@@ -45,3 +45,25 @@ def test_an_empty_benchmark_hits_nothing(spark):
     benchmark = frame(spark, "item_id long, text string", [])
     found = find_contamination(frame(spark, DOCS, [(1, "a b")]), benchmark)
     assert_rows(found, [(1, "a b", 2, [], [], False)])
+
+
+def test_a_large_benchmark_is_not_collected_and_the_corpus_is_stored_once(
+    spark, monkeypatch, tmp_path
+):
+    docs = frame(spark, DOCS, odd_documents())
+    benchmark = frame(spark, "item_id long, text string", [*BENCHMARK, (14, "ab " * 12), (15, "a")])
+    expected = find_contamination(docs, benchmark).collect()
+    assert sum(row.contaminated for row in expected) >= 4
+
+    monkeypatch.setattr(type(docs), "toArrow", lambda _: pytest.fail("the benchmark was collected"))
+    monkeypatch.setattr("meterlink.runtime._scratch_root", lambda _: str(tmp_path))
+    found = find_contamination(failing_once(docs), benchmark, part_bytes=100)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, expected))
+    stored = [spark.read.parquet(str(folder)).columns for folder in tmp_path.iterdir()]
+    assert sum("row" in columns for columns in stored) == 1
+
+
+def test_a_large_benchmark_without_words_hits_nothing(spark):
+    benchmark = frame(spark, "item_id long, text string", [(1, "?!"), (2, None)])
+    found = find_contamination(frame(spark, DOCS, [(1, "a b")]), benchmark, part_bytes=1)
+    assert_rows(found, [(1, "a b", 2, [], [], False)])
