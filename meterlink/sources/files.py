@@ -35,6 +35,9 @@ MAX_TASK_BYTES = 512 * 1024 * 1024
 # very long values cannot make it large either.
 _BATCH_ROWS = 8192
 _BATCH_READS = 256
+# An incoming batch is closed at this many bytes. A worker holds two while it receives the next.
+_INCOMING_BYTES = 4 * 1024 * 1024
+_INCOMING_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class StorageError(Exception):
@@ -170,11 +173,38 @@ class FileOpener:
 FileReader = Callable[[dict[str, Any], FileOpener], Iterable[list]]
 
 
+@contextmanager
+def few_files_at_a_time(manifest: DataFrame) -> Iterator[None]:
+    """Have a block's actions hand a manifest's ``content`` to Python in small batches.
+
+    Spark has only a session-wide setting for this, which it reads when an action starts. A session
+    that has set its own limit keeps it. A file beyond the limit still arrives whole.
+    """
+    conf = manifest.sparkSession.conf
+    with ExitStack() as cleanup:
+        if "content" in manifest.columns and conf.get(_INCOMING_SETTING, None) is None:
+            conf.set(_INCOMING_SETTING, _INCOMING_BYTES)
+            cleanup.callback(conf.unset, _INCOMING_SETTING)
+        yield
+
+
+def _manifest_rows(files: pa.RecordBatch) -> Iterator[dict[str, Any]]:
+    """The rows of a batch. A file's ``content`` is copied out of it only when its turn comes."""
+    if "content" not in files.schema.names:
+        yield from files.to_pylist()
+        return
+    described = files.select([name for name in files.schema.names if name != "content"])
+    for file, content in zip(described.to_pylist(), files["content"], strict=True):
+        yield file | {"content": content.as_py()}
+
+
 def scan_files(
     manifest: DataFrame, reader: FileReader, schema: str, keep: Sequence[str] | None = None
 ) -> DataFrame:
     """Call ``reader`` on every file and return the rows it finds, in bounded Arrow batches.
 
+    If the manifest may hold ``content``, compute the rows within :func:`few_files_at_a_time`.
+
     Args:
         manifest: The files.
         reader: Takes a manifest row and an opener; yields lists of tuples or dicts.
@@ -194,7 +224,7 @@ def scan_files(
         with closing(FileOpener()) as opener:
             for files in batches:
                 owners, rows, reads = [], [], 0
-                for position, file in enumerate(files.to_pylist()):
+                for position, file in enumerate(_manifest_rows(files)):
                     for found in reader(file, opener):
                         owners += [position] * len(found)
                         rows += found
@@ -281,4 +311,5 @@ def land_files(
 
     keep = [c for c in manifest.columns if c not in ("content", column, "size_bytes")]
     landed = scan_files(manifest, store, f"{column} string, size_bytes bigint", keep)
-    return materialize(landed, "manifest")
+    with few_files_at_a_time(manifest):
+        return materialize(landed, "manifest")

@@ -14,7 +14,7 @@ from meterlink.datasets import LINEAGE, Computed, Dataset
 from meterlink.functions.text import first_non_empty, is_filled, record_hash, text_hash
 from meterlink.operators.joins import broadcast_if_few
 from meterlink.runtime import materialize, materialize_counted
-from meterlink.sources.files import FileOpener, scan_files
+from meterlink.sources.files import FileOpener, few_files_at_a_time, scan_files
 from meterlink.sources.shards import (
     PIECE_BYTES,
     Extractor,
@@ -106,7 +106,9 @@ def flatten_files(
     # Each file is a load of its own.
     loads = manifest.withColumns(dict.fromkeys(["dataset", *LINEAGE], F.concat_ws("/", *ids)))
     sized = SizedShards(loads, piece_bytes, up_to=0)
-    rows = materialize(scan_files(sized.ordinary, read, ", ".join(_FIELD_COLUMNS), ids), "fields")
+    found = scan_files(sized.ordinary, read, ", ".join(_FIELD_COLUMNS), ids)
+    with few_files_at_a_time(manifest):
+        rows = materialize(found, "fields")
     if (hot := sized.hot()) is None:
         return rows
     scan = scan_shards(hot, Extractor(fields, ["piece bigint", *_FIELD_COLUMNS]), piece_bytes)

@@ -24,6 +24,7 @@ from meterlink.sources.files import (
     DamagedArchiveError,
     FileOpener,
     drain,
+    few_files_at_a_time,
     land_files,
     list_files,
     scan_files,
@@ -167,7 +168,8 @@ def scan_shards(
     def parse(some: DataFrame) -> DataFrame:
         nonlocal damaged
         parsed = _parse(some, extractor, described)
-        stored, (count,) = materialize_counted(parsed, "candidates", F.count("outline.damage"))
+        with few_files_at_a_time(some):
+            stored, (count,) = materialize_counted(parsed, "candidates", F.count("outline.damage"))
         damaged += count
         return stored
 
