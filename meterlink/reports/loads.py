@@ -17,6 +17,7 @@ from meterlink.operators.fingerprints import (
 )
 from meterlink.operators.joins import lookup, union_all
 from meterlink.operators.merge import last_winners, winners
+from meterlink.operators.value_counts import value_counts
 from meterlink.runtime import materialize
 
 
@@ -196,12 +197,10 @@ def connection_history(stage: DataFrame) -> DataFrame:
 def field_profile(stages: Tables) -> DataFrame:
     """Per run and business column: nulls, blanks, exact distinct count, range and length."""
     # Cells carry the number of their column; its name is looked up once they are summed.
-    names, cells = [], []
-    for dataset, stage in stages.items():
-        numbered = stage.select("run_id", F.posexplode(F.array(*dataset.columns)))
-        cells.append(numbered.selectExpr(f"pos + {len(names)} AS field", "run_id", "col AS value"))
-        names += [[dataset.name, column] for column in dataset.columns]
-    values = union_all(cells).groupBy("field", "run_id", "value").agg(F.count("*").alias("rows"))
+    names = [[dataset.name, column] for dataset in stages for column in dataset.columns]
+    values = value_counts(
+        [stage.select("run_id", *dataset.columns) for dataset, stage in stages.items()]
+    )
     profile = (
         values.withColumn("text", filled("value"))
         .groupBy("field", "run_id")
